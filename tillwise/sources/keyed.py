@@ -1,0 +1,48 @@
+"""A stored table of the latest row per key, for streams that keep revising their results."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillwise.scaling.joins import join_groups
+from tillwise.sources.versioned import VersionedTable
+
+_BATCH = "_batch"
+
+
+class KeyedTable:
+    """Each batch appends only the rows it changed, and readers take the newest row of each key.
+
+    So a batch costs what it changes, not what the table holds. Once there are ``max_layers`` such
+    appends they are merged into one, which bounds the work of reading.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_layers: int = 16):
+        self.layers = VersionedTable(spark, root)
+        self._keys = tuple(keys)
+        self._max_layers = max_layers
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Insert or replace rows, at most one per key. Batch ids must not decrease."""
+        version = self.layers.latest()
+        if version and len(version.folders) >= self._max_layers:
+            self.layers.replace(self._newest(self.layers.read()))
+        self.layers.append(changed.withColumn(_BATCH, F.lit(batch_id).cast("long")), batch=batch_id)
+
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those whose key occurs in ``keys_of``."""
+        rows = self.layers.read()
+        if keys_of is not None:
+            rows = join_groups(rows, keys_of.select(*self._keys), self._keys, "semi")
+        return self._newest(rows).drop(_BATCH)
+
+    def last_changes(self) -> DataFrame:
+        """The rows that the latest batch inserted or replaced."""
+        return self.layers.read().where(F.col(_BATCH) == self.layers.note("batch")).drop(_BATCH)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self.layers.locations()) == 1:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
