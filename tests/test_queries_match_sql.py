@@ -1,26 +1,37 @@
 """Every query that SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
-from tillwise import settings
-from tillwise.plans.catalog import all_queries, has_plain_sql
+from tests.support import assert_same_rows, duckdb_records, records
+from tillwise.plans.catalog import all_queries, has_plain_sql, plain_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name in QUERIES if has_plain_sql(name)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_typical_tables(spark, typical_dir, name):
-    assert_matches_sql(QUERIES[name](spark, typical_dir), name, typical_dir)
+@pytest.fixture(scope="module", params=["typical_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side: on small tables each alone leaves most cores idle."""
+    selected = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    )
 
+    def run(name):
+        return records(QUERIES[name](spark, data_dir))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_in_tiny_slices(spark, configure, awkward_dir, name):
-    configure(settings.SLICE_MIN_ROWS.key, 10)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
+def test_query_matches_its_sql(data_dir, results, name):
+    assert_same_rows(results[name].result(), duckdb_records(plain_sql(name), data_dir))

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from tillwise.jobs.backfill import VerificationFailed
 from tillwise.jobs.publishing import report_table
 from tillwise.plans.catalog import Query, all_queries
 from tillwise.sources.inputs import SchemaMismatch
+from tillwise.sources.versioned import VerificationFailed
 
 _log = logging.getLogger("tillwise")
 

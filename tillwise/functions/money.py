@@ -27,6 +27,7 @@ def line_cents(price: str, quantity: str) -> Column:
         f"""
         CASE WHEN abs({price}) < 4e5 AND {scaled} / 1e4 = {price}
              THEN (bigint({scaled}) * {quantity} + if({price} * {quantity} < 0, -50, 50)) div 100
+             WHEN {price} * {quantity} = 0 THEN 0
              ELSE try_add(try_multiply({exact} div 1, 100L * {quantity}),
                           bigint(round({exact} % 1 * {quantity}, 2) * 100))
         END

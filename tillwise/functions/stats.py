@@ -26,9 +26,9 @@ def moments(cents: str = "revenue_cents") -> Column:
     )
 
 
-def squared(cents: str) -> Column:
-    """The exact square of an amount, for moments that must be built from running sums."""
-    return F.expr(f"cast({cents} AS decimal(19, 0)) * cast({cents} AS decimal(19, 0))")
+def squared(cents: str) -> str:
+    """SQL for the exact square of an amount, for moments that must be built from running sums."""
+    return f"cast({cents} AS decimal(19, 0)) * cast({cents} AS decimal(19, 0))"
 
 
 def moments_from_sums(n: str, total: str, squares: str) -> Column:

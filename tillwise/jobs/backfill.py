@@ -6,15 +6,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import money
 from tillwise.operators.enrichment import enrich
 from tillwise.schemas import ENRICHED_COLUMNS
-from tillwise.sources.versioned import VersionedTable
+from tillwise.sources.versioned import VerificationFailed, VersionedTable
 
 UNKNOWN_MONTH = "unknown"
 
 
-class VerificationFailed(RuntimeError):
-    """What was read back from storage differs from what was written."""
-
-
 class MonthlyBackfill:
     """Writes a few months per step, verifies their row counts, and commits them as finished.
 
@@ -36,6 +32,8 @@ class MonthlyBackfill:
 
         A finished month is written again only if the input's row count for it has changed.
         """
+        if not self.table.latest():
+            self.table.replace_partitions(_dated(ledger), [], finished={})
         expected, finished = _rows_per_month(_dated(ledger)), self.finished()
         pending = sorted(m for m in expected | finished if expected.get(m) != finished.get(m))
         pending = pending[:max_months]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs import feature_dataset
-from tillwise.jobs.backfill import VerificationFailed
 from tillwise.jobs.publishing import read_report, report_table, run_concurrently
 from tillwise.operators import (
     anomalies,
@@ -27,6 +26,7 @@ from tillwise.operators.quality import PASSED
 from tillwise.schemas import ENRICHED_COLUMNS
 from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_ledger
+from tillwise.sources.versioned import VerificationFailed
 
 FEATURE_DATASET = "feature_dataset"
 

@@ -10,7 +10,7 @@ from tillwise.sources.versioned import VersionedTable
 
 MAX_BUCKETS = 8192
 
-_MIN_BUCKETS = 8
+_MIN_BUCKETS = 12
 
 
 class LedgerTable:
@@ -24,7 +24,7 @@ class LedgerTable:
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root, partition_by="bucket")
 
-    def create(self, ledger: DataFrame, rows_per_bucket: int = 50_000_000) -> None:
+    def create(self, ledger: DataFrame, rows_per_bucket: int = 5_000_000) -> None:
         """Store the initial ledger, unless the table exists already."""
         if self.table.latest():
             return

@@ -30,22 +30,22 @@ _FEATURES = (
 )
 
 
-def with_surprises(tx: DataFrame) -> DataFrame:
+def with_surprises(rows: DataFrame, baseline: DataFrame) -> DataFrame:
     """Add ``price_surprise``, ``quantity_surprise`` and ``hour_surprise``; 0 without a value."""
-    binned = tx.withColumns({f"{name}_bin": F.expr(sql) for name, (_, sql) in _ASPECTS.items()})
-    keys = [(given, f"{name}_bin") for name, (given, _) in _ASPECTS.items()]
-    columns = dict.fromkeys(column for key in keys for column in key)
-    counts = materialize(binned.groupBy(*columns).count())
-    for name, (given, bin_column) in zip(_ASPECTS, keys):
-        rows = F.sum("count")
-        surprise = F.log(F.max(rows).over(Window.partitionBy(given)) / rows)
+    bins = {f"{name}_bin": F.expr(sql) for name, (_, sql) in _ASPECTS.items()}
+    conditions = sorted({given for given, _ in _ASPECTS.values()})
+    counts = materialize(baseline.withColumns(bins).groupBy(*conditions, *bins).count())
+    rows = rows.withColumns(bins)
+    for name, (given, _) in _ASPECTS.items():
+        in_bin = F.sum("count")
+        surprise = F.log(F.max(in_bin).over(Window.partitionBy(given)) / in_bin)
         rarity = (
-            counts.where(F.col(bin_column).isNotNull())
-            .groupBy(given, bin_column)
+            counts.where(f"{name}_bin IS NOT NULL")
+            .groupBy(given, f"{name}_bin")
             .agg(surprise.alias(f"{name}_surprise"))
         )
-        binned = attach(binned, rarity, [given, bin_column])
-    return binned.fillna(0.0, [f"{name}_surprise" for name in _ASPECTS])
+        rows = attach(rows, rarity, [given, f"{name}_bin"])
+    return rows.fillna(0.0, [f"{name}_surprise" for name in _ASPECTS])
 
 
 def anomaly_scores(tx: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def anomaly_scores(tx: DataFrame, reviews: DataFrame) -> DataFrame:
     Surprises are combined like the sides of a box, so one large one outweighs several mild ones.
     """
     squares = " + ".join(f"pow({aspect}_surprise, 2)" for aspect in _ASPECTS)
-    scores = with_surprises(tx).selectExpr("id", f"sqrt({squares}) AS anomaly_score")
+    scores = with_surprises(tx, tx).selectExpr("id", f"sqrt({squares}) AS anomaly_score")
     return scores.join(latest_verdicts(reviews), "id", "left")
 
 
@@ -65,8 +65,10 @@ def anomaly_score_quality(scores: DataFrame) -> DataFrame:
 def predict_faults(tx: DataFrame, reviews: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Every transaction's ``fault_probability``, learned from verdicts before the last ``days``."""
     held_out = F.coalesce(age_in_days(tx) < days, F.lit(False))
-    judged = with_surprises(tx).withColumn("held_out", held_out).join(latest_verdicts(reviews), "id", "left")
-    probability = fit_glm(judged.where("verdict IS NOT NULL AND NOT held_out"), _FEATURES, "verdict")
+    with_verdicts = tx.join(latest_verdicts(reviews), "id", "left")
+    judged = with_surprises(with_verdicts, baseline=tx).withColumn("held_out", held_out)
+    examples = judged.where("verdict IS NOT NULL AND NOT held_out")
+    probability = fit_glm(examples, _FEATURES, "verdict")
     return judged.select("id", "verdict", "held_out", probability.alias("fault_probability"))
 
 

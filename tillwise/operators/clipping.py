@@ -74,7 +74,7 @@ def _cells(histogram: DataFrame, bounds: DataFrame, by: str, edge_cents: int) ->
             F.max(cents).alias("greatest"),
             F.sum("count").alias("n"),
             F.sum(cents * F.col("count")).alias("total"),
-            F.sum(squared("revenue_cents") * F.col("count")).alias("squares"),
+            F.sum(F.expr(squared("revenue_cents")) * F.col("count")).alias("squares"),
         )
     )
 

@@ -10,7 +10,8 @@ from tillwise.operators.enrichment import having
 from tillwise.operators.features import floored_mean, high_value_flag, is_high_quantity
 from tillwise.operators.tallies import mean_cents, tally
 from tillwise.scaling.joins import attach_row
-from tillwise.scaling.windows import sliced_window
+from tillwise.scaling.slices import Ordering
+from tillwise.scaling.windows import sliced_windows
 from tillwise.scratch import materialize
 
 HIGH_VALUE, REGULAR = "High Value", "Regular"
@@ -47,13 +48,14 @@ def high_value_customers(value_classes: DataFrame) -> DataFrame:
 
 def revenue_concentration(tx: DataFrame) -> DataFrame:
     """Named customers from the top spender down, with their cumulative share of all spending."""
-    totals = materialize(
-        tally(having(tx, "customer"), "customer").where("cents IS NOT NULL").select("customer", "cents")
-    )
-    keyed = totals.withColumn("largest_first", -F.col("cents"))
-    ordered = sliced_window(keyed, (), ("largest_first", "customer")).running_sums(
-        keyed, place=F.lit(1), so_far=F.col("cents")
+    spenders = tally(having(tx, "customer"), "customer").where("cents IS NOT NULL")
+    totals = materialize(spenders.select("customer", "cents"))
+    (window,) = sliced_windows(
+        totals.withColumn("largest_first", -F.col("cents")),
+        Ordering([], ["largest_first", "customer"]),
+        identity=["customer"],
     )
+    ordered = window.running_sums(window.source, place="1", so_far="cents")
     return attach_row(ordered, totals.agg(F.sum("cents").alias("overall"))).select(
         "customer",
         money("cents").alias("total_spending"),

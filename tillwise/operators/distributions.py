@@ -11,7 +11,8 @@ from tillwise.functions.money import money
 from tillwise.operators.enrichment import having
 from tillwise.scaling.joins import attach, join_groups
 from tillwise.scaling.quantiles import doubled_medians, tile_at, tile_end
-from tillwise.scaling.windows import sliced_window
+from tillwise.scaling.slices import Ordering
+from tillwise.scaling.windows import sliced_windows
 from tillwise.scratch import materialize
 
 # Scales the median absolute deviation to the standard deviation of normally distributed data.
@@ -28,16 +29,15 @@ def revenue_deciles(tx: DataFrame, by: str = "category", tiles: int = 10) -> Dat
 
     A run of equal amounts may cross decile borders; each decile then gets its part of the run.
     """
-    runs = sliced_window(revenue_histogram(tx, by), (by,), ("revenue_cents",)).positions(F.col("count"))
-    start, size, decile = F.col("position"), F.col("group_size"), F.col("decile")
-    end = start + F.col("count")
-    spanned = F.sequence(tile_at(start, size, tiles), tile_at(end - 1, size, tiles))
-    part = F.least(end, tile_end(decile, size, tiles)) - F.greatest(
-        start, tile_end(decile - 1, size, tiles)
+    (runs,) = sliced_windows(
+        revenue_histogram(tx, by), Ordering([by], ["revenue_cents"]), identity=[by, "revenue_cents"]
     )
+    first, last = (tile_at(at, "group_size", tiles) for at in ("position", "position + count - 1"))
+    start, end = (tile_end(tile, "group_size", tiles) for tile in ("decile - 1", "decile"))
     return (
-        runs.withColumn("decile", F.explode(spanned))
-        .withColumn("part", part)
+        runs.positions("count")
+        .withColumn("decile", F.expr(f"explode(sequence({first}, {last}))"))
+        .withColumn("part", F.expr(f"least(position + count, {end}) - greatest(position, {start})"))
         .groupBy(by, "decile")
         .agg(
             F.sum("part").alias("transaction_count"),

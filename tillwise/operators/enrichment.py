@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import once
 from tillwise.functions.money import line_cents, money
 from tillwise.functions.times import LEDGER_TIME_FORMAT, parse_time
 
@@ -38,12 +39,8 @@ def has_malformed_time() -> Column:
 
 
 def having(tx: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of these columns is null.
-
-    Spark pushes a plain filter below the projection that derives a column, and so would parse
-    every timestamp twice. Passing the value through a generator keeps it to once.
-    """
+    """The rows in which none of these columns is null. Derived columns are still computed once."""
     for name in columns:
         if name in _DERIVED:
-            tx = tx.withColumn(name, F.explode(F.array(name)))
+            tx = tx.withColumn(name, once(name))
     return tx.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))

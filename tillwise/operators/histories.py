@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import once
 from tillwise.functions.labels import by_sign
 from tillwise.functions.money import money
 from tillwise.functions.stats import moments_from_sums, squared, z_score
 from tillwise.functions.times import epoch_seconds
-from tillwise.operators.anomalies import THRESHOLD
+from tillwise.operators.anomalies import THRESHOLD, exceeds
 from tillwise.operators.enrichment import having
 from tillwise.operators.rankings import previous_purchase
-from tillwise.scaling.windows import sliced_window
+from tillwise.scaling.slices import Ordering
+from tillwise.scaling.windows import sliced_windows
+
+_CUSTOMER_TIMELINE = Ordering(["customer"], ["second"])
 
 
 def purchase_change(tx: DataFrame) -> DataFrame:
@@ -47,20 +51,25 @@ def trailing_spend(tx: DataFrame, days: int = 30) -> DataFrame:
     window at its time and leaves it ``days`` later, which turns the sliding window into a running
     sum over those two events.
     """
-    events = having(tx, "customer", "event_time").selectExpr(
-        *("id", "customer", "event_time", "revenue_cents"), "explode(array(1, -1)) AS step"
-    )
-    step, enters = F.col("step"), F.col("step") == 1
-    events = events.withColumn("second", epoch_seconds() + F.when(enters, 0).otherwise(days * 86_400))
-    seen = sliced_window(events, ("customer",), ("second",)).strictly_earlier(
-        events,
-        spread_by="id",
-        sums={"purchases": step, "cents": step * F.col("revenue_cents")},
-        maxima={"last_second": F.when(enters, F.col("second"))},
+
+    def to_events(rows: DataFrame) -> DataFrame:
+        return (
+            having(rows, "customer", "event_time")
+            .withColumn("bought_at", epoch_seconds())
+            .withColumn("step", F.expr("explode(array(1, -1))"))
+            .withColumn("second", F.expr(f"bought_at + if(step = 1, 0, {days * 86_400})"))
+        )
+
+    (events,) = sliced_windows(tx, _CUSTOMER_TIMELINE, prepare=to_events)
+    seen = events.strictly_earlier(
+        events.source,
+        purchases=("sum", "step"),
+        cents=("sum", "step * revenue_cents"),
+        last_second=("max", "if(step = 1, second, NULL)"),
     )
-    return seen.where(enters).select(
+    return seen.where("step = 1").select(
         *("id", "customer", "event_time"),
-        (F.col("second") - F.col("last_second")).alias("seconds_since_previous"),
+        F.expr("second - last_second AS seconds_since_previous"),
         F.zeroifnull("purchases").alias(f"count_{days}d"),
         money(F.zeroifnull("cents")).alias(f"spending_{days}d"),
     )
@@ -70,20 +79,22 @@ def history_anomalies(
     tx: DataFrame, threshold: float = THRESHOLD, min_history: int = 5
 ) -> DataFrame:
     """Purchases whose revenue is unusual among the customer's strictly earlier ones."""
-    dated = having(tx, "customer", "revenue_cents", "event_time").withColumn("second", epoch_seconds())
-    seen = sliced_window(dated, ("customer",), ("second",)).strictly_earlier(
-        dated,
-        spread_by="id",
-        sums={
-            "history_count": F.lit(1),
-            "cents": F.col("revenue_cents"),
-            "squares": squared("revenue_cents"),
-        },
+
+    def to_purchases(rows: DataFrame) -> DataFrame:
+        complete = having(rows, "customer", "revenue_cents", "event_time")
+        return complete.withColumn("second", epoch_seconds())
+
+    (purchases,) = sliced_windows(tx, _CUSTOMER_TIMELINE, prepare=to_purchases)
+    seen = purchases.strictly_earlier(
+        purchases.source,
+        history_count=("sum", "1"),
+        cents=("sum", "revenue_cents"),
+        squares=("sum", squared("revenue_cents")),
     )
     return (
         seen.where(F.col("history_count") >= min_history)
-        .withColumn("history", moments_from_sums("history_count", "cents", "squares"))
-        .withColumn("z", F.explode(F.array(z_score("revenue_cents", "history"))))
-        .where(F.abs("z") > threshold)
+        .withColumn("history", once(moments_from_sums("history_count", "cents", "squares")))
+        .withColumn("z", z_score("revenue_cents", "history"))
+        .where(exceeds(threshold))
         .select("id", "customer", "event_time", "revenue", "history_count", "z")
     )

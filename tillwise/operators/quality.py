@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillwise.operators.enrichment import has_malformed_time
-from tillwise.scaling.joins import join_groups, salted_join
+from tillwise.scaling.joins import attach, join_groups, salted_join
 from tillwise.schemas import LEDGER, LEDGER_COLUMNS, PURCHASE_COLUMNS
 from tillwise.scratch import materialize
 from tillwise.sources.till_exports import HEADER, OK, REJECTED
@@ -34,8 +34,8 @@ def row_checks() -> dict[str, Column]:
 
 def with_failed_checks(tx: DataFrame) -> DataFrame:
     """Add ``failed_checks``: the names of the checks that the row fails, empty for a sound row."""
-    failures = [F.when(fails, name) for name, fails in row_checks().items()]
-    return tx.withColumn("failed_checks", F.array_compact(F.array(*failures)))
+    failures = [F.when(fails, name).otherwise("") for name, fails in row_checks().items()]
+    return tx.withColumn("failed_checks", F.array_remove(F.array(*failures), ""))
 
 
 def check_summary(checked: DataFrame) -> DataFrame:
@@ -62,14 +62,17 @@ def drop_resent(ledger: DataFrame) -> DataFrame:
 def reconcile_exports(parsed_lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per exported file, how many lines are rejected, matched, differing or missing in the ledger.
 
-    Receipt codes are not keys, so each side is reduced to distinct values before it is joined, and
-    a line never meets more than one ledger row.
+    The exports cover a small part of the ledger, so one pass first keeps the rows with an exported
+    receipt code. Codes are not keys: these rows are reduced to distinct values before they are
+    joined, and a line never meets more than one of them.
     """
     amounts = ("transaction_id", "unit_price", "quantity")
     claims = materialize(parsed_lines.groupBy("file_name", "status", *amounts).count())
-    booked = ledger.where("transaction_id IS NOT NULL")
+    exported = claims.where("transaction_id IS NOT NULL").select("transaction_id").distinct()
+    relevant = attach(ledger, exported, ["transaction_id"], "semi")
+    booked = materialize(relevant.select(*amounts).distinct())
     receipts = booked.select("transaction_id").distinct().withColumn("known", F.lit(True))
-    purchases = booked.select(*amounts).distinct().withColumn("equal", F.lit(True))
+    purchases = booked.withColumn("equal", F.lit(True))
     looked_up = join_groups(
         salted_join(claims, receipts, ["transaction_id"], "left", ["file_name", *amounts]),
         purchases,

@@ -12,7 +12,7 @@ from tillwise.functions.money import money
 from tillwise.scaling.joins import attach
 from tillwise.scaling.quantiles import with_tiles
 from tillwise.scaling.slices import Ordering
-from tillwise.scaling.windows import SlicedWindow, sliced_window, sliced_windows
+from tillwise.scaling.windows import SlicedWindow, sliced_windows
 
 # Times and receipt codes repeat; the load number makes both orders total.
 TIME_ORDER = ("event_time", "transaction_id", "id")
@@ -23,23 +23,25 @@ _LARGEST_FIRST = "_largest_first"
 
 def rank_in_group(tx: DataFrame, by: str = "region") -> DataFrame:
     """Add ``revenue_rank``: 1 plus the group's rows with greater revenue. Nulls tie last."""
-    keyed = _with_descending_key(tx)
-    return _ranked(sliced_window(keyed, (by,), (_LARGEST_FIRST,)), keyed)
+    (window,) = sliced_windows(_with_descending_key(tx), Ordering([by], [_LARGEST_FIRST]))
+    return _ranked(window, window.source)
 
 
 def running_revenue(tx: DataFrame, by: str = "region") -> DataFrame:
     """Add ``running_revenue``: the group's revenue in time order, this row included."""
-    return _accumulated(sliced_window(tx, (by,), TIME_ORDER), tx)
+    (window,) = sliced_windows(tx, Ordering([by], TIME_ORDER))
+    return _accumulated(window, tx)
 
 
 def revenue_quartiles(tx: DataFrame, tiles: int = 4) -> DataFrame:
     """Add ``revenue_quartile``: equal-count groups over all rows, 1 being the lowest revenue."""
-    return with_tiles(tx, {"revenue_quartile": REVENUE_ORDER}, tiles)
+    return _with_quartile(tx, tx, tiles)
 
 
 def previous_purchase(tx: DataFrame) -> DataFrame:
     """Add ``prev_revenue`` and ``prev_cents`` from the customer's preceding row in time order."""
-    return _with_previous(sliced_window(tx, ("customer",), TIME_ORDER), tx)
+    (window,) = sliced_windows(tx, Ordering(["customer"], TIME_ORDER))
+    return _with_previous(window, tx)
 
 
 def window_analytics(tx: DataFrame) -> DataFrame:
@@ -47,12 +49,12 @@ def window_analytics(tx: DataFrame) -> DataFrame:
     keyed = _with_descending_key(tx)
     by_revenue, by_time, by_customer = sliced_windows(
         keyed,
-        Ordering(("region",), (_LARGEST_FIRST,)),
-        Ordering(("region",), TIME_ORDER),
-        Ordering(("customer",), TIME_ORDER),
+        Ordering(["region"], [_LARGEST_FIRST]),
+        Ordering(["region"], TIME_ORDER),
+        Ordering(["customer"], TIME_ORDER),
     )
     rows = _with_previous(by_customer, _accumulated(by_time, _ranked(by_revenue, keyed)))
-    return with_tiles(rows, {"revenue_quartile": REVENUE_ORDER}, 4, source=tx).select(
+    return _with_quartile(rows, tx, tiles=4).select(
         *("id", "transaction_id", "customer", "region", "event_time", "revenue"),
         *("revenue_rank", "running_revenue", "revenue_quartile", "prev_revenue"),
     )
@@ -89,14 +91,19 @@ def _with_descending_key(tx: DataFrame) -> DataFrame:
 
 
 def _ranked(window: SlicedWindow, rows: DataFrame) -> DataFrame:
-    return window.rank(rows, "revenue_rank", spread_by="id").drop(_LARGEST_FIRST)
+    return window.rank(rows, "revenue_rank").drop(_LARGEST_FIRST)
 
 
 def _accumulated(window: SlicedWindow, rows: DataFrame) -> DataFrame:
-    summed = window.running_sums(rows, running_revenue=F.col("revenue_cents"))
+    summed = window.running_sums(rows, running_revenue="revenue_cents")
     return summed.withColumn("running_revenue", money("running_revenue"))
 
 
+def _with_quartile(rows: DataFrame, tx: DataFrame, tiles: int) -> DataFrame:
+    leads = {"revenue_quartile": "revenue_cents"}
+    return with_tiles(rows, Ordering([], REVENUE_ORDER), leads, tiles, source=tx)
+
+
 def _with_previous(window: SlicedWindow, rows: DataFrame) -> DataFrame:
     lagged = window.previous(rows, "prev_cents", "revenue_cents")
     return lagged.withColumn("prev_revenue", money("prev_cents"))

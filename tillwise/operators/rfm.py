@@ -15,6 +15,7 @@ from tillwise.functions.money import money
 from tillwise.operators.enrichment import having
 from tillwise.scaling.joins import attach_row
 from tillwise.scaling.quantiles import with_tiles
+from tillwise.scaling.slices import Ordering
 from tillwise.scratch import materialize
 
 TOP_SCORE = 4
@@ -22,12 +23,9 @@ TOP_SCORE = 4
 VALUE_COLUMNS = ("recency_days", "frequency", "monetary")
 SCORE_COLUMNS = ("r", "f", "m")
 
-# Many customers tie on each measure, so the tie-breaks decide their scores.
-_SCORE_ORDERS = {
-    "r": ("recency_days", "customer"),
-    "f": ("frequency", "recency_days", "customer"),
-    "m": ("cents", "frequency", "recency_days", "customer"),
-}
+# Many customers tie on each measure. A score's ties are broken by the columns after its own.
+_TIE_BREAKS = ("cents", "frequency", "recency_days", "customer")
+_SCORED_MEASURES = {"r": "recency_days", "f": "frequency", "m": "cents"}
 
 
 def rfm_reference_date(tx: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def with_scores(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The most recent, most frequent and highest-spending quarter of each group scores 4.
     """
-    tiled = with_tiles(values, _SCORE_ORDERS, TOP_SCORE, by)
+    tiled = with_tiles(values, Ordering(by, _TIE_BREAKS), _SCORED_MEASURES, TOP_SCORE)
     return tiled.withColumn("r", TOP_SCORE + 1 - F.col("r")).withColumns(
         {"rfm_sum": F.expr("r + f + m"), "rfm_cell": F.expr("concat('R', r, 'F', f, 'M', m)")}
     )

@@ -5,23 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.scaling.joins import join_groups
+from tillwise.scaling.joins import attach
+from tillwise.scratch import materialize
 
 
 def stratified_sample(
-    tx: DataFrame, strata: Sequence[str] = ("region", "category"), size: int = 50, seed: int = 0
+    tx: DataFrame,
+    strata: Sequence[str] = ("region", "category"),
+    size: int = 50,
+    seed: int = 0,
+    oversampling: float = 4.0,
 ) -> DataFrame:
     """``size`` random rows of every stratum, each with the number of rows that it stands for.
 
-    Rows are drawn by a hash of their id, so the sample is repeatable under any row order. Spark
-    applies the limit within each task before the shuffle.
+    Every row gets a ticket between 0 and 1 from a hash of its id, and the lowest tickets win, so
+    the sample is repeatable under any row order. Only about ``oversampling * size`` tickets per
+    stratum are low enough to be shuffled and sorted. Should a stratum come up short, the draw is
+    repeated with a higher bar; the result is the same either way.
     """
-    lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    drawn = (
-        tx.select("id", *strata, "transaction_id", F.row_number().over(lottery).alias("ticket"))
-        .where(F.col("ticket") <= size)
-        .drop("ticket")
-    )
-    sizes = tx.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return join_groups(drawn, sizes, strata, "inner").withColumn("weight", weight)
+    sizes = materialize(tx.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    stratum_rows = F.col("stratum_rows")
+    quota = F.least(stratum_rows, F.lit(size))
+    wanted, largest = sizes.agg(F.zeroifnull(F.sum(quota)), F.max(stratum_rows)).first()
+
+    ticket = F.abs(F.xxhash64(F.lit(seed), "id") / float(2**63))
+    lottery = Window.partitionBy(*strata).orderBy(ticket, "id")
+    entrants = attach(tx.select("id", *strata, "transaction_id"), sizes, strata, "inner")
+    bar = oversampling * size
+    while True:
+        drawn = materialize(
+            entrants.where(ticket * stratum_rows <= bar)
+            .withColumn("place", F.row_number().over(lottery))
+            .where(F.col("place") <= size)
+            .select(*entrants.columns, (stratum_rows / quota).alias("weight"))
+        )
+        if drawn.count() == wanted or bar >= largest:
+            return drawn
+        bar *= 16

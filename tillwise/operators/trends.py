@@ -46,7 +46,7 @@ def daily_anomalies(tx: DataFrame, days: int = 28, threshold: float = THRESHOLD)
             {
                 "n": F.count("*").over(before),
                 "total": F.sum("cents").over(before),
-                "squares": F.sum(squared("cents")).over(before),
+                "squares": F.sum(F.expr(squared("cents"))).over(before),
             }
         )
         .withColumn("baseline", baseline)

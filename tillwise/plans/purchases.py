@@ -19,6 +19,9 @@ def load_enriched_transactions(
     With ``strict``, a malformed timestamp fails the load instead of giving a null time.
     """
     tx = enrich(read_ledger(spark, data_dir), strict=strict)
+    if strict:
+        # Reads every timestamp now, so that the load fails before anything is delivered.
+        tx.selectExpr("count(event_time)").first()
     if output_dir:
         publish(output_dir, transaction_count=summaries.transaction_count(tx))
     return tx.select(*ENRICHED_COLUMNS)

@@ -12,9 +12,9 @@ judged AS (
     SELECT line_id,
            CASE WHEN line_no = 1 THEN 'header'
                 WHEN has_nine
-                 AND (f[1] IS NULL OR f[1] ~ '-?[0-9]+' AND try_cast(f[1] AS BIGINT) IS NOT NULL)
-                 AND (f[7] IS NULL OR f[7] ~ '-?[0-9]+' AND try_cast(f[7] AS INT) IS NOT NULL)
-                 AND (f[6] IS NULL OR f[6] ~ '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 'ok'
+                 AND (f[1] IS NULL OR try_cast(regexp_extract(f[1], '^-?\d+$') AS BIGINT) IS NOT NULL)
+                 AND (f[7] IS NULL OR try_cast(regexp_extract(f[7], '^-?\d+$') AS INT) IS NOT NULL)
+                 AND (f[6] IS NULL OR regexp_full_match(f[6], '-?(\d+\.?\d*|\.\d+)')) THEN 'ok'
                 ELSE 'rejected' END AS status,
            if(status = 'ok', f, NULL) AS v
     FROM unquoted

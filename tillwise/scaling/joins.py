@@ -17,12 +17,9 @@ def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match."""
-    packed = F.struct(*keys).alias("_keys")
-    return (
-        left.select("*", packed)
-        .join(right.select("*", packed).drop(*keys), "_keys", how)
-        .drop("_keys")
-    )
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
+    return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
 def attach_row(rows: DataFrame, summary: DataFrame) -> DataFrame:
@@ -40,8 +37,11 @@ def attach(
     """Join a lookup table that is probably small onto many rows.
 
     The lookup is computed now and measured. Within the broadcast limits it is broadcast, and
-    ``rows`` are not shuffled at all. Beyond them it is joined by :func:`salted_join`.
+    ``rows`` are not shuffled at all. Beyond them it is joined by :func:`salted_join`. Without
+    ``keys`` the lookup must be a single row.
     """
+    if not keys:
+        return attach_row(rows, lookup)
     small = if_small(lookup)
     if small is None:
         return salted_join(rows, lookup, keys, how, spread_by)
@@ -64,11 +64,12 @@ def salted_join(
     """A shuffle join that scatters the frequent keys of ``rows`` over many tasks.
 
     Rows of a frequent key are told apart by the columns ``spread_by``; only the lookup rows of
-    those keys are repeated. The keys come from a sketch of fixed size.
+    those keys are repeated. The keys come from a sketch of fixed size, and only affect balance.
     """
     salts = min(max(settings.shuffle_partitions(rows.sparkSession), 16), _MAX_HOT_KEYS)
     fingerprint = F.xxhash64(*keys)
-    (frequent,) = rows.select(fingerprint.alias("key")).freqItems(["key"], 1 / salts).first()
+    glimpse = rows.select(fingerprint.alias("key")).sample(0.01, seed=0)
+    (frequent,) = glimpse.freqItems(["key"], 1 / salts).first()
     ways = F.when(fingerprint.isin(frequent), salts).otherwise(1)
     return join_groups(
         rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int")),

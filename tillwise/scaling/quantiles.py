@@ -6,78 +6,53 @@ slices hold those positions, and only these are shuffled and sorted.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.labels import flag
-from tillwise.functions.money import quotient
-from tillwise.scaling.joins import attach, attach_row
-from tillwise.scaling.windows import sliced_window
+from tillwise.scaling.joins import attach
+from tillwise.scaling.slices import Ordering
+from tillwise.scaling.windows import sliced_windows
 
+# Fine slices, so that those which hold a wanted position are a small part of the data.
+_SLICES_PER_TASK = 256
 
-def tile_at(position: Column, size: Column, tiles: int) -> Column:
-    """The tile, from 1, of a position, from 0. As in ``ntile``, earlier tiles are the larger."""
-    small = quotient(size, F.lit(tiles))
-    among_large = quotient(position, small + 1)
-    among_small = quotient(position - size % tiles, F.nullifzero(small))
-    return (F.greatest(among_large, among_small) + 1).cast("int")
 
+def tile_at(position: str, size: str, tiles: int) -> str:
+    """SQL for the tile, from 1, of a position, from 0. As in ``ntile``, early tiles are larger."""
+    small = f"({size} div {tiles})"
+    among_large = f"({position}) div ({small} + 1)"
+    among_small = f"({position} - {size} % {tiles}) div greatest({small}, 1)"
+    return f"int(1 + greatest({among_large}, {among_small}))"
 
-def tile_end(tile: Column, size: Column, tiles: int) -> Column:
-    """The number of positions in all tiles up to and including this one."""
-    return tile * quotient(size, F.lit(tiles)) + F.least(tile, size % tiles)
+
+def tile_end(tile: str, size: str, tiles: int) -> str:
+    """SQL for the number of positions in all tiles up to and including this one."""
+    return f"(({tile}) * ({size} div {tiles}) + least({tile}, {size} % {tiles}))"
 
 
 def with_tiles(
     rows: DataFrame,
-    orders: Mapping[str, Sequence[str]],
+    ordering: Ordering,
+    leads: Mapping[str, str],
     tiles: int,
-    by: Sequence[str] = (),
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one ``ntile(tiles)`` column per entry of ``orders``, without shuffling the rows.
+    """Add one ``ntile(tiles)`` column per entry of ``leads``, without shuffling the rows.
 
-    Each order lists columns that ascend with nulls first and identify a row within its group.
-    The last key of each tile is selected, and rows are then compared with those keys. If ``rows``
-    only adds columns to a cheaper table, pass that one as ``source``.
+    An entry maps the new column to the one of ``ordering.on`` that leads its order; those after it
+    break ties, and the last must identify a row within its group. The last key of each tile is
+    selected, and rows are then compared with those keys. If ``rows`` only adds columns to a
+    cheaper table, pass that one as ``source``.
     """
-    keys = {name: F.struct(*columns) for name, columns in orders.items()}
-    limits = _tile_limits(rows if source is None else source, keys, tiles, by)
-    if by:
-        rows = attach(rows, limits, by, spread_by=next(iter(orders.values())))
-    else:
-        rows = attach_row(rows, limits)
-    return rows.withColumns(
-        {
-            name: sum((flag(key > F.get(name, index)) for index in range(tiles - 1)), F.lit(1))
-            for name, key in keys.items()
-        }
-    )
+    orders = {name: ordering.on[ordering.on.index(lead) :] for name, lead in leads.items()}
+    limits = _tile_limits(rows if source is None else source, ordering, orders, tiles)
 
+    def tile(name: str) -> str:
+        key = f"struct({', '.join(orders[name])})"
+        return "1" + "".join(f" + if({key} > get({name}, {n}), 1, 0)" for n in range(tiles - 1))
 
-def _tile_limits(
-    rows: DataFrame, keys: Mapping[str, Column], tiles: int, by: Sequence[str]
-) -> DataFrame:
-    """Per group and order, the array of the at most ``tiles - 1`` keys after which a tile ends."""
-
-    def ends_a_tile(start: Column, end: Column, size: Column) -> Column:
-        return (end < size) & (tile_at(start, size, tiles) < tile_at(end, size, tiles))
-
-    # Each order becomes a group of its own, so that one selection serves them all.
-    stacked = rows.withColumn("_order", F.explode(F.lit(list(range(len(keys)))))).select(
-        *by,
-        "_order",
-        *[
-            F.when(F.col("_order") == index, key).alias(name)
-            for index, (name, key) in enumerate(keys.items())
-        ],
-    )
-    return (
-        sliced_window(stacked, ("_order", *by), tuple(keys))
-        .positions(F.lit(1), wanted=ends_a_tile)
-        .groupBy(*by)
-        .agg(*[F.collect_list(name).alias(name) for name in keys])
-    )
+    compared = attach(rows, limits, ordering.by, spread_by=ordering.on[-1:])
+    return compared.withColumns({name: F.expr(tile(name)) for name in orders})
 
 
 def doubled_medians(histogram: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
@@ -86,12 +61,47 @@ def doubled_medians(histogram: DataFrame, by: Sequence[str], value: str, name: s
     ``histogram`` has one row per group and non-null ``value``, with its ``count``.
     """
 
-    def holds_middle(start: Column, end: Column, size: Column) -> Column:
-        return (start * 2 <= size) & (end * 2 >= size)
+    def holds_middle(start: str, end: str, size: str) -> str:
+        return f"{size} BETWEEN 2 * {start} AND 2 * {end}"
 
+    (window,) = sliced_windows(
+        histogram, Ordering(by, [value]), identity=[*by, value], slices_per_task=_SLICES_PER_TASK
+    )
+    middles = window.positions("count", wanted=holds_middle)
+    return middles.groupBy(*by).agg(F.expr(f"min({value}) + max({value}) AS {name}"))
+
+
+def _tile_limits(
+    rows: DataFrame, ordering: Ordering, orders: Mapping[str, Sequence[str]], tiles: int
+) -> DataFrame:
+    """Per group and order, the array of the at most ``tiles - 1`` keys after which a tile ends."""
+
+    def stack_orders(table: DataFrame) -> DataFrame:
+        """Each order becomes a group, with the columns it skips blanked: one selection does all."""
+        skips = ", ".join(str(len(ordering.on) - len(order)) for order in orders.values())
+        return table.selectExpr("*", f"explode(array({skips})) AS _skip").selectExpr(
+            "_skip",
+            *ordering.by,
+            *[f"if(_skip <= {n}, {name}, NULL) AS {name}" for n, name in enumerate(ordering.on)],
+        )
+
+    def ends_a_tile(start: str, end: str, size: str) -> str:
+        following = f"least({end}, {size} - 1)"
+        return f"{tile_at(start, size, tiles)} < {tile_at(following, size, tiles)}"
+
+    def limits_of(order: Sequence[str]) -> str:
+        skip = len(ordering.on) - len(order)
+        return f"collect_list(struct({', '.join(order)})) FILTER (WHERE _skip = {skip})"
+
+    (window,) = sliced_windows(
+        rows,
+        Ordering(["_skip", *ordering.by], ordering.on),
+        prepare=stack_orders,
+        identity=[*ordering.by, ordering.on[-1]],
+        slices_per_task=_SLICES_PER_TASK,
+    )
     return (
-        sliced_window(histogram, tuple(by), (value,))
-        .positions(F.col("count"), wanted=holds_middle)
-        .groupBy(*by)
-        .agg((F.min(value) + F.max(value)).alias(name))
+        window.positions(wanted=ends_a_tile)
+        .groupBy(*ordering.by)
+        .agg(*[F.expr(f"{limits_of(order)} AS {name}") for name, order in orders.items()])
     )

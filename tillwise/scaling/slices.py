@@ -1,18 +1,20 @@
-"""Cutting ordered rows into slices of about equal size.
+"""Cutting large ordered groups into slices of about equal size.
 
-Rows are ordered by their group and then by the order within it, and that one sequence is cut at
-keys drawn from a sample. A large group spans many slices and many small groups share one, so the
-same cuts serve any skew and any number of groups.
+A sample of the rows is ordered by group and then within each group, and cut at even distances.
+A group that receives several cuts is too large for one task and is *split* at them. All other
+groups stay whole. So the same cuts serve any skew and any number of groups.
 
 The cuts become literals in the plan. A row's slice is then a pure function of the row, the same
 in every pass and after every task retry. The cuts decide the balance, never a result.
 """
 
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tillwise import settings
 
@@ -21,93 +23,107 @@ SPLIT = "_split"
 
 MAX_SLICES = 2**17
 
-_SLICES_PER_TASK = 8
+_MIN_ROWS_PER_TASK = 75_000
 _SAMPLES_PER_SLICE = 16
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+_EXACT_TIMES = (
+    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX', "
+    "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+)
+
+# Derives the rows to be ordered from a table, row by row.
+Prepare = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Groups ``by`` some columns, each ascending ``on`` others, with nulls first."""
 
-    by: tuple[str, ...]
-    on: tuple[str, ...]
+    by: Sequence[str]
+    on: Sequence[str]
+
+    @property
+    def key_sql(self) -> str:
+        return f"struct({', '.join([*self.by, *self.on])})"
 
     @property
-    def columns(self) -> tuple[str, ...]:
-        return (*self.by, *self.on)
+    def group_hash_sql(self) -> str:
+        return f"xxhash64({', '.join(self.by) or 0})"
 
 
 class Slicer:
-    """Assigns rows to the slices between ascending cuts, given as JSON documents."""
+    """Assigns rows to slices, given ascending cuts: each a ``group`` hash and a JSON ``key``."""
 
-    def __init__(self, ordering: Ordering, schema: StructType, cuts: list[str]):
+    def __init__(self, ordering: Ordering, schema: StructType, cuts: Sequence[Row]):
         self.ordering = ordering
         self.count = len(cuts) + 1
-        self._cuts = cuts
-        self._cuts_type = ArrayType(StructType([schema[name] for name in ordering.columns]))
-        self._search_steps = [self._search_step(level) for level in range(len(cuts).bit_length())]
-        self._placement = self._place()
+        cuts_in = Counter(cut.group for cut in cuts)
+        self._split_groups = [group for group, count in cuts_in.items() if count > 1]
+        self._cuts = [cut.key for cut in cuts if cuts_in[cut.group] > 1]
+        self._key_type = StructType([schema[name] for name in (*ordering.by, *ordering.on)])
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, which ascends with the order, and ``SPLIT``.
+        """Add ``SPLIT``, true in split groups, and ``SLICE``, which ascends with their order.
 
         Rows equal to a cut get an odd slice to themselves. Any key frequent enough to overload a
-        task is a cut, so callers can treat those slices specially. ``SPLIT`` is true for the rows
-        of groups that contain a cut; every other group lies whole in one slice.
+        task is a cut, so callers can treat those slices specially.
         """
-        searched = rows.withColumns({"_key": F.struct(*self.ordering.columns), "_node": F.lit(0)})
-        for step in self._search_steps:
-            searched = searched.withColumn("_node", step)
-        return searched.select("*", self._placement).drop("_key", "_node")
-
-    def _search_step(self, level: int) -> Column:
-        """One level of a binary search that ends with the number of cuts below the key."""
-        stride = 2 ** (len(self._cuts).bit_length() - level)
-        node = F.col("_node")
-        pivot = F.get(self._literal(self._cuts[stride // 2 - 1 :: stride]), node)
-        return node * 2 + F.when(F.col("_key") > pivot, 1).otherwise(0)
-
-    def _place(self) -> Column:
-        cuts, node = self._literal(self._cuts), F.col("_node")
-        below, above = F.get(cuts, node - 1), F.get(cuts, node)
-        placement = F.struct(
-            (node * 2 + above.eqNullSafe(F.col("_key")).cast("int")).alias(SLICE),
-            (self._in_own_group(below) | self._in_own_group(above)).alias(SPLIT),
+        groups = ", ".join(f"{group}L" for group in self._split_groups)
+        is_split = f"{self.ordering.group_hash_sql} IN ({groups})" if groups else "false"
+        searched = rows.selectExpr(
+            "*",
+            f"{is_split} AS {SPLIT}",
+            f"if({SPLIT}, {self.ordering.key_sql}, NULL) AS _key",
+            "0 AS _node",
         )
+        # A binary search, one projection per level, that ends with the number of smaller cuts.
+        for level in reversed(range(len(self._cuts).bit_length())):
+            pivots = self._literal(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            step = f"2 * _node + if(_key > get({pivots}, _node), 1, 0)"
+            searched = searched.withColumn("_node", F.expr(step))
         # Filters cannot be pushed through a generator. Pushed through the search, they would
         # double in size at each level.
-        return F.inline(F.array(placement))
-
-    def _in_own_group(self, cut: Column) -> Column:
-        same = cut.isNotNull()
-        for name in self.ordering.by:
-            same &= cut[name].eqNullSafe(F.col("_key")[name])
-        return same
-
-    def _literal(self, cuts: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._cuts_type, _EXACT_TIMES)
-
-
-def fit_slicers(rows: DataFrame, *orderings: Ordering) -> list[Slicer]:
-    """One slicer per ordering, all from a single sample whose size ``MAX_SLICES`` bounds."""
-    spark = rows.sparkSession
-    size = max(rows.count(), 1)
-    slices = min(
-        max(size // settings.SLICE_MIN_ROWS.value(spark), 2),
-        _SLICES_PER_TASK * settings.shuffle_partitions(spark),
-        MAX_SLICES,
+        on_cut = f"if(_key = get({self._literal(self._cuts)}, _node), 1, 0)"
+        sliced = searched.withColumn(SLICE, F.expr(f"explode(array(2 * _node + {on_cut}))"))
+        return sliced.drop("_key", "_node")
+
+    def _literal(self, cuts: list[str]) -> str:
+        """SQL for an array of keys. The text is in hexadecimal, so that nothing needs escaping."""
+        text = f"[{','.join(cuts)}]".encode().hex()
+        array_type = f"array<{self._key_type.simpleString()}>"
+        return f"from_json(string(X'{text}'), '{array_type}', {_EXACT_TIMES})"
+
+
+def fit_slicers(
+    table: DataFrame,
+    prepare: Prepare,
+    orderings: Sequence[Ordering],
+    identity: Sequence[str],
+    slices_per_task: int,
+) -> list[Slicer]:
+    """One slicer per ordering of the prepared table, all from a single sample.
+
+    Rows are drawn by a hash of their ``identity`` columns. Unlike ``sample``, that filter moves
+    below the parsing of the other columns. ``MAX_SLICES`` bounds the size of the sample.
+    """
+    size = max(table.count(), 1)
+    tasks = min(max(size // _MIN_ROWS_PER_TASK, 1), settings.shuffle_partitions(table.sparkSession))
+    slices = min(tasks * slices_per_task, MAX_SLICES)
+    wanted = _SAMPLES_PER_SLICE * max(slices, 64)
+    drawn = f"abs(double(xxhash64({', '.join(identity)}))) <= {2**63 * wanted / size:e}"
+    sample = prepare(table.where(drawn).limit(2 * wanted))
+
+    def cuts(ordering: Ordering, keys: str) -> str:
+        group = Ordering([f"key.{name}" for name in ordering.by], ()).group_hash_sql
+        return f"""
+            transform(array_compact(transform(sequence(1L, {slices - 1}L),
+                                              n -> get({keys}, int(n * size({keys}) div {slices})))),
+                      key -> struct({group} AS group, to_json(key, {_EXACT_TIMES}) AS key))
+            """
+
+    keys = {f"keys_{index}": ordering for index, ordering in enumerate(orderings)}
+    all_cuts = (
+        sample.selectExpr(*[f"sort_array(collect_list({o.key_sql})) AS {k}" for k, o in keys.items()])
+        .selectExpr(*[cuts(ordering, name) for name, ordering in keys.items()])
+        .first()
     )
-    step = max(min(_SAMPLES_PER_SLICE, size // slices), 1)
-    sample = rows.sample(min(step * slices / size, 1.0), seed=0)
-    all_cuts = sample.agg(*[_every_nth_key(ordering, step) for ordering in orderings]).first()
-    return [Slicer(ordering, rows.schema, cuts) for ordering, cuts in zip(orderings, all_cuts)]
-
-
-def _every_nth_key(ordering: Ordering, step: int) -> Column:
-    keys = F.sort_array(F.collect_list(F.struct(*ordering.columns)))
-    picked = F.filter(keys, lambda _, index: index % step == step - 1)
-    return F.transform(picked, lambda key: F.to_json(key, _EXACT_TIMES))
+    return [Slicer(ordering, sample.schema, found) for ordering, found in zip(orderings, all_cuts)]

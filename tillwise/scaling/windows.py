@@ -1,169 +1,169 @@
 """Exact window functions over groups of any size.
 
 A native window gives each group to one task, which fails once a region or a shared till account
-holds a third of the ledger. Here each group is cut into *pieces*, one per slice it spans:
+holds a third of the ledger. Here such a group is cut into *pieces*, one per slice it spans:
 
-1. The pieces of split groups are aggregated, which shuffles only partial aggregates.
+1. The pieces are aggregated, which shuffles only partial aggregates.
 2. A window over those few rows gives each piece what it must *carry* in from the earlier ones.
 3. A native window runs inside each piece, and the carry is combined with its result.
 
-There are at most three pieces of split groups per cut, so the carry table is bounded by
-``MAX_SLICES`` and safe to broadcast. The rows themselves are shuffled once.
+There are at most three pieces per cut, so the carry table is bounded by ``MAX_SLICES`` and safe
+to broadcast. The rows themselves are shuffled once.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.scaling.joins import join_groups
-from tillwise.scaling.slices import SLICE, SPLIT, Ordering, Slicer, fit_slicers
+from tillwise.scaling.slices import SLICE, SPLIT, Ordering, Prepare, Slicer, fit_slicers
 
-# Says whether a span of positions matters, given its start, its exclusive end and the group size.
-SpanTest = Callable[[Column, Column, Column], Column]
+# Builds the SQL test of whether a span of positions matters, from the SQL for the span's start,
+# its exclusive end and the size of its group.
+SpanTest = Callable[[str, str, str], str]
+
+_BEFORE = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+# How two partial results of an aggregate combine when either may be null.
+_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
 class SlicedWindow:
-    """A window over ``source``.
+    """A window over ``source``. The values to aggregate are given as SQL expressions.
 
     Methods that take ``rows`` accept the source with any columns added, so that several windows
     can be chained while each still aggregates its carry straight from the source.
     """
 
-    def __init__(self, source: DataFrame, slicer: Slicer):
-        self._source = source
+    def __init__(self, source: DataFrame, slicer: Slicer, identity: Sequence[str]):
+        self.source = source
         self._slicer = slicer
         self._sliced_source = slicer.assign(source)
-        self._on = slicer.ordering.on
         self._piece = (SLICE, *slicer.ordering.by)
-        self._pieces = Window.partitionBy(SPLIT, *slicer.ordering.by).orderBy(SLICE)
-        self._earlier_pieces = self._pieces.rowsBetween(Window.unboundedPreceding, -1)
+        self._on = ", ".join(slicer.ordering.on)
+
+        piece, group = ", ".join(self._piece), ", ".join([SPLIT, *slicer.ordering.by])
+        self._in_group = f"PARTITION BY {group} ORDER BY {SLICE}"
+        self._in_piece = f"PARTITION BY {piece} ORDER BY {self._on}"
+        # Odd slices hold nothing but ties. Where ties ignore each other, they can be salted.
+        salt = f"{SLICE} % 2 * pmod(xxhash64({', '.join(identity)}), {slicer.count})"
+        self._in_salted_piece = f"PARTITION BY {piece}, {salt} ORDER BY {self._on}"
 
-    def rank(self, rows: DataFrame, name: str, spread_by: str) -> DataFrame:
+    def rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Add 1 plus the number of the group's rows that are strictly earlier in the order."""
-        carried = self._with_carry(rows, before=F.sum(F.count("*")).over(self._earlier_pieces))
-        local = F.rank().over(self._scattering_ties(spread_by))
-        return self._finish(carried, {name: local + F.zeroifnull("_carry.before")})
-
-    def previous(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the preceding row's value of a column. The order must be free of ties."""
-        last = F.max(F.struct(*self._on, F.col(column).alias("_value")))["_value"]
-        carried = self._with_carry(rows, last=F.lag(last).over(self._pieces))
-        piece = self._within_piece()
-        value = F.when(F.row_number().over(piece) == 1, F.col("_carry.last")).otherwise(
-            F.lag(column).over(piece)
+        return self._combine(
+            rows,
+            local={name: f"rank() OVER ({self._in_salted_piece})"},
+            carry={name: f"sum(count(*)) OVER ({self._in_group} ROWS {_BEFORE})"},
+            result={name: f"_local.{name} + coalesce(_carry.{name}, 0)"},
         )
-        return self._finish(carried, {name: value})
 
-    def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
+    def previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the preceding row's value. The order must be free of ties."""
+        return self._combine(
+            rows,
+            local={
+                name: f"lag({value}) OVER ({self._in_piece})",
+                "opens_piece": f"row_number() OVER ({self._in_piece}) = 1",
+            },
+            carry={name: f"lag(max_by({value}, struct({self._on}))) OVER ({self._in_group})"},
+            result={name: f"if(_local.opens_piece, _carry.{name}, _local.{name})"},
+        )
+
+    def running_sums(self, rows: DataFrame, **values: str) -> DataFrame:
         """Add sums up to and including each row, null before the first non-null value.
 
         The order must be free of ties.
         """
-        frame = self._within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._accumulate(rows, frame, values, {})
-
-    def strictly_earlier(
-        self,
-        rows: DataFrame,
-        spread_by: str,
-        sums: Mapping[str, Column],
-        maxima: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """Add sums and maxima over the rows before each row and its ties; null without any.
+        aggregates = {name: ("sum", value) for name, value in values.items()}
+        return self._accumulate(rows, f"{self._in_piece} {_SO_FAR}", aggregates)
 
-        The order must be one integer column without nulls.
+    def strictly_earlier(self, rows: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
+        """Add aggregates over the rows before each row and its ties; null without any.
+
+        Each is a pair of ``"sum"`` or ``"max"`` and a value. The order must be one integer column
+        without nulls.
         """
-        frame = self._scattering_ties(spread_by).rangeBetween(Window.unboundedPreceding, -1)
-        return self._accumulate(rows, frame, sums, maxima or {})
+        return self._accumulate(rows, f"{self._in_salted_piece} RANGE {_BEFORE}", aggregates)
 
-    def positions(self, weight: Column, wanted: SpanTest | None = None) -> DataFrame:
+    def positions(self, weight: str = "1", wanted: SpanTest | None = None) -> DataFrame:
         """The source with each row's ``position`` from 0 and its ``group_size``.
 
         A row takes up ``weight`` positions, and the order must be free of ties. With ``wanted``,
-        only the rows that pass it are returned, and pieces that fail it are not even shuffled.
+        only the rows that pass it are returned, and pieces that fail it are not even shuffled. So
+        it must pass every span that contains a span which it passes.
         """
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        carried = self._with_carry(
-            self._source,
-            weight=F.sum(weight),
-            before=F.sum(F.sum(weight)).over(self._earlier_pieces),
-            size=F.sum(F.sum(weight)).over(self._pieces.rowsBetween(*whole)),
-        )
-        before, size = F.zeroifnull("_carry.before"), F.col("_carry.size")
-        if wanted:
-            end = before + F.col("_carry.weight")
-            carried = carried.where(size.isNull() | wanted(before, end, size))
-        piece = self._within_piece()
-        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        placed = self._finish(
-            carried,
-            {
-                "position": before + F.sum(weight).over(so_far) - weight,
-                "group_size": F.coalesce(size, F.sum(weight).over(piece.rowsBetween(*whole))),
-            },
+        wanted = wanted or (lambda *_: "true")
+        piece_weight = f"sum({weight})"
+        carry = {
+            "start": f"sum({piece_weight}) OVER ({self._in_group} {_SO_FAR}) - {piece_weight}",
+            "end": f"sum({piece_weight}) OVER ({self._in_group} {_SO_FAR})",
+            "size": f"sum({piece_weight}) OVER ({self._in_group} {_WHOLE})",
+        }
+        so_far, whole = (f"{piece_weight} OVER ({self._in_piece} {f})" for f in (_SO_FAR, _WHOLE))
+        return (
+            self._with_carry(self._sliced_source, carry)
+            .where(f"_carry IS NULL OR {wanted('_carry.start', '_carry.end', '_carry.size')}")
+            .selectExpr(
+                "*",
+                f"coalesce(_carry.start, 0) + {so_far} - {weight} AS position",
+                f"coalesce(_carry.size, {whole}) AS group_size",
+            )
+            .where(wanted("position", f"(position + {weight})", "group_size"))
+            .drop("_carry", SLICE, SPLIT)
         )
-        if wanted:
-            position = F.col("position")
-            return placed.where(wanted(position, position + weight, F.col("group_size")))
-        return placed
 
     def _accumulate(
-        self,
-        rows: DataFrame,
-        frame: WindowSpec,
-        sums: Mapping[str, Column],
-        maxima: Mapping[str, Column],
+        self, rows: DataFrame, frame: str, aggregates: Mapping[str, tuple[str, str]]
     ) -> DataFrame:
-        carries, results = {}, {}
-        for values, aggregate, combine in ((sums, F.sum, _add), (maxima, F.max, F.greatest)):
-            for name, value in values.items():
-                carries[name] = aggregate(aggregate(value)).over(self._earlier_pieces)
-                results[name] = (aggregate(value).over(frame), combine)
-        local = self._with_carry(rows, **carries).withColumns(
-            {name: value for name, (value, _) in results.items()}
-        )
-        return self._finish(
-            local,
-            {
-                name: combine(F.col(name), F.col("_carry")[name])
-                for name, (_, combine) in results.items()
-            },
+        local, carry, result = {}, {}, {}
+        for name, (function, value) in aggregates.items():
+            local[name] = f"{function}({value}) OVER ({frame})"
+            carry[name] = f"{function}({function}({value})) OVER ({self._in_group} ROWS {_BEFORE})"
+            result[name] = _MERGES[function].format(f"_local.{name}", f"_carry.{name}")
+        return self._combine(rows, local, carry, result)
+
+    def _combine(
+        self, rows: DataFrame, local: dict[str, str], carry: dict[str, str], result: dict[str, str]
+    ) -> DataFrame:
+        """The carry is joined after the window, so that it does not travel through the shuffle."""
+        sliced = self._sliced_source if rows is self.source else self._slicer.assign(rows)
+        return (
+            self._with_carry(sliced.selectExpr("*", f"{_struct(local)} AS _local"), carry)
+            .withColumns({name: F.expr(sql) for name, sql in result.items()})
+            .drop("_local", "_carry", SLICE, SPLIT)
         )
 
-    def _with_carry(self, rows: DataFrame, **carries: Column) -> DataFrame:
-        """Slice the rows and add the struct ``_carry``, which is null for unsplit groups."""
-        carry = (
+    def _with_carry(self, sliced: DataFrame, carry: dict[str, str]) -> DataFrame:
+        """Add the struct ``_carry``, which is null in groups that are not split."""
+        pieces = (
             self._sliced_source.where(SPLIT)
             .groupBy(SPLIT, *self._piece)
-            .agg(*[value.alias(name) for name, value in carries.items()])
-            .select(*self._piece, F.struct(*carries).alias("_carry"))
+            .agg(F.expr(f"{_struct(carry)} AS _carry"))
+            .drop(SPLIT)
         )
-        sliced = self._sliced_source if rows is self._source else self._slicer.assign(rows)
-        return join_groups(sliced, F.broadcast(carry), self._piece)
-
-    def _within_piece(self) -> WindowSpec:
-        return Window.partitionBy(*self._piece).orderBy(*self._on)
+        return join_groups(sliced, F.broadcast(pieces), self._piece)
 
-    def _scattering_ties(self, spread_by: str) -> WindowSpec:
-        """Odd slices hold nothing but ties. Where ties ignore each other, they can be salted."""
-        salt = F.col(SLICE) % 2 * F.pmod(F.xxhash64(spread_by), self._slicer.count)
-        return Window.partitionBy(*self._piece, salt).orderBy(*self._on)
 
-    @staticmethod
-    def _finish(carried: DataFrame, results: dict[str, Column]) -> DataFrame:
-        return carried.withColumns(results).drop("_carry", SLICE, SPLIT)
+def sliced_windows(
+    table: DataFrame,
+    *orderings: Ordering,
+    prepare: Prepare = lambda table: table,
+    identity: Sequence[str] = ("id",),
+    slices_per_task: int = 8,
+) -> list[SlicedWindow]:
+    """One window per ordering of ``prepare(table)``. Counts and samples the table now, once.
 
-
-def sliced_windows(source: DataFrame, *orderings: Ordering) -> list[SlicedWindow]:
-    """One window per ordering. Counts and samples ``source`` now, once for all of them."""
-    return [SlicedWindow(source, slicer) for slicer in fit_slicers(source, *orderings)]
-
-
-def sliced_window(source: DataFrame, by: tuple[str, ...], on: tuple[str, ...]) -> SlicedWindow:
-    """The counterpart of ``Window.partitionBy(*by).orderBy(*on)``."""
-    return sliced_windows(source, Ordering(by, on))[0]
+    ``identity`` names columns that tell the table's rows apart and that ``prepare`` keeps. Slices
+    reach tasks by hash, so it takes several per task to even out the load.
+    """
+    slicers = fit_slicers(table, prepare, orderings, identity, slices_per_task)
+    source = prepare(table)
+    return [SlicedWindow(source, slicer, identity) for slicer in slicers]
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def _struct(fields: Mapping[str, str]) -> str:
+    return "struct(" + ", ".join(f"{sql} AS `{name}`" for name, sql in fields.items()) + ")"

@@ -18,9 +18,6 @@ class Setting:
 BROADCAST_MAX_ROWS = Setting("spark.tillwise.broadcast.maxRows", 50_000)
 BROADCAST_MAX_BYTES = Setting("spark.tillwise.broadcast.maxBytes", 16 * 2**20)
 
-# Ordered data is not cut into slices smaller than this.
-SLICE_MIN_ROWS = Setting("spark.tillwise.slice.minRows", 1_000)
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle starts out with, before adaptive execution merges any."""

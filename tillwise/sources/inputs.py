@@ -32,6 +32,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def conform(source: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns in their declared types, or :class:`SchemaMismatch`."""
+    if source.schema == schema:
+        return source
     found = {field.name: field.dataType.typeName() for field in source.schema}
     problems = []
     for field in schema:

@@ -3,21 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import once
 from tillwise.functions.labels import first_match
 from tillwise.schemas import LEDGER
 
 HEADER, OK, REJECTED = "header", "ok", "rejected"
 
-# A quoted or a bare field and its comma, right after the previous one. The quantifiers are
-# possessive, so that a long damaged line can cause neither backtracking nor deep recursion.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|),'
-
-# How numbers must be written, by declared type.
-_NUMBER_SHAPES = {
-    "integer": r"\A-?\d++\z",
-    "long": r"\A-?\d++\z",
-    "double": r"\A-?(?:\d{1,308}+(?:\.\d*+)?|\.\d++)\z",
+# How a field may be written, by declared type. The quantifiers are possessive, so that a long
+# damaged line can cause neither backtracking nor deep recursion.
+_TEXT = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
+_WHOLE = r"-?\d++|"
+_DECIMAL = r"-?\d{1,308}+(?:\.\d*+)?|-?\.\d++|"
+_FIELD_SHAPES = {
+    "string": _TEXT,
+    "integer": f'"(?:{_WHOLE})"|{_WHOLE}',
+    "long": f'"(?:{_WHOLE})"|{_WHOLE}',
+    "double": f'"(?:{_DECIMAL})"|{_DECIMAL}',
 }
+_LINE_SHAPE = ",".join(f"(?>{_FIELD_SHAPES[field.dataType.typeName()]})" for field in LEDGER)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -28,26 +31,24 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     text is neither trimmed nor checked. ``from_csv`` would be too forgiving: it accepts unclosed
     quotes and spellings such as ``NaN``.
     """
-    text, fields = F.col("line_text"), F.col("_fields")
-    split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
-    # The generator keeps later filters from repeating the split for each field that they test.
-    parsed = lines.withColumn("_fields", F.explode(F.array(split))).withColumns(
-        {name: _unquoted(index) for index, name in enumerate(LEDGER.names)}
+    text = F.col("line_text")
+    fields = F.when(~text.contains('"'), F.split(text, ",")).otherwise(
+        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT}),"))
     )
-
-    well_formed = (F.size(fields) == len(LEDGER)) & (F.array_join(fields, ",") == text)
-    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in LEDGER}
-    for field in LEDGER:
-        if shape := _NUMBER_SHAPES.get(field.dataType.typeName()):
-            written = F.col(field.name)
-            well_formed &= written.isNull() | (written.rlike(shape) & typed[field.name].isNotNull())
-
-    status = first_match([("line_no = 1", HEADER), (well_formed, OK)], REJECTED)
-    accepted = F.col("status") == OK
-    return parsed.withColumn("status", status).select(
-        *lines.columns,
-        "status",
-        *[F.when(accepted, value).alias(name) for name, value in typed.items()],
+    written = {name: _unquoted(index) for index, name in enumerate(LEDGER.names)}
+    typed = {field.name: written[field.name].try_cast(field.dataType) for field in LEDGER}
+    fits = F.col("_fields").isNotNull()
+    for name in ("id", "quantity"):
+        fits &= F.col(name).isNotNull() | written[name].isNull()
+    return (
+        lines.withColumn("_fields", once(F.when(text.rlike(rf"\A{_LINE_SHAPE}\z"), fields)))
+        .withColumns(typed)
+        .withColumn("status", first_match([("line_no = 1", HEADER), (fits, OK)], REJECTED))
+        .selectExpr(
+            *lines.columns,
+            "status",
+            *[f"if(status = '{OK}', `{name}`, NULL) AS `{name}`" for name in typed],
+        )
     )
 
 

@@ -21,7 +21,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.scratch import hadoop_path
 
@@ -32,6 +32,10 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 Check = Callable[[DataFrame], None]
 
 
+class VerificationFailed(RuntimeError):
+    """What was read back from storage differs from what was written."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One committed state of a table. ``notes`` hold a job's progress, committed with its data."""

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their input, their checkpoint and how they run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ _STATE_ON_DISK = {
 
 _BATCH_BYTES_PER_CORE = 64 * 2**20
 
+# Starting a job changes session settings for a moment, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 def stream_ledger(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The ledger's files as they arrive."""
@@ -55,7 +59,7 @@ class StreamJob(ABC):
         """Run a batch at each interval, or without ``every`` stop after the input now available."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        with _default_settings(self.spark, _STATE_ON_DISK):
+        with _STARTING, _default_settings(self.spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwise.operators.enrichment import enrich, having
 from tillwise.operators.histories import with_trend
 from tillwise.operators.rankings import TIME_ORDER
 from tillwise.sources.keyed import KeyedTable
+from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.base import StreamJob, is_replay
 
 
@@ -94,34 +95,27 @@ class ShoppingVisits(StreamJob):
     """A customer's purchases grouped into visits, which a gap of over ``gap_minutes`` ends.
 
     Session windows would need a watermark that drops late rows, and would sort a customer's rows in
-    one task. Instead purchases are tallied in fixed *slots* as long as the gap. No visit can end
-    inside a slot, so visits are runs of slots, and the calendar bounds a customer's slots.
+    one task. Instead each batch appends *fragments*: its purchases tallied in fixed time slots as
+    long as the gap. No visit can end inside a slot, so visits are runs of fragments, and a late
+    fragment simply bridges two runs. A busy customer adds one fragment per slot, not per purchase.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
-        self.slots = KeyedTable(spark, f"{self.root}/slots", ["customer", "slot"])
+        self.fragments = VersionedTable(spark, f"{self.root}/fragments")
         self._gap = f"{gap_minutes} minutes"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        slots = (
-            having(enrich(stream), "customer", "event_time")
-            .groupBy("customer", F.window("event_time", self._gap)["start"].alias("slot"))
-            .agg(
-                F.min("event_time").alias("first"),
-                F.max("event_time").alias("last"),
-                F.count("*").alias("purchases"),
-                F.sum("revenue_cents").alias("cents"),
-            )
-        )
-        return _upsert_into(self.slots, slots)
+        purchases = having(enrich(stream), "customer", "event_time")
+        needed = purchases.select("customer", "event_time", "revenue_cents")
+        return needed.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        in_time = Window.partitionBy("customer").orderBy("slot")
-        pause = F.col("first") - F.lag("last").over(in_time)
+        in_time = Window.partitionBy("customer").orderBy("first", "last")
+        reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            self.slots.read()
-            .withColumn("opens_visit", pause > F.expr(f"INTERVAL {self._gap}"))
+            self.fragments.read()
+            .withColumn("opens_visit", F.col("first") - reached > F.expr(f"INTERVAL {self._gap}"))
             .withColumn("visit", F.count_if("opens_visit").over(in_time))
             .groupBy("customer", "visit")
             .agg(
@@ -133,6 +127,17 @@ class ShoppingVisits(StreamJob):
             .drop("visit")
         )
 
+    def _store(self, purchases: DataFrame, batch_id: int) -> None:
+        if is_replay(self.fragments, batch_id):
+            return
+        fragments = purchases.groupBy("customer", F.window("event_time", self._gap)).agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("purchases"),
+            F.sum("revenue_cents").alias("cents"),
+        )
+        self.fragments.append(fragments.drop("window"), batch=batch_id)
+
 
 class PurchaseBursts(StreamJob):
     """Alerts on customers with many credit card purchases within minutes, a sign of misuse.
