@@ -159,7 +159,9 @@ def test_the_segment_table_follows_the_ledger_and_a_rerun_writes_nothing(spark,
     assert stored.table.latest() == refreshed
 
 
-def test_a_backfill_resumes_without_redoing_finished_months(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_backfill_resumes_without_redoing_finished_months(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     ledger = read_ledger(spark, awkward_dir)
     stopped = MonthlyBackfill(spark, str(tmp_path))
     first = stopped.run(ledger, max_months=3)

@@ -93,10 +93,17 @@ def test_high_value(typical, ledger):
     assert auc(found.probability, found.is_high_value) >= 0.93
 
 
-def test_fault_classifier(typical, ledger):
+def test_the_fault_classifier_holds_out_the_last_ninety_days(typical, ledger):
     found = typical["reviewed_anomaly_classifier"]
     assert list(found.held_out) == list(ledger.sort_values("id").age < 90)
+
+
+def test_the_fault_classifier_ranks_held_out_verdicts(spark, data_root):
+    """Some verdicts are wrong, so it takes about a thousand of them to measure a ranking."""
+    name = "reviewed_anomaly_classifier"
+    found = run_models(spark, [name], str(data_root / "sf0.1"))[name]
     judged = found[found.held_out].dropna()
+    assert len(judged) >= 1000
     assert auc(judged.fault_probability, judged.verdict) >= 0.82
 
 
@@ -152,7 +159,9 @@ def assert_same_predictions(altered, original):
         pd.testing.assert_frame_equal(found[[*keys, prediction]], original[name][[*keys, prediction]])
 
 
-def test_what_was_bought_in_the_holdout_changes_no_prediction(spark, typical, typical_dir, ledger, tmp_path):
+def test_what_was_bought_in_the_holdout_changes_no_prediction(
+    spark, typical, typical_dir, ledger, tmp_path
+):
     recent = set(ledger[ledger.age < 28].id)
     rows = pq.read_table(f"{typical_dir}/retail_transactions.parquet").to_pylist()
     change = {"unit_price": 777.0, "customer": rows[0]["customer"]}

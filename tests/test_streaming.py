@@ -93,7 +93,9 @@ def test_a_late_purchase_joins_two_visits(spark, tmp_path, arrive):
     assert column(visits, "transaction_count", "visit_start") == [3, 1]
 
 
-def test_a_late_purchase_takes_its_place_and_only_its_customer_is_published(spark, tmp_path, arrive):
+def test_a_late_purchase_takes_its_place_and_only_its_customer_is_published(
+    spark, tmp_path, arrive
+):
     job = LatestPurchaseChange(spark, str(tmp_path / "job"))
     first = arrive(at(1, "08:00:00", unit_price=1.0), at(2, "10:00:00"), at(3, "10:00:00", customer="Bo"))
     assert column(job.catch_up(first), "purchase_trend") == ["Increase", "First Purchase"]

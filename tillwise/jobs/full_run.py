@@ -77,10 +77,14 @@ def _from_transactions(tx: DataFrame) -> Reports:
         "summary_statistics": lambda: summaries.summary_stats(tx),
         "descriptive_report": lambda: summaries.descriptive_report(tx),
         "diagnostic_report": lambda: summaries.diagnostic_report(tx),
-        "priciest_category_per_region": lambda: pricing.top_category_per_region(tx),
+        "priciest_category_per_region": lambda: pricing.top_category_per_region(
+            pricing.category_rank(tx)
+        ),
         "credit_card_vs_cash": lambda: comparisons.payment_gap(tx),
         "weekend_effect": lambda: comparisons.weekend_gap(tx),
-        "high_quantity_by_payment": lambda: comparisons.high_quantity_share(tx),
+        "high_quantity_by_payment": lambda: comparisons.high_quantity_share(
+            comparisons.quantity_payment_counts(tx)
+        ),
         "global_anomalies": lambda: anomalies.global_anomalies(scored),
         "anomaly_threshold_sweep": lambda: anomalies.threshold_sweep(scored),
         "anomalies_by_threshold": lambda: anomalies.threshold_sweep_rows(scored),

@@ -1,4 +1,4 @@
-"""Storing finished reports."""
+"""Where finished reports are stored, and how several are produced at once."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,12 +16,6 @@ def report_table(spark: SparkSession, output_dir: str, name: str) -> VersionedTa
     return VersionedTable(spark, f"{output_dir.rstrip('/')}/{name}")
 
 
-def publish(output_dir: str, **reports: DataFrame) -> None:
-    """Store each report under its name, replacing the earlier one atomically."""
-    for name, rows in reports.items():
-        report_table(rows.sparkSession, output_dir, name).replace(rows)
-
-
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return report_table(spark, output_dir, name).read()
 

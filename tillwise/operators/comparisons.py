@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.labels import by_sign
 from tillwise.functions.money import money, rounded_quotient
 from tillwise.functions.times import on_weekend
-from tillwise.operators.features import HIGH_QUANTITY_ABOVE, high_quantity_flag, is_high_quantity
+from tillwise.operators.features import HIGH_QUANTITY_ABOVE, high_quantity_flag
 from tillwise.operators.summaries import revenue_by_payment
 from tillwise.operators.tallies import mean_cents, revenue_by, tally
 
@@ -55,19 +55,19 @@ def quantity_payment_counts(tx: DataFrame, above: int = HIGH_QUANTITY_ABOVE) ->
     return high_quantity_flag(tx, above).groupBy(*keys).count().orderBy(*keys)
 
 
-def quantity_payment_crosstab(tx: DataFrame, above: int = HIGH_QUANTITY_ABOVE) -> DataFrame:
-    """Per payment method, the numbers of normal and of high-quantity purchases."""
-    high = F.count_if(is_high_quantity(above))
-    return tx.groupBy("payment_method").agg(
-        (F.count("*") - high).alias("normal_quantity"), high.alias("high_quantity")
+def quantity_payment_crosstab(counts: DataFrame) -> DataFrame:
+    """:func:`quantity_payment_counts` in wide form, with 0 for a pair that does not occur."""
+    return counts.groupBy("payment_method").agg(
+        F.expr("sum(count * (1 - high_quantity)) AS normal_quantity"),
+        F.expr("sum(count * high_quantity) AS high_quantity"),
     )
 
 
-def high_quantity_share(tx: DataFrame, above: int = HIGH_QUANTITY_ABOVE) -> DataFrame:
+def high_quantity_share(counts: DataFrame) -> DataFrame:
     """The crosstab with each method's total and its percentage of high-quantity purchases."""
     high = F.col("high_quantity")
     count = F.col("normal_quantity") + high
-    return quantity_payment_crosstab(tx, above).withColumns(
+    return quantity_payment_crosstab(counts).withColumns(
         {"transaction_count": count, "high_pct": rounded_quotient(high * 10_000, count) / 100}
     )
 

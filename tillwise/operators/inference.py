@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.labels import flag
 from tillwise.functions.stats import mean_of, moments, stddev_of
 from tillwise.functions.times import on_weekend
-from tillwise.operators.comparisons import high_quantity_share
+from tillwise.operators.comparisons import high_quantity_share, quantity_payment_counts
 from tillwise.operators.features import is_high_quantity
 from tillwise.operators.tallies import tally
 from tillwise.scaling.joins import attach_row
@@ -52,7 +52,8 @@ def quantity_payment_independence(tx: DataFrame) -> DataFrame:
 
     The statistics are null unless both kinds of quantity and at least two methods occur.
     """
-    methods = high_quantity_share(tx).selectExpr("high_quantity AS high", "transaction_count AS n")
+    crosstab = high_quantity_share(quantity_payment_counts(tx))
+    methods = crosstab.selectExpr("high_quantity AS high", "transaction_count AS n")
     overall = methods.agg(F.expr("sum(high) / sum(n) AS share"))
     # With two columns, a method's two cells are equally far from their expected counts.
     both_cells = "try_divide(pow(high - n * share, 2), n * share * (1 - share))"

@@ -26,18 +26,15 @@ def avg_unit_revenue(tx: DataFrame) -> DataFrame:
 
 def category_rank(tx: DataFrame) -> DataFrame:
     """Each region's categories ranked by their mean revenue per unit; ties share a rank."""
-    return _ranked(tx).orderBy("region", "category_rank", "category")
+    by_price = Window.partitionBy("region").orderBy(F.desc("avg_revenue_per_unit"))
+    ranked = avg_unit_revenue(tx).withColumn("category_rank", F.rank().over(by_price))
+    return ranked.orderBy("region", "category_rank", "category")
 
 
-def top_category_per_region(tx: DataFrame) -> DataFrame:
-    """Each region's most expensive category, or all that tie for it."""
-    return _ranked(tx).where("category_rank = 1").drop("category_rank").orderBy("region", "category")
+def top_category_per_region(ranks: DataFrame) -> DataFrame:
+    """From :func:`category_rank`, each region's most expensive category, or all that tie for it."""
+    return ranks.where("category_rank = 1").drop("category_rank").orderBy("region", "category")
 
 
 def _unit_cents() -> Column:
     return rounded_quotient(F.col("revenue_cents"), F.col("quantity"))
-
-
-def _ranked(tx: DataFrame) -> DataFrame:
-    by_price = Window.partitionBy("region").orderBy(F.desc("avg_revenue_per_unit"))
-    return avg_unit_revenue(tx).withColumn("category_rank", F.rank().over(by_price))

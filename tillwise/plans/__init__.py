@@ -1,7 +1,8 @@
 """Ready-made queries over a data folder: each is a function of ``(spark, data_dir)``.
 
 A query that also takes ``output_dir`` stores things there: the tables that accompany a report, or
-the datasets and checkpoints that a job maintains. Jobs that are given none work in scratch space.
+the datasets and checkpoints that a job maintains. Given none, it uses scratch space that lasts as
+long as the Spark application.
 
 ``sql/<query>.sql`` restates a query as plain DuckDB SQL, which the tests compare it with.
 """

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.publishing import publish
 from tillwise.operators import anomalies, clipping, distributions, histories, trends
-from tillwise.plans.base import transactions
+from tillwise.plans.base import deliver, transactions
 from tillwise.sources.inputs import read_reviews
 
 
@@ -13,17 +12,15 @@ def revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.revenue_stats(transactions(spark, data_dir))
 
 
-def anomaly_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def anomaly_detection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every transaction scored against the whole ledger and against its own category."""
     tx = transactions(spark, data_dir)
-    if output_dir:
-        scored = anomalies.zscores(tx)
-        publish(
-            output_dir,
-            revenue_stats=anomalies.revenue_stats(tx),
-            global_anomalies=anomalies.global_anomalies(scored),
-            global_anomaly_count=anomalies.threshold_sweep(scored, [anomalies.THRESHOLD]),
-        )
+    deliver(output_dir, "revenue_stats", anomalies.revenue_stats(tx))
+    flagged = anomalies.global_anomalies(anomalies.zscores(tx))
+    stored = deliver(output_dir, "global_anomalies", flagged).read()
+    deliver(output_dir, "global_anomaly_count", stored.selectExpr("count(*) AS anomaly_count"))
     return anomalies.anomaly_report(tx)
 
 
@@ -37,11 +34,12 @@ def most_extreme_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.most_extreme(_scored(spark, data_dir))
 
 
-def anomaly_threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def anomaly_threshold_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The number of anomalies at each of four thresholds."""
     scored = _scored(spark, data_dir)
-    if output_dir:
-        publish(output_dir, anomalies_by_threshold=anomalies.threshold_sweep_rows(scored))
+    deliver(output_dir, "anomalies_by_threshold", anomalies.threshold_sweep_rows(scored))
     return anomalies.threshold_sweep(scored)
 
 
@@ -50,12 +48,13 @@ def anomalies_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.threshold_sweep_rows(_scored(spark, data_dir))
 
 
-def anomaly_threshold_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def anomaly_threshold_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The effect of lowering the anomaly threshold from 2.0 to 1.5."""
     scored = _scored(spark, data_dir)
-    if output_dir:
-        lowered = anomalies.threshold_sweep_rows(scored, [anomalies.LOWERED_THRESHOLD])
-        publish(output_dir, anomalies_at_new_threshold=lowered)
+    lowered = anomalies.threshold_sweep_rows(scored, [anomalies.LOWERED_THRESHOLD])
+    deliver(output_dir, "anomalies_at_new_threshold", lowered)
     return anomalies.threshold_comparison(scored)
 
 

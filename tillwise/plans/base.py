@@ -1,10 +1,15 @@
-"""What most queries start from."""
+"""What most queries start from, and where they put what they store."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.enrichment import enrich
 from tillwise.scratch import scratch_folder
 from tillwise.sources.inputs import read_ledger
+from tillwise.sources.versioned import VersionedTable
+
+_log = logging.getLogger(__name__)
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,3 +20,11 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job keeps its tables: under ``output_dir``, or else in a new scratch folder."""
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else scratch_folder(spark, name)
+
+
+def deliver(output_dir: str | None, name: str, rows: DataFrame) -> VersionedTable:
+    """Store a table that accompanies a query's result, replacing the earlier one."""
+    table = VersionedTable(rows.sparkSession, job_folder(rows.sparkSession, output_dir, name))
+    table.replace(rows)
+    _log.info("Stored %s under %s", name, table.root)
+    return table

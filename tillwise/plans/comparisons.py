@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.publishing import publish
 from tillwise.operators import comparisons, inference
-from tillwise.plans.base import transactions
+from tillwise.plans.base import deliver, transactions
 
 
 def payment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +31,13 @@ def quantity_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.quantity_payment_counts(transactions(spark, data_dir))
 
 
-def high_quantity_by_payment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def high_quantity_by_payment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Normal and high-quantity purchases per payment method, with the high-quantity share."""
-    tx = transactions(spark, data_dir)
-    if output_dir:
-        publish(output_dir, quantity_payment_counts=comparisons.quantity_payment_counts(tx))
-    return comparisons.high_quantity_share(tx)
+    counts = quantity_payment_counts(spark, data_dir)
+    stored = deliver(output_dir, "quantity_payment_counts", counts)
+    return comparisons.high_quantity_share(stored.read())
 
 
 def revenue_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.publishing import publish
 from tillwise.operators import baskets, customers, sketches
-from tillwise.plans.base import job_folder, transactions
-from tillwise.sources.versioned import VersionedTable
+from tillwise.plans.base import deliver, transactions
 
 
 def customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,17 +16,19 @@ def avg_customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.avg_customer_spending(transactions(spark, data_dir))
 
 
-def customer_value_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_value_classes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's spending, marked as high value if above the average customer's."""
     classes = customers.customer_value_class(transactions(spark, data_dir))
-    if output_dir:
-        publish(output_dir, high_value_customers=customers.high_value_customers(classes))
+    deliver(output_dir, "high_value_customers", customers.high_value_customers(classes))
     return classes
 
 
 def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the customers who spend more than the average one, the largest total first."""
-    return customers.high_value_customers(customer_value_classes(spark, data_dir))
+    classes = customers.customer_value_class(transactions(spark, data_dir))
+    return customers.high_value_customers(classes)
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,9 @@ def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_customers(transactions(spark, data_dir))
 
 
-def approx_unique_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_unique_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct customers by region and month, answered from stored sketches."""
-    stored = VersionedTable(spark, job_folder(spark, output_dir, "customer_sketches"))
-    stored.replace(sketches.customer_sketches(transactions(spark, data_dir)))
-    return sketches.unique_customers(stored.read())
+    monthly = sketches.customer_sketches(transactions(spark, data_dir))
+    return sketches.unique_customers(deliver(output_dir, "customer_sketches", monthly).read())

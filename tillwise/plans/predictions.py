@@ -1,47 +1,56 @@
-"""Queries that learn a model and apply it. Each logs how well the model did."""
+"""Queries that learn a model and apply it. Each reports how well the model did."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.publishing import publish, read_report
 from tillwise.models import clusters, customer_outlook, faults, forecast, high_value, recommendations
-from tillwise.plans.base import transactions
+from tillwise.plans.base import deliver, transactions
 from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_reviews
 
 _log = logging.getLogger(__name__)
 
 
-def rfm_customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_customer_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Five customer segments learned from recency, frequency and spending."""
     clustered = clusters.cluster_customers(transactions(spark, data_dir))
     _report("cluster_profiles", clusters.cluster_profiles(clustered), output_dir)
     return clustered
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's probability of buying nothing for 90 days, tested on the last 90."""
     predictions = customer_outlook.predict_churn(transactions(spark, data_dir))
     _report("churn_quality", customer_outlook.churn_quality(predictions), output_dir)
     return predictions
 
 
-def customer_spend_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_spend_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's predicted spending over 90 days, tested on the last 90."""
     predictions = customer_outlook.predict_spending(transactions(spark, data_dir))
     _report("spending_quality", customer_outlook.spending_quality(predictions), output_dir)
     return predictions
 
 
-def high_value_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def high_value_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Whether a purchase is of high value, predicted without its price for the last 90 days."""
     predictions = materialize(high_value.predict_high_value(transactions(spark, data_dir)))
     _report("high_value_quality", high_value.high_value_quality(predictions), output_dir)
     return predictions
 
 
-def reviewed_anomaly_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reviewed_anomaly_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every transaction's probability of being faulty, learned from the auditors' verdicts."""
     tx, reviews = transactions(spark, data_dir), read_reviews(spark, data_dir)
     predictions = materialize(faults.predict_faults(tx, reviews))
@@ -49,7 +58,9 @@ def reviewed_anomaly_classifier(spark: SparkSession, data_dir: str, output_dir:
     return predictions
 
 
-def multivariate_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def multivariate_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How unusual each transaction is in price, quantity, time and payment, without labels."""
     tx, reviews = transactions(spark, data_dir), read_reviews(spark, data_dir)
     scores = materialize(faults.anomaly_scores(tx, reviews))
@@ -57,14 +68,18 @@ def multivariate_anomaly_scores(spark: SparkSession, data_dir: str, output_dir:
     return scores
 
 
-def daily_revenue_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_revenue_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each region's daily revenue four weeks ahead, tested on the last four weeks."""
     forecasts = materialize(forecast.forecast_revenue(transactions(spark, data_dir)))
     _report("forecast_quality", forecast.forecast_quality(forecasts), output_dir)
     return forecasts.drop("naive_revenue")
 
 
-def category_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Three categories to offer each customer, tested on the last 90 days."""
     counts = recommendations.purchase_counts(transactions(spark, data_dir))
     offers = materialize(recommendations.recommend_categories(counts))
@@ -74,9 +89,6 @@ def category_recommendations(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _report(name: str, figures: DataFrame, output_dir: str | None) -> None:
-    """Log a model's few rows of figures, and store them too if there is an output folder."""
-    if output_dir:
-        publish(output_dir, **{name: figures})
-        figures = read_report(figures.sparkSession, output_dir, name)
-    for row in figures.collect():
+    """Store and log a model's few rows of figures."""
+    for row in deliver(output_dir, name, figures).read().collect():
         _log.info("%s: %s", name, row.asDict())

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.publishing import publish
 from tillwise.operators import features, histories, quality, rankings, sampling, summaries
 from tillwise.operators.enrichment import enrich, with_revenue
-from tillwise.plans.base import transactions
+from tillwise.plans.base import deliver, transactions
 from tillwise.schemas import ENRICHED_COLUMNS
 from tillwise.sources.inputs import read_ledger
 from tillwise.sources.order_warehouse import read_order_lines
@@ -22,8 +21,7 @@ def load_enriched_transactions(
     if strict:
         # Reads every timestamp now, so that the load fails before anything is delivered.
         tx.selectExpr("count(event_time)").first()
-    if output_dir:
-        publish(output_dir, transaction_count=summaries.transaction_count(tx))
+    deliver(output_dir, "transaction_count", summaries.transaction_count(tx))
     return tx.select(*ENRICHED_COLUMNS)
 
 
@@ -42,11 +40,12 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.transaction_features(transactions(spark, data_dir))
 
 
-def transaction_window_analytics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transaction_window_analytics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every transaction's regional rank and running total, quartile and previous purchase."""
     tx = transactions(spark, data_dir)
-    if output_dir:
-        publish(output_dir, top_transactions_per_region=rankings.top_k_per_group(tx))
+    deliver(output_dir, "top_transactions_per_region", rankings.top_k_per_group(tx))
     return rankings.window_analytics(tx)
 
 

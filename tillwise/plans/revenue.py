@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.publishing import publish
 from tillwise.operators import distributions, health, pivots, pricing, sketches, summaries, trends
-from tillwise.plans.base import transactions
+from tillwise.plans.base import deliver, transactions
 
 # The categories of the standard revenue grid.
 MAIN_CATEGORIES = (
@@ -23,23 +22,22 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summary_stats(transactions(spark, data_dir))
 
 
-def descriptive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def descriptive_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Revenue, average purchase, transactions and units by category, by region and overall."""
     tx = transactions(spark, data_dir)
-    if output_dir:
-        publish(output_dir, summary_statistics=summaries.summary_stats(tx))
+    deliver(output_dir, "summary_statistics", summaries.summary_stats(tx))
     return summaries.descriptive_report(tx)
 
 
-def diagnostic_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def diagnostic_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Revenue by region and category, by month and by payment method."""
     tx = transactions(spark, data_dir)
-    if output_dir:
-        publish(
-            output_dir,
-            region_category_pivot_discovered=pivots.revenue_pivot(tx),
-            region_drill_down=summaries.drill_down(tx),
-        )
+    deliver(output_dir, "region_category_pivot_discovered", pivots.revenue_pivot(tx))
+    deliver(output_dir, "region_drill_down", summaries.drill_down(tx))
     return summaries.diagnostic_report(tx)
 
 
@@ -94,16 +92,14 @@ def category_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.category_rank(transactions(spark, data_dir))
 
 
-def priciest_category_per_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def priciest_category_per_region(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each region's most expensive category by average revenue per unit."""
     tx = transactions(spark, data_dir)
-    if output_dir:
-        publish(
-            output_dir,
-            revenue_per_unit=pricing.revenue_per_unit(tx),
-            category_price_ranks=pricing.category_rank(tx),
-        )
-    return pricing.top_category_per_region(tx)
+    deliver(output_dir, "revenue_per_unit", pricing.revenue_per_unit(tx))
+    ranks = deliver(output_dir, "category_price_ranks", pricing.category_rank(tx))
+    return pricing.top_category_per_region(ranks.read())
 
 
 def revenue_decile_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.publishing import publish
 from tillwise.operators import rfm, segment_trends, segments
-from tillwise.plans.base import transactions
+from tillwise.plans.base import deliver, transactions
 from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_segment_rules
 
@@ -29,51 +28,49 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.approx_rfm_scores(transactions(spark, data_dir))
 
 
-def rfm_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_segmentation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every customer's measures, scores and named segment."""
-    scores = rfm_scores(spark, data_dir)
-    if output_dir:
-        publish(output_dir, rfm_reference_date=scores.selectExpr("max(max_date) AS max_date"))
-    return segments.rfm_segments(scores)
+    values = rfm.rfm_values(transactions(spark, data_dir))
+    deliver(output_dir, "rfm_reference_date", values.selectExpr("max(max_date) AS max_date"))
+    return segments.rfm_segments(rfm.with_scores(values))
 
 
 def rfm_marketing_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign list: each customer's segment and the action it calls for."""
-    return segments.marketing_actions(rfm_segmentation(spark, data_dir))
+    return segments.marketing_actions(segments.with_segment(rfm_scores(spark, data_dir)))
 
 
-def rfm_rule_retuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_rule_retuning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's segment under the default and under the retuned rules."""
-    retuned = segments.retune_segments(rfm_segmentation(spark, data_dir))
-    if output_dir:
-        retuned = materialize(retuned)
-        publish(
-            output_dir,
-            segment_counts=segments.segment_counts(retuned),
-            segment_changes=segments.segment_changes(retuned),
-            segment_change_count=segments.segment_change_count(retuned),
-        )
+    retuned = materialize(_retuned(spark, data_dir))
+    deliver(output_dir, "segment_counts", segments.segment_counts(retuned))
+    deliver(output_dir, "segment_changes", segments.segment_changes(retuned))
+    deliver(output_dir, "segment_change_count", segments.segment_change_count(retuned))
     return retuned
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment under both rule sets, and how many leave each."""
-    return segments.segment_counts(rfm_rule_retuning(spark, data_dir))
+    return segments.segment_counts(_retuned(spark, data_dir))
 
 
 def retuned_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment under the retuned rules, the largest first."""
-    return segments.retuned_segment_counts(rfm_rule_retuning(spark, data_dir))
+    return segments.retuned_segment_counts(_retuned(spark, data_dir))
 
 
 def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whom the retuned rules move to another segment."""
-    return segments.segment_changes(rfm_rule_retuning(spark, data_dir))
+    return segments.segment_changes(_retuned(spark, data_dir))
 
 
 def segment_change_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers the retuned rules move."""
-    return segments.segment_change_count(rfm_rule_retuning(spark, data_dir))
+    return segments.segment_change_count(_retuned(spark, data_dir))
 
 
 def rule_set_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +91,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every segment as it stood at the end of each month."""
     return segment_trends.monthly_segment_history(transactions(spark, data_dir))
+
+
+def _retuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.retune_segments(segments.with_segment(rfm_scores(spark, data_dir)))

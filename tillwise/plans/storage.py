@@ -9,30 +9,32 @@ from tillwise.jobs.full_run import FEATURE_DATASET, run_all_reports
 from tillwise.jobs.intake import LedgerValidation, TillIntake
 from tillwise.jobs.ledger_table import LedgerTable
 from tillwise.jobs.monthly_revenue import MonthlyRevenue
-from tillwise.jobs.publishing import publish
 from tillwise.jobs.segment_table import SegmentTable
 from tillwise.operators.changes import apply_feed
 from tillwise.operators.enrichment import enrich
 from tillwise.operators.features import transaction_features
 from tillwise.operators.quality import reconcile_exports
-from tillwise.plans.base import job_folder, transactions
+from tillwise.plans.base import deliver, job_folder, transactions
 from tillwise.scratch import materialize, scratch_folder
 from tillwise.sources.inputs import read_feed, read_ledger, read_till_lines
 from tillwise.sources.till_exports import parse_export_lines
 
 
-def full_analytics_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_analytics_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store all 25 standard reports and the feature dataset, and count each report's rows."""
     return run_all_reports(spark, data_dir, output_dir or scratch_folder(spark, "reports"))
 
 
-def feature_dataset_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_dataset_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the feature table by region, read it back and compare the row counts per region."""
     features = transaction_features(transactions(spark, data_dir))
-    regions = feature_dataset.store_and_verify(features, job_folder(spark, output_dir, FEATURE_DATASET))
-    if output_dir:
-        regions = materialize(regions)
-        publish(output_dir, verify_roundtrip=feature_dataset.verify_roundtrip(regions))
+    path = job_folder(spark, output_dir, FEATURE_DATASET)
+    regions = materialize(feature_dataset.store_and_verify(features, path))
+    deliver(output_dir, "verify_roundtrip", feature_dataset.verify_roundtrip(regions))
     return regions
 
 
@@ -41,7 +43,9 @@ def verify_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_dataset.verify_roundtrip(feature_dataset_round_trip(spark, data_dir))
 
 
-def feature_dataset_region_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_dataset_region_read(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the feature table by region, and read back only the folder of the region North."""
     path = job_folder(spark, output_dir, FEATURE_DATASET)
     feature_dataset.write_partitioned(transaction_features(transactions(spark, data_dir)), path)
@@ -50,7 +54,9 @@ def feature_dataset_region_read(spark: SparkSession, data_dir: str, output_dir:
     )
 
 
-def ingest_till_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_till_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse the tills' CSV lines, store the good rows, quarantine the rest and list them all."""
     intake = TillIntake(spark, job_folder(spark, output_dir, "till_intake"))
     intake.ingest(read_till_lines(spark, data_dir))
@@ -63,14 +69,18 @@ def reconcile_till_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_exports(lines, read_ledger(spark, data_dir))
 
 
-def validate_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the sound rows, quarantine the others and count them by cause."""
     validation = LedgerValidation(spark, job_folder(spark, output_dir, "validated_ledger"))
     validation.validate(read_ledger(spark, data_dir))
     return validation.summary()
 
 
-def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_transaction_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge new, corrected and voided transactions into the stored ledger."""
     stored = LedgerTable(spark, job_folder(spark, output_dir, "ledger"))
     stored.create(read_ledger(spark, data_dir))
@@ -78,7 +88,9 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str |
     return stored.read()
 
 
-def incremental_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store monthly revenue per region, then take in the older and the newer half of the feed."""
     revenue = MonthlyRevenue(spark, job_folder(spark, output_dir, "monthly_revenue"))
     revenue.create(read_ledger(spark, data_dir))
@@ -90,7 +102,9 @@ def incremental_monthly_revenue(spark: SparkSession, data_dir: str, output_dir:
     return revenue.read()
 
 
-def segment_changes_after_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_changes_after_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Refresh the stored segments with the feed applied, and list the customers that changed."""
     ledger = read_ledger(spark, data_dir)
     stored = SegmentTable(spark, job_folder(spark, output_dir, "customer_segments"))
@@ -98,7 +112,9 @@ def segment_changes_after_feed(spark: SparkSession, data_dir: str, output_dir: s
     return stored.refresh(enrich(apply_feed(ledger, read_feed(spark, data_dir))))
 
 
-def resumable_monthly_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resumable_monthly_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Backfill the history by month in two sittings: a first year, and after a stop the rest."""
     ledger, root = read_ledger(spark, data_dir), job_folder(spark, output_dir, "monthly_history")
     MonthlyBackfill(spark, root).run(ledger, max_months=12)

@@ -11,57 +11,75 @@ from tillwise.streaming import customers, feed, regions
 from tillwise.streaming.base import stream_feed, stream_ledger
 
 
-def stream_feed_to_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_to_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append each new purchase of the feed exactly once to a dataset partitioned by region."""
     job = feed.PurchaseDataset(spark, job_folder(spark, output_dir, "live_purchases"))
     return job.catch_up(stream_feed(spark, data_dir))
 
 
-def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the feed's inserts, corrections and voids to the stored ledger as they arrive."""
     job = feed.LedgerUpserts(spark, job_folder(spark, output_dir, "live_ledger"))
     job.ledger.create(read_ledger(spark, data_dir))
     return job.catch_up(stream_feed(spark, data_dir))
 
 
-def stream_hourly_region_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_region_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hourly revenue per region from the feed, without purchases reported over a day late."""
     job = feed.HourlyRevenue(spark, job_folder(spark, output_dir, "live_hourly_revenue"))
     return job.catch_up(stream_feed(spark, data_dir))
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_anomaly_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Alerts for incoming purchases that are anomalous against the ledger."""
     job = feed.AnomalyAlerts(spark, job_folder(spark, output_dir, "live_anomalies"))
     job.fix_baseline(transactions(spark, data_dir))
     return job.catch_up(stream_feed(spark, data_dir))
 
 
-def stream_rfm_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rfm_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every customer's recency, frequency and monetary value, kept current."""
     job = customers.LiveRfmValues(spark, job_folder(spark, output_dir, "live_rfm_values"))
     return job.catch_up(stream_ledger(spark, data_dir))
 
 
-def stream_latest_purchase_change(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_purchase_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Whether each customer's latest purchase is up or down, despite out-of-order arrival."""
     job = customers.LatestPurchaseChange(spark, job_folder(spark, output_dir, "live_changes"))
     return job.catch_up(stream_ledger(spark, data_dir))
 
 
-def stream_shopping_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_shopping_visits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's purchases grouped into shopping visits."""
     job = customers.ShoppingVisits(spark, job_folder(spark, output_dir, "live_visits"))
     return job.catch_up(stream_ledger(spark, data_dir))
 
 
-def stream_purchase_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_purchase_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Alerts for five or more credit card purchases by one customer within ten minutes."""
     job = customers.PurchaseBursts(spark, job_folder(spark, output_dir, "live_bursts"))
     return job.catch_up(stream_ledger(spark, data_dir))
 
 
-def stream_region_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_region_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The region health scoreboard, kept current."""
     job = regions.LiveRegionHealth(spark, job_folder(spark, output_dir, "live_region_health"))
     return job.catch_up(stream_ledger(spark, data_dir))

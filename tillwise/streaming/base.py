@@ -27,12 +27,16 @@ _BATCH_BYTES_PER_CORE = 64 * 2**20
 _STARTING = threading.Lock()
 
 
-def stream_ledger(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_ledger(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The ledger's files as they arrive."""
     return _stream_table(spark, data_dir, LEDGER_TABLE, schemas.LEDGER, files_per_batch)
 
 
-def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The change feed's files as they arrive."""
     return _stream_table(spark, data_dir, FEED_TABLE, schemas.FEED, files_per_batch)
 
