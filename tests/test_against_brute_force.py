@@ -3,12 +3,13 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from operator import itemgetter
 from statistics import fmean, mean, stdev, variance
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, duckdb_records, records, transactions
+from tests.support import assert_same_rows, column, duckdb_records, records, transactions
 from tillwise.operators import baskets, clipping, inference, pivots, sampling
 from tillwise.plans import base, customers, revenue, segments
 from tillwise.plans.catalog import plain_sql
@@ -29,12 +30,12 @@ def tx(spark, data_dir):
     return base.transactions(spark, data_dir)
 
 
-def grouped(rows, key, value):
-    """The non-null values of one column, by the value of another."""
-    groups = defaultdict(list)
+def grouped(rows, keys, value):
+    """The non-null values of one column, by those of the space-separated key columns."""
+    groups, key_of = defaultdict(list), itemgetter(*keys.split())
     for row in rows:
         if row[value] is not None:
-            groups[row[key]].append(row[value])
+            groups[key_of(row)].append(row[value])
     return groups
 
 
@@ -70,7 +71,8 @@ def test_sigma_clipping_over_several_passes(spark):
 
 
 def test_frequent_category_sets(tx, ledger):
-    owned = [set(c) for name, c in grouped(ledger, "customer", "category").items() if name is not None]
+    bought = grouped(ledger, "customer", "category")
+    owned = [set(categories) for name, categories in bought.items() if name is not None]
     counts = Counter(
         subset
         for categories in owned
@@ -88,7 +90,7 @@ def test_frequent_category_sets(tx, ledger):
 def test_a_set_with_exactly_the_minimum_support_counts(spark):
     names = [str(number) for number in range(60)]
     tx = transactions(spark, customer=names, category=["a"] * 55 + ["b"] * 3 + ["c"] * 2)
-    assert sorted(row.categories for row in baskets.frequent_category_sets(tx).collect()) == [["a"], ["b"]]
+    assert column(baskets.frequent_category_sets(tx), "categories", "categories") == [["a"], ["b"]]
 
 
 def test_regression_equals_least_squares_with_dummies(tx, ledger):
@@ -128,7 +130,7 @@ def test_regression_has_no_coefficients_if_terms_coincide(spark):
 
 def test_discovered_pivot(tx, ledger):
     categories = sorted({row["category"] for row in ledger}, key=lambda c: (c is not None, c))
-    cells = grouped([row | {"cell": (row["region"], row["category"])} for row in ledger], "cell", "cents")
+    cells = grouped(ledger, "region category", "cents")
     pivot = pivots.revenue_pivot(tx)
     assert len({name.lower() for name in pivot.columns}) == 1 + len(categories)
     assert {row[0]: list(row[1:]) for row in pivot.collect()} == {
@@ -156,7 +158,8 @@ def test_distinct_customer_estimates_are_within_their_bound(spark, data_dir, led
             views = {"region_month": (region, month), "region": (region, None)}
             for grain, key in (views | {"month": (None, month), "all": (None, None)}).items():
                 exact[grain, *key].add(row["customer"])
-    estimates = {row[:3]: row[3] for row in customers.approx_unique_customers(spark, data_dir).collect()}
+    found = customers.approx_unique_customers(spark, data_dir).collect()
+    estimates = {row[:3]: row.unique_customers for row in found}
     assert estimates == pytest.approx({key: len(names) for key, names in exact.items()}, rel=0.05)
 
 
@@ -179,14 +182,14 @@ def test_approximate_scores_are_monotonic_quartiles(spark, data_dir):
 
 
 def test_audit_sample_is_complete_weighted_and_unbiased(tx, ledger):
-    strata = grouped([row | {"key": (row["region"], row["category"])} for row in ledger], "key", "id")
-    sample = [row | {"key": (row["region"], row["category"])} for row in records(sampling.stratified_sample(tx))]
-    drawn = grouped(sample, "key", "id")
+    strata = {key: sorted(ids) for key, ids in grouped(ledger, "region category", "id").items()}
+    sample = records(sampling.stratified_sample(tx))
+    drawn = grouped(sample, "region category", "id")
     assert {key: len(set(ids)) for key, ids in drawn.items()} == {
         key: min(len(ids), 50) for key, ids in strata.items()
     }
     assert sum(row["weight"] for row in sample) == pytest.approx(len(ledger))
-    places = [(sorted(strata[r["key"]]).index(r["id"]) + 0.5) / r["stratum_rows"] for r in sample]
+    places = [(ids.index(id) + 0.5) / len(ids) for key, ids in strata.items() for id in drawn[key]]
     assert fmean(places or [0.5]) == pytest.approx(0.5, abs=0.03)
 
 

@@ -47,10 +47,12 @@ def test_a_missing_input_fails_the_run(tmp_path):
 
 
 def test_a_malformed_timestamp_fails_a_strict_load(awkward_dir):
-    assert main(["run", "load_enriched_transactions", "--strict", "--rows=1", "--input", awkward_dir]) == 1
+    assert main(["run", "load_enriched_transactions", "--strict", "--input", awkward_dir]) == 1
 
 
 def test_a_dataset_that_loses_rows_fails_the_run(awkward_dir, monkeypatch):
     write = feature_dataset.write_partitioned
-    monkeypatch.setattr(feature_dataset, "write_partitioned", lambda rows, path: write(rows.limit(9), path))
+    monkeypatch.setattr(
+        feature_dataset, "write_partitioned", lambda rows, path: write(rows.limit(9), path)
+    )
     assert main(["run", "--input", awkward_dir]) == 1

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tests.support import column, records, transactions
+from tests.support import column, transactions
 from tillwise.operators import (
     anomalies,
     comparisons,
@@ -33,13 +33,14 @@ def test_simultaneous_purchases_are_ordered_by_receipt_and_then_id(spark):
 
 def test_a_purchase_after_an_unpriced_one_reads_as_the_first(spark):
     changes = histories.purchase_change(transactions(spark, unit_price=[10.0, None, 20.0, 5.0]))
-    assert column(changes, "purchase_trend") == ["First Purchase", "No Change", "First Purchase", "Decrease"]
+    trends = column(changes, "purchase_trend")
+    assert trends == ["First Purchase", "No Change", "First Purchase", "Decrease"]
 
 
 def test_the_trailing_window_includes_its_boundary_but_not_simultaneous_rows(spark):
-    times = ["2025-03-01 00:00:00", "2025-03-31 00:00:00", "2025-03-31 00:00:00", "2025-03-31 00:00:01"]
+    times = ["2025-03-01 00:00:00", *["2025-03-31 00:00:00"] * 2, "2025-03-31 00:00:01"]
     trailing = histories.trailing_spend(transactions(spark, timestamp=times))
-    found = [(row["count_30d"], row["seconds_since_previous"]) for row in records(trailing.orderBy("id"))]
+    found = trailing.orderBy("id").select("count_30d", "seconds_since_previous").collect()
     assert found == [(0, None), (1, 720 * 3600), (1, 720 * 3600), (2, 1)]
 
 
@@ -51,7 +52,8 @@ def test_recency_counts_date_boundaries(spark):
     times = ["2025-01-01 23:59:00", "2025-01-02 00:01:00"]
     tx = transactions(spark, customer=["Ada", "Bo"], timestamp=times)
     assert column(rfm.rfm_values(tx), "recency_days", "customer") == [1, 0]
-    assert column(rfm.rfm_values(tx, as_of=date(2025, 1, 11)), "recency_days", "customer") == [10, 9]
+    later = rfm.rfm_values(tx, as_of=date(2025, 1, 11))
+    assert column(later, "recency_days", "customer") == [10, 9]
 
 
 def test_own_rules_and_the_fallback_action(spark):

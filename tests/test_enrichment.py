@@ -37,7 +37,8 @@ def test_revenue_equals_decimal_arithmetic(spark):
     rng = random.Random(0)
     prices = [1.005, -1.005, 2.675, 0.145, 1.0049999999999997, 1 / 3, 399999.9995, 400000.005]
     prices += [0.0, 1e-9, 4012345678901.0, 1e300, None, math.nan, math.inf, -math.inf]
-    prices += [round(rng.uniform(-1, 1) * 10 ** rng.randrange(8), rng.randrange(7)) for _ in range(400)]
+    for _ in range(400):
+        prices.append(round(rng.uniform(-1, 1) * 10 ** rng.randrange(8), rng.randrange(7)))
     pairs = [(p, q) for p in prices for q in (1, -1, 0, 3, 15, 2**31 - 1, -(2**31), None)]
     tx = transactions(spark, unit_price=[p for p, _ in pairs], quantity=[q for _, q in pairs])
     assert column(tx, "revenue_cents") == [exact_cents(*pair) for pair in pairs]
@@ -60,12 +61,14 @@ def test_only_exact_real_timestamps_parse_in_any_zone(spark, configure, zone):
     for index in range(len(valid) + 1):
         for other in ("", *"039 -:.TZ+\n"):
             texts += [valid[:index] + other + valid[index + skip :] for skip in (0, 1)]
-    assert column(transactions(spark, timestamp=texts), "event_time") == list(map(strict_time, texts))
+    times = column(transactions(spark, timestamp=texts), "event_time")
+    assert times == [strict_time(text) for text in texts]
 
 
 def test_calendar_features_inside_a_daylight_saving_gap(spark):
     features = time_features(transactions(spark, timestamp=["2025-03-09 02:30:00"]))
-    assert features.select("hour", "day", "dayofweek", "month", "is_weekend").first() == (2, 9, 1, 3, 1)
+    parts = features.select("hour", "day", "dayofweek", "month", "is_weekend").first()
+    assert parts == (2, 9, 1, 3, 1)
 
 
 def test_another_time_format(spark):

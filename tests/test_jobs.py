@@ -5,7 +5,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, column, frame, purchase, purchases, records, transactions
+from tests.support import (
+    assert_matches_sql,
+    column,
+    frame,
+    purchase,
+    purchases,
+    records,
+    transactions,
+)
 from tillwise import schemas
 from tillwise.jobs import feature_dataset
 from tillwise.jobs.backfill import MonthlyBackfill
@@ -39,10 +47,12 @@ def test_the_full_run_replaces_earlier_output_with_every_report(spark, awkward_d
 
 def test_the_feature_dataset_is_replaced_whole_and_read_by_region(spark, tmp_path):
     path = str(tmp_path)
-    feature_dataset.write_partitioned(transaction_features(transactions(spark, region=["Gone"])), path)
+    earlier = transaction_features(transactions(spark, region=["Gone"]))
+    feature_dataset.write_partitioned(earlier, path)
     features = transaction_features(transactions(spark, region=["North", "north", "", None]))
     regions = feature_dataset.store_and_verify(features, path)
-    assert {row.region: row.parquet_count for row in regions.collect()} == {"North": 1, "north": 1, None: 2}
+    counts = {row.region: row.parquet_count for row in regions.collect()}
+    assert counts == {"North": 1, "north": 1, None: 2}
 
     north = feature_dataset.read_partitioned(spark, path, "North")
     assert north.columns == list(FEATURE_COLUMNS)

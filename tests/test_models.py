@@ -73,7 +73,8 @@ def test_churn(spark, typical, ledger, output_dir):
     quality = auc(found.churn_probability, found.churned)
     assert quality >= 0.88
     assert found.churn_probability.mean() == pytest.approx(found.churned.mean(), abs=0.05)
-    assert read_report(spark, output_dir, "churn_quality").first().auc == pytest.approx(quality, abs=1e-3)
+    reported = read_report(spark, output_dir, "churn_quality").first()
+    assert reported.auc == pytest.approx(quality, abs=1e-3)
 
 
 def test_spending(typical, ledger):
@@ -89,7 +90,8 @@ def test_spending(typical, ledger):
 def test_high_value(typical, ledger):
     found, held_out = typical["high_value_prediction"], ledger[ledger.age < 90].sort_values("id")
     assert list(found.id) == list(held_out.id)
-    assert list(found.is_high_value) == list(held_out.revenue > ledger[ledger.age >= 90].revenue.mean())
+    earlier_mean = ledger[ledger.age >= 90].revenue.mean()
+    assert list(found.is_high_value) == list(held_out.revenue > earlier_mean)
     assert auc(found.probability, found.is_high_value) >= 0.93
 
 
@@ -112,7 +114,8 @@ def test_unsupervised_scores(typical, ledger, typical_dir):
     judged = found.dropna()
     verdicts = duckdb_records(plain_sql("shared/verdicts"), typical_dir)
     known = set(ledger.id)
-    assert dict(zip(judged.id, judged.verdict)) == {v["id"]: v["verdict"] for v in verdicts if v["id"] in known}
+    expected = {row["id"]: row["verdict"] for row in verdicts if row["id"] in known}
+    assert dict(zip(judged.id, judged.verdict)) == expected
     assert auc(judged.anomaly_score, judged.verdict) >= 0.85
     copies = found.merge(ledger, on="id").groupby(list(schemas.PURCHASE_COLUMNS), dropna=False)
     assert copies.anomaly_score.nunique().max() == 1
@@ -132,7 +135,8 @@ def test_forecast_beats_repeating_the_last_week(typical, ledger):
 
 
 def test_recommendations_beat_the_most_popular(typical, ledger):
-    found, rows = typical["category_recommendations"], ledger.dropna(subset=["customer", "category"])
+    found = typical["category_recommendations"]
+    rows = ledger.dropna(subset=["customer", "category"])
     before, held_out = rows[rows.age >= 90], rows[rows.age < 90]
     bought = set(zip(held_out.customer, held_out.category))
     popular = before.groupby("category").customer.nunique().nlargest(3).index
@@ -156,7 +160,8 @@ def test_clusters_are_tight(typical):
 def assert_same_predictions(altered, original):
     for name, found in altered.items():
         keys, prediction = MODELS[name]
-        pd.testing.assert_frame_equal(found[[*keys, prediction]], original[name][[*keys, prediction]])
+        columns = [*keys, prediction]
+        pd.testing.assert_frame_equal(found[columns], original[name][columns])
 
 
 def test_what_was_bought_in_the_holdout_changes_no_prediction(
@@ -167,7 +172,8 @@ def test_what_was_bought_in_the_holdout_changes_no_prediction(
     change = {"unit_price": 777.0, "customer": rows[0]["customer"]}
     rows = [row | change if row["id"] in recent else row for row in rows]
     write_table(tmp_path, "retail_transactions", rows, schemas.LEDGER)
-    names = [name for name in MODELS if name.endswith(("prediction", "forecast", "recommendations"))]
+    looking_ahead = ("prediction", "forecast", "recommendations")
+    names = [name for name in MODELS if name.endswith(looking_ahead)]
     assert_same_predictions(run_models(spark, names, str(tmp_path)), typical)
 
 
@@ -176,7 +182,8 @@ def test_held_out_verdicts_change_no_score(spark, typical, typical_dir, ledger,
     reviews = pq.read_table(f"{typical_dir}/anomaly_reviews.parquet").to_pylist()
     reviews = [row | {"is_faulty": 1} if row["id"] in recent else row for row in reviews]
     write_table(tmp_path, "anomaly_reviews", reviews, schemas.REVIEWS)
-    (tmp_path / "retail_transactions.parquet").symlink_to(f"{typical_dir}/retail_transactions.parquet")
+    table = "retail_transactions.parquet"
+    (tmp_path / table).symlink_to(f"{typical_dir}/{table}")
     names = [name for name in MODELS if "anomaly" in name]
     assert_same_predictions(run_models(spark, names, str(tmp_path)), typical)
 

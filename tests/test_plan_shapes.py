@@ -25,7 +25,7 @@ def test_filters_reach_the_scan(plan_of):
 
 def test_only_the_needed_columns_are_read(plan_of):
     assert "struct<region:string,unit_price:double,quantity:int>" in plan_of("revenue_by_region")
-    assert "struct<quantity:int,payment_method:string>" in plan_of("high_quantity_by_payment")
+    assert "struct<quantity:int,payment_method:string>" in plan_of("quantity_payment_counts")
 
 
 @pytest.mark.parametrize(
@@ -39,7 +39,9 @@ def test_a_filtered_timestamp_is_parsed_once(plan_of):
     assert plan_of("weekday_hour_profile").count("RLIKE") == 1
 
 
-@pytest.mark.parametrize("name", ["transaction_features", "anomaly_detection", "top_transactions_per_region"])
+@pytest.mark.parametrize(
+    "name", ["transaction_features", "anomaly_detection", "top_transactions_per_region"]
+)
 def test_row_level_scores_do_not_shuffle_the_rows(plan_of, name):
     assert not re.search("Exchange (hash|range)partitioning", plan_of(name))
 

@@ -19,7 +19,7 @@ def skewed(spark):
     """Half the rows are one group and a sixth the null group. Half of all rows tie on ``at``."""
     return spark.range(ROWS, numPartitions=4).selectExpr(
         "id",
-        "CASE WHEN id % 2 = 0 THEN 'it''s \"hot\" ${x}' WHEN id % 3 > 0 THEN string(id % 2001) END AS g",
+        "if(id % 2 = 0, 'it''s \"hot\"', if(id % 3 = 0, NULL, string(id % 2001))) AS g",
         "if(id % 4 < 2, 500, pmod(hash(id), 1000)) AS at",
         "if(id % 11 = 0, NULL, pmod(hash(id, 1), 200) - 50) AS v",
     )
@@ -57,7 +57,8 @@ def test_windows_over_a_total_order(skewed, by, slices):
 @pytest.mark.parametrize("slices", [7, 300])
 def test_windows_over_ties(skewed, slices):
     (window,) = sliced_windows(skewed, Ordering(["g"], ["at"]), slices_per_task=slices)
-    rows = window.strictly_earlier(window.rank(skewed, "place"), total=("sum", "v"), top=("max", "at"))
+    ranked = window.rank(skewed, "place")
+    rows = window.strictly_earlier(ranked, total=("sum", "v"), top=("max", "at"))
     earlier = "OVER (PARTITION BY g ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     assert_equal_columns(
         rows,

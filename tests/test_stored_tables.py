@@ -50,7 +50,7 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, rows):
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, table):
-    failing = spark.range(4).selectExpr("'x' AS part", "if(id = 3, raise_error('stop'), 1) AS value")
+    failing = spark.range(4).selectExpr("'x' AS part", "if(id = 3, raise_error(''), 1) AS value")
     with pytest.raises(PySparkException):
         table.replace(failing, step=2)
     assert (table.read().count(), table.note("step")) == (3, 1)

@@ -75,7 +75,8 @@ def arrive(spark, tmp_path):
     folder.mkdir()
 
     def add(*rows):
-        write_table(folder, f"part{rows[0]['id']}", list(rows), schemas.LEDGER)
+        write_table(tmp_path, "incoming", list(rows), schemas.LEDGER)
+        (tmp_path / "incoming.parquet").rename(folder / f"part{rows[0]['id']}.parquet")
         return stream_ledger(spark, str(tmp_path), files_per_batch=1)
 
     return add
@@ -97,10 +98,12 @@ def test_a_late_purchase_takes_its_place_and_only_its_customer_is_published(
     spark, tmp_path, arrive
 ):
     job = LatestPurchaseChange(spark, str(tmp_path / "job"))
-    first = arrive(at(1, "08:00:00", unit_price=1.0), at(2, "10:00:00"), at(3, "10:00:00", customer="Bo"))
+    arrive(at(1, "08:00:00", unit_price=1.0))
+    first = arrive(at(2, "10:00:00"), at(3, "10:00:00", customer="Bo"))
     assert column(job.catch_up(first), "purchase_trend") == ["Increase", "First Purchase"]
     job.catch_up(arrive(at(4, "09:00:00", unit_price=25.0)))
-    assert job.changed_customers().select("customer", "id", "revenue_change").collect() == [("Ada", 2, -15.0)]
+    published = job.changed_customers().select("customer", "id", "revenue_change")
+    assert published.collect() == [("Ada", 2, -15.0)]
 
 
 def test_a_running_stream_keeps_its_state_on_disk_and_its_table_current(spark, tmp_path, arrive):

@@ -53,7 +53,9 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every query")
     run = commands.add_parser("run", help="run one query, by default the whole analysis")
-    run.add_argument("query", nargs="?", default="full_analytics_run", choices=queries, metavar="query")
+    run.add_argument(
+        "query", nargs="?", default="full_analytics_run", choices=queries, metavar="query"
+    )
     run.add_argument("--input", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the result, its companions and any job state")
     run.add_argument("--rows", type=int, default=30, help="rows of the result to print")

@@ -32,15 +32,13 @@ def squared(cents: str) -> str:
 
 
 def moments_from_sums(n: str, total: str, squares: str) -> Column:
-    """Moments from columns that hold a count, a sum and a sum of :func:`squared` values."""
-    return F.expr(
-        f"""
-        struct({n} AS n,
-               {total} AS total,
-               coalesce(double(try_multiply({squares}, {n}) - cast({total} AS decimal(19, 0)) * {total}),
-                        greatest(double({squares}) * {n} - pow({total}, 2), 0D)) AS spread)
-        """
-    )
+    """Moments from columns that hold a count, a sum and a sum of :func:`squared` values.
+
+    The spread is exact up to 38 digits, and taken in floating point beyond.
+    """
+    exact = f"double(try_multiply({squares}, {n}) - {squared(total)})"
+    huge = f"greatest(double({squares}) * {n} - pow({total}, 2), 0D)"
+    return F.expr(f"struct({n} AS n, {total} AS total, coalesce({exact}, {huge}) AS spread)")
 
 
 def mean_of(sample: str) -> Column:

@@ -17,7 +17,8 @@ def parse_time(text: str, time_format: str = LEDGER_TIME_FORMAT) -> Column:
         return F.when(column.rlike(_LEDGER_TIME_SHAPE), column.try_cast("timestamp_ntz"))
     # try_to_timestamp shifts times in a daylight-saving gap, so it only serves as the test.
     layout = F.lit(time_format)
-    return F.when(F.try_to_timestamp(column, layout).isNotNull(), F.to_timestamp_ntz(column, layout))
+    is_valid = F.try_to_timestamp(column, layout).isNotNull()
+    return F.when(is_valid, F.to_timestamp_ntz(column, layout))
 
 
 def date_of(time: str = "event_time") -> Column:

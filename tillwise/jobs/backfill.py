@@ -43,11 +43,8 @@ class MonthlyBackfill:
 
     def summary(self) -> DataFrame:
         """Rows and revenue per month, as read back."""
-        return (
-            self.table.read()
-            .groupBy("month")
-            .agg(F.count("*").alias("row_count"), money(F.sum("revenue_cents")).alias("total_revenue"))
-        )
+        revenue = money(F.sum("revenue_cents")).alias("total_revenue")
+        return self.table.read().groupBy("month").agg(F.count("*").alias("row_count"), revenue)
 
     def _store(self, ledger: DataFrame, months: list[str], expected: dict[str, int]) -> None:
         counts = {month: expected[month] for month in months if month in expected}
@@ -62,7 +59,7 @@ class MonthlyBackfill:
 
 
 def _dated(ledger: DataFrame) -> DataFrame:
-    month = F.when(F.col("event_time").isNull(), UNKNOWN_MONTH).otherwise(F.substring("timestamp", 1, 7))
+    month = F.expr(f"if(event_time IS NULL, '{UNKNOWN_MONTH}', left(timestamp, 7))")
     return enrich(ledger).select(*ENRICHED_COLUMNS, "revenue_cents", month.alias("month"))
 
 

@@ -1,4 +1,4 @@
-"""The whole analysis in one run: load the ledger, store every report, verify the feature dataset."""
+"""The whole analysis in one run: every report stored, and the feature dataset verified."""
 
 from collections.abc import Callable
 from functools import partial

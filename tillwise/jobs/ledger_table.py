@@ -40,7 +40,7 @@ class LedgerTable:
         self.table.replace(stored.hint("rebalance", "bucket"), span=span)
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply messages. If none is newer than what its row already reflects, nothing is written."""
+        """Apply messages. If none is newer than its stored row, nothing is written."""
         bucket = _bucket(self.table.note("span"))
         applied = (
             self.table.read(_buckets_in(feed.select(bucket)))

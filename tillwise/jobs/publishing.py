@@ -27,7 +27,8 @@ def run_concurrently(
     pool = ThreadPoolExecutor(threads)
     try:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()
+            name: pool.submit(inheritable_thread_target(spark)(task))
+            for name, task in tasks.items()
         }
         return {name: future.result() for name, future in futures.items()}
     finally:

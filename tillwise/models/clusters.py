@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.rfm import VALUE_COLUMNS, complete_rfm_values
@@ -19,7 +19,7 @@ def cluster_customers(tx: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
     numbered from the highest spending down.
     """
     values = complete_rfm_values(tx).select("customer", *VALUE_COLUMNS)
-    logs = [f"log1p(greatest({name}, 0))" for name in VALUE_COLUMNS]
+    logs = [_logarithm(name) for name in VALUE_COLUMNS]
     customers, *scales = values.selectExpr(
         "count(*)", *[f"array(avg({x}), stddev_pop({x}) * int(min({x}) < max({x})))" for x in logs]
     ).first()
@@ -27,18 +27,26 @@ def cluster_customers(tx: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
         return values.withColumn("cluster", F.lit(0))
     axes = [f"(({x} - {mean!r}D) / {spread or 1.0!r}D)" for x, (mean, spread) in zip(logs, scales)]
 
-    point = F.array(*[F.expr(f"least(greatest({x}, -{_TRAINING_RANGE}), {_TRAINING_RANGE})") for x in axes])
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01).fit(
-        values.select(array_to_vector(point).alias("features"))
-    )
-    centres = sorted(model.clusterCenters(), key=lambda centre: -centre[-1])
-    distances = F.array(
-        *[F.expr(" + ".join(f"pow({x} - {float(c)!r}D, 2)" for x, c in zip(axes, centre))) for centre in centres]
-    )
-    return values.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    held_in = [F.expr(f"least(greatest({x}, -{_TRAINING_RANGE}), {_TRAINING_RANGE})") for x in axes]
+    points = values.select(array_to_vector(F.array(*held_in)).alias("features"))
+    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01).fit(points)
+    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: -c[-1])
+    return values.withColumn("cluster", _nearest(axes, centres))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and its centre, translated back into days, purchases and money."""
-    centre = [F.expr(f"expm1(avg(log1p(greatest({name}, 0)))) AS {name}") for name in VALUE_COLUMNS]
-    return clustered.groupBy("cluster").agg(F.count("*").alias("customers"), *centre).orderBy("cluster")
+    centre = [F.expr(f"expm1(avg({_logarithm(name)})) AS {name}") for name in VALUE_COLUMNS]
+    profiles = clustered.groupBy("cluster").agg(F.count("*").alias("customers"), *centre)
+    return profiles.orderBy("cluster")
+
+
+def _logarithm(measure: str) -> str:
+    return f"log1p(greatest({measure}, 0))"
+
+
+def _nearest(axes: list[str], centres: list[list[float]]) -> Column:
+    """The index of the centre closest to the point whose coordinates ``axes`` give as SQL."""
+    squared = [" + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(axes, at)) for at in centres]
+    distances = F.array(*map(F.expr, squared))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -53,7 +53,9 @@ def predict_spending(tx: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     earlier, current = _snapshots(tx, days)
     visits = fit_glm(earlier, _FEATURES, "next_visits", "poisson", without_examples=1.0)
     typical = current.agg(F.expr("avg(cents / visits) AS typical_cents"))
-    value = F.expr(f"greatest(cents + {_PRIOR_VISITS} * typical_cents, 0) / (visits + {_PRIOR_VISITS})")
+    value = F.expr(
+        f"greatest(cents + {_PRIOR_VISITS} * typical_cents, 0) / (visits + {_PRIOR_VISITS})"
+    )
     return attach_row(current, typical).select(
         "customer",
         money(F.least(visits, F.lit(days)) * value).alias("predicted_spending"),

@@ -43,7 +43,8 @@ def predict_high_value(tx: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
         return attach_row(joined, cells.agg(F.expr(f"{odds} AS overall_odds")))
 
     probability = fit_glm(with_odds(cells), _FEATURES, "is_high_value", weight="count")
-    return with_odds(labelled.where(~is_past)).select("id", probability.alias("probability"), "is_high_value")
+    held_out = with_odds(labelled.where(~is_past))
+    return held_out.select("id", probability.alias("probability"), "is_high_value")
 
 
 def high_value_quality(predictions: DataFrame) -> DataFrame:

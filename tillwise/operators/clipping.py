@@ -23,7 +23,9 @@ from tillwise.operators.distributions import revenue_histogram
 from tillwise.scaling.joins import attach
 from tillwise.scratch import materialize
 
-_PROGRESS = "low long, high long, steps long, size long, done boolean, n long, total long, spread double"
+# What a group carries from pass to pass, and what a pass adds to that.
+_STATE = ("low", "high", "steps", "size")
+_OUTCOME = "done boolean, n long, total long, spread double"
 
 
 def sigma_clipped_baselines(
@@ -35,7 +37,8 @@ def sigma_clipped_baselines(
     changes the number of passes, never the result.
     """
     histogram = revenue_histogram(tx, by)
-    schema = f"{by} {tx.schema[by].dataType.simpleString()}, {_PROGRESS}"
+    state = ", ".join(f"{name} long" for name in _STATE)
+    schema = f"{by} {tx.schema[by].dataType.simpleString()}, {state}, {_OUTCOME}"
     unfinished = histogram.groupBy(by).agg(
         F.min("revenue_cents").alias("low"),
         F.max("revenue_cents").alias("high"),
@@ -47,7 +50,7 @@ def sigma_clipped_baselines(
         cells = _cells(histogram, unfinished, by, edge_cents)
         progress = materialize(cells.groupBy(by).applyInArrow(_clipper(by, sigmas), schema))
         finished.append(progress.where("done"))
-        unfinished = progress.where("NOT done").select(by, "low", "high", "steps", "size")
+        unfinished = progress.where("NOT done").select(by, *_STATE)
     return (
         reduce(DataFrame.unionByName, finished)
         .withColumn("kept", F.struct("n", "total", "spread"))
@@ -85,7 +88,7 @@ def _clipper(by: str, sigmas: float) -> Callable[[pa.Table], pa.Table]:
 
     def clip(group: pa.Table) -> pa.Table:
         cells = group.sort_by("least")
-        low, high, steps, size = (cells[name][0].as_py() for name in ("low", "high", "steps", "size"))
+        low, high, steps, size = (cells[name][0].as_py() for name in _STATE)
         least, greatest = cells["least"].to_pylist(), cells["greatest"].to_pylist()
         prefix_sums = [
             list(accumulate(map(int, cells[name].to_pylist()), initial=0))

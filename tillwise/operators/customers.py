@@ -115,7 +115,9 @@ def customer_features(tx: DataFrame) -> DataFrame:
     slices = (
         high_value_flag(tx)
         .withColumn("date", date_of())
-        .groupingSets([("customer", "date"), ("customer", "category")], "customer", "date", "category")
+        .groupingSets(
+            [("customer", "date"), ("customer", "category")], "customer", "date", "category"
+        )
         .agg(
             (F.grouping("date") == 0).alias("by_date"),
             F.count("*").alias("rows"),

@@ -59,9 +59,8 @@ def with_health(
     """Add the ranks, their scores, ``region_health_score`` and ``health_status``."""
     scores = {f"{name}_score": scale.base - F.col(f"{name}_rank") for name in _INDICATORS}
     total = sum(scores.values())
-    status = first_match(
-        [(total >= scale.strong, "Strong"), (total >= scale.moderate, "Moderate")], "Needs Attention"
-    )
+    grades = [(total >= scale.strong, "Strong"), (total >= scale.moderate, "Moderate")]
+    status = first_match(grades, "Needs Attention")
     return region_kpi_ranks(metrics, by).withColumns(
         {**scores, "region_health_score": total, "health_status": status}
     )
@@ -69,7 +68,8 @@ def with_health(
 
 def region_health(tx: DataFrame, scale: HealthScale = HealthScale()) -> DataFrame:
     """Every region's metrics, ranks, score and status, the healthiest first."""
-    return with_health(region_metrics(tx), scale=scale).orderBy(F.desc("region_health_score"), "region")
+    board = with_health(region_metrics(tx), scale=scale)
+    return board.orderBy(F.desc("region_health_score"), "region")
 
 
 def monthly_region_health(tx: DataFrame, scale: HealthScale = HealthScale()) -> DataFrame:

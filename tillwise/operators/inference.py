@@ -112,14 +112,14 @@ def revenue_regression(
     def equations(prefix: str) -> list[list[float]]:
         return [[totals[f"{prefix}{a}_{b}"] for b in xs] + [totals[f"{a}_y"] / 100] for a in xs]
 
-    coefficients = _solve(equations("cells_")) and _solve(equations(""))
+    solution = _solve(equations("")) if _solve(equations("cells_")) else None
     fitted = [
         F.struct(
             F.lit(term).alias("term"),
-            F.lit(coefficients[index] if coefficients else None).cast("double").alias("coefficient"),
-            F.lit(totals[f"rows_{xs[index]}"]).cast("long").alias("flagged_rows"),
+            F.lit(coefficient).cast("double").alias("coefficient"),
+            F.lit(totals[f"rows_{x}"]).cast("long").alias("flagged_rows"),
         )
-        for index, term in enumerate(terms)
+        for term, x, coefficient in zip(terms, xs, solution or [None] * len(xs))
     ]
     return tx.sparkSession.tvf.inline(F.array(*fitted))
 

@@ -51,7 +51,7 @@ def check_summary(checked: DataFrame) -> DataFrame:
 
 
 def drop_resent(ledger: DataFrame) -> DataFrame:
-    """One row per purchase: of rows equal in all but id, the first loaded, with their ``copies``."""
+    """Of the rows that are equal in all but id, the first loaded, with their number ``copies``."""
     return (
         ledger.groupBy(*PURCHASE_COLUMNS)
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))

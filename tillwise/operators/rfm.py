@@ -110,7 +110,10 @@ def approx_rfm_scores(tx: DataFrame, accuracy: int = 1_000) -> DataFrame:
     values = complete_rfm_values(tx)
     fractions = [index / TOP_SCORE for index in range(1, TOP_SCORE)]
     cutoffs = values.agg(
-        *[F.percentile_approx(name, fractions, accuracy).alias(f"{name}_cuts") for name in VALUE_COLUMNS]
+        *[
+            F.percentile_approx(name, fractions, accuracy).alias(f"{name}_cuts")
+            for name in VALUE_COLUMNS
+        ]
     )
     recency, frequency, monetary = (
         sum(flag(F.col(name) > F.get(f"{name}_cuts", index)) for index in range(len(fractions)))

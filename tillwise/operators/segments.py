@@ -131,7 +131,7 @@ def rule_set_segments(scores: DataFrame, stored_rules: DataFrame) -> DataFrame:
     cells, fits = stored_rules, F.lit(True)
     for score in SCORE_COLUMNS:
         cells = cells.withColumn(score, F.explode(F.sequence(F.lit(1), F.lit(TOP_SCORE))))
-        fits &= F.expr(f"{score} BETWEEN coalesce(min_{score}, {score}) AND coalesce(max_{score}, {score})")
+        fits &= F.expr(f"({score} < min_{score} OR {score} > max_{score}) IS NOT TRUE")
     winner = F.min(F.when(fits, F.struct("priority", "rule_id", "segment")))
     resolved = cells.groupBy("rule_set", *SCORE_COLUMNS).agg(
         winner["rule_id"].alias("rule_id"),

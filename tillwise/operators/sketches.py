@@ -29,11 +29,11 @@ def customer_sketches(tx: DataFrame, precision: int = 14) -> DataFrame:
 
 def unique_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per region and month, region, month and overall, from sketches alone."""
-    grains = F.lit(["region_month", "region", "month", "all"])
+    grain = F.get(F.lit(["region_month", "region", "month", "all"]), F.grouping_id().cast("int"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.cube("region", "month")
-        .agg(F.get(grains, F.grouping_id().cast("int")).alias("grain"), estimate.alias("unique_customers"))
+        .agg(grain.alias("grain"), estimate.alias("unique_customers"))
         .select("grain", "region", "month", "unique_customers")
     )
 

@@ -36,7 +36,9 @@ def mean_cents() -> Column:
 
 def with_measures(tallies: DataFrame) -> DataFrame:
     """Add ``total_revenue`` and ``avg_revenue``; both are null for a group without revenue."""
-    return tallies.withColumns({"total_revenue": money("cents"), "avg_revenue": money(mean_cents())})
+    return tallies.withColumns(
+        {"total_revenue": money("cents"), "avg_revenue": money(mean_cents())}
+    )
 
 
 def revenue_by(tx: DataFrame, *keys: Column | str) -> DataFrame:

@@ -80,11 +80,11 @@ def weekday_hour_profile(tx: DataFrame) -> DataFrame:
 
 def _gapless_revenue(tx: DataFrame, period: Column, every_period: str) -> DataFrame:
     """``cents`` per region and ``period`` over the ledger's whole span, 0 where nothing sold."""
-    totals = materialize(
-        tally(having(tx, "event_time"), "region", period.alias("period")).select("region", "period", "cents")
-    )
-    calendar = totals.selectExpr("min(period) AS first", "max(period) AS last").selectExpr(every_period)
-    blanks = totals.select("region").distinct().withColumn("period", F.explode(calendar.scalar()))
+    tallies = tally(having(tx, "event_time"), "region", period.alias("period"))
+    totals = materialize(tallies.select("region", "period", "cents"))
+    span = totals.selectExpr("min(period) AS first", "max(period) AS last")
+    calendar = span.selectExpr(every_period).scalar()
+    blanks = totals.select("region").distinct().withColumn("period", F.explode(calendar))
     return (
         totals.unionByName(blanks, allowMissingColumns=True)
         .groupBy("region", "period")

@@ -21,7 +21,17 @@ from tillwise.plans import (
 
 Query = Callable[..., DataFrame]
 
-_TOPICS = (revenue, comparisons, purchases, customers, segments, anomalies, storage, streams, predictions)
+_TOPICS = (
+    revenue,
+    comparisons,
+    purchases,
+    customers,
+    segments,
+    anomalies,
+    storage,
+    streams,
+    predictions,
+)
 _SQL = files("tillwise.plans") / "sql"
 _INCLUDE = re.compile(r"\{\{([\w/]+)\}\}")
 
@@ -41,6 +51,6 @@ def has_plain_sql(name: str) -> bool:
 
 
 def plain_sql(name: str) -> str:
-    """A query as DuckDB SQL over views named after the tables. ``{{name}}`` includes another file."""
+    """A query as DuckDB SQL over views of the tables. ``{{name}}`` includes another file."""
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: plain_sql(include[1]), text)

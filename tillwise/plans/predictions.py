@@ -4,7 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.models import clusters, customer_outlook, faults, forecast, high_value, recommendations
+from tillwise.models import (
+    clusters,
+    customer_outlook,
+    faults,
+    forecast,
+    high_value,
+    recommendations,
+)
 from tillwise.plans.base import deliver, transactions
 from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_reviews

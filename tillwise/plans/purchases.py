@@ -58,7 +58,9 @@ def rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's cumulative revenue at every one of its transactions."""
     summed = rankings.running_revenue(transactions(spark, data_dir))
-    return summed.select("id", "region", "transaction_id", "event_time", "revenue", "running_revenue")
+    return summed.select(
+        "id", "region", "transaction_id", "event_time", "revenue", "running_revenue"
+    )
 
 
 def revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction next to the revenue of the customer's one before."""
     lagged = rankings.previous_purchase(transactions(spark, data_dir))
-    return lagged.select("id", "customer", "transaction_id", "event_time", "revenue", "prev_revenue")
+    return lagged.select(
+        "id", "customer", "transaction_id", "event_time", "revenue", "prev_revenue"
+    )
 
 
 def top_transactions_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

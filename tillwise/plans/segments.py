@@ -75,7 +75,8 @@ def segment_change_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_set_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's segment under each of the analysts' stored rule sets."""
-    return segments.rule_set_segments(rfm_scores(spark, data_dir), read_segment_rules(spark, data_dir))
+    rules = read_segment_rules(spark, data_dir)
+    return segments.rule_set_segments(rfm_scores(spark, data_dir), rules)
 
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:

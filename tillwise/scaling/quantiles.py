@@ -13,9 +13,6 @@ from tillwise.scaling.joins import attach
 from tillwise.scaling.slices import Ordering
 from tillwise.scaling.windows import sliced_windows
 
-# Fine slices, so that those which hold a wanted position are a small part of the data.
-_SLICES_PER_TASK = 256
-
 
 def tile_at(position: str, size: str, tiles: int) -> str:
     """SQL for the tile, from 1, of a position, from 0. As in ``ntile``, early tiles are larger."""
@@ -65,12 +62,17 @@ def doubled_medians(histogram: DataFrame, by: Sequence[str], value: str, name: s
         return f"{size} BETWEEN 2 * {start} AND 2 * {end}"
 
     (window,) = sliced_windows(
-        histogram, Ordering(by, [value]), identity=[*by, value], slices_per_task=_SLICES_PER_TASK
+        histogram, Ordering(by, [value]), identity=[*by, value], slices_per_task=_fineness(by)
     )
     middles = window.positions("count", wanted=holds_middle)
     return middles.groupBy(*by).agg(F.expr(f"min({value}) + max({value}) AS {name}"))
 
 
+def _fineness(by: Sequence[str]) -> int:
+    """Slices per task. Those with a wanted position should be few, and each group has its own."""
+    return 256 if by else 32
+
+
 def _tile_limits(
     rows: DataFrame, ordering: Ordering, orders: Mapping[str, Sequence[str]], tiles: int
 ) -> DataFrame:
@@ -98,7 +100,7 @@ def _tile_limits(
         Ordering(["_skip", *ordering.by], ordering.on),
         prepare=stack_orders,
         identity=[*ordering.by, ordering.on[-1]],
-        slices_per_task=_SLICES_PER_TASK,
+        slices_per_task=_fineness(ordering.by),
     )
     return (
         window.positions(wanted=ends_a_tile)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import settings
+from tillwise.functions.evaluation import once
 
 SLICE = "_slice"
 SPLIT = "_split"
@@ -42,12 +43,8 @@ class Ordering:
     on: Sequence[str]
 
     @property
-    def key_sql(self) -> str:
-        return f"struct({', '.join([*self.by, *self.on])})"
-
-    @property
-    def group_hash_sql(self) -> str:
-        return f"xxhash64({', '.join(self.by) or 0})"
+    def columns(self) -> list[str]:
+        return [*self.by, *self.on]
 
 
 class Slicer:
@@ -59,7 +56,7 @@ class Slicer:
         cuts_in = Counter(cut.group for cut in cuts)
         self._split_groups = [group for group, count in cuts_in.items() if count > 1]
         self._cuts = [cut.key for cut in cuts if cuts_in[cut.group] > 1]
-        self._key_type = StructType([schema[name] for name in (*ordering.by, *ordering.on)])
+        self._key_type = StructType([schema[name] for name in ordering.columns])
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SPLIT``, true in split groups, and ``SLICE``, which ascends with their order.
@@ -68,22 +65,24 @@ class Slicer:
         task is a cut, so callers can treat those slices specially.
         """
         groups = ", ".join(f"{group}L" for group in self._split_groups)
-        is_split = f"{self.ordering.group_hash_sql} IN ({groups})" if groups else "false"
+        is_split = f"{_group_hash(self.ordering.by)} IN ({groups})" if groups else "false"
+        # Fields are made nullable like those of the cuts, or each comparison would cast the key.
+        fields = ", ".join(f"if({SPLIT}, {name}, NULL) AS {name}" for name in self.ordering.columns)
         searched = rows.selectExpr(
             "*",
             f"{is_split} AS {SPLIT}",
-            f"if({SPLIT}, {self.ordering.key_sql}, NULL) AS _key",
+            f"if({SPLIT}, struct({fields}), NULL) AS _key",
             "0 AS _node",
         )
         # A binary search, one projection per level, that ends with the number of smaller cuts.
+        # It shifts bits because overflow-checked arithmetic makes the JVM slow to compile it.
         for level in reversed(range(len(self._cuts).bit_length())):
             pivots = self._literal(self._cuts[2**level - 1 :: 2 ** (level + 1)])
-            step = f"2 * _node + if(_key > get({pivots}, _node), 1, 0)"
+            step = f"shiftleft(_node, 1) | if(_key > get({pivots}, _node), 1, 0)"
             searched = searched.withColumn("_node", F.expr(step))
-        # Filters cannot be pushed through a generator. Pushed through the search, they would
-        # double in size at each level.
+        # A filter pushed through the search would double in size at each level.
         on_cut = f"if(_key = get({self._literal(self._cuts)}, _node), 1, 0)"
-        sliced = searched.withColumn(SLICE, F.expr(f"explode(array(2 * _node + {on_cut}))"))
+        sliced = searched.withColumn(SLICE, once(F.expr(f"shiftleft(_node, 1) | {on_cut}")))
         return sliced.drop("_key", "_node")
 
     def _literal(self, cuts: list[str]) -> str:
@@ -112,18 +111,23 @@ def fit_slicers(
     drawn = f"abs(double(xxhash64({', '.join(identity)}))) <= {2**63 * wanted / size:e}"
     sample = prepare(table.where(drawn).limit(2 * wanted))
 
-    def cuts(ordering: Ordering, keys: str) -> str:
-        group = Ordering([f"key.{name}" for name in ordering.by], ()).group_hash_sql
-        return f"""
-            transform(array_compact(transform(sequence(1L, {slices - 1}L),
-                                              n -> get({keys}, int(n * size({keys}) div {slices})))),
-                      key -> struct({group} AS group, to_json(key, {_EXACT_TIMES}) AS key))
-            """
-
     keys = {f"keys_{index}": ordering for index, ordering in enumerate(orderings)}
-    all_cuts = (
-        sample.selectExpr(*[f"sort_array(collect_list({o.key_sql})) AS {k}" for k, o in keys.items()])
-        .selectExpr(*[cuts(ordering, name) for name, ordering in keys.items()])
-        .first()
+    sorted_keys = sample.agg(
+        *[F.sort_array(F.collect_list(F.struct(*o.columns))).alias(k) for k, o in keys.items()]
     )
-    return [Slicer(ordering, sample.schema, found) for ordering, found in zip(orderings, all_cuts)]
+    cuts = sorted_keys.selectExpr(*[_even_cuts(k, o, slices) for k, o in keys.items()]).first()
+    return [Slicer(ordering, sample.schema, found) for ordering, found in zip(orderings, cuts)]
+
+
+def _even_cuts(keys: str, ordering: Ordering, slices: int) -> str:
+    """SQL for the cuts that divide a sorted array of keys into equal slices."""
+    nth = f"get({keys}, int(n * size({keys}) div {slices}))"
+    group = _group_hash([f"key.{name}" for name in ordering.by])
+    return f"""
+        transform(array_compact(transform(sequence(1L, {slices - 1}L), n -> {nth})),
+                  key -> struct({group} AS group, to_json(key, {_EXACT_TIMES}) AS key))
+        """
+
+
+def _group_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns) or 0})"

@@ -16,7 +16,10 @@ LEDGER = (
 )
 
 _FEED_ENVELOPE = (
-    StructType().add("change_id", "long").add("sent_at", "timestamp_ntz").add("change_type", "string")
+    StructType()
+    .add("change_id", "long")
+    .add("sent_at", "timestamp_ntz")
+    .add("change_type", "string")
 )
 FEED = StructType([*_FEED_ENVELOPE, *LEDGER])
 

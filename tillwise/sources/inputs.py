@@ -52,7 +52,7 @@ def conform(source: DataFrame, schema: StructType) -> DataFrame:
 def load_transactions(
     source: DataFrame, mapping: Mapping[str, Column | str] | None = None
 ) -> DataFrame:
-    """Any table as a ledger. ``mapping`` supplies the ledger columns it lacks or names otherwise."""
+    """Any table as a ledger. ``mapping`` supplies the columns it lacks or names otherwise."""
     if mapping:
         source = source.withColumns(
             {name: F.col(c) if isinstance(c, str) else c for name, c in mapping.items()}

@@ -55,8 +55,8 @@ class LatestPurchaseChange(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         complete = having(enrich(stream), "customer", "revenue_cents", "event_time")
-        purchases = complete.select("customer", F.struct(*TIME_ORDER, "revenue_cents").alias("purchase"))
-        return purchases.writeStream.foreachBatch(self._store)
+        purchase = F.struct(*TIME_ORDER, "revenue_cents").alias("purchase")
+        return complete.select("customer", purchase).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self._report(self.customers.read())
@@ -83,7 +83,9 @@ class LatestPurchaseChange(StreamJob):
     @staticmethod
     def _report(customers: DataFrame) -> DataFrame:
         latest = customers.selectExpr(
-            "customer", "inline(slice(last_two, 1, 1))", "get(last_two, 1).revenue_cents AS prev_cents"
+            "customer",
+            "inline(slice(last_two, 1, 1))",
+            "get(last_two, 1).revenue_cents AS prev_cents",
         )
         return with_trend(latest).select(
             *("customer", "id", "event_time", money("revenue_cents").alias("revenue")),

@@ -94,7 +94,8 @@ class HourlyRevenue(StreamJob):
         batch.persist().count()
         try:
             if not is_replay(self.late_messages, batch_id):
-                self.late_messages.append(batch.where("is_late").select(*FEED.names), batch=batch_id)
+                late = batch.where("is_late").select(*FEED.names)
+                self.late_messages.append(late, batch=batch_id)
             if not is_replay(self.totals.layers, batch_id):
                 self.totals.upsert(self._new_totals(batch), batch_id)
         finally:
@@ -114,7 +115,7 @@ class HourlyRevenue(StreamJob):
 
 
 class AnomalyAlerts(StreamJob):
-    """An alert for each new purchase that is anomalous against the ledger, overall or by category."""
+    """Alerts on new purchases that are anomalous against the ledger, overall or by category."""
 
     _COLUMNS = {
         "change_id": "long",
@@ -143,7 +144,10 @@ class AnomalyAlerts(StreamJob):
         by_category = self.baseline.read()
         if (small := if_small(by_category)) is not None:
             by_category = F.broadcast(small)
-        overall = [F.lit(value).cast("double").alias(name) for name, value in self.baseline.note("overall").items()]
+        overall = [
+            F.lit(value).cast("double").alias(name)
+            for name, value in self.baseline.note("overall").items()
+        ]
         scored = (
             join_groups(with_revenue(new_purchases(stream)), by_category, ["category"])
             .withColumn("overall", F.struct(*overall))
@@ -154,7 +158,8 @@ class AnomalyAlerts(StreamJob):
             anomalies.exceeds(self._threshold) | anomalies.exceeds(self._threshold, "category_z")
         ).withColumns({name: anomalies.shown(name) for name in ("z", "category_z")})
         # Deduplicating last keeps state for the alerts only.
-        return once_each(alerts.select(*self._COLUMNS)).writeStream.format("parquet").option("path", self._path)
+        distinct = once_each(alerts.select(*self._COLUMNS))
+        return distinct.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
         return _read_sink(self.spark, self._path, self._COLUMNS)

@@ -58,7 +58,8 @@ class LiveRegionHealth(StreamJob):
         metrics = (
             parts.groupBy("region")
             .agg(*[F.sum(name).alias(name) for name in _SUMS])
-            .withColumns({"total_revenue": money("cents"), "unique_customers": F.zeroifnull("unique_customers")})
+            .fillna({"unique_customers": 0})
+            .withColumn("total_revenue", money("cents"))
         )
         board = with_health(metrics, scale=self._scale).select(*SCOREBOARD_COLUMNS, "cents")
         self.scoreboard.replace(board, batch=batch_id)
