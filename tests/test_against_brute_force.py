@@ -151,7 +151,7 @@ def test_percentile_estimates_are_within_their_bound(spark, data_dir, ledger):
 
 
 def test_distinct_customer_estimates_are_within_their_bound(spark, data_dir, ledger):
-    exact = defaultdict(set)
+    exact = defaultdict(set, {("all", None, None): set()})
     for row in ledger:
         if row["customer"] is not None:
             region, month = row["region"], row["month"]

@@ -61,6 +61,9 @@ def test_only_exact_real_timestamps_parse_in_any_zone(spark, configure, zone):
     for index in range(len(valid) + 1):
         for other in ("", *"039 -:.TZ+\n"):
             texts += [valid[:index] + other + valid[index + skip :] for skip in (0, 1)]
+    rng = random.Random(0)
+    for _ in range(5000):
+        texts.append("".join(rng.choice("01 -:.TZ+é") if rng.random() < 0.15 else c for c in valid))
     times = column(transactions(spark, timestamp=texts), "event_time")
     assert times == [strict_time(text) for text in texts]
 

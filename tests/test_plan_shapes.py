@@ -36,7 +36,7 @@ def test_reports_with_several_levels_scan_once(plan_of, name):
 
 
 def test_a_filtered_timestamp_is_parsed_once(plan_of):
-    assert plan_of("weekday_hour_profile").count("RLIKE") == 1
+    assert plan_of("weekday_hour_profile").count("as timestamp_ntz") == 1
 
 
 @pytest.mark.parametrize(

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tillwise.scratch import CHECKPOINT_DIR, materialize, scratch_root
-from tillwise.sources.keyed import KeyedTable
+from tillwise.scratch import CHECKPOINT_DIR, materialize, materialized, scratch_root
+from tillwise.sources.layered import KeyedTable, LayeredTable
 from tillwise.sources.versioned import VersionedTable
 
 
@@ -66,14 +66,41 @@ def test_reading_a_table_that_was_never_written(spark, tmp_path):
         VersionedTable(spark, str(tmp_path)).read()
 
 
-def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), ["part"], max_layers=2)
+def test_the_slower_of_two_writers_is_refused(spark, table, rows):
+    def overtake(_):
+        VersionedTable(spark, table.root, "part").replace(rows("('first', 1)"))
+
+    with pytest.raises(RuntimeError, match="Another writer"):
+        table.replace_partitions(rows("('second', 2)"), ["second"], check=overtake)
+    assert contents(table.read()) == {("first", 1)}
+
+
+def test_layers_are_merged_in_tiers(spark, tmp_path, rows):
+    table = LayeredTable(spark, str(tmp_path), fan_in=2)
+    for batch_id in range(6):
+        assert not table.has_batch(batch_id)
+        table.add(rows(f"('a', {batch_id})"), batch_id)
+        assert table.has_batch(batch_id)
+    assert table.layers.note("tiers") == [2, 0, 0] and len(table.layers.locations()) == 3
+    assert sorted(row.value for row in table.read().collect()) == list(range(6))
+
+
+def test_a_keyed_table_keeps_the_newest_rows_through_merges(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["part"], fan_in=2)
     batches = ["('a', 1), (NULL, 1), ('c', 1)", "('a', 2)", "('b', 3), (NULL, 3)", "('b', 4)"]
     for batch_id, values in enumerate(batches):
-        table.upsert(rows(values), batch_id)
-        assert len(table.layers.locations()) <= 2
+        table.add(rows(values), batch_id)
     assert contents(table.read()) == {("a", 2), (None, 3), ("b", 4), ("c", 1)}
-    assert contents(table.last_changes()) == {("b", 4)}
+    assert contents(table.lookup(rows("('a', 0), (NULL, 0), ('z', 0)"))) == {("a", 2), (None, 3)}
+    assert contents(table.last_batch()) == {("b", 4)}
+
+
+def test_a_short_lived_table_is_removed_after_its_block(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3 and set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 LEDGER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_LEDGER_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _SUNDAY, _SATURDAY = 1, 7
 
 
@@ -13,8 +12,7 @@ def parse_time(text: str, time_format: str = LEDGER_TIME_FORMAT) -> Column:
     """A text column as ``timestamp_ntz``; null unless it is a real time in exactly that format."""
     column = F.col(text)
     if time_format == LEDGER_TIME_FORMAT:
-        # The cast is several times faster than a format parser, but accepts other layouts too.
-        return F.when(column.rlike(_LEDGER_TIME_SHAPE), column.try_cast("timestamp_ntz"))
+        return F.when(_has_ledger_layout(text), column.try_cast("timestamp_ntz"))
     # try_to_timestamp shifts times in a daylight-saving gap, so it only serves as the test.
     layout = F.lit(time_format)
     is_valid = F.try_to_timestamp(column, layout).isNotNull()
@@ -48,3 +46,22 @@ def epoch_seconds(time: str = "event_time") -> Column:
 def on_weekend(time: str = "event_time") -> Column:
     """True on Saturday and Sunday, null without a time."""
     return F.dayofweek(time).isin(_SATURDAY, _SUNDAY)
+
+
+def _has_ledger_layout(text: str) -> Column:
+    """Rules out the other layouts that a cast accepts, and the year 0.
+
+    The cast is several times faster than a format parser, and checks digits and ranges itself.
+    With the separators in place and two digits of seconds, no room is left for padding, fractions
+    or a zone. Comparing those bytes costs a fraction of what a regular expression would.
+    """
+    raw = f"binary(`{text}`)"
+    separators = ", ".join(f"substr({raw}, {position}, 1)" for position in (5, 8, 11, 14, 17))
+    return F.expr(
+        f"""
+        octet_length(`{text}`) = 19
+        AND concat({separators}) = binary('-- ::')
+        AND substr({raw}, 19, 1) BETWEEN binary('0') AND binary('9')
+        AND `{text}` >= '0001'
+        """
+    )

@@ -21,26 +21,26 @@ from tillwise.operators import (
     segments,
     summaries,
 )
-from tillwise.operators.enrichment import enrich
+from tillwise.operators.enrichment import enrich, with_revenue
 from tillwise.operators.quality import PASSED
 from tillwise.schemas import ENRICHED_COLUMNS
-from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_ledger
 from tillwise.sources.versioned import VerificationFailed
 
 FEATURE_DATASET = "feature_dataset"
 
+_ENRICHED = "load_enriched_transactions"
+
 Reports = dict[str, Callable[[], DataFrame]]
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store each report under ``output_dir`` and return its ``row_count`` as read back.
 
-    The ledger is enriched once, and all reports read that one copy. Each replaces its earlier
+    The enriched ledger is stored first, and all reports read that copy. Each replaces its earlier
     output atomically, so running again after a stop doubles nothing. Raises
     :class:`VerificationFailed` if the feature dataset does not read back whole.
     """
-    tx = materialize(enrich(read_ledger(spark, data_dir)))
     stored = partial(read_report, spark, output_dir)
 
     def store(name: str, build: Callable[[], DataFrame]) -> int:
@@ -48,7 +48,9 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Data
         table.replace(build())
         return table.read().count()
 
-    row_counts = {}
+    enriched = enrich(read_ledger(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    row_counts = {_ENRICHED: store(_ENRICHED, lambda: enriched)}
+    tx = with_revenue(stored(_ENRICHED))
     for reports in (_from_transactions(tx), _from_stored_reports(stored, output_dir)):
         tasks = {name: partial(store, name, build) for name, build in reports.items()}
         row_counts |= run_concurrently(spark, tasks)
@@ -69,7 +71,6 @@ def _from_transactions(tx: DataFrame) -> Reports:
         "purchase_change": lambda: histories.purchase_change(tx),
         "anomaly_detection": lambda: anomalies.anomaly_report(tx),
         "transaction_features": lambda: features.transaction_features(tx),
-        "load_enriched_transactions": lambda: tx.select(*ENRICHED_COLUMNS),
         "customer_value_classes": lambda: customers.customer_value_class(tx),
         "region_drill_down": lambda: summaries.drill_down(tx),
         "top_transactions_per_region": lambda: rankings.top_k_per_group(tx),

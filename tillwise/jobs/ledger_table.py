@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.changes import deciding_changes
 from tillwise.schemas import LEDGER_COLUMNS
-from tillwise.scratch import materialize
+from tillwise.scratch import materialized
 from tillwise.sources.versioned import VersionedTable
 
 MAX_BUCKETS = 8192
@@ -47,15 +47,16 @@ class LedgerTable:
             .where("last_change_id IS NOT NULL")
             .selectExpr("id", "last_change_id AS applied_id")
         )
-        newer = materialize(
+        unapplied = (
             deciding_changes(feed)
             .join(applied, "id", "left")
             .where("applied_id IS NULL OR applied_id < last_change_id")
             .select(*LEDGER_COLUMNS, "last_change_id", "is_void", bucket)
         )
-        if touched := _buckets_in(newer):
-            merged = self.table.read(touched).join(newer, "id", "anti").unionByName(newer)
-            self.table.replace_partitions(merged.hint("rebalance", "bucket"), touched)
+        with materialized(unapplied) as newer:
+            if touched := _buckets_in(newer):
+                merged = self.table.read(touched).join(newer, "id", "anti").unionByName(newer)
+                self.table.replace_partitions(merged.hint("rebalance", "bucket"), touched)
 
     def read(self) -> DataFrame:
         """The surviving rows, each with the message that last changed it, if any."""

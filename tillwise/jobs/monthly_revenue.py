@@ -8,7 +8,7 @@ from tillwise.functions.times import month_label, month_of
 from tillwise.jobs.ledger_table import LedgerTable, surviving
 from tillwise.operators.enrichment import enrich
 from tillwise.operators.tallies import tally
-from tillwise.scratch import materialize
+from tillwise.scratch import materialized
 from tillwise.sources.versioned import VersionedTable
 
 _SUMS = ("cents", "priced_count", "transaction_count")
@@ -46,10 +46,11 @@ class MonthlyRevenue:
             return
         added = _sums(surviving(stored.read_difference(new, old)))
         removed = _sums(surviving(stored.read_difference(old, new)), sign=-1)
-        deltas = materialize(_add(added, removed).where(" OR ".join(f"{s} != 0" for s in _SUMS)))
-        months = [month for (month,) in deltas.select("month").distinct().collect()]
-        updated = _add(self.totals.read(months), deltas).where("transaction_count > 0")
-        self.totals.replace_partitions(_by_month(updated), months, ledger_version=new.number)
+        differs = " OR ".join(f"{name} != 0" for name in _SUMS)
+        with materialized(_add(added, removed).where(differs)) as deltas:
+            months = [month for (month,) in deltas.select("month").distinct().collect()]
+            updated = _add(self.totals.read(months), deltas).where("transaction_count > 0")
+            self.totals.replace_partitions(_by_month(updated), months, ledger_version=new.number)
 
     def read(self) -> DataFrame:
         revenue = F.when(F.col("priced_count") > 0, money("cents")).alias("total_revenue")

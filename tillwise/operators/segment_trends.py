@@ -8,7 +8,7 @@ from tillwise.functions.times import month_label, month_of
 from tillwise.operators import rfm
 from tillwise.operators.enrichment import having
 from tillwise.operators.segments import DEFAULT_RULES, SegmentRules, with_segment
-from tillwise.scaling.joins import attach_row, join_groups
+from tillwise.scaling.joins import join_groups
 from tillwise.scratch import materialize
 
 
@@ -81,12 +81,11 @@ def monthly_segment_history(tx: DataFrame, rules: SegmentRules = DEFAULT_RULES)
             }
         )
     )
-    calendar = standings.agg(F.collect_set("since").alias("months"))
-    snapshots = (
-        attach_row(standings, calendar)
-        .withColumn("month", F.explode("months"))
-        .where("month >= since AND (month < until OR until IS NULL)")
-    )
+    (months,) = standings.agg(F.sort_array(F.collect_set("since")).cast("array<string>")).first()
+    calendar = F.lit(months).cast("array<date>")
+    first = F.array_position(calendar, F.col("since"))
+    end = F.coalesce(F.array_position(calendar, F.col("until")), F.size(calendar) + 1)
+    snapshots = standings.withColumn("month", F.explode(F.slice(calendar, first, end - first)))
     scores = rfm.with_scores(rfm.with_recency(snapshots, F.last_day("month")), ["month"])
     return (
         with_segment(scores, rules)

@@ -29,12 +29,19 @@ def customer_sketches(tx: DataFrame, precision: int = 14) -> DataFrame:
 
 def unique_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per region and month, region, month and overall, from sketches alone."""
-    grain = F.get(F.lit(["region_month", "region", "month", "all"]), F.grouping_id().cast("int"))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    views = sketches.selectExpr(
+        """
+        stack(4, 'region_month', region, month, 'region', region, NULL, 'month', NULL, month,
+                 'all', NULL, NULL) AS (grain, region, month)
+        """,
+        "sketch",
+    )
+    # A ledger without customers still has an overall row.
+    overall = sketches.sparkSession.sql("SELECT 'all' AS grain")
     return (
-        sketches.cube("region", "month")
-        .agg(grain.alias("grain"), estimate.alias("unique_customers"))
-        .select("grain", "region", "month", "unique_customers")
+        views.unionByName(overall, allowMissingColumns=True)
+        .groupBy("grain", "region", "month")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_customers"))
     )
 
 

@@ -7,6 +7,8 @@ Intermediate tables are written under the folder that the session names in
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, for tables that several passes read."""
-    spark = rows.sparkSession
-    location = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that an endless job piles nothing up."""
+    own_folder = scratch_folder(rows.sparkSession, "table")
+    try:
+        yield _stored(rows, own_folder)
+    finally:
+        fs, path = hadoop_path(rows.sparkSession, own_folder)
+        fs.cancelDeleteOnExit(path)
+        fs.delete(path, True)
+
+
+def _stored(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

@@ -46,6 +46,9 @@ class Version:
     notes: dict[str, Any]
 
 
+_UNWRITTEN = Version(number=0, schema={}, folders=[], notes={})
+
+
 class VersionedTable:
     """A Parquet dataset under ``root``, with one folder per value of ``partition_by`` if given.
 
@@ -89,6 +92,11 @@ class VersionedTable:
             folders = _folders_of(folders, partitions)
         return self._scan(folders, version.schema)
 
+    def read_newest(self, count: int) -> DataFrame:
+        """The rows of the ``count`` last appended folders."""
+        version = self._required()
+        return self._scan(version.folders[-count:], version.schema)
+
     def read_difference(self, version: Version, other: Version) -> DataFrame:
         """The rows in those folders of ``version`` that ``other`` does not share."""
         return self._scan(sorted(set(version.folders) - set(other.folders)), version.schema)
@@ -109,32 +117,43 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.schema, self._write(rows), notes)
+        base = self.latest() or _UNWRITTEN
+        self._commit(base, rows.schema, self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows.schema, self._current_folders() + self._write(rows), notes)
+        base = self.latest() or _UNWRITTEN
+        self._commit(base, rows.schema, base.folders + self._write(rows), notes)
+
+    def rewrite_newest(
+        self, count: int, change: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Replace the ``count`` last appended folders by one with ``change`` of their rows."""
+        base, rows = self._required(), change(self.read_newest(count))
+        self._commit(base, rows.schema, base.folders[:-count] + self._write(rows), notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Any], check: Check | None = None, **notes: Any
     ) -> None:
         """Replace these partitions by ``rows``. One left without rows vanishes; others stay."""
+        base = self.latest() or _UNWRITTEN
         written = self._write(rows) if partitions else []
         if stray := set(written) - set(_folders_of(written, partitions)):
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(stray)}")
         if check:
             check(self._scan(written, rows.schema.jsonValue()))
-        current = self._current_folders()
-        kept = sorted(set(current) - set(_folders_of(current, partitions)))
-        self._commit(rows.schema, kept + written, notes)
+        kept = sorted(set(base.folders) - set(_folders_of(base.folders, partitions)))
+        self._commit(base, rows.schema, kept + written, notes)
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
         rows.write.parquet(f"{self._data}/{write}", partitionBy=self.partition_by)
         return self._folders_in(write)
 
-    def _commit(self, schema: StructType, folders: list[str], notes: dict[str, Any]) -> None:
-        previous = self.latest() or Version(0, {}, [], {})
-        version = Version(previous.number + 1, schema.jsonValue(), folders, previous.notes | notes)
+    def _commit(
+        self, base: Version, schema: StructType, folders: list[str], notes: dict[str, Any]
+    ) -> None:
+        """Publish the successor of ``base``, unless another writer has done so meanwhile."""
+        version = Version(base.number + 1, schema.jsonValue(), folders, base.notes | notes)
         fs, draft = hadoop_path(self.spark, f"{self.root}/_commits/draft-{uuid.uuid4().hex}")
         stream = fs.create(draft, False)
         try:
@@ -163,10 +182,6 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been committed under {self.root}")
         return version
 
-    def _current_folders(self) -> list[str]:
-        version = self.latest()
-        return version.folders if version else []
-
     def _folders_in(self, write: str) -> list[str]:
         if self.partition_by is None:
             return [write]

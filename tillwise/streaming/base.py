@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from tillwise import schemas
 from tillwise.sources.inputs import FEED_TABLE, LEDGER_TABLE, table_path
-from tillwise.sources.versioned import VersionedTable
 
 # Without a watermark state is never evicted, so it must not live on the heap.
 _STATE_ON_DISK = {
@@ -72,14 +71,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-def is_replay(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table already holds this batch, as after a stop just before its checkpoint.
-
-    Writers commit the ``batch`` note together with the batch's rows.
-    """
-    return batch_id <= table.note("batch", -1)
-
-
 def _stream_table(
     spark: SparkSession, data_dir: str, table: str, schema: StructType, files_per_batch: int | None
 ) -> DataFrame:

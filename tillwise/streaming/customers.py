@@ -13,14 +13,13 @@ from tillwise.operators import rfm
 from tillwise.operators.enrichment import enrich, having
 from tillwise.operators.histories import with_trend
 from tillwise.operators.rankings import TIME_ORDER
-from tillwise.sources.keyed import KeyedTable
-from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.base import StreamJob, is_replay
+from tillwise.sources.layered import KeyedTable, LayeredTable
+from tillwise.streaming.base import StreamJob
 
 
 def _upsert_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
     """Store the groups that each batch changes. A replay stores the same rows again."""
-    return aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return aggregated.writeStream.outputMode("update").foreachBatch(table.add)
 
 
 class LiveRfmValues(StreamJob):
@@ -46,7 +45,7 @@ class LatestPurchaseChange(StreamJob):
     """Whether each customer's latest purchase is up or down on the one before.
 
     The state is each customer's last two purchases in time order, so a late row takes its proper
-    place. It lives in the stored table, whose ``last_changes`` are the customers a batch touched.
+    place. It lives in the stored table, where each batch publishes the customers it touched.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -63,13 +62,13 @@ class LatestPurchaseChange(StreamJob):
 
     def changed_customers(self) -> DataFrame:
         """The result for the customers who bought in the last batch."""
-        return self._report(self.customers.last_changes())
+        return self._report(self.customers.last_batch())
 
     def _store(self, purchases: DataFrame, batch_id: int) -> None:
-        if is_replay(self.customers.layers, batch_id):
+        if self.customers.has_batch(batch_id):
             return
-        if self.customers.layers.latest():
-            known = self.customers.read(keys_of=purchases.select("customer").distinct())
+        if not self.customers.is_empty():
+            known = self.customers.lookup(purchases.select("customer").distinct())
             purchases = purchases.union(known.select("customer", F.explode("last_two")))
         age = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("purchase")))
         changed = (
@@ -78,7 +77,7 @@ class LatestPurchaseChange(StreamJob):
             .groupBy("customer")
             .agg(F.sort_array(F.collect_list("purchase"), asc=False).alias("last_two"))
         )
-        self.customers.upsert(changed, batch_id)
+        self.customers.add(changed, batch_id)
 
     @staticmethod
     def _report(customers: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ class ShoppingVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
-        self.fragments = VersionedTable(spark, f"{self.root}/fragments")
+        self.fragments = LayeredTable(spark, f"{self.root}/fragments")
         self._gap = f"{gap_minutes} minutes"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -130,7 +129,7 @@ class ShoppingVisits(StreamJob):
         )
 
     def _store(self, purchases: DataFrame, batch_id: int) -> None:
-        if is_replay(self.fragments, batch_id):
+        if self.fragments.has_batch(batch_id):
             return
         fragments = purchases.groupBy("customer", F.window("event_time", self._gap)).agg(
             F.min("event_time").alias("first"),
@@ -138,7 +137,7 @@ class ShoppingVisits(StreamJob):
             F.count("*").alias("purchases"),
             F.sum("revenue_cents").alias("cents"),
         )
-        self.fragments.append(fragments.drop("window"), batch=batch_id)
+        self.fragments.add(fragments.drop("window"), batch_id)
 
 
 class PurchaseBursts(StreamJob):

@@ -12,9 +12,10 @@ from tillwise.operators.changes import new_purchases
 from tillwise.operators.enrichment import enrich, having, with_revenue
 from tillwise.scaling.joins import if_small, join_groups
 from tillwise.schemas import FEED
-from tillwise.sources.keyed import KeyedTable
+from tillwise.scratch import materialized
+from tillwise.sources.layered import KeyedTable, LayeredTable
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.base import StreamJob, is_replay
+from tillwise.streaming.base import StreamJob
 
 
 def once_each(messages: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class HourlyRevenue(StreamJob):
     def __init__(self, spark: SparkSession, root: str, late_after_hours: int = 24):
         super().__init__(spark, root)
         self.totals = KeyedTable(spark, f"{self.root}/totals", self._KEYS)
-        self.late_messages = VersionedTable(spark, f"{self.root}/late_messages")
+        self.late_messages = LayeredTable(spark, f"{self.root}/late_messages")
         self._is_late = F.expr(f"sent_at - event_time > INTERVAL {late_after_hours} HOURS")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -89,17 +90,13 @@ class HourlyRevenue(StreamJob):
             *self._KEYS, "transaction_count", money("cents").alias("total_revenue"), "late_count"
         )
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, purchases: DataFrame, batch_id: int) -> None:
         # The deduplication must see the batch exactly once, however many tables still need it.
-        batch.persist().count()
-        try:
-            if not is_replay(self.late_messages, batch_id):
-                late = batch.where("is_late").select(*FEED.names)
-                self.late_messages.append(late, batch=batch_id)
-            if not is_replay(self.totals.layers, batch_id):
-                self.totals.upsert(self._new_totals(batch), batch_id)
-        finally:
-            batch.unpersist()
+        with materialized(purchases) as batch:
+            if not self.late_messages.has_batch(batch_id):
+                self.late_messages.add(batch.where("is_late").select(*FEED.names), batch_id)
+            if not self.totals.has_batch(batch_id):
+                self.totals.add(self._new_totals(batch), batch_id)
 
     def _new_totals(self, batch: DataFrame) -> DataFrame:
         hour_start = F.expr("cast(left(timestamp, 13) || ':00:00' AS timestamp_ntz) AS hour_start")
@@ -108,9 +105,9 @@ class HourlyRevenue(StreamJob):
             F.expr("sum(revenue_cents) FILTER (WHERE NOT is_late) AS cents"),
             F.expr("count_if(is_late) AS late_count"),
         )
-        if not self.totals.layers.latest():
+        if self.totals.is_empty():
             return added
-        both = added.unionByName(self.totals.read(keys_of=added))
+        both = added.unionByName(self.totals.lookup(added))
         return both.groupBy(*self._KEYS).agg(*[F.sum(name).alias(name) for name in self._SUMS])
 
 

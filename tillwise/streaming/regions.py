@@ -9,8 +9,9 @@ from tillwise.operators.enrichment import with_revenue
 from tillwise.operators.health import SCOREBOARD_COLUMNS, HealthScale, with_health
 from tillwise.operators.tallies import tally
 from tillwise.scaling.joins import join_groups
+from tillwise.sources.layered import KeyedTable
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.base import StreamJob, is_replay
+from tillwise.streaming.base import StreamJob
 
 _PAIR = ("region", "customer")
 _SUMS = ("cents", "transaction_count", "unique_customers")
@@ -25,7 +26,7 @@ class LiveRegionHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, scale: HealthScale = HealthScale()):
         super().__init__(spark, root)
-        self.pairs = VersionedTable(spark, f"{self.root}/pairs")
+        self.pairs = KeyedTable(spark, f"{self.root}/pairs", _PAIR)
         self.scoreboard = VersionedTable(spark, f"{self.root}/scoreboard")
         self._scale = scale
 
@@ -37,22 +38,20 @@ class LiveRegionHealth(StreamJob):
         return self.scoreboard.read().select(*SCOREBOARD_COLUMNS)
 
     def _store(self, sales: DataFrame, batch_id: int) -> None:
-        if not is_replay(self.pairs, batch_id):
+        if not self.pairs.has_batch(batch_id):
             self._record_first_timers(sales, batch_id)
-        if not is_replay(self.scoreboard, batch_id):
+        if batch_id > self.scoreboard.note("batch", -1):
             self._rescore(sales, batch_id)
 
     def _record_first_timers(self, sales: DataFrame, batch_id: int) -> None:
         pairs = sales.where("customer IS NOT NULL").select(*_PAIR).distinct()
-        if self.pairs.latest():
-            pairs = join_groups(pairs, self.pairs.read(), _PAIR, "anti")
-        self.pairs.append(pairs.withColumn("batch", F.lit(batch_id).cast("long")), batch=batch_id)
+        if not self.pairs.is_empty():
+            pairs = join_groups(pairs, self.pairs.lookup(pairs), _PAIR, "anti")
+        self.pairs.add(pairs, batch_id)
 
     def _rescore(self, sales: DataFrame, batch_id: int) -> None:
-        first_timers = self.pairs.read().where(F.col("batch") == batch_id)
-        parts = tally(sales, "region").unionByName(
-            first_timers.selectExpr("region", "1L AS unique_customers"), allowMissingColumns=True
-        )
+        first_timers = self.pairs.last_batch().selectExpr("region", "1L AS unique_customers")
+        parts = tally(sales, "region").unionByName(first_timers, allowMissingColumns=True)
         if self.scoreboard.latest():
             parts = parts.unionByName(self.scoreboard.read(), allowMissingColumns=True)
         metrics = (
