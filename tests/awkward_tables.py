@@ -11,7 +11,7 @@ from tests.support import write_table
 from tillwise import schemas
 
 CUSTOMERS = [None, "", " ", "Zoë", "zoë", "￮", "\U0001f600", 'A, "B"', "x" * 2000]
-REGIONS = ["North", "North", "North", "north", "Up ", "A/B=c", "{[*?]}", "007", "%2F", "", None]
+REGIONS = [*["North"] * 3, "north", "Süd ", "_x", "A/B=c", "{[*?]}", "007", "%2F", "", None]
 CATEGORIES = ["Toys", "Toys", "toys", "Books", "Books", "Café", "Café", "a.b", "", None]
 PAYMENTS = [*["credit_card"] * 3, "cash", "cash", "CASH", "invoice", "", None]
 ODD_PRICES = [None, float("nan"), float("inf"), float("-inf"), 0.0, -2.675, 1.005, 0.145, 2500.0]

@@ -48,6 +48,20 @@ def test_a_lone_customer(spark):
     assert rfm.rfm_scores(transactions(spark, customer=["Ada"])).first().rfm_cell == "R4F1M1"
 
 
+def test_how_the_rule_sets_divide_the_64_score_combinations(spark):
+    scores = spark.range(64).selectExpr(
+        "id AS customer", "id div 16 + 1 AS r", "id div 4 % 4 + 1 AS f", "id % 4 + 1 AS m"
+    )
+    labelled = segments.with_segment(scores.selectExpr("*", "r + f + m AS rfm_sum"))
+    assert segments.segment_counts(segments.retune_segments(labelled)).collect() == [
+        ("Loyal", 23, 20, 13),
+        ("Hibernating / Lost", 20, 16, 6),
+        ("Potential Loyalist", 14, 16, 4),
+        ("New / Promising", 6, 4, 2),
+        ("Champions", 1, 8, 0),
+    ]
+
+
 def test_recency_counts_date_boundaries(spark):
     times = ["2025-01-01 23:59:00", "2025-01-02 00:01:00"]
     tx = transactions(spark, customer=["Ada", "Bo"], timestamp=times)

@@ -49,3 +49,9 @@ def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """Integer division that rounds halves away from zero; null for a zero denominator."""
     divisor = F.nullifzero(denominator)
     return quotient(numerator, divisor) + quotient(numerator % divisor * 2, divisor)
+
+
+def floored_mean(total: Column, count: Column) -> Column:
+    """A mean rounded down. Whole cents exceed it exactly if they exceed the unrounded mean."""
+    divisor = F.nullifzero(count)
+    return quotient(total - F.pmod(total, divisor), divisor)

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.labels import flag
+from tillwise.functions.money import floored_mean
+from tillwise.functions.times import date_of
 from tillwise.models.common import HOLDOUT_DAYS, age_in_days, fit_glm, ranking_quality
 from tillwise.operators.enrichment import having
-from tillwise.operators.features import high_quantity_flag, high_value_flag, time_features
+from tillwise.operators.features import high_quantity_flag, time_features
+from tillwise.operators.tallies import tally
 from tillwise.scaling.joins import attach, attach_row
 from tillwise.scratch import materialize
 
@@ -30,9 +34,11 @@ def predict_high_value(tx: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     The features take few values, so the model is fitted on counts of equal purchases rather than
     on rows. A category is represented by its own odds, and an unseen one by the overall odds.
     """
-    is_past = age_in_days(tx) >= days
+    daily = materialize(tally(tx, date_of().alias("event_time")))
+    is_past = age_in_days(daily) >= days
+    mean = daily.where(is_past).agg(floored_mean(F.sum("cents"), F.sum("priced_count")))
     dated = high_quantity_flag(time_features(having(tx, "event_time")))
-    labelled = high_value_flag(dated, baseline=dated.where(is_past))
+    labelled = dated.withColumn("is_high_value", flag(F.col("revenue_cents") > mean.scalar()))
     cells = materialize(labelled.where(is_past).groupBy(*_INPUTS, "is_high_value").count())
 
     odds = "ln((sum(count * is_high_value) + 0.5D) / (sum(count * (1 - is_high_value)) + 0.5D))"

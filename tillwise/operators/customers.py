@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import first_match
-from tillwise.functions.money import money
+from tillwise.functions.money import floored_mean, money
 from tillwise.functions.times import date_of, month_label, month_of, months_apart, on_weekend
 from tillwise.operators.enrichment import having
-from tillwise.operators.features import floored_mean, high_value_flag, is_high_quantity
+from tillwise.operators.features import high_value_flag, is_high_quantity
 from tillwise.operators.tallies import mean_cents, tally
 from tillwise.scaling.joins import attach_row
 from tillwise.scaling.slices import Ordering
@@ -160,5 +160,5 @@ def _spending(tx: DataFrame) -> DataFrame:
 def _average_customer(spending: DataFrame) -> DataFrame:
     return spending.agg(
         F.expr("try_divide(sum(cents), count(cents) * 100) AS avg_customer_spending"),
-        floored_mean("cents").alias("floored_mean"),
+        floored_mean(F.sum("cents"), F.count("cents")).alias("floored_mean"),
     )

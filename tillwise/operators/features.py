@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import flag
-from tillwise.functions.money import quotient
+from tillwise.functions.money import floored_mean
 from tillwise.functions.times import on_weekend
-from tillwise.scaling.joins import attach_row
 from tillwise.schemas import ENRICHED_COLUMNS
 
 HIGH_QUANTITY_ABOVE = 3
@@ -21,12 +20,6 @@ def is_high_quantity(above: int = HIGH_QUANTITY_ABOVE) -> Column:
     return F.col("quantity") > above
 
 
-def floored_mean(cents: str) -> Column:
-    """Aggregate: the mean rounded down. Whole cents exceed it exactly if they exceed the mean."""
-    total, count = F.sum(cents), F.nullifzero(F.count(cents))
-    return quotient(total - F.pmod(total, count), count)
-
-
 def time_features(tx: DataFrame) -> DataFrame:
     """Add ``hour``, ``day``, ``dayofweek`` (Sunday 1 to Saturday 7), ``month``, ``is_weekend``."""
     return tx.withColumns(
@@ -40,11 +33,10 @@ def time_features(tx: DataFrame) -> DataFrame:
     )
 
 
-def high_value_flag(tx: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
-    """Add ``is_high_value``: 1 if revenue is above the mean of ``baseline``, by default ``tx``."""
-    mean = (tx if baseline is None else baseline).agg(floored_mean("revenue_cents").alias("_mean"))
-    is_above = flag(F.col("revenue_cents") > F.col("_mean"))
-    return attach_row(tx, mean).withColumn("is_high_value", is_above).drop("_mean")
+def high_value_flag(tx: DataFrame) -> DataFrame:
+    """Add ``is_high_value``: 1 if revenue is above the unrounded mean of all transactions."""
+    mean = tx.agg(floored_mean(F.sum("revenue_cents"), F.count("revenue_cents")))
+    return tx.withColumn("is_high_value", flag(F.col("revenue_cents") > mean.scalar()))
 
 
 def high_quantity_flag(tx: DataFrame, above: int = HIGH_QUANTITY_ABOVE) -> DataFrame:

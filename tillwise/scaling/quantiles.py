@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import once
 from tillwise.scaling.joins import attach
 from tillwise.scaling.slices import Ordering
 from tillwise.scaling.windows import sliced_windows
@@ -48,8 +49,13 @@ def with_tiles(
         key = f"struct({', '.join(orders[name])})"
         return "1" + "".join(f" + if({key} > get({name}, {n}), 1, 0)" for n in range(tiles - 1))
 
-    compared = attach(rows, limits, ordering.by, spread_by=ordering.on[-1:])
-    return compared.withColumns({name: F.expr(tile(name)) for name in orders})
+    all_tiles = F.struct(*[F.expr(f"{tile(name)} AS {name}") for name in orders])
+    return (
+        attach(rows, limits, ordering.by, spread_by=ordering.on[-1:])
+        .withColumn("_tiles", once(all_tiles))
+        .withColumns({name: F.col(f"_tiles.{name}") for name in orders})
+        .drop("_tiles")
+    )
 
 
 def doubled_medians(histogram: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

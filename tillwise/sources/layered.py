@@ -1,6 +1,6 @@
 """Stored tables that a stream extends batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,10 @@ class LayeredTable:
         return self.layers.read_newest(1).drop(_BATCH)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows if len(self.layers.locations()) == 1 else self._combine(rows)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several layers amount to."""
         return rows
 
 
@@ -62,8 +66,29 @@ class KeyedTable(LayeredTable):
         rows = join_groups(self.layers.read(), wanted.select(*self._keys), self._keys, "semi")
         return self._merged(rows).drop(_BATCH)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        if len(self.layers.locations()) == 1:
-            return rows
+    def _combine(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+class TotalsTable(LayeredTable):
+    """A batch adds at most one row of partial aggregates per key, without reading earlier ones.
+
+    ``merges`` names for each other column the SQL aggregate that combines its partial values.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        merges: Mapping[str, str],
+        fan_in: int = 8,
+    ):
+        super().__init__(spark, root, fan_in)
+        self._keys = tuple(keys)
+        self._merges = {**merges, _BATCH: "max"}
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        merged = [F.expr(f"{how}(`{name}`) AS `{name}`") for name, how in self._merges.items()]
+        return rows.groupBy(*self._keys).agg(*merged)

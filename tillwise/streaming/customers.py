@@ -13,7 +13,7 @@ from tillwise.operators import rfm
 from tillwise.operators.enrichment import enrich, having
 from tillwise.operators.histories import with_trend
 from tillwise.operators.rankings import TIME_ORDER
-from tillwise.sources.layered import KeyedTable, LayeredTable
+from tillwise.sources.layered import KeyedTable, TotalsTable
 from tillwise.streaming.base import StreamJob
 
 
@@ -96,14 +96,19 @@ class ShoppingVisits(StreamJob):
     """A customer's purchases grouped into visits, which a gap of over ``gap_minutes`` ends.
 
     Session windows would need a watermark that drops late rows, and would sort a customer's rows in
-    one task. Instead each batch appends *fragments*: its purchases tallied in fixed time slots as
-    long as the gap. No visit can end inside a slot, so visits are runs of fragments, and a late
-    fragment simply bridges two runs. A busy customer adds one fragment per slot, not per purchase.
+    one task. Instead purchases are tallied in fixed time *slots* as long as the gap. No visit can
+    end inside a slot, so visits are runs of slots, and a late purchase simply bridges two runs.
+    The calendar bounds a customer's slots, however much they buy.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
-        self.fragments = LayeredTable(spark, f"{self.root}/fragments")
+        self.slots = TotalsTable(
+            spark,
+            f"{self.root}/slots",
+            keys=["customer", "slot"],
+            merges={"first": "min", "last": "max", "purchases": "sum", "cents": "sum"},
+        )
         self._gap = f"{gap_minutes} minutes"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -112,11 +117,11 @@ class ShoppingVisits(StreamJob):
         return needed.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        in_time = Window.partitionBy("customer").orderBy("first", "last")
-        reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        in_time = Window.partitionBy("customer").orderBy("slot")
+        pause = F.col("first") - F.lag("last").over(in_time)
         return (
-            self.fragments.read()
-            .withColumn("opens_visit", F.col("first") - reached > F.expr(f"INTERVAL {self._gap}"))
+            self.slots.read()
+            .withColumn("opens_visit", pause > F.expr(f"INTERVAL {self._gap}"))
             .withColumn("visit", F.count_if("opens_visit").over(in_time))
             .groupBy("customer", "visit")
             .agg(
@@ -129,15 +134,16 @@ class ShoppingVisits(StreamJob):
         )
 
     def _store(self, purchases: DataFrame, batch_id: int) -> None:
-        if self.fragments.has_batch(batch_id):
+        if self.slots.has_batch(batch_id):
             return
-        fragments = purchases.groupBy("customer", F.window("event_time", self._gap)).agg(
+        slot = F.window("event_time", self._gap)["start"].alias("slot")
+        tallies = purchases.groupBy("customer", slot).agg(
             F.min("event_time").alias("first"),
             F.max("event_time").alias("last"),
             F.count("*").alias("purchases"),
             F.sum("revenue_cents").alias("cents"),
         )
-        self.fragments.add(fragments.drop("window"), batch_id)
+        self.slots.add(tallies, batch_id)
 
 
 class PurchaseBursts(StreamJob):

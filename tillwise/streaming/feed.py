@@ -1,5 +1,9 @@
 """Streaming jobs over the change feed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,14 +17,24 @@ from tillwise.operators.enrichment import enrich, having, with_revenue
 from tillwise.scaling.joins import if_small, join_groups
 from tillwise.schemas import FEED
 from tillwise.scratch import materialized
-from tillwise.sources.layered import KeyedTable, LayeredTable
+from tillwise.sources.layered import LayeredTable, TotalsTable
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.base import StreamJob
 
 
 def once_each(messages: DataFrame) -> DataFrame:
-    """Drop redelivered messages, however much later they come. The state is one number each."""
-    return messages.dropDuplicates(["change_id"])
+    """Drop redelivered messages, however much later they come. The state is one number each.
+
+    Streaming deduplication sends all copies of a message to one task. So copies are first dropped
+    where they are read, and a message that is resent in a loop cannot stall the batch.
+    """
+
+    def drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk["change_id"].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates(["change_id"])
 
 
 class PurchaseDataset(StreamJob):
@@ -72,12 +86,14 @@ class HourlyRevenue(StreamJob):
     when this job happens to see it.
     """
 
-    _KEYS = ("region", "hour_start")
-    _SUMS = ("transaction_count", "cents", "late_count")
-
     def __init__(self, spark: SparkSession, root: str, late_after_hours: int = 24):
         super().__init__(spark, root)
-        self.totals = KeyedTable(spark, f"{self.root}/totals", self._KEYS)
+        self.totals = TotalsTable(
+            spark,
+            f"{self.root}/totals",
+            keys=["region", "hour_start"],
+            merges={"transaction_count": "sum", "cents": "sum", "late_count": "sum"},
+        )
         self.late_messages = LayeredTable(spark, f"{self.root}/late_messages")
         self._is_late = F.expr(f"sent_at - event_time > INTERVAL {late_after_hours} HOURS")
 
@@ -86,29 +102,24 @@ class HourlyRevenue(StreamJob):
         return purchases.withColumn("is_late", self._is_late).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
+        revenue = money("cents").alias("total_revenue")
         return self.totals.read().select(
-            *self._KEYS, "transaction_count", money("cents").alias("total_revenue"), "late_count"
+            "region", "hour_start", "transaction_count", revenue, "late_count"
         )
 
     def _store(self, purchases: DataFrame, batch_id: int) -> None:
+        hour_start = F.expr("cast(left(timestamp, 13) || ':00:00' AS timestamp_ntz) AS hour_start")
         # The deduplication must see the batch exactly once, however many tables still need it.
         with materialized(purchases) as batch:
             if not self.late_messages.has_batch(batch_id):
                 self.late_messages.add(batch.where("is_late").select(*FEED.names), batch_id)
             if not self.totals.has_batch(batch_id):
-                self.totals.add(self._new_totals(batch), batch_id)
-
-    def _new_totals(self, batch: DataFrame) -> DataFrame:
-        hour_start = F.expr("cast(left(timestamp, 13) || ':00:00' AS timestamp_ntz) AS hour_start")
-        added = batch.groupBy("region", hour_start).agg(
-            F.expr("count_if(NOT is_late) AS transaction_count"),
-            F.expr("sum(revenue_cents) FILTER (WHERE NOT is_late) AS cents"),
-            F.expr("count_if(is_late) AS late_count"),
-        )
-        if self.totals.is_empty():
-            return added
-        both = added.unionByName(self.totals.lookup(added))
-        return both.groupBy(*self._KEYS).agg(*[F.sum(name).alias(name) for name in self._SUMS])
+                hours = batch.groupBy("region", hour_start).agg(
+                    F.expr("count_if(NOT is_late) AS transaction_count"),
+                    F.expr("sum(revenue_cents) FILTER (WHERE NOT is_late) AS cents"),
+                    F.expr("count_if(is_late) AS late_count"),
+                )
+                self.totals.add(hours, batch_id)
 
 
 class AnomalyAlerts(StreamJob):
