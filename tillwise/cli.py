@@ -21,8 +21,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser(queries)
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in queries.items():
-            print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
+        lines = [f"{name:32} {inspect.getdoc(q).splitlines()[0]}\n" for name, q in queries.items()]
+        print("".join(lines), end="")
         return 0
 
     accepted = inspect.signature(queries[args.query]).parameters

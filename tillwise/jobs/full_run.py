@@ -24,6 +24,7 @@ from tillwise.operators import (
 from tillwise.operators.enrichment import enrich, with_revenue
 from tillwise.operators.quality import PASSED
 from tillwise.schemas import ENRICHED_COLUMNS
+from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_ledger
 from tillwise.sources.versioned import VerificationFailed
 
@@ -64,7 +65,8 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Data
 
 def _from_transactions(tx: DataFrame) -> Reports:
     """The slowest reports come first, so that the quick ones fill the gaps."""
-    scored = anomalies.zscores(tx)
+    lowest = min(*anomalies.SWEEP_THRESHOLDS, anomalies.THRESHOLD, anomalies.LOWERED_THRESHOLD)
+    outliers = materialize(anomalies.zscores(tx).where(anomalies.exceeds(lowest)))
     return {
         "transaction_window_analytics": lambda: rankings.window_analytics(tx),
         "rfm_segmentation": lambda: segments.rfm_segments(rfm.rfm_scores(tx)),
@@ -86,10 +88,10 @@ def _from_transactions(tx: DataFrame) -> Reports:
         "high_quantity_by_payment": lambda: comparisons.high_quantity_share(
             comparisons.quantity_payment_counts(tx)
         ),
-        "global_anomalies": lambda: anomalies.global_anomalies(scored),
-        "anomaly_threshold_sweep": lambda: anomalies.threshold_sweep(scored),
-        "anomalies_by_threshold": lambda: anomalies.threshold_sweep_rows(scored),
-        "anomaly_threshold_comparison": lambda: anomalies.threshold_comparison(scored),
+        "global_anomalies": lambda: anomalies.global_anomalies(outliers),
+        "anomaly_threshold_sweep": lambda: anomalies.threshold_sweep(outliers),
+        "anomalies_by_threshold": lambda: anomalies.threshold_sweep_rows(outliers),
+        "anomaly_threshold_comparison": lambda: anomalies.threshold_comparison(outliers),
     }
 
 
