@@ -9,6 +9,20 @@ from tillwise.plans.catalog import all_queries, has_plain_sql, plain_sql
 
 QUERIES = all_queries()
 
+# Listings, and the column by which each descends.
+LARGEST_FIRST = {
+    "at_risk_customers": "monetary",
+    "customer_spending": "total_spending",
+    "global_anomalies": "revenue",
+    "high_value_customers": "total_spending",
+    "region_drill_down": "revenue",
+    "region_health": "region_health_score",
+    "revenue_by_payment": "avg_revenue",
+    "revenue_by_region": "total_revenue",
+    "segment_counts": "original_count",
+    "top_region_drill_down": "revenue",
+}
+
 
 @pytest.fixture(scope="module", params=["typical_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -35,3 +49,9 @@ def results(request, spark, data_dir):
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
 def test_query_matches_its_sql(data_dir, results, name):
     assert_same_rows(results[name].result(), duckdb_records(plain_sql(name), data_dir))
+
+
+@pytest.mark.parametrize("name", LARGEST_FIRST)
+def test_listing_descends_with_nulls_last(results, name):
+    values = [row[LARGEST_FIRST[name]] for row in results[name].result()]
+    assert values == sorted(values, key=lambda value: (value is None, -(value or 0)))

@@ -17,6 +17,7 @@ _log = logging.getLogger("tillwise")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return the exit status."""
     queries = all_queries()
     parser = _parser(queries)
     args = parser.parse_args(argv)

@@ -20,6 +20,7 @@ def parse_time(text: str, time_format: str = LEDGER_TIME_FORMAT) -> Column:
 
 
 def date_of(time: str = "event_time") -> Column:
+    """The calendar date of a time."""
     return F.col(time).cast("date")
 
 
@@ -40,6 +41,7 @@ def months_apart(later: str, earlier: str) -> Column:
 
 
 def epoch_seconds(time: str = "event_time") -> Column:
+    """Whole seconds since 1970 on the zone-less clock, where every day has 24 hours."""
     return F.expr(f"bigint(`{time}` - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 

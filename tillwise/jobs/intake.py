@@ -21,10 +21,12 @@ class TillIntake:
         self._table = VersionedTable(spark, root, partition_by="status")
 
     def ingest(self, lines: DataFrame) -> None:
+        """Parse and store the lines, replacing the earlier intake."""
         evidence = F.when(F.col("status") != OK, F.col("line_text"))
         self._table.replace(parse_export_lines(lines).withColumn("line_text", evidence))
 
     def accepted(self) -> DataFrame:
+        """The good lines as rows of the ledger's schema."""
         return self._table.read([OK]).select(*LEDGER_COLUMNS)
 
     def quarantined(self) -> DataFrame:
@@ -43,6 +45,7 @@ class LedgerValidation:
         self._table = VersionedTable(spark, root, partition_by="outcome")
 
     def validate(self, ledger: DataFrame) -> None:
+        """Check and store the rows, replacing the earlier outcome."""
         self._table.replace(
             with_failed_checks(enrich(ledger)).selectExpr(
                 *LEDGER_COLUMNS,
@@ -52,6 +55,7 @@ class LedgerValidation:
         )
 
     def valid(self) -> DataFrame:
+        """The rows that pass every check."""
         return self._table.read(["valid"]).select(*LEDGER_COLUMNS)
 
     def quarantined(self) -> DataFrame:
@@ -59,4 +63,5 @@ class LedgerValidation:
         return self._table.read(["quarantined"]).select(*LEDGER_COLUMNS, "failed_checks")
 
     def summary(self) -> DataFrame:
+        """Failed and passed rows per check, counted from what was stored."""
         return check_summary(self._table.read())

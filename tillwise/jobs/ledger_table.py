@@ -64,6 +64,7 @@ class LedgerTable:
 
 
 def surviving(stored: DataFrame) -> DataFrame:
+    """Stored ledger rows without the tombstones and the bookkeeping columns."""
     return stored.where("NOT is_void").select(*LEDGER_COLUMNS, "last_change_id")
 
 

@@ -53,6 +53,7 @@ class MonthlyRevenue:
             self.totals.replace_partitions(_by_month(updated), months, ledger_version=new.number)
 
     def read(self) -> DataFrame:
+        """Revenue and transactions per region and month; the month of undated rows is null."""
         revenue = F.when(F.col("priced_count") > 0, money("cents")).alias("total_revenue")
         return self.totals.read().select("region", "month", revenue, "transaction_count")
 

@@ -13,10 +13,12 @@ T = TypeVar("T")
 
 
 def report_table(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
+    """The stored table of the report with this name."""
     return VersionedTable(spark, f"{output_dir.rstrip('/')}/{name}")
 
 
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The latest stored version of a report."""
     return report_table(spark, output_dir, name).read()
 
 

@@ -42,6 +42,7 @@ def predict_churn(tx: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:
+    """How well the probabilities rank and match those who really stopped buying."""
     return ranking_quality(predictions, "churn_probability", "churned")
 
 

@@ -59,6 +59,7 @@ def anomaly_scores(tx: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def anomaly_score_quality(scores: DataFrame) -> DataFrame:
+    """How well the scores rank the transactions that auditors found faulty."""
     return ranking_quality(scores, "anomaly_score", "verdict")
 
 
@@ -73,4 +74,5 @@ def predict_faults(tx: DataFrame, reviews: DataFrame, days: int = HOLDOUT_DAYS)
 
 
 def fault_quality(predictions: DataFrame) -> DataFrame:
+    """How well the probabilities rank the verdicts that the model did not learn from."""
     return ranking_quality(predictions.where("held_out"), "fault_probability", "verdict")

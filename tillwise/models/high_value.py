@@ -54,4 +54,5 @@ def predict_high_value(tx: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
 
 
 def high_value_quality(predictions: DataFrame) -> DataFrame:
+    """How well the probabilities rank the purchases that really were of high value."""
     return ranking_quality(predictions, "probability", "is_high_value")

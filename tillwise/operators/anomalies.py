@@ -70,6 +70,7 @@ def group_zscores(
 
 
 def exceeds(threshold: float | Column, score: str = "z") -> Column:
+    """Whether a score lies strictly beyond the threshold, on either side."""
     return F.abs(score) > threshold
 
 

@@ -17,6 +17,7 @@ FEATURE_COLUMNS = (
 
 
 def is_high_quantity(above: int = HIGH_QUANTITY_ABOVE) -> Column:
+    """Whether more than ``above`` units were bought; null without a quantity."""
     return F.col("quantity") > above
 
 

@@ -21,11 +21,15 @@ class SegmentRules:
     default: str = UNMATCHED_SEGMENT
 
     def label(self) -> Column:
+        """The segment of a row that has the scores."""
         return first_match(self.rules, self.default)
 
 
-# The standard segments. A lapsed big spender still counts as loyal; to single such customers out,
-# put a rule like ("r <= 2 AND fm >= 3", "At Risk") before that one.
+# Good customers who have not bought for a while.
+AT_RISK: Rule = ("r <= 2 AND fm >= 3", "At Risk")
+
+# The standard segments. They count customers at risk as loyal; to give these a segment of their
+# own, put AT_RISK before that rule.
 DEFAULT_RULES = SegmentRules(
     [
         ("r >= 4 AND fm >= 4", "Champions"),
@@ -83,6 +87,13 @@ def marketing_actions(
     )
 
 
+def at_risk_customers(scores: DataFrame) -> DataFrame:
+    """The win-back list: frequent or high spenders who have gone quiet, the largest first."""
+    condition, _ = AT_RISK
+    at_risk = with_segment(scores).where(condition).orderBy(F.desc("monetary"), "customer")
+    return at_risk.select("customer", *VALUE_COLUMNS, *SCORE_COLUMNS)
+
+
 def retune_segments(segments: DataFrame, rules: SegmentRules = RETUNED_RULES) -> DataFrame:
     """Each customer's segment next to the one that other rules would give."""
     return segments.withColumn("retuned_segment", rules.label()).select(

@@ -76,6 +76,17 @@ def drill_down(tx: DataFrame, dimension: str = "region", value: str | None = "No
     )
 
 
+def leader_drill_down(tx: DataFrame, dimension: str = "region") -> DataFrame:
+    """:func:`drill_down` into the value with the most revenue, the first by name if several tie.
+
+    The value is looked up first, so that the filter on it reaches the scan.
+    """
+    totals = tally(tx, dimension).orderBy(F.desc("cents"), dimension)
+    leader = next((row[dimension] for row in totals.take(1)), None)
+    label = F.lit(leader).cast(tx.schema[dimension].dataType).alias(dimension)
+    return drill_down(tx, dimension, leader).select(label, "*")
+
+
 def descriptive_report(tx: DataFrame) -> DataFrame:
     """The measures per category, per region and overall, told apart by ``dimension``."""
     cells = tally(tx, "category", "region").selectExpr(

@@ -47,6 +47,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def has_plain_sql(name: str) -> bool:
+    """Whether the query has a SQL restatement. Estimates, samples and models have none."""
     return (_SQL / f"{name}.sql").is_file()
 
 

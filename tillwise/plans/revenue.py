@@ -77,6 +77,11 @@ def region_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.drill_down(transactions(spark, data_dir))
 
 
+def top_region_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All transactions of whichever region earns the most, largest revenue first."""
+    return summaries.leader_drill_down(transactions(spark, data_dir))
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region, category, payment method and month, with all subtotals."""
     return summaries.revenue_cube(transactions(spark, data_dir))

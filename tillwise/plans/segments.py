@@ -42,6 +42,11 @@ def rfm_marketing_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.marketing_actions(segments.with_segment(rfm_scores(spark, data_dir)))
 
 
+def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good customers who have stopped buying, whom the default rules still call loyal."""
+    return segments.at_risk_customers(rfm_scores(spark, data_dir))
+
+
 def rfm_rule_retuning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole-number Spark setting and its default."""
     key: str
     default: int
 

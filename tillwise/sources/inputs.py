@@ -27,6 +27,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder holds a table."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 

@@ -40,6 +40,7 @@ class LayeredTable:
         self.layers.append(stamped, batch=batch_id, tiers=[*tiers, 0])
 
     def read(self) -> DataFrame:
+        """The table as of its latest batch."""
         return self._merged(self.layers.read()).drop(_BATCH)
 
     def last_batch(self) -> DataFrame:

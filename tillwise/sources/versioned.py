@@ -72,6 +72,7 @@ class VersionedTable:
         return self._latest
 
     def version(self, number: int) -> Version:
+        """An earlier or the newest version. They are numbered from 1."""
         fs, path = hadoop_path(self.spark, self._commit_file(number))
         stream = fs.open(path)
         try:
@@ -121,6 +122,7 @@ class VersionedTable:
         self._commit(base, rows.schema, self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` to the table."""
         base = self.latest() or _UNWRITTEN
         self._commit(base, rows.schema, base.folders + self._write(rows), notes)
 
