@@ -40,7 +40,8 @@ def test_a_filtered_timestamp_is_parsed_once(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["transaction_features", "anomaly_detection", "top_transactions_per_region"]
+    "name",
+    ["transaction_features", "anomaly_detection", "rank_in_group", "top_transactions_per_region"],
 )
 def test_row_level_scores_do_not_shuffle_the_rows(plan_of, name):
     assert not re.search("Exchange (hash|range)partitioning", plan_of(name))

@@ -57,12 +57,13 @@ def test_windows_over_a_total_order(skewed, by, slices):
 @pytest.mark.parametrize("slices", [7, 300])
 def test_windows_over_ties(skewed, slices):
     (window,) = sliced_windows(skewed, Ordering(["g"], ["at"]), slices_per_task=slices)
-    ranked = window.rank(skewed, "place")
-    rows = window.strictly_earlier(ranked, total=("sum", "v"), top=("max", "at"))
+    rows = window.strictly_earlier(
+        skewed, ahead=("sum", "1"), total=("sum", "v"), top=("max", "at")
+    )
     earlier = "OVER (PARTITION BY g ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     assert_equal_columns(
         rows,
-        place="rank() OVER (PARTITION BY g ORDER BY at)",
+        ahead="nullif(rank() OVER (PARTITION BY g ORDER BY at) - 1, 0)",
         total=f"sum(v) {earlier}",
         top=f"max(at) {earlier}",
     )
@@ -75,7 +76,7 @@ def test_no_task_gets_a_hot_group_or_its_ties(skewed, configure):
         skewed, Ordering(["g"], ["at", "id"]), Ordering(["g"], ["at"]), slices_per_task=128
     )
     assert largest_task_share(total.running_sums(skewed, total="v"), "total") < 0.13
-    assert largest_task_share(tied.rank(skewed, "place"), "place") < 0.13
+    assert largest_task_share(tied.strictly_earlier(skewed, total=("sum", "v")), "total") < 0.13
 
 
 @pytest.mark.parametrize("by, tiles", [([], 4), (["g"], 4), (["g"], 7)])
@@ -132,6 +133,7 @@ def test_a_lookup_over_either_limit_is_not_broadcast(spark, configure, limit):
     "name",
     [
         "anomaly_detection",
+        "rank_in_group",
         "top_transactions_per_region",
         "regional_rfm_scores",
         "rule_set_segments",

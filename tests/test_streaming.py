@@ -3,10 +3,13 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from operator import attrgetter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, column, purchase, write_table
 from tillwise import schemas
@@ -14,6 +17,7 @@ from tillwise.plans.catalog import all_queries
 from tillwise.streaming.base import stream_feed, stream_ledger
 from tillwise.streaming.customers import LatestPurchaseChange, LiveRfmValues, ShoppingVisits
 from tillwise.streaming.feed import HourlyRevenue
+from tillwise.streaming.regions import LiveRegionHealth
 
 STREAMED_TABLES = {
     "stream_feed_to_dataset": "transaction_feed",
@@ -68,6 +72,24 @@ def test_restarts_and_replays_lose_and_repeat_nothing(results, awkward_dir, name
     assert_matches_sql(results[name].result(), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name, job_type, stream, second_table",
+    [
+        ("stream_region_health", LiveRegionHealth, stream_ledger, "scoreboard"),
+        ("stream_hourly_region_revenue", HourlyRevenue, stream_feed, "totals.layers"),
+    ],
+)
+def test_a_crash_between_the_two_commits_of_a_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, name, job_type, stream, second_table
+):
+    crashing = job_type(spark, str(tmp_path))
+    monkeypatch.setattr(attrgetter(second_table)(crashing), "_commit", Mock(side_effect=OSError))
+    with pytest.raises(StreamingQueryException):
+        crashing.catch_up(stream(spark, awkward_dir))
+    resumed = job_type(spark, str(tmp_path)).catch_up(stream(spark, awkward_dir))
+    assert_matches_sql(resumed, name, awkward_dir)
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Adds a file of rows to a growing ledger, and gives the ledger as a stream."""

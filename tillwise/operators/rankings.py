@@ -1,6 +1,6 @@
 """Where each transaction stands among the others: ranks, running totals and quartiles.
 
-These functions sample their input when called, to plan evenly sized slices of it.
+These functions read their input when called, to count its amounts or plan even slices of it.
 """
 
 from collections.abc import Sequence
@@ -13,24 +13,22 @@ from tillwise.scaling.joins import attach
 from tillwise.scaling.quantiles import with_tiles
 from tillwise.scaling.slices import Ordering
 from tillwise.scaling.windows import SlicedWindow, sliced_windows
+from tillwise.scratch import materialize
 
 # Times and receipt codes repeat; the load number makes both orders total.
 TIME_ORDER = ("event_time", "transaction_id", "id")
 REVENUE_ORDER = ("revenue_cents", "transaction_id", "id")
 
-_LARGEST_FIRST = "_largest_first"
-
 
 def rank_in_group(tx: DataFrame, by: str = "region") -> DataFrame:
     """Add ``revenue_rank``: 1 plus the group's rows with greater revenue. Nulls tie last."""
-    (window,) = sliced_windows(_with_descending_key(tx), Ordering([by], [_LARGEST_FIRST]))
-    return _ranked(window, window.source)
+    return _with_rank(tx, tx, by)
 
 
 def running_revenue(tx: DataFrame, by: str = "region") -> DataFrame:
     """Add ``running_revenue``: the group's revenue in time order, this row included."""
     (window,) = sliced_windows(tx, Ordering([by], TIME_ORDER))
-    return _accumulated(window, tx)
+    return _with_running_total(window, tx)
 
 
 def revenue_quartiles(tx: DataFrame, tiles: int = 4) -> DataFrame:
@@ -45,16 +43,16 @@ def previous_purchase(tx: DataFrame) -> DataFrame:
 
 
 def window_analytics(tx: DataFrame) -> DataFrame:
-    """Regional rank and running total, overall quartile and previous purchase, in one table."""
-    keyed = _with_descending_key(tx)
-    by_revenue, by_time, by_customer = sliced_windows(
-        keyed,
-        Ordering(["region"], [_LARGEST_FIRST]),
-        Ordering(["region"], TIME_ORDER),
-        Ordering(["customer"], TIME_ORDER),
+    """Regional rank and running total, overall quartile and previous purchase, in one table.
+
+    Only the running total and the previous purchase shuffle the rows. Ranks and quartile borders
+    are worked out on the side and looked up.
+    """
+    by_region, by_customer = sliced_windows(
+        tx, Ordering(["region"], TIME_ORDER), Ordering(["customer"], TIME_ORDER)
     )
-    rows = _with_previous(by_customer, _accumulated(by_time, _ranked(by_revenue, keyed)))
-    return _with_quartile(rows, tx, tiles=4).select(
+    rows = _with_previous(by_customer, _with_running_total(by_region, tx))
+    return _with_quartile(_with_rank(rows, tx, "region"), tx, tiles=4).select(
         *("id", "transaction_id", "customer", "region", "event_time", "revenue"),
         *("revenue_rank", "running_revenue", "revenue_quartile", "prev_revenue"),
     )
@@ -86,15 +84,18 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int = 20) -> Dat
     return rows.orderBy(*order).limit(n).select(place.alias("place"), "*")
 
 
-def _with_descending_key(tx: DataFrame) -> DataFrame:
-    return tx.withColumn(_LARGEST_FIRST, F.coalesce(-F.col("revenue_cents"), F.lit(2**63 - 1)))
-
-
-def _ranked(window: SlicedWindow, rows: DataFrame) -> DataFrame:
-    return window.rank(rows, "revenue_rank").drop(_LARGEST_FIRST)
+def _with_rank(rows: DataFrame, tx: DataFrame, by: str) -> DataFrame:
+    """Equal amounts share a rank, so only the distinct amounts are put in order."""
+    keys = [by, "revenue_cents"]
+    amounts = materialize(tx.groupBy(*keys).count()).selectExpr(
+        "*", "revenue_cents IS NULL AS unpriced", "-revenue_cents AS negated"
+    )
+    (window,) = sliced_windows(amounts, Ordering([by], ["unpriced", "negated"]), identity=keys)
+    ranks = window.positions("count").selectExpr(*keys, "position + 1 AS revenue_rank")
+    return attach(rows, ranks, keys)
 
 
-def _accumulated(window: SlicedWindow, rows: DataFrame) -> DataFrame:
+def _with_running_total(window: SlicedWindow, rows: DataFrame) -> DataFrame:
     summed = window.running_sums(rows, running_revenue="revenue_cents")
     return summed.withColumn("running_revenue", money("running_revenue"))
 

@@ -62,10 +62,12 @@ class Slicer:
         """Add ``SPLIT``, true in split groups, and ``SLICE``, which ascends with their order.
 
         Rows equal to a cut get an odd slice to themselves. Any key frequent enough to overload a
-        task is a cut, so callers can treat those slices specially.
+        task is a cut, so callers can treat those slices specially. A whole group gets an even
+        number from its hash, which lets a sort tell groups apart without comparing their names.
         """
         groups = ", ".join(f"{group}L" for group in self._split_groups)
-        is_split = f"{_group_hash(self.ordering.by)} IN ({groups})" if groups else "false"
+        group_hash = _group_hash(self.ordering.by)
+        is_split = f"{group_hash} IN ({groups})" if groups else "false"
         # Fields are made nullable like those of the cuts, or each comparison would cast the key.
         fields = ", ".join(f"if({SPLIT}, {name}, NULL) AS {name}" for name in self.ordering.columns)
         searched = rows.selectExpr(
@@ -80,10 +82,10 @@ class Slicer:
             pivots = self._literal(self._cuts[2**level - 1 :: 2 ** (level + 1)])
             step = f"shiftleft(_node, 1) | if(_key > get({pivots}, _node), 1, 0)"
             searched = searched.withColumn("_node", F.expr(step))
-        # A filter pushed through the search would double in size at each level.
         on_cut = f"if(_key = get({self._literal(self._cuts)}, _node), 1, 0)"
-        sliced = searched.withColumn(SLICE, once(F.expr(f"shiftleft(_node, 1) | {on_cut}")))
-        return sliced.drop("_key", "_node")
+        number = f"shiftleft(if({SPLIT}, _node, {group_hash}), 1) | {on_cut}"
+        # A filter pushed through the search would double in size at each level.
+        return searched.withColumn(SLICE, once(F.expr(number))).drop("_key", "_node")
 
     def _literal(self, cuts: list[str]) -> str:
         """SQL for an array of keys. The text is in hexadecimal, so that nothing needs escaping."""

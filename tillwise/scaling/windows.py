@@ -52,15 +52,6 @@ class SlicedWindow:
         salt = f"{SLICE} % 2 * pmod(xxhash64({', '.join(identity)}), {slicer.count})"
         self._in_salted_piece = f"PARTITION BY {piece}, {salt} ORDER BY {self._on}"
 
-    def rank(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add 1 plus the number of the group's rows that are strictly earlier in the order."""
-        return self._combine(
-            rows,
-            local={name: f"rank() OVER ({self._in_salted_piece})"},
-            carry={name: f"sum(count(*)) OVER ({self._in_group} ROWS {_BEFORE})"},
-            result={name: f"_local.{name} + coalesce(_carry.{name}, 0)"},
-        )
-
     def previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Add the preceding row's value. The order must be free of ties."""
         return self._combine(

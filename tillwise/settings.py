@@ -16,7 +16,7 @@ class Setting:
 
 
 # A lookup table is broadcast only if it is measured to be within both limits.
-BROADCAST_MAX_ROWS = Setting("spark.tillwise.broadcast.maxRows", 50_000)
+BROADCAST_MAX_ROWS = Setting("spark.tillwise.broadcast.maxRows", 200_000)
 BROADCAST_MAX_BYTES = Setting("spark.tillwise.broadcast.maxBytes", 16 * 2**20)
 
 
