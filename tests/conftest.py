@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
+from tillwise.scratch import CHECKPOINT_DIR
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,6 @@ def spark(tmp_path_factory):
         .appName("tillwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.log.level", "ERROR")
         .getOrCreate()
     )
+    if session.conf.get(CHECKPOINT_DIR, None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     yield session
     session.stop()
 

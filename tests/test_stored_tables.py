@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -96,17 +97,16 @@ def test_a_keyed_table_keeps_the_newest_rows_through_merges(spark, tmp_path, row
 
 
 def test_a_short_lived_table_is_removed_after_its_block(spark):
-    shared = Path(spark.conf.get(CHECKPOINT_DIR))
-    before = set(shared.iterdir())
     with materialized(spark.range(3)) as rows:
-        assert rows.count() == 3 and set(shared.iterdir()) > before
-    assert set(shared.iterdir()) == before
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert rows.count() == 3
+    assert folder.parent.exists() and not folder.exists()
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    shared = Path(spark.conf.get(CHECKPOINT_DIR)).as_uri()
-    assert files and all(file.startswith(shared) for file in files)
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

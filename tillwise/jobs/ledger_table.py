@@ -11,6 +11,7 @@ from tillwise.sources.versioned import VersionedTable
 MAX_BUCKETS = 8192
 
 _MIN_BUCKETS = 12
+_RANGES_PER_BUCKET = 8
 
 
 class LedgerTable:
@@ -37,11 +38,12 @@ class LedgerTable:
             F.lit(False).alias("is_void"),
             _bucket(span),
         )
-        self.table.replace(stored.hint("rebalance", "bucket"), span=span)
+        self.table.replace(_in_id_ranges(stored, span), span=span)
 
     def merge(self, feed: DataFrame) -> None:
         """Apply messages. If none is newer than its stored row, nothing is written."""
-        bucket = _bucket(self.table.note("span"))
+        span = self.table.note("span")
+        bucket = _bucket(span)
         applied = (
             self.table.read(_buckets_in(feed.select(bucket)))
             .where("last_change_id IS NOT NULL")
@@ -56,7 +58,7 @@ class LedgerTable:
         with materialized(unapplied) as newer:
             if touched := _buckets_in(newer):
                 merged = self.table.read(touched).join(newer, "id", "anti").unionByName(newer)
-                self.table.replace_partitions(merged.hint("rebalance", "bucket"), touched)
+                self.table.replace_partitions(_in_id_ranges(merged, span), touched)
 
     def read(self) -> DataFrame:
         """The surviving rows, each with the message that last changed it, if any."""
@@ -73,5 +75,11 @@ def _bucket(span: int) -> Column:
     return F.expr(f"int(pmod(id div {span}, {MAX_BUCKETS})) AS bucket")
 
 
+def _in_id_ranges(rows: DataFrame, span: int) -> DataFrame:
+    """Gather neighbouring ids, so that a bucket is written by several tasks, but not by all."""
+    ranged = rows.withColumn("id_range", F.expr(f"id div {max(span // _RANGES_PER_BUCKET, 1)}"))
+    return ranged.hint("rebalance", "id_range").drop("id_range")
+
+
 def _buckets_in(rows: DataFrame) -> list[int]:
     return [bucket for (bucket,) in rows.select("bucket").distinct().collect()]

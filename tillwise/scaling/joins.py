@@ -5,12 +5,12 @@ Null is a group of its own in every analysis, so all joins here match null keys
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import settings
 
-_MAX_HOT_KEYS = 1000
+_MIN_SALTS, _MAX_SALTS = 16, 1000
 
 
 def join_groups(
@@ -63,17 +63,27 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that scatters the frequent keys of ``rows`` over many tasks.
 
-    Rows of a frequent key are told apart by the columns ``spread_by``; only the lookup rows of
-    those keys are repeated. The keys come from a sketch of fixed size, and only affect balance.
+    Rows of a frequent key are told apart by the columns ``spread_by``, and only the lookup rows of
+    those keys are repeated.
     """
-    salts = min(max(settings.shuffle_partitions(rows.sparkSession), 16), _MAX_HOT_KEYS)
-    fingerprint = F.xxhash64(*keys)
-    glimpse = rows.select(fingerprint.alias("key")).sample(0.01, seed=0)
-    (frequent,) = glimpse.freqItems(["key"], 1 / salts).first()
-    ways = F.when(fingerprint.isin(frequent), salts).otherwise(1)
+    ways = _ways_to_scatter(rows, keys)
     return join_groups(
         rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int")),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")
+
+
+def _ways_to_scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a row's key is spread, which affects only the balance.
+
+    Frequent keys come from a sketch of fixed size. In a stream any key may turn out frequent.
+    """
+    if rows.isStreaming:
+        return F.lit(_MIN_SALTS)
+    salts = min(max(settings.shuffle_partitions(rows.sparkSession), _MIN_SALTS), _MAX_SALTS)
+    fingerprint = F.xxhash64(*keys)
+    glimpse = rows.select(fingerprint.alias("key")).sample(0.01, seed=0)
+    (frequent,) = glimpse.freqItems(["key"], 1 / salts).first()
+    return F.when(fingerprint.isin(frequent), salts).otherwise(1)

@@ -14,7 +14,7 @@ from tillwise.jobs.ledger_table import LedgerTable
 from tillwise.operators import anomalies
 from tillwise.operators.changes import new_purchases
 from tillwise.operators.enrichment import enrich, having, with_revenue
-from tillwise.scaling.joins import if_small, join_groups
+from tillwise.scaling.joins import attach
 from tillwise.schemas import FEED
 from tillwise.scratch import materialized
 from tillwise.sources.layered import LayeredTable, TotalsTable
@@ -149,15 +149,13 @@ class AnomalyAlerts(StreamJob):
             self.baseline.replace(by_category, overall=overall.asDict())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        by_category = self.baseline.read()
-        if (small := if_small(by_category)) is not None:
-            by_category = F.broadcast(small)
+        purchases = with_revenue(new_purchases(stream))
         overall = [
             F.lit(value).cast("double").alias(name)
             for name, value in self.baseline.note("overall").items()
         ]
         scored = (
-            join_groups(with_revenue(new_purchases(stream)), by_category, ["category"])
+            attach(purchases, self.baseline.read(), ["category"], spread_by=["change_id"])
             .withColumn("overall", F.struct(*overall))
             .withColumn("z", z_score("revenue_cents", "overall"))
             .withColumn("category_z", z_score("revenue_cents", "in_category"))
