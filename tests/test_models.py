@@ -10,9 +10,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import duckdb_records, write_table
+from tests.support import column, duckdb_records, transactions, write_table
 from tillwise import schemas
 from tillwise.jobs.publishing import read_report
+from tillwise.models.clusters import cluster_customers
 from tillwise.plans import predictions
 from tillwise.plans.catalog import plain_sql
 
@@ -157,6 +158,14 @@ def test_clusters_are_tight(typical):
     assert distances[found.index, found.cluster].sum() <= 0.32 * (points.values**2).sum()
 
 
+@pytest.mark.parametrize(
+    "prices, expected", [([5.0], [0]), ([5.0, 5.0], [0, 0]), ([5.0, 90.0, 5.0], [1, 0, 1])]
+)
+def test_fewer_kinds_of_customers_than_clusters(spark, prices, expected):
+    tx = transactions(spark, customer=list("abc")[: len(prices)], unit_price=prices)
+    assert column(cluster_customers(tx), "cluster", "customer") == expected
+
+
 def assert_same_predictions(altered, original):
     for name, found in altered.items():
         keys, prediction = MODELS[name]

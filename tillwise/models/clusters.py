@@ -20,10 +20,11 @@ def cluster_customers(tx: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
     """
     values = complete_rfm_values(tx).select("customer", *VALUE_COLUMNS)
     logs = [_logarithm(name) for name in VALUE_COLUMNS]
-    customers, *scales = values.selectExpr(
-        "count(*)", *[f"array(avg({x}), stddev_pop({x}) * int(min({x}) < max({x})))" for x in logs]
+    scales = values.selectExpr(
+        *[f"array(avg({x}), stddev_pop({x}) * int(min({x}) < max({x})))" for x in logs]
     ).first()
-    if not customers:
+    if not any(spread for _, spread in scales):
+        # KMeans fails unless there are at least two different points.
         return values.withColumn("cluster", F.lit(0))
     axes = [f"(({x} - {mean!r}D) / {spread or 1.0!r}D)" for x, (mean, spread) in zip(logs, scales)]
 
