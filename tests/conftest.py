@@ -5,17 +5,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
+from tillwise import settings
 from tillwise.scratch import CHECKPOINT_DIR
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session in a zone with daylight saving, which no result may depend on.
+
+    Even the smallest tables are sliced, so that they take the same path as large ones.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tillwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config(settings.SLICING_MIN_ROWS.key, "0")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -48,6 +53,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

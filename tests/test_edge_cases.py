@@ -109,7 +109,7 @@ def test_a_score_of_exactly_two_is_no_anomaly(spark):
 def test_constant_and_single_revenues_have_no_score(spark):
     tx = transactions(spark, category=["a"] * 49 + ["b"], unit_price=[0.1] * 50).repartition(7)
     columns = ("category", "z", "is_anomaly", "category_stddev", "category_anomaly")
-    assert set(anomalies.anomaly_report(tx).select(*columns).collect()) == {
+    assert set(anomalies.detect(tx).report.select(*columns).collect()) == {
         ("a", None, None, 0.0, None),
         ("b", None, None, None, None),
     }

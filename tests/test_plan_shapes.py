@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tillwise import settings
+from tillwise.plans import base
 from tillwise.plans.catalog import all_queries
+from tillwise.sources.inputs import read_ledger
 
 
 @pytest.fixture
@@ -29,10 +32,33 @@ def test_only_the_needed_columns_are_read(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["descriptive_report", "diagnostic_report", "revenue_cube", "region_health"]
+    "name, broadcast_rows, most",
+    [
+        ("revenue_cube", 1000, 1),
+        ("region_health", 1000, 1),
+        ("descriptive_report", 1000, 2),
+        ("diagnostic_report", 1000, 2),
+        ("anomaly_threshold_sweep", 1000, 2),
+        ("anomaly_threshold_comparison", 1000, 2),
+        ("anomaly_detection", 1000, 3),
+        ("transaction_window_analytics", 1000, 6),
+        ("transaction_window_analytics", 0, 6),
+    ],
 )
-def test_reports_with_several_levels_scan_once(plan_of, name):
-    assert plan_of(name).count("FileScan") == 1
+def test_passes_over_the_ledger_in_a_whole_call(
+    spark, awkward_dir, configure, monkeypatch, name, broadcast_rows, most
+):
+    configure(settings.BROADCAST_MAX_ROWS.key, broadcast_rows)
+    ledger, passes = read_ledger(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        yield from batches
+
+    watched = ledger.coalesce(1).mapInArrow(count_pass, ledger.schema)
+    monkeypatch.setattr(base, "read_ledger", lambda *_: watched)
+    all_queries()[name](spark, awkward_dir).collect()
+    assert 0 < passes.value <= most
 
 
 def test_a_filtered_timestamp_is_parsed_once(plan_of):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, records
 from tillwise import settings
 from tillwise.plans.catalog import all_queries
+from tillwise.scaling import slices as slicing
 from tillwise.scaling.joins import attach, if_small, join_groups, salted_join
 from tillwise.scaling.quantiles import doubled_medians, tile_at, with_tiles
 from tillwise.scaling.slices import Ordering
@@ -69,6 +70,24 @@ def test_windows_over_ties(skewed, slices):
     )
 
 
+def test_long_names_and_many_slices_keep_the_cuts_short(skewed, monkeypatch):
+    monkeypatch.setattr(slicing, "_MIN_ROWS_PER_TASK", ROWS // 4)
+    named = skewed.withColumn("customer", F.expr("rpad(g, 2000, 'x')"))
+    by_name, on_name = sliced_windows(
+        named,
+        Ordering(["customer"], ["at", "id"]),
+        Ordering([], ["at", "customer", "id"]),
+        slices_per_task=1000,
+    )
+    for window in (by_name, on_name):
+        assert len(window._slicer._cuts) > 2000 and max(map(len, window._slicer._cuts)) < 150
+    assert_equal_columns(
+        on_name.running_sums(by_name.running_sums(named, own="v"), overall="v"),
+        own="sum(v) OVER (PARTITION BY customer ORDER BY at, id)",
+        overall="sum(v) OVER (ORDER BY at, customer, id)",
+    )
+
+
 def test_no_task_gets_a_hot_group_or_its_ties(skewed, configure):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", 16)
@@ -134,6 +153,7 @@ def test_a_lookup_over_either_limit_is_not_broadcast(spark, configure, limit):
     [
         "anomaly_detection",
         "rank_in_group",
+        "transaction_window_analytics",
         "top_transactions_per_region",
         "regional_rfm_scores",
         "rule_set_segments",
@@ -145,3 +165,31 @@ def test_queries_give_the_same_without_broadcasts(spark, configure, awkward_dir,
     configure(settings.BROADCAST_MAX_ROWS.key, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
+
+
+def test_a_wide_lookup_is_measured_before_it_is_collected(spark, configure, monkeypatch):
+    configure(settings.BROADCAST_MAX_BYTES.key, 10_000)
+    wide = spark.range(100).selectExpr("id", "array(repeat(string(id), 2000)) AS names")
+    collect, collected = type(wide).toArrow, []
+
+    def watch(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(wide), "toArrow", watch)
+    assert if_small(wide) is None
+    assert sum(table.nbytes for table in collected) < 10_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "transaction_window_analytics",
+        "trailing_customer_spend",
+        "regional_rfm_scores",
+        "robust_category_anomalies",
+    ],
+)
+def test_queries_give_the_same_without_slices(spark, configure, awkward_dir, name):
+    configure(settings.SLICING_MIN_ROWS.key, settings.SLICING_MIN_ROWS.default)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)

@@ -1,26 +1,33 @@
-"""Exact money arithmetic.
+"""Money arithmetic that is exact to the cent and has no largest amount.
 
-Amounts travel as whole cents in a ``bigint``, so sums do not depend on row order or partitioning.
-They become doubles only in the output.
+Amounts travel as whole cents in a ``double``. That is exact up to 2**53 cents, beyond which the
+output could not show cents anyway, and a grossly mistyped price can neither overflow nor vanish.
+Sums are taken in two :func:`parts`, so that they do not depend on row order or partitioning.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.names import quoted
+
+LARGEST_EXACT_CENTS = 2**53
+
+_COARSE_CENTS = 2**20
+
 
 def finite(number: str) -> Column:
     """A floating-point column with NaN and the infinities turned into null."""
-    return F.expr(f"if(abs(`{number}`) < double('inf'), `{number}`, NULL)")
+    return F.expr(f"if(abs({quoted(number)}) < double('inf'), {quoted(number)}, NULL)")
 
 
 def line_cents(price: str, quantity: str) -> Column:
     """Price times quantity in cents, rounded as exact decimals with halves away from zero.
 
     Prices with up to four decimals, which is nearly all of them, stay in integer arithmetic. The
-    rest take a slower decimal path. The result is null if an input is null or not finite, or if
-    the amount does not fit in 64 bits.
+    rest take a slower decimal path, or are too large to have any decimals. The result is null only
+    if an input is null or not finite.
     """
-    price, quantity = f"`{price}`", f"`{quantity}`"
+    price, quantity = quoted(price), quoted(quantity)
     scaled = f"rint({price} * 1e4)"
     exact = f"try_cast({price} AS decimal(38, 20))"
     return F.expr(
@@ -28,30 +35,44 @@ def line_cents(price: str, quantity: str) -> Column:
         CASE WHEN abs({price}) < 4e5 AND {scaled} / 1e4 = {price}
              THEN (bigint({scaled}) * {quantity} + if({price} * {quantity} < 0, -50, 50)) div 100
              WHEN {price} * {quantity} = 0 THEN 0
-             ELSE try_add(try_multiply({exact} div 1, 100L * {quantity}),
-                          bigint(round({exact} % 1 * {quantity}, 2) * 100))
+             WHEN abs({price}) < 1e18
+             THEN double(cast({exact} div 1 AS decimal(18, 0)) * {quantity} * 100
+                         + bigint(round({exact} % 1 * {quantity}, 2) * 100))
+             WHEN abs({price}) < double('inf') THEN {price} * {quantity} * 100
         END
         """
     )
 
 
 def money(cents: Column | str) -> Column:
-    """Cents as a double in currency units."""
+    """Cents in currency units."""
     return (F.col(cents) if isinstance(cents, str) else cents) / 100
 
 
-def quotient(numerator: Column, denominator: Column) -> Column:
-    """Integer division that truncates toward zero."""
-    return F.call_function("div", numerator, denominator)
+def parts(cents: str) -> dict[str, str]:
+    """SQL for an amount's ``coarse`` part, a multiple of 2**20 cents, and its ``fine`` remainder.
+
+    Doubles add up the coarse parts without rounding as far as 2**73 cents, and a ``bigint`` holds
+    the sum of over 10**13 remainders. ``coarse + fine`` is the amount, and so it is for their sums.
+    """
+    coarse = f"rint(({cents}) / {_COARSE_CENTS}) * {_COARSE_CENTS}"
+    return {"coarse": coarse, "fine": f"bigint(nanvl(({cents}) - {coarse}, 0))"}
+
+
+def total(cents: str) -> Column:
+    """Aggregate: the sum of amounts given as SQL, rounded at most once. Null without any."""
+    return F.expr(" + ".join(f"sum({part})" for part in parts(cents).values()))
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
-    """Integer division that rounds halves away from zero; null for a zero denominator."""
+    """Division of whole numbers that rounds halves away from zero; null for a zero denominator."""
     divisor = F.nullifzero(denominator)
-    return quotient(numerator, divisor) + quotient(numerator % divisor * 2, divisor)
+    rest = numerator % divisor
+    carry = F.nanvl(2 * rest / divisor, F.lit(0.0)).cast("int")
+    return F.nanvl(F.rint((numerator - rest) / divisor), numerator / divisor) + carry
 
 
-def floored_mean(total: Column, count: Column) -> Column:
+def floored_mean(cents: Column, count: Column) -> Column:
     """A mean rounded down. Whole cents exceed it exactly if they exceed the unrounded mean."""
     divisor = F.nullifzero(count)
-    return quotient(total - F.pmod(total, divisor), divisor)
+    return F.rint((cents - F.pmod(cents, divisor)) / divisor)

@@ -4,7 +4,8 @@ A sample is described by its *moments*, a struct of
 
 * ``n``: the number of values,
 * ``total``: their exact sum,
-* ``spread``: ``n`` times the sum of squared distances from the mean.
+* ``spread``: ``n`` times the sum of squared distances from the mean,
+* ``unit``: what those distances are measured in. It is one cent, unless the squares would overflow.
 
 For whole cents the spread is a whole number as well. Scores are derived from these integers with
 a single division, so that a value exactly two deviations from the mean scores exactly 2.
@@ -13,32 +14,58 @@ a single division, so that a value exactly two deviations from the mean scores e
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import total
+
+# In this unit, the square of any amount from ``_VAST_CENTS`` up is an ordinary double.
+VAST_UNIT = 2**540
+
+_VAST_CENTS = 1e15
+_UNIT = float(VAST_UNIT)
+
 
 def moments(cents: str = "revenue_cents") -> Column:
-    """Aggregate: the moments of a column's non-null values."""
-    return F.expr(
-        f"""
-        struct(count({cents}) AS n,
-               sum({cents}) AS total,
-               if(min({cents}) = max({cents}), 0D,
-                  rint(var_pop({cents}) * count({cents}) * count({cents}))) AS spread)
+    """Aggregate: the moments of the non-null values of an amount given as SQL."""
+    n, overflows = f"count({cents})", f"max({cents}) - min({cents}) > 1e100"
+    spread = f"""
+        CASE WHEN min({cents}) = max({cents}) THEN 0D
+             WHEN {overflows} THEN var_pop({_if_vast(cents)}) * {n} * {n}
+             ELSE rint(var_pop({cents}) * {n} * {n})
+        END
         """
+    return F.struct(
+        F.expr(n).alias("n"),
+        total(cents).alias("total"),
+        F.expr(spread).alias("spread"),
+        F.expr(f"if({overflows}, {_UNIT}, 1D)").alias("unit"),
     )
 
 
-def squared(cents: str) -> str:
-    """SQL for the exact square of an amount, for moments that must be built from running sums."""
-    return f"cast({cents} AS decimal(19, 0)) * cast({cents} AS decimal(19, 0))"
+def squares(cents: str) -> dict[str, str]:
+    """SQL for the square of an amount, for moments that must be built from running sums.
+
+    It is either in ``exact_squares``, or for a vast amount in ``vast_squares`` in ``VAST_UNIT``.
+    """
+    ordinary = f"cast(bigint(if(abs({cents}) >= {_VAST_CENTS:e}, 0, {cents})) AS decimal(15, 0))"
+    return {
+        "exact_squares": f"{ordinary} * {ordinary}",
+        "vast_squares": f"pow({_if_vast(cents)}, 2)",
+    }
 
 
-def moments_from_sums(n: str, total: str, squares: str) -> Column:
-    """Moments from columns that hold a count, a sum and a sum of :func:`squared` values.
+def moments_from_sums(n: str, cents: str) -> Column:
+    """Moments from a count, a total and columns that hold the sums of the two :func:`squares`.
 
     The spread is exact up to 38 digits, and taken in floating point beyond.
     """
-    exact = f"double(try_multiply({squares}, {n}) - {squared(total)})"
-    huge = f"greatest(double({squares}) * {n} - pow({total}, 2), 0D)"
-    return F.expr(f"struct({n} AS n, {total} AS total, coalesce({exact}, {huge}) AS spread)")
+    whole = f"cast(try_cast({cents} AS bigint) AS decimal(19, 0))"
+    difference = f"try_multiply(exact_squares, {n}) - {whole} * {whole}"
+    exact = f"if(vast_squares = 0, double({difference}), NULL)"
+    unit = f"if(vast_squares = 0, 1D, {_UNIT})"
+    summed = f"(double(exact_squares) / {unit} / {unit} + vast_squares)"
+    rough = f"greatest({summed} * {n} - pow(({cents}) / {unit}, 2), 0D)"
+    return F.expr(
+        f"struct({n} AS n, {cents} AS total, coalesce({exact}, {rough}) AS spread, {unit} AS unit)"
+    )
 
 
 def mean_of(sample: str) -> Column:
@@ -48,24 +75,28 @@ def mean_of(sample: str) -> Column:
 
 def stddev_of(sample: str) -> Column:
     """The sample standard deviation in currency units; null below two values."""
-    return F.expr(f"sqrt(try_divide({sample}.spread, {sample}.n * ({sample}.n - 1D))) / 100")
+    variance = f"try_divide({sample}.spread, {sample}.n * ({sample}.n - 1D))"
+    return F.expr(f"sqrt({variance}) / 100 * {sample}.unit")
 
 
 def z_score(cents: str, sample: str) -> Column:
     """Signed deviations from the sample's mean; null if the deviation is zero or undefined."""
-    distance = f"(double({cents}) * {sample}.n - {sample}.total)"
-    return F.expr(
-        f"""
-        sign({distance})
-        * sqrt(try_divide(pow({distance}, 2) * ({sample}.n - 1), {sample}.n * {sample}.spread))
-        """
-    )
+    distance = f"({cents} / {sample}.unit * {sample}.n - {sample}.total / {sample}.unit)"
+    squared = f"try_divide(pow({distance}, 2) * ({sample}.n - 1), {sample}.n * {sample}.spread)"
+    return F.expr(f"nanvl(sign({distance}) * sqrt({squared}), NULL)")
 
 
 def rounded(number: Column | str, places: int) -> Column:
     """A statistic rounded for display, halves away from zero and never to negative zero.
 
-    The built-in ``round`` formats every double as text first, which dominates a scan.
+    The built-in ``round`` formats every double as text first, which dominates a scan. So it gets
+    only the values that binary arithmetic cannot tell from a half.
     """
-    scale = 10**places
-    return F.signum(number) * F.floor(F.abs(number) * scale + 0.5) / scale + 0.0
+    number = F.col(number) if isinstance(number, str) else number
+    scaled = number * 10**places
+    is_clear = F.abs(scaled - F.rint(scaled)) < 0.49
+    return F.when(is_clear, F.rint(scaled) / 10**places).otherwise(F.round(number, places)) + 0.0
+
+
+def _if_vast(cents: str) -> str:
+    return f"if(abs({cents}) < {_VAST_CENTS:e}, 0, {cents}) / {_UNIT}"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
 from tillwise.operators.enrichment import enrich
 from tillwise.schemas import ENRICHED_COLUMNS
 from tillwise.sources.versioned import VerificationFailed, VersionedTable
@@ -43,7 +43,7 @@ class MonthlyBackfill:
 
     def summary(self) -> DataFrame:
         """Rows and revenue per month, as read back."""
-        revenue = money(F.sum("revenue_cents")).alias("total_revenue")
+        revenue = money(total("revenue_cents")).alias("total_revenue")
         return self.table.read().groupBy("month").agg(F.count("*").alias("row_count"), revenue)
 
     def _store(self, ledger: DataFrame, months: list[str], expected: dict[str, int]) -> None:

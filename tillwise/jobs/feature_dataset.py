@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
 from tillwise.operators.quality import PASSED, verdict
 from tillwise.sources.versioned import VersionedTable
 
@@ -25,7 +25,7 @@ def read_partitioned(spark: SparkSession, path: str, *only: str | None) -> DataF
 def verify_partitions(written: DataFrame, read: DataFrame, by: str = "region") -> DataFrame:
     """Rows written and read back per region, their ``status``, and the revenue read back."""
     both = written.selectExpr(f"nullif({by}, '') AS {by}", "false AS stored").unionByName(
-        read.selectExpr(by, "true AS stored", "bigint(rint(revenue * 100)) AS cents"),
+        read.selectExpr(by, "true AS stored", "rint(revenue * 100) AS cents"),
         allowMissingColumns=True,
     )
     return (
@@ -33,7 +33,7 @@ def verify_partitions(written: DataFrame, read: DataFrame, by: str = "region") -
         .agg(
             F.expr("count_if(NOT stored) AS original_count"),
             F.expr("count_if(stored) AS parquet_count"),
-            money(F.sum("cents")).alias("stored_revenue"),
+            money(total("cents")).alias("stored_revenue"),
         )
         .select("*", verdict(F.expr("original_count = parquet_count")))
     )

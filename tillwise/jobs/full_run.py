@@ -24,7 +24,6 @@ from tillwise.operators import (
 from tillwise.operators.enrichment import enrich, with_revenue
 from tillwise.operators.quality import PASSED
 from tillwise.schemas import ENRICHED_COLUMNS
-from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_ledger
 from tillwise.sources.versioned import VerificationFailed
 
@@ -66,12 +65,13 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Data
 def _from_transactions(tx: DataFrame) -> Reports:
     """The slowest reports come first, so that the quick ones fill the gaps."""
     lowest = min(*anomalies.SWEEP_THRESHOLDS, anomalies.THRESHOLD, anomalies.LOWERED_THRESHOLD)
-    outliers = materialize(anomalies.zscores(tx).where(anomalies.exceeds(lowest)))
+    detection = anomalies.detect(tx)
+    outliers = anomalies.outliers(detection.scored, lowest)
     return {
-        "transaction_window_analytics": lambda: rankings.window_analytics(tx),
+        "transaction_window_analytics": lambda: rankings.window_analytics(tx).standings,
         "rfm_segmentation": lambda: segments.rfm_segments(rfm.rfm_scores(tx)),
         "purchase_change": lambda: histories.purchase_change(tx),
-        "anomaly_detection": lambda: anomalies.anomaly_report(tx),
+        "anomaly_detection": lambda: detection.report,
         "transaction_features": lambda: features.transaction_features(tx),
         "customer_value_classes": lambda: customers.customer_value_class(tx),
         "region_drill_down": lambda: summaries.drill_down(tx),
@@ -79,7 +79,7 @@ def _from_transactions(tx: DataFrame) -> Reports:
         "region_health": lambda: health.region_health(tx),
         "summary_statistics": lambda: summaries.summary_stats(tx),
         "descriptive_report": lambda: summaries.descriptive_report(tx),
-        "diagnostic_report": lambda: summaries.diagnostic_report(tx),
+        "diagnostic_report": lambda: summaries.diagnostic_report(summaries.finest_tallies(tx)),
         "priciest_category_per_region": lambda: pricing.top_category_per_region(
             pricing.category_rank(tx)
         ),

@@ -5,15 +5,18 @@ anomalous, if the revenue is null or the deviation is zero or undefined.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import by_sign
 from tillwise.functions.money import money, rounded_quotient
+from tillwise.functions.names import quoted
 from tillwise.functions.stats import mean_of, moments, rounded, stddev_of, z_score
 from tillwise.operators.rankings import top_rows
 from tillwise.scaling.joins import attach, attach_row
+from tillwise.scratch import materialize
 
 THRESHOLD = 2.0
 LOWERED_THRESHOLD = 1.5
@@ -22,70 +25,64 @@ SWEEP_THRESHOLDS = (1.5, 2.0, 2.5, 3.0)
 _LISTED = ("id", "transaction_id", "customer", "category", "revenue")
 
 
+class Detection(NamedTuple):
+    """The :func:`revenue_stats`, the rows with their :func:`zscores`, and the full report."""
+
+    stats: DataFrame
+    scored: DataFrame
+    report: DataFrame
+
+
 def revenue_moments(tx: DataFrame, name: str, *by: str) -> DataFrame:
     """The moments of revenue per group, in the column ``name``."""
-    return tx.groupBy(*by).agg(moments().alias(name))
+    return tx.groupBy(*map(quoted, by)).agg(moments().alias(name))
 
 
 def revenue_stats(tx: DataFrame) -> DataFrame:
     """The overall mean and sample standard deviation of revenue, as a one-row table."""
-    return revenue_moments(tx, "overall").select(
-        mean_of("overall").alias("mean_revenue"), stddev_of("overall").alias("stddev_revenue")
-    )
+    return _as_stats(revenue_moments(tx, "_moments"))
 
 
 def zscores(tx: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the unrounded ``z`` against all transactions, and ``is_anomaly``."""
-    return (
-        attach_row(tx, revenue_moments(tx, "_overall"))
-        .withColumn("z", z_score("revenue_cents", "_overall"))
-        .withColumn("is_anomaly", exceeds(threshold))
-        .drop("_overall")
-    )
+    return _against_all(tx, revenue_moments(tx, "_moments"), threshold)
 
 
-def group_zscores(
-    tx: DataFrame,
-    by: str = "category",
-    threshold: float = THRESHOLD,
-    baseline: DataFrame | None = None,
-) -> DataFrame:
+def group_zscores(tx: DataFrame, by: str = "category", threshold: float = THRESHOLD) -> DataFrame:
     """Add ``<by>_mean``, ``<by>_stddev``, the unrounded ``<by>_z`` and ``<by>_anomaly``.
 
-    The statistics are those of the row's group in ``baseline``, by default ``tx`` itself, and are
-    shown to the cent.
+    The statistics are those of the row's group, and are shown to the cent.
     """
-    groups = revenue_moments(tx if baseline is None else baseline, "_group", by).withColumns(
-        {
-            f"{by}_mean": money(rounded_quotient(F.col("_group.total"), F.col("_group.n"))),
-            f"{by}_stddev": rounded(stddev_of("_group"), 2),
-        }
-    )
-    return (
-        attach(tx, groups, [by])
-        .withColumn(f"{by}_z", z_score("revenue_cents", "_group"))
-        .withColumn(f"{by}_anomaly", exceeds(threshold, f"{by}_z"))
-        .drop("_group")
-    )
+    return _against_group(tx, revenue_moments(tx, "_moments", by), by, threshold)
 
 
 def exceeds(threshold: float | Column, score: str = "z") -> Column:
     """Whether a score lies strictly beyond the threshold, on either side."""
-    return F.abs(score) > threshold
+    return F.abs(quoted(score)) > threshold
 
 
 def shown(score: str = "z") -> Column:
     """A score as reports show it."""
-    return rounded(score, 3).alias(score)
+    return rounded(quoted(score), 3).alias(score)
 
 
-def anomaly_report(tx: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every transaction with both of its scores and flags."""
-    scored = group_zscores(zscores(tx, threshold), "category", threshold, baseline=tx)
-    return scored.select(
+def detect(tx: DataFrame, threshold: float = THRESHOLD) -> Detection:
+    """Score every transaction overall and in its category. One pass, made now, fits both."""
+    level = F.grouping("category").alias("level")
+    levels = materialize(tx.rollup("category").agg(level, moments().alias("_moments")))
+    overall = levels.where("level = 1").agg(F.first("_moments").alias("_moments"))
+    scored = _against_all(tx, overall, threshold)
+    both = _against_group(scored, levels.where("level = 0").drop("level"), "category", threshold)
+    report = both.select(
         *(*_LISTED, shown(), "is_anomaly"),
         *("category_mean", "category_stddev", shown("category_z"), "category_anomaly"),
     )
+    return Detection(_as_stats(overall), scored, report)
+
+
+def outliers(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The scored rows beyond a threshold, stored now so that they can be sorted and counted."""
+    return materialize(scored.where(exceeds(threshold)).select(*_LISTED, "z", "is_anomaly"))
 
 
 def global_anomalies(scored: DataFrame) -> DataFrame:
@@ -154,6 +151,34 @@ def threshold_precision(
     )
 
 
+def _as_stats(overall: DataFrame) -> DataFrame:
+    return overall.select(
+        mean_of("_moments").alias("mean_revenue"), stddev_of("_moments").alias("stddev_revenue")
+    )
+
+
+def _against_all(tx: DataFrame, overall: DataFrame, threshold: float) -> DataFrame:
+    return (
+        attach_row(tx, overall)
+        .withColumn("z", z_score("revenue_cents", "_moments"))
+        .withColumn("is_anomaly", exceeds(threshold))
+        .drop("_moments")
+    )
+
+
+def _against_group(tx: DataFrame, groups: DataFrame, by: str, threshold: float) -> DataFrame:
+    statistics = {
+        f"{by}_mean": money(rounded_quotient(F.col("_moments.total"), F.col("_moments.n"))),
+        f"{by}_stddev": F.round(stddev_of("_moments"), 2),
+    }
+    return (
+        attach(tx, groups.withColumns(statistics), [by])
+        .withColumn(f"{by}_z", z_score("revenue_cents", "_moments"))
+        .withColumn(f"{by}_anomaly", exceeds(threshold, f"{by}_z"))
+        .drop("_moments")
+    )
+
+
 def _per_threshold(scored: DataFrame, thresholds: Sequence[float], **aggregates) -> DataFrame:
     """A row per threshold, even without input. Each aggregate gets the threshold's flag."""
     rows = [

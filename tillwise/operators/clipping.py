@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.stats import mean_of, squared, stddev_of
+from tillwise.functions.money import total
+from tillwise.functions.stats import VAST_UNIT, mean_of, squares, stddev_of
 from tillwise.operators.distributions import revenue_histogram
 from tillwise.scaling.joins import attach
 from tillwise.scratch import materialize
 
 # What a group carries from pass to pass, and what a pass adds to that.
-_STATE = ("low", "high", "steps", "size")
-_OUTCOME = "done boolean, n long, total long, spread double"
+_STATE = {"low": "double", "high": "double", "steps": "long", "size": "long"}
+_OUTCOME = "done boolean, n long, total double, spread double, unit double"
 
 
 def sigma_clipped_baselines(
@@ -37,7 +38,7 @@ def sigma_clipped_baselines(
     changes the number of passes, never the result.
     """
     histogram = revenue_histogram(tx, by)
-    state = ", ".join(f"{name} long" for name in _STATE)
+    state = ", ".join(f"{name} {kind}" for name, kind in _STATE.items())
     schema = f"{by} {tx.schema[by].dataType.simpleString()}, {state}, {_OUTCOME}"
     unfinished = histogram.groupBy(by).agg(
         F.min("revenue_cents").alias("low"),
@@ -53,7 +54,7 @@ def sigma_clipped_baselines(
         unfinished = progress.where("NOT done").select(by, *_STATE)
     return (
         reduce(DataFrame.unionByName, finished)
-        .withColumn("kept", F.struct("n", "total", "spread"))
+        .withColumn("kept", F.struct("n", "total", "spread", "unit"))
         .select(
             by,
             F.expr("int(steps) AS rounds"),
@@ -76,8 +77,8 @@ def _cells(histogram: DataFrame, bounds: DataFrame, by: str, edge_cents: int) ->
             F.min(cents).alias("least"),
             F.max(cents).alias("greatest"),
             F.sum("count").alias("n"),
-            F.sum(cents * F.col("count")).alias("total"),
-            F.sum(F.expr(squared("revenue_cents")) * F.col("count")).alias("squares"),
+            total("revenue_cents * count").alias("total"),
+            *[F.expr(f"sum({sql} * count) AS {n}") for n, sql in squares("revenue_cents").items()],
         )
     )
 
@@ -88,25 +89,37 @@ def _clipper(by: str, sigmas: float) -> Callable[[pa.Table], pa.Table]:
 
     def clip(group: pa.Table) -> pa.Table:
         cells = group.sort_by("least")
-        low, high, steps, size = (cells[name][0].as_py() for name in _STATE)
-        least, greatest = cells["least"].to_pylist(), cells["greatest"].to_pylist()
-        prefix_sums = [
-            list(accumulate(map(int, cells[name].to_pylist()), initial=0))
-            for name in ("n", "total", "squares")
+
+        def whole(name: str) -> list[int]:
+            return [int(value) for value in cells[name].to_pylist()]
+
+        def core_sums(index: int) -> tuple[int, int]:
+            (core,) = cells.slice(index, 1).to_pylist()
+            vast = int(Fraction(core["vast_squares"]) * VAST_UNIT**2)
+            return int(core["total"]), int(core["exact_squares"]) + vast
+
+        low, high, steps, size = (int(cells[name][0].as_py()) for name in _STATE)
+        least, greatest = whole("least"), whole("greatest")
+        # Where a cell holds a single amount, its sums are taken here, free of any rounding.
+        cell_sums = [
+            (n, n * x, n * x**2) if x == top else (n, *core_sums(index))
+            for index, (x, top, n) in enumerate(zip(least, greatest, whole("n")))
         ]
+        prefix_sums = [list(accumulate(sums, initial=0)) for sums in zip(*cell_sums)]
         first, end, done = 0, len(least), False
         while not done and low <= least[first] and greatest[end - 1] <= high:
-            n, total, squares = (sums[end] - sums[first] for sums in prefix_sums)
-            spread = n * squares - total**2
-            # An amount x stays if |n * x - total| <= reach.
+            n, summed, squared = (sums[end] - sums[first] for sums in prefix_sums)
+            spread = max(n * squared - summed**2, 0)
+            # An amount x stays if |n * x - summed| <= reach.
             reach = isqrt(variances * n * spread // max(n - 1, 1))
-            done = total - n * least[first] <= reach and n * greatest[end - 1] - total <= reach
+            done = summed - n * least[first] <= reach and n * greatest[end - 1] - summed <= reach
             if not done:
                 steps += 1
-                low, high = max(low, -((reach - total) // n)), min(high, (total + reach) // n)
+                low, high = max(low, -((reach - summed) // n)), min(high, (summed + reach) // n)
                 first, end = bisect_left(greatest, low), bisect_right(least, high)
-        state = dict(low=low, high=high, steps=steps, size=size, done=done)
-        state.update(n=n, total=total, spread=float(spread))
+        unit = VAST_UNIT if spread > VAST_UNIT else 1
+        state = dict(low=float(low), high=float(high), steps=steps, size=size, done=done)
+        state.update(n=n, total=float(summed), spread=spread / unit**2, unit=float(unit))
         return pa.table({by: cells[by][:1], **{name: [value] for name, value in state.items()}})
 
     return clip

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import first_match
-from tillwise.functions.money import floored_mean, money
+from tillwise.functions.money import floored_mean, money, parts, total
 from tillwise.functions.times import date_of, month_label, month_of, months_apart, on_weekend
 from tillwise.operators.enrichment import having
 from tillwise.operators.features import high_value_flag, is_high_quantity
@@ -55,13 +55,14 @@ def revenue_concentration(tx: DataFrame) -> DataFrame:
         Ordering([], ["largest_first", "customer"]),
         identity=["customer"],
     )
-    ordered = window.running_sums(window.source, place="1", so_far="cents")
-    return attach_row(ordered, totals.agg(F.sum("cents").alias("overall"))).select(
+    ordered = window.running_sums(window.source, place="1", **parts("cents"))
+    so_far = F.expr("coarse + fine")
+    return attach_row(ordered, totals.agg(total("cents").alias("overall"))).select(
         "customer",
         money("cents").alias("total_spending"),
         "place",
-        money("so_far").alias("cumulative_spending"),
-        F.try_divide("so_far", "overall").alias("cumulative_share"),
+        money(so_far).alias("cumulative_spending"),
+        F.try_divide(so_far, "overall").alias("cumulative_share"),
     )
 
 
@@ -93,7 +94,7 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
     cohorts = (
         active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer")))
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("active_customers"), total("cents").alias("cents"))
     )
     size = F.first("active_customers").over(Window.partitionBy("cohort").orderBy("month"))
     return cohorts.select(
@@ -123,7 +124,7 @@ def customer_features(tx: DataFrame) -> DataFrame:
             F.count("*").alias("rows"),
             F.min("event_time").alias("first"),
             F.max("event_time").alias("last"),
-            F.sum("revenue_cents").alias("cents"),
+            total("revenue_cents").alias("cents"),
             F.sum("is_high_value").alias("high_value"),
             F.count_if(is_high_quantity()).alias("high_quantity"),
         )
@@ -159,6 +160,6 @@ def _spending(tx: DataFrame) -> DataFrame:
 
 def _average_customer(spending: DataFrame) -> DataFrame:
     return spending.agg(
-        F.expr("try_divide(sum(cents), count(cents) * 100) AS avg_customer_spending"),
-        floored_mean(F.sum("cents"), F.count("cents")).alias("floored_mean"),
+        F.try_divide(total("cents"), F.count("cents") * 100).alias("avg_customer_spending"),
+        floored_mean(total("cents"), F.count("cents")).alias("floored_mean"),
     )

@@ -7,7 +7,7 @@ and do all their ordering on that.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
 from tillwise.operators.enrichment import having
 from tillwise.scaling.joins import attach, join_groups
 from tillwise.scaling.quantiles import doubled_medians, tile_at, tile_end
@@ -43,7 +43,7 @@ def revenue_deciles(tx: DataFrame, by: str = "category", tiles: int = 10) -> Dat
             F.sum("part").alias("transaction_count"),
             money(F.min("revenue_cents")).alias("min_revenue"),
             money(F.max("revenue_cents")).alias("max_revenue"),
-            money(F.expr("sum(part * revenue_cents)")).alias("total_revenue"),
+            money(total("part * revenue_cents")).alias("total_revenue"),
         )
     )
 

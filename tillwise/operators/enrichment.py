@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import once
-from tillwise.functions.money import line_cents, money
+from tillwise.functions.money import LARGEST_EXACT_CENTS, line_cents, money
 from tillwise.functions.times import LEDGER_TIME_FORMAT, parse_time
 
 _DERIVED = ("revenue_cents", "event_time")
@@ -28,9 +28,10 @@ def enrich(
 
 def with_revenue(purchases: DataFrame) -> DataFrame:
     """Add price times quantity, as exact ``revenue_cents`` and as ``revenue`` for display."""
-    return purchases.withColumn("revenue_cents", line_cents("unit_price", "quantity")).withColumn(
-        "revenue", money("revenue_cents")
-    )
+    has_no_cents = F.abs("revenue_cents") > LARGEST_EXACT_CENTS
+    shown = F.when(has_no_cents, F.expr("unit_price * quantity")).otherwise(money("revenue_cents"))
+    priced = purchases.withColumn("revenue_cents", line_cents("unit_price", "quantity"))
+    return priced.withColumn("revenue", shown)
 
 
 def has_malformed_time() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import flag
-from tillwise.functions.money import floored_mean
+from tillwise.functions.money import floored_mean, total
 from tillwise.functions.times import on_weekend
 from tillwise.schemas import ENRICHED_COLUMNS
 
@@ -36,7 +36,7 @@ def time_features(tx: DataFrame) -> DataFrame:
 
 def high_value_flag(tx: DataFrame) -> DataFrame:
     """Add ``is_high_value``: 1 if revenue is above the unrounded mean of all transactions."""
-    mean = tx.agg(floored_mean(F.sum("revenue_cents"), F.count("revenue_cents")))
+    mean = tx.agg(floored_mean(total("revenue_cents"), F.count("revenue_cents")))
     return tx.withColumn("is_high_value", flag(F.col("revenue_cents") > mean.scalar()))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import once
 from tillwise.functions.labels import by_sign
-from tillwise.functions.money import money
-from tillwise.functions.stats import moments_from_sums, squared, z_score
+from tillwise.functions.money import LARGEST_EXACT_CENTS, money, parts
+from tillwise.functions.stats import moments_from_sums, squares, z_score
 from tillwise.functions.times import epoch_seconds
 from tillwise.operators.anomalies import THRESHOLD, exceeds
 from tillwise.operators.enrichment import having
@@ -49,7 +49,8 @@ def trailing_spend(tx: DataFrame, days: int = 30) -> DataFrame:
 
     Only strictly earlier purchases count, so the features never look ahead. A purchase enters the
     window at its time and leaves it ``days`` later, which turns the sliding window into a running
-    sum over those two events.
+    sum over those two events. Amounts too large to add exactly are summed apart, so that they leave
+    no rounding error behind when they go.
     """
 
     def to_events(rows: DataFrame) -> DataFrame:
@@ -61,17 +62,21 @@ def trailing_spend(tx: DataFrame, days: int = 30) -> DataFrame:
         )
 
     (events,) = sliced_windows(tx, _CUSTOMER_TIMELINE, prepare=to_events)
+    is_vast = f"abs(revenue_cents) > {LARGEST_EXACT_CENTS}"
     seen = events.strictly_earlier(
         events.source,
         purchases=("sum", "step"),
-        cents=("sum", "step * revenue_cents"),
         last_second=("max", "if(step = 1, second, NULL)"),
+        vast_purchases=("sum", f"if({is_vast}, step, 0)"),
+        vast=("sum", f"if({is_vast}, step * revenue_cents, 0)"),
+        **_sums(parts(f"if({is_vast}, 0, step * revenue_cents)")),
     )
+    cents = F.expr("coarse + fine + if(vast_purchases > 0, vast, 0)")
     return seen.where("step = 1").select(
         *("id", "customer", "event_time"),
         F.expr("second - last_second AS seconds_since_previous"),
         F.zeroifnull("purchases").alias(f"count_{days}d"),
-        money(F.zeroifnull("cents")).alias(f"spending_{days}d"),
+        money(F.zeroifnull(cents)).alias(f"spending_{days}d"),
     )
 
 
@@ -88,13 +93,16 @@ def history_anomalies(
     seen = purchases.strictly_earlier(
         purchases.source,
         history_count=("sum", "1"),
-        cents=("sum", "revenue_cents"),
-        squares=("sum", squared("revenue_cents")),
+        **_sums(parts("revenue_cents") | squares("revenue_cents")),
     )
     return (
         seen.where(F.col("history_count") >= min_history)
-        .withColumn("history", once(moments_from_sums("history_count", "cents", "squares")))
+        .withColumn("history", once(moments_from_sums("history_count", "coarse + fine")))
         .withColumn("z", z_score("revenue_cents", "history"))
         .where(exceeds(threshold))
         .select("id", "customer", "event_time", "revenue", "history_count", "z")
     )
+
+
+def _sums(values: dict[str, str]) -> dict[str, tuple[str, str]]:
+    return {name: ("sum", value) for name, value in values.items()}

@@ -31,7 +31,7 @@ def revenue_gap_significance(tx: DataFrame) -> DataFrame:
     ]
     n_a, n_b = F.col("a.n"), F.col("b.n")
     difference = mean_of("a") - mean_of("b")
-    error = F.sqrt(F.try_divide(stddev_of("a") ** 2, n_a) + F.try_divide(stddev_of("b") ** 2, n_b))
+    error = F.hypot(*[F.try_divide(stddev_of(side), F.sqrt(f"{side}.n")) for side in ("a", "b")])
     return (
         tx.withColumn("is_weekend", flag(on_weekend()))
         .agg(F.array(*comparisons).alias("comparisons"))

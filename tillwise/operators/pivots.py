@@ -6,38 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import money
-from tillwise.operators.tallies import tally
+from tillwise.functions.names import quoted
+from tillwise.operators.tallies import add_up, tally
+from tillwise.scratch import materialize
 
 _UNNAMED = {None: "(missing)", "": "(empty)"}
 
+Values = Sequence[str | None] | Mapping[str | None, str]
+
 
 def revenue_pivot(
-    tx: DataFrame,
-    rows: str = "region",
-    columns: str = "category",
-    values: Sequence[str | None] | Mapping[str | None, str] | None = None,
+    tx: DataFrame, rows: str = "region", columns: str = "category", values: Values | None = None
 ) -> DataFrame:
     """Summed revenue with a row per value of ``rows`` and a column per value of ``columns``.
 
     ``values`` lists the columns, or maps each to its heading. Without it they are discovered now
     and sorted by name. A cell without revenue is null.
     """
+    cells = tally(tx, rows, columns)
+    return pivot_tallies(materialize(cells) if values is None else cells, rows, columns, values)
+
+
+def pivot_tallies(
+    cells: DataFrame, rows: str = "region", columns: str = "category", values: Values | None = None
+) -> DataFrame:
+    """:func:`revenue_pivot` from tallies that are at least as fine as its cells."""
     if values is None:
-        values = _discover(tx, columns)
+        values = _discover(cells, quoted(columns))
     headings = values if isinstance(values, Mapping) else _headings(values, taken=[rows])
+    keys = F.col(quoted(rows)).alias("row"), F.col(quoted(columns)).alias("cell")
     return (
-        tally(tx, rows, columns)
-        .groupBy(rows)
-        .pivot(columns, list(headings))
+        add_up(cells.groupBy(*keys))
+        .groupBy("row")
+        .pivot("cell", list(headings))
         .agg(money(F.sum("cents")))
         .toDF(rows, *headings.values())
-        .orderBy(rows)
+        .orderBy(quoted(rows))
     )
 
 
-def _discover(tx: DataFrame, column: str) -> list[str | None]:
-    limit = int(tx.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = [value for (value,) in tx.select(column).distinct().orderBy(column).take(limit + 1)]
+def _discover(cells: DataFrame, column: str) -> list[str | None]:
+    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = [value for (value,) in cells.select(column).distinct().orderBy(column).take(limit + 1)]
     if len(found) > limit:
         raise ValueError(f"{column} has over {limit} values; list the ones to pivot on")
     return found

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money, rounded_quotient
+from tillwise.functions.money import money, rounded_quotient, total
 
 
 def revenue_per_unit(tx: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def revenue_per_unit(tx: DataFrame) -> DataFrame:
 
 def avg_unit_revenue(tx: DataFrame) -> DataFrame:
     """Mean revenue per unit by region and category. Each transaction weighs the same."""
-    mean = rounded_quotient(F.sum("unit_cents"), F.count("unit_cents"))
+    mean = rounded_quotient(total("unit_cents"), F.count("unit_cents"))
     return (
         tx.withColumn("unit_cents", _unit_cents())
         .groupBy("region", "category")

@@ -4,13 +4,16 @@ These functions read their input when called, to count its amounts or plan even
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money
+from tillwise.functions.labels import flag
+from tillwise.functions.money import money, parts
+from tillwise.functions.names import quoted
 from tillwise.scaling.joins import attach
-from tillwise.scaling.quantiles import with_tiles
+from tillwise.scaling.quantiles import tile_end, with_tiles
 from tillwise.scaling.slices import Ordering
 from tillwise.scaling.windows import SlicedWindow, sliced_windows
 from tillwise.scratch import materialize
@@ -20,9 +23,17 @@ TIME_ORDER = ("event_time", "transaction_id", "id")
 REVENUE_ORDER = ("revenue_cents", "transaction_id", "id")
 
 
+class WindowAnalytics(NamedTuple):
+    """Every transaction's standing, and the :func:`top_k_per_group` of the regions."""
+
+    standings: DataFrame
+    leaders: DataFrame
+
+
 def rank_in_group(tx: DataFrame, by: str = "region") -> DataFrame:
     """Add ``revenue_rank``: 1 plus the group's rows with greater revenue. Nulls tie last."""
-    return _with_rank(tx, tx, by)
+    amounts = tx.groupBy(quoted(by), "revenue_cents").agg(F.count("*").alias("_rows"))
+    return _with_rank(tx, _ranked(amounts, [by]), by)
 
 
 def running_revenue(tx: DataFrame, by: str = "region") -> DataFrame:
@@ -33,7 +44,7 @@ def running_revenue(tx: DataFrame, by: str = "region") -> DataFrame:
 
 def revenue_quartiles(tx: DataFrame, tiles: int = 4) -> DataFrame:
     """Add ``revenue_quartile``: equal-count groups over all rows, 1 being the lowest revenue."""
-    return _with_quartile(tx, tx, tiles)
+    return with_tiles(tx, Ordering([], REVENUE_ORDER), {"revenue_quartile": "revenue_cents"}, tiles)
 
 
 def previous_purchase(tx: DataFrame) -> DataFrame:
@@ -42,20 +53,45 @@ def previous_purchase(tx: DataFrame) -> DataFrame:
     return _with_previous(window, tx)
 
 
-def window_analytics(tx: DataFrame) -> DataFrame:
-    """Regional rank and running total, overall quartile and previous purchase, in one table.
+def window_analytics(tx: DataFrame, k: int = 2) -> WindowAnalytics:
+    """Regional rank and running total, overall quartile and previous purchase, in six passes.
 
-    Only the running total and the previous purchase shuffle the rows. Ranks and quartile borders
-    are worked out on the side and looked up.
+    One pass counts the amounts, which gives the ranks and the amounts at which quartiles end. One
+    picks the rows with those amounts and the leaders. One samples, two sum up what the slices of
+    the two windows carry over, and the last shuffles the rows by region and by customer. They are
+    shuffled a third time, by amount, if there are too many distinct amounts to broadcast.
     """
+    regional = tx.groupBy("region", "revenue_cents").count()
+    amounts = regional.groupingSets(
+        [("region", "revenue_cents"), ("revenue_cents",)], "region", "revenue_cents"
+    ).agg((F.grouping("region") == 1).alias("overall"), F.sum("count").alias("_rows"))
+    ranks = _ranked(amounts, ["overall", "region"])
+    in_region, borders = ranks.where("NOT overall"), _quartile_borders(ranks.where("overall"))
+
+    leading = in_region.where(F.col("revenue_rank") <= k)
+    on_border = F.lit(False)
+    for border in borders:
+        on_border |= F.col("revenue_cents").eqNullSafe(border.revenue_cents)
+    notable = materialize(
+        _with_rank(tx, leading, "region")
+        .where(on_border | F.col("revenue_rank").isNotNull())
+        .select(*REVENUE_ORDER, "region", "customer", "revenue", "revenue_rank")
+    )
+
     by_region, by_customer = sliced_windows(
-        tx, Ordering(["region"], TIME_ORDER), Ordering(["customer"], TIME_ORDER)
+        tx,
+        Ordering(["region"], TIME_ORDER),
+        Ordering(["customer"], TIME_ORDER),
+        size=borders[0].group_size if borders else 0,
     )
     rows = _with_previous(by_customer, _with_running_total(by_region, tx))
-    return _with_quartile(_with_rank(rows, tx, "region"), tx, tiles=4).select(
+    standings = _with_rank(rows, in_region, "region").select(
         *("id", "transaction_id", "customer", "region", "event_time", "revenue"),
-        *("revenue_rank", "running_revenue", "revenue_quartile", "prev_revenue"),
+        *("revenue_rank", "running_revenue"),
+        _quartile(notable.where(on_border), borders).alias("revenue_quartile"),
+        "prev_revenue",
     )
+    return WindowAnalytics(standings, _as_leaders(notable.dropna(subset="revenue_rank"), "region"))
 
 
 def top_k_per_group(tx: DataFrame, by: str = "region", k: int = 2) -> DataFrame:
@@ -63,19 +99,16 @@ def top_k_per_group(tx: DataFrame, by: str = "region", k: int = 2) -> DataFrame:
 
     Distinct amounts are ranked rather than rows, so that no number of ties burdens one task.
     """
-    largest_first = Window.partitionBy(by).orderBy(F.desc("revenue_cents"))
-    rank = F.sum("count").over(largest_first) - F.col("count") + 1
+    largest_first = Window.partitionBy(quoted(by)).orderBy(F.desc("revenue_cents"))
     top_amounts = (
-        tx.groupBy(by, "revenue_cents")
-        .count()
-        .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= k)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select(by, "revenue_cents", F.col("rank").cast("int").alias("revenue_rank"))
+        tx.groupBy(quoted(by), "revenue_cents")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_place", F.row_number().over(largest_first))
+        .where(F.col("_place") <= k)
+        .withColumn("revenue_rank", F.sum("_rows").over(largest_first) - F.col("_rows") + 1)
+        .where(F.col("revenue_rank") <= k)
     )
-    columns = dict.fromkeys(("id", by, "transaction_id", "customer", "revenue", "revenue_rank"))
-    return attach(tx, top_amounts, [by, "revenue_cents"], "inner").select(*columns)
+    return _as_leaders(attach(tx, top_amounts, [by, "revenue_cents"], "inner"), by)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int = 20) -> DataFrame:
@@ -84,25 +117,65 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int = 20) -> Dat
     return rows.orderBy(*order).limit(n).select(place.alias("place"), "*")
 
 
-def _with_rank(rows: DataFrame, tx: DataFrame, by: str) -> DataFrame:
-    """Equal amounts share a rank, so only the distinct amounts are put in order."""
-    keys = [by, "revenue_cents"]
-    amounts = materialize(tx.groupBy(*keys).count()).selectExpr(
-        "*", "revenue_cents IS NULL AS unpriced", "-revenue_cents AS negated"
+def _ranked(amounts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Equal amounts share a rank, so only the distinct amounts are put in order, once."""
+    ordered = materialize(amounts).selectExpr(
+        "*", "revenue_cents IS NULL AS _unpriced", "-revenue_cents AS _negated"
+    )
+    (window,) = sliced_windows(
+        ordered, Ordering(by, ["_unpriced", "_negated"]), identity=[*by, "revenue_cents"]
+    )
+    return materialize(
+        window.positions("_rows").selectExpr(
+            *map(quoted, amounts.columns), "position + 1 AS revenue_rank", "group_size"
+        )
     )
-    (window,) = sliced_windows(amounts, Ordering([by], ["unpriced", "negated"]), identity=keys)
-    ranks = window.positions("count").selectExpr(*keys, "position + 1 AS revenue_rank")
-    return attach(rows, ranks, keys)
 
 
-def _with_running_total(window: SlicedWindow, rows: DataFrame) -> DataFrame:
-    summed = window.running_sums(rows, running_revenue="revenue_cents")
-    return summed.withColumn("running_revenue", money("running_revenue"))
+def _with_rank(rows: DataFrame, ranks: DataFrame, by: str) -> DataFrame:
+    lookup = ranks.select(quoted(by), "revenue_cents", "revenue_rank", "_rows")
+    return attach(rows, lookup, [by, "revenue_cents"], counted_in="_rows").drop("_rows")
+
 
+def _as_leaders(ranked: DataFrame, by: str) -> DataFrame:
+    columns = dict.fromkeys(("id", by, "transaction_id", "customer", "revenue"))
+    return ranked.select(*map(quoted, columns), F.col("revenue_rank").cast("int"))
 
-def _with_quartile(rows: DataFrame, tx: DataFrame, tiles: int) -> DataFrame:
-    leads = {"revenue_quartile": "revenue_cents"}
-    return with_tiles(rows, Ordering([], REVENUE_ORDER), leads, tiles, source=tx)
+
+def _quartile_borders(overall: DataFrame) -> list[Row]:
+    """The amounts in which the first three quartiles end, and after how many of their rows."""
+    ends = ", ".join(tile_end(str(quartile), "group_size", 4) for quartile in (1, 2, 3))
+    return (
+        overall.withColumn("end", F.expr(f"explode(array({ends}))"))
+        .withColumn("ties_inside", F.expr("end - (group_size - revenue_rank + 1 - _rows)"))
+        .where("ties_inside BETWEEN 1 AND _rows")
+        .selectExpr("revenue_cents", "ties_inside", "_rows AS ties", "group_size")
+        .collect()
+    )
+
+
+def _quartile(ties: DataFrame, borders: Sequence[Row]) -> Column:
+    """A row's quartile, by comparison with the last row of each. ``ties`` holds those rows."""
+    (window,) = sliced_windows(
+        ties.select(*REVENUE_ORDER),
+        Ordering(REVENUE_ORDER[:1], REVENUE_ORDER[1:]),
+        size=sum(border.ties for border in borders),
+    )
+    places = [border.ties_inside - 1 for border in borders]
+    candidates = window.positions().where(F.col("position").isin(places)).collect()
+    found = {(row.revenue_cents, row.position + 1): row for row in candidates}
+    quartile = F.lit(1)
+    for border in borders:
+        last = found[border.revenue_cents, border.ties_inside]
+        limit = [F.lit(last[f.name]).cast(f.dataType).alias(f.name) for f in window.source.schema]
+        quartile += flag(F.struct(*REVENUE_ORDER) > F.struct(*limit))
+    return quartile
+
+
+def _with_running_total(window: SlicedWindow, rows: DataFrame) -> DataFrame:
+    summed = window.running_sums(rows, **parts("revenue_cents"))
+    so_far = money(F.expr("coarse + fine"))
+    return summed.withColumn("running_revenue", so_far).drop("coarse", "fine")
 
 
 def _with_previous(window: SlicedWindow, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import flag
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
 from tillwise.operators.enrichment import having
 from tillwise.scaling.joins import attach_row
 from tillwise.scaling.quantiles import with_tiles
@@ -38,7 +38,7 @@ def customer_activity(tx: DataFrame, *by: Column | str) -> DataFrame:
     return tx.groupBy(*by, "customer").agg(
         F.max("event_time").alias("last_purchase"),
         F.count("*").alias("frequency"),
-        F.sum("revenue_cents").alias("cents"),
+        total("revenue_cents").alias("cents"),
     )
 
 
@@ -47,7 +47,7 @@ def merge_activity(activity: GroupedData) -> DataFrame:
     return activity.agg(
         F.max("last_purchase").alias("last_purchase"),
         F.sum("frequency").alias("frequency"),
-        F.sum("cents").alias("cents"),
+        total("cents").alias("cents"),
     )
 
 

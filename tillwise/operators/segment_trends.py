@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
 from tillwise.functions.times import month_label, month_of
 from tillwise.operators import rfm
 from tillwise.operators.enrichment import having
@@ -28,7 +28,7 @@ def segment_category_mix(tx: DataFrame, rules: SegmentRules = DEFAULT_RULES) ->
         .agg(
             F.count("*").alias("customers"),
             F.sum("frequency").alias("transaction_count"),
-            money(F.sum("cents")).alias("total_revenue"),
+            money(total("cents")).alias("total_revenue"),
         )
     )
 

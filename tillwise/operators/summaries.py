@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.labels import first_match
 from tillwise.functions.money import finite
+from tillwise.functions.names import quoted
 from tillwise.functions.times import month_label, month_of
 from tillwise.operators.tallies import MEASURES, add_up, revenue_by, tally, with_measures
+from tillwise.scratch import materialize
 
 _STATISTICS = {
     "count": "count({0})",
@@ -32,7 +34,7 @@ def summary_stats(
     rows = [
         F.struct(
             F.lit(statistic).alias("summary"),
-            *[F.expr(f"double({sql.format(name)}) AS {name}") for name in columns],
+            *[F.expr(f"double({sql.format(quoted(name))})").alias(name) for name in columns],
         )
         for statistic, sql in _STATISTICS.items()
     ]
@@ -67,13 +69,17 @@ def monthly_trend(tx: DataFrame) -> DataFrame:
     )
 
 
-def drill_down(tx: DataFrame, dimension: str = "region", value: str | None = "North") -> DataFrame:
-    """All transactions with one value of a dimension, largest revenue first."""
-    return (
-        tx.where(F.col(dimension).eqNullSafe(value))
-        .select("id", "transaction_id", "customer", "category", "revenue", "event_time")
-        .orderBy(F.desc("revenue"), "id")
+def drill_down(
+    tx: DataFrame, dimension: str = "region", value: str | None = "North", store: bool = False
+) -> DataFrame:
+    """All transactions with one value of a dimension, largest revenue first.
+
+    A sort reads its input twice. With ``store`` the rows are stored now, and it reads those.
+    """
+    rows = tx.where(F.col(quoted(dimension)).eqNullSafe(value)).select(
+        "id", "transaction_id", "customer", "category", "revenue", "event_time"
     )
+    return (materialize(rows) if store else rows).orderBy(F.desc("revenue"), "id")
 
 
 def leader_drill_down(tx: DataFrame, dimension: str = "region") -> DataFrame:
@@ -81,7 +87,7 @@ def leader_drill_down(tx: DataFrame, dimension: str = "region") -> DataFrame:
 
     The value is looked up first, so that the filter on it reaches the scan.
     """
-    totals = tally(tx, dimension).orderBy(F.desc("cents"), dimension)
+    totals = tally(tx, dimension).orderBy(F.desc("cents"), quoted(dimension))
     leader = next((row[dimension] for row in totals.take(1)), None)
     label = F.lit(leader).cast(tx.schema[dimension].dataType).alias(dimension)
     return drill_down(tx, dimension, leader).select(label, "*")
@@ -102,13 +108,14 @@ def descriptive_report(tx: DataFrame) -> DataFrame:
     )
 
 
-def diagnostic_report(tx: DataFrame) -> DataFrame:
+def diagnostic_report(cells: DataFrame) -> DataFrame:
     """Revenue by region and category, by month and by payment method, told apart by ``section``.
 
-    Months are listed in calendar order and payment methods by their average, descending.
+    It is made from :func:`finest_tallies`. Months are listed in calendar order and payment methods
+    by their average, descending.
     """
     keys = ("region", "category", "month", "payment_method")
-    sections = _finest_tallies(tx).groupingSets(
+    sections = cells.groupingSets(
         [("region", "category"), ("month",), ("payment_method",)], *keys
     )
     section = first_match(
@@ -129,11 +136,14 @@ def revenue_cube(tx: DataFrame) -> DataFrame:
     subtotal from a group whose value is null.
     """
     keys = ("region", "category", "payment_method", "month")
-    cube = add_up(_finest_tallies(tx).cube(*keys), F.grouping_id().cast("int").alias("rolled_up"))
+    cube = add_up(finest_tallies(tx).cube(*keys), F.grouping_id().cast("int").alias("rolled_up"))
     return with_measures(cube).select("rolled_up", *keys, *MEASURES)
 
 
-def _finest_tallies(tx: DataFrame) -> DataFrame:
-    """Grouping sets copy each input row once per set, so they get tallies, not transactions."""
+def finest_tallies(tx: DataFrame) -> DataFrame:
+    """Tallies by region, category, payment method and month, of which coarser reports are made.
+
+    Grouping sets copy each input row once per set, so they get these and not the transactions.
+    """
     cells = tally(tx, "region", "category", "payment_method", month_of().alias("month"))
     return cells.withColumn("month", month_label("month"))

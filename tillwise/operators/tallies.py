@@ -7,10 +7,11 @@ Reports with several levels scan and shuffle the transactions once, at the fines
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money, rounded_quotient
+from tillwise.functions.money import money, parts, rounded_quotient
+from tillwise.functions.names import quoted
 
 _TALLY = {
-    "cents": "sum(revenue_cents)",
+    **{name: f"sum({part})" for name, part in parts("revenue_cents").items()},
     "priced_count": "count(revenue_cents)",
     "transaction_count": "count(*)",
     "units_sold": "sum(quantity)",
@@ -21,12 +22,13 @@ MEASURES = ("total_revenue", "avg_revenue", "transaction_count", "units_sold")
 
 def tally(tx: DataFrame, *keys: Column | str) -> DataFrame:
     """Per group: ``cents``, ``priced_count``, ``transaction_count`` and ``units_sold``."""
-    return tx.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in _TALLY.items()])
+    groups = tx.groupBy(*[quoted(key) if isinstance(key, str) else key for key in keys])
+    return _with_cents(groups.agg(*[F.expr(f"{sql} AS {name}") for name, sql in _TALLY.items()]))
 
 
 def add_up(tallies: GroupedData, *extra: Column) -> DataFrame:
     """Merge grouped tallies into one per group."""
-    return tallies.agg(*[F.expr(f"sum({name}) AS {name}") for name in _TALLY], *extra)
+    return _with_cents(tallies.agg(*[F.expr(f"sum({name}) AS {name}") for name in _TALLY], *extra))
 
 
 def mean_cents() -> Column:
@@ -44,4 +46,8 @@ def with_measures(tallies: DataFrame) -> DataFrame:
 def revenue_by(tx: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``MEASURES`` per group."""
     tallies = tally(tx, *keys)
-    return with_measures(tallies).select(*tallies.columns[: len(keys)], *MEASURES)
+    return with_measures(tallies).select(*map(quoted, tallies.columns[: len(keys)]), *MEASURES)
+
+
+def _with_cents(tallies: DataFrame) -> DataFrame:
+    return tallies.selectExpr("*", "coarse + fine AS cents")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import money
-from tillwise.functions.stats import mean_of, moments_from_sums, squared, stddev_of, z_score
+from tillwise.functions.stats import mean_of, moments_from_sums, squares, stddev_of, z_score
 from tillwise.functions.times import date_of, month_label, month_of
 from tillwise.operators.anomalies import THRESHOLD, exceeds
 from tillwise.operators.enrichment import having
@@ -39,14 +39,14 @@ def monthly_growth(tx: DataFrame) -> DataFrame:
 def daily_anomalies(tx: DataFrame, days: int = 28, threshold: float = THRESHOLD) -> DataFrame:
     """Each region's revenue on every date, scored against the ``days`` dates before it."""
     before = Window.partitionBy("region").orderBy("period").rowsBetween(-days, -1)
-    baseline = F.when(F.col("n") == days, moments_from_sums("n", "total", "squares"))
+    baseline = F.when(F.col("n") == days, moments_from_sums("n", "total"))
     return (
         _gapless_revenue(tx, date_of(), _EVERY_DAY)
         .withColumns(
             {
                 "n": F.count("*").over(before),
                 "total": F.sum("cents").over(before),
-                "squares": F.sum(F.expr(squared("cents"))).over(before),
+                **{name: F.sum(F.expr(sql)).over(before) for name, sql in squares("cents").items()},
             }
         )
         .withColumn("baseline", baseline)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import anomalies, clipping, distributions, histories, trends
-from tillwise.plans.base import deliver, transactions
+from tillwise.plans.base import deliver, deliver_all, transactions
 from tillwise.sources.inputs import read_reviews
 
 
@@ -16,17 +16,20 @@ def anomaly_detection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every transaction scored against the whole ledger and against its own category."""
-    tx = transactions(spark, data_dir)
-    deliver(output_dir, "revenue_stats", anomalies.revenue_stats(tx))
-    flagged = anomalies.global_anomalies(anomalies.zscores(tx))
-    stored = deliver(output_dir, "global_anomalies", flagged).read()
-    deliver(output_dir, "global_anomaly_count", stored.selectExpr("count(*) AS anomaly_count"))
-    return anomalies.anomaly_report(tx)
+    stats, scored, report = anomalies.detect(transactions(spark, data_dir))
+    flagged = anomalies.outliers(scored)
+    deliver_all(
+        output_dir,
+        revenue_stats=stats,
+        global_anomalies=anomalies.global_anomalies(flagged),
+        global_anomaly_count=flagged.selectExpr("count(*) AS anomaly_count"),
+    )
+    return report
 
 
 def global_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions more than two standard deviations from the mean revenue."""
-    return anomalies.global_anomalies(_scored(spark, data_dir))
+    return anomalies.global_anomalies(anomalies.outliers(_scored(spark, data_dir)))
 
 
 def most_extreme_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def anomaly_threshold_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The number of anomalies at each of four thresholds."""
-    scored = _scored(spark, data_dir)
+    scored = anomalies.outliers(_scored(spark, data_dir), min(anomalies.SWEEP_THRESHOLDS))
     deliver(output_dir, "anomalies_by_threshold", anomalies.threshold_sweep_rows(scored))
     return anomalies.threshold_sweep(scored)
 
@@ -52,7 +55,7 @@ def anomaly_threshold_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The effect of lowering the anomaly threshold from 2.0 to 1.5."""
-    scored = _scored(spark, data_dir)
+    scored = anomalies.outliers(_scored(spark, data_dir), anomalies.LOWERED_THRESHOLD)
     lowered = anomalies.threshold_sweep_rows(scored, [anomalies.LOWERED_THRESHOLD])
     deliver(output_dir, "anomalies_at_new_threshold", lowered)
     return anomalies.threshold_comparison(scored)

@@ -1,9 +1,11 @@
 """What most queries start from, and where they put what they store."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.jobs.publishing import run_concurrently
 from tillwise.operators.enrichment import enrich
 from tillwise.scratch import scratch_folder
 from tillwise.sources.inputs import read_ledger
@@ -28,3 +30,11 @@ def deliver(output_dir: str | None, name: str, rows: DataFrame) -> VersionedTabl
     table.replace(rows)
     _log.info("Stored %s under %s", name, table.root)
     return table
+
+
+def deliver_all(output_dir: str | None, **tables: DataFrame) -> None:
+    """:func:`deliver` several tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    run_concurrently(
+        spark, {name: partial(deliver, output_dir, name, rows) for name, rows in tables.items()}
+    )

@@ -44,9 +44,9 @@ def transaction_window_analytics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every transaction's regional rank and running total, quartile and previous purchase."""
-    tx = transactions(spark, data_dir)
-    deliver(output_dir, "top_transactions_per_region", rankings.top_k_per_group(tx))
-    return rankings.window_analytics(tx)
+    standings, leaders = rankings.window_analytics(transactions(spark, data_dir))
+    deliver(output_dir, "top_transactions_per_region", leaders)
+    return standings
 
 
 def rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:

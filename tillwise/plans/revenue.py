@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import distributions, health, pivots, pricing, sketches, summaries, trends
-from tillwise.plans.base import deliver, transactions
+from tillwise.plans.base import deliver, deliver_all, transactions
+from tillwise.scratch import materialize
 
 # The categories of the standard revenue grid.
 MAIN_CATEGORIES = (
@@ -36,9 +37,13 @@ def diagnostic_report(
 ) -> DataFrame:
     """Revenue by region and category, by month and by payment method."""
     tx = transactions(spark, data_dir)
-    deliver(output_dir, "region_category_pivot_discovered", pivots.revenue_pivot(tx))
-    deliver(output_dir, "region_drill_down", summaries.drill_down(tx))
-    return summaries.diagnostic_report(tx)
+    cells = materialize(summaries.finest_tallies(tx))
+    deliver_all(
+        output_dir,
+        region_category_pivot_discovered=pivots.pivot_tallies(cells),
+        region_drill_down=summaries.drill_down(tx, store=True),
+    )
+    return summaries.diagnostic_report(cells)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

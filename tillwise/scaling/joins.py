@@ -7,8 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillwise import settings
+from tillwise.functions.names import quoted
 
 _MIN_SALTS, _MAX_SALTS = 16, 1000
 
@@ -18,7 +20,7 @@ def join_groups(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
+    matches = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
@@ -33,6 +35,7 @@ def attach(
     keys: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = ("id",),
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join a lookup table that is probably small onto many rows.
 
@@ -44,46 +47,75 @@ def attach(
         return attach_row(rows, lookup)
     small = if_small(lookup)
     if small is None:
-        return salted_join(rows, lookup, keys, how, spread_by)
+        return salted_join(rows, lookup, keys, how, spread_by, counted_in)
     return join_groups(rows, F.broadcast(small), keys, how)
 
 
 def if_small(lookup: DataFrame) -> DataFrame | None:
-    """A computed copy of the table if it is within the broadcast limits, else ``None``."""
+    """A computed copy of the table if it is within the broadcast limits, else ``None``.
+
+    Rows and bytes are measured on the cluster. Of a table over a limit only one row is collected.
+    """
     spark = lookup.sparkSession
     max_rows = settings.BROADCAST_MAX_ROWS.value(spark)
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > settings.BROADCAST_MAX_BYTES.value(spark):
+    max_bytes = settings.BROADCAST_MAX_BYTES.value(spark)
+    row_bytes = " + ".join(map(_bytes_of, lookup.schema))
+    fits = f"count(*) OVER () <= {max_rows} AND sum({row_bytes}) OVER () <= {max_bytes}"
+    measured = lookup.limit(max_rows + 1).selectExpr("*", f"{fits} AS _fits")
+    head = measured.where("_fits OR monotonically_increasing_id() = 0").toArrow()
+    if not all(head["_fits"][:1].to_pylist()):
         return None
-    return spark.createDataFrame(head, lookup.schema)
+    return spark.createDataFrame(head.drop_columns("_fits"), lookup.schema)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    counted_in: str | None = None,
 ) -> DataFrame:
     """A shuffle join that scatters the frequent keys of ``rows`` over many tasks.
 
     Rows of a frequent key are told apart by the columns ``spread_by``, and only the lookup rows of
-    those keys are repeated.
+    those keys are repeated. If the lookup's column ``counted_in`` says how many rows have each key,
+    the rows need not be sampled to find them.
     """
-    ways = _ways_to_scatter(rows, keys)
+    ways = _ways_to_scatter(rows, lookup, keys, counted_in)
     return join_groups(
-        rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int")),
+        rows.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), ways).cast("int")),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")
 
 
-def _ways_to_scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _ways_to_scatter(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counted_in: str | None
+) -> Column:
     """Over how many tasks a row's key is spread, which affects only the balance.
 
-    Frequent keys come from a sketch of fixed size. In a stream any key may turn out frequent.
+    There are at most as many frequent keys as salts. In a stream any key may turn out frequent.
     """
     if rows.isStreaming:
         return F.lit(_MIN_SALTS)
     salts = min(max(settings.shuffle_partitions(rows.sparkSession), _MIN_SALTS), _MAX_SALTS)
-    fingerprint = F.xxhash64(*keys)
-    glimpse = rows.select(fingerprint.alias("key")).sample(0.01, seed=0)
-    (frequent,) = glimpse.freqItems(["key"], 1 / salts).first()
+    fingerprint = F.xxhash64(*map(quoted, keys))
+    if counted_in:
+        fair_share = lookup.agg(F.sum(counted_in) / salts).scalar()
+        found = lookup.where(F.col(counted_in) > fair_share).agg(F.collect_list(fingerprint))
+    else:
+        glimpse = rows.select(fingerprint.alias("key")).sample(0.01, seed=0)
+        found = glimpse.freqItems(["key"], 1 / salts)
+    (frequent,) = found.first()
     return F.when(fingerprint.isin(frequent), salts).otherwise(1)
+
+
+def _bytes_of(field: StructField) -> str:
+    """SQL for about how many bytes a value takes."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"4L + coalesce(octet_length({quoted(field.name)}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8L"
+    return f"4L + coalesce(octet_length(to_json({quoted(field.name)})), 0)"

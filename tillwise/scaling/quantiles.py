@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import once
+from tillwise.functions.names import listed, quoted
 from tillwise.scaling.joins import attach
 from tillwise.scaling.slices import Ordering
 from tillwise.scaling.windows import sliced_windows
@@ -29,24 +30,19 @@ def tile_end(tile: str, size: str, tiles: int) -> str:
 
 
 def with_tiles(
-    rows: DataFrame,
-    ordering: Ordering,
-    leads: Mapping[str, str],
-    tiles: int,
-    source: DataFrame | None = None,
+    rows: DataFrame, ordering: Ordering, leads: Mapping[str, str], tiles: int
 ) -> DataFrame:
     """Add one ``ntile(tiles)`` column per entry of ``leads``, without shuffling the rows.
 
     An entry maps the new column to the one of ``ordering.on`` that leads its order; those after it
     break ties, and the last must identify a row within its group. The last key of each tile is
-    selected, and rows are then compared with those keys. If ``rows`` only adds columns to a
-    cheaper table, pass that one as ``source``.
+    selected, and rows are then compared with those keys.
     """
     orders = {name: ordering.on[ordering.on.index(lead) :] for name, lead in leads.items()}
-    limits = _tile_limits(rows if source is None else source, ordering, orders, tiles)
+    limits = _tile_limits(rows, ordering, orders, tiles)
 
     def tile(name: str) -> str:
-        key = f"struct({', '.join(orders[name])})"
+        key = f"struct({listed(orders[name])})"
         return "1" + "".join(f" + if({key} > get({name}, {n}), 1, 0)" for n in range(tiles - 1))
 
     all_tiles = F.struct(*[F.expr(f"{tile(name)} AS {name}") for name in orders])
@@ -71,7 +67,8 @@ def doubled_medians(histogram: DataFrame, by: Sequence[str], value: str, name: s
         histogram, Ordering(by, [value]), identity=[*by, value], slices_per_task=_fineness(by)
     )
     middles = window.positions("count", wanted=holds_middle)
-    return middles.groupBy(*by).agg(F.expr(f"min({value}) + max({value}) AS {name}"))
+    doubled = F.min(quoted(value)) + F.max(quoted(value))
+    return middles.groupBy(*map(quoted, by)).agg(doubled.alias(name))
 
 
 def _fineness(by: Sequence[str]) -> int:
@@ -87,10 +84,11 @@ def _tile_limits(
     def stack_orders(table: DataFrame) -> DataFrame:
         """Each order becomes a group, with the columns it skips blanked: one selection does all."""
         skips = ", ".join(str(len(ordering.on) - len(order)) for order in orders.values())
+        on = map(quoted, ordering.on)
         return table.selectExpr("*", f"explode(array({skips})) AS _skip").selectExpr(
             "_skip",
-            *ordering.by,
-            *[f"if(_skip <= {n}, {name}, NULL) AS {name}" for n, name in enumerate(ordering.on)],
+            *map(quoted, ordering.by),
+            *[f"if(_skip <= {n}, {name}, NULL) AS {name}" for n, name in enumerate(on)],
         )
 
     def ends_a_tile(start: str, end: str, size: str) -> str:
@@ -99,7 +97,7 @@ def _tile_limits(
 
     def limits_of(order: Sequence[str]) -> str:
         skip = len(ordering.on) - len(order)
-        return f"collect_list(struct({', '.join(order)})) FILTER (WHERE _skip = {skip})"
+        return f"collect_list(struct({listed(order)})) FILTER (WHERE _skip = {skip})"
 
     (window,) = sliced_windows(
         rows,
@@ -110,6 +108,6 @@ def _tile_limits(
     )
     return (
         window.positions(wanted=ends_a_tile)
-        .groupBy(*ordering.by)
+        .groupBy(*map(quoted, ordering.by))
         .agg(*[F.expr(f"{limits_of(order)} AS {name}") for name, order in orders.items()])
     )

@@ -5,7 +5,8 @@ A group that receives several cuts is too large for one task and is *split* at t
 groups stay whole. So the same cuts serve any skew and any number of groups.
 
 The cuts become literals in the plan. A row's slice is then a pure function of the row, the same
-in every pass and after every task retry. The cuts decide the balance, never a result.
+in every pass and after every task retry. The cuts decide the balance, never a result. So they can
+be kept short: a cut holds only the hash of its group, and only the start of a long text.
 """
 
 from collections import Counter
@@ -14,10 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise import settings
 from tillwise.functions.evaluation import once
+from tillwise.functions.names import listed, quoted
+from tillwise.scratch import materialize
 
 SLICE = "_slice"
 SPLIT = "_split"
@@ -26,6 +29,7 @@ MAX_SLICES = 2**17
 
 _MIN_ROWS_PER_TASK = 75_000
 _SAMPLES_PER_SLICE = 16
+_CUT_TEXT_LENGTH = 64
 _EXACT_TIMES = (
     "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX', "
     "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
@@ -42,10 +46,6 @@ class Ordering:
     by: Sequence[str]
     on: Sequence[str]
 
-    @property
-    def columns(self) -> list[str]:
-        return [*self.by, *self.on]
-
 
 class Slicer:
     """Assigns rows to slices, given ascending cuts: each a ``group`` hash and a JSON ``key``."""
@@ -56,7 +56,8 @@ class Slicer:
         cuts_in = Counter(cut.group for cut in cuts)
         self._split_groups = [group for group, count in cuts_in.items() if count > 1]
         self._cuts = [cut.key for cut in cuts if cuts_in[cut.group] > 1]
-        self._key_type = StructType([schema[name] for name in ordering.columns])
+        types = ["bigint", *(schema[name].dataType.simpleString() for name in ordering.on)]
+        self._key_type = f"struct<{', '.join(f'k{n}: {kind}' for n, kind in enumerate(types))}>"
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SPLIT``, true in split groups, and ``SLICE``, which ascends with their order.
@@ -69,11 +70,12 @@ class Slicer:
         group_hash = _group_hash(self.ordering.by)
         is_split = f"{group_hash} IN ({groups})" if groups else "false"
         # Fields are made nullable like those of the cuts, or each comparison would cast the key.
-        fields = ", ".join(f"if({SPLIT}, {name}, NULL) AS {name}" for name in self.ordering.columns)
+        fields = [group_hash, *map(quoted, self.ordering.on)]
+        key = _key([f"if({SPLIT}, {field}, NULL)" for field in fields])
         searched = rows.selectExpr(
             "*",
             f"{is_split} AS {SPLIT}",
-            f"if({SPLIT}, struct({fields}), NULL) AS _key",
+            f"if({SPLIT}, {key}, NULL) AS _key",
             "0 AS _node",
         )
         # A binary search, one projection per level, that ends with the number of smaller cuts.
@@ -90,8 +92,7 @@ class Slicer:
     def _literal(self, cuts: list[str]) -> str:
         """SQL for an array of keys. The text is in hexadecimal, so that nothing needs escaping."""
         text = f"[{','.join(cuts)}]".encode().hex()
-        array_type = f"array<{self._key_type.simpleString()}>"
-        return f"from_json(string(X'{text}'), '{array_type}', {_EXACT_TIMES})"
+        return f"from_json(string(X'{text}'), 'array<{self._key_type}>', {_EXACT_TIMES})"
 
 
 def fit_slicers(
@@ -100,36 +101,66 @@ def fit_slicers(
     orderings: Sequence[Ordering],
     identity: Sequence[str],
     slices_per_task: int,
+    size: int,
 ) -> list[Slicer]:
-    """One slicer per ordering of the prepared table, all from a single sample.
+    """One slicer per ordering of the prepared table, all from one sample of its ``size`` rows.
 
     Rows are drawn by a hash of their ``identity`` columns. Unlike ``sample``, that filter moves
     below the parsing of the other columns. ``MAX_SLICES`` bounds the size of the sample.
     """
-    size = max(table.count(), 1)
-    tasks = min(max(size // _MIN_ROWS_PER_TASK, 1), settings.shuffle_partitions(table.sparkSession))
+    spark, schema = table.sparkSession, prepare(table).schema
+    if size < max(settings.SLICING_MIN_ROWS.value(spark), 1):
+        return [Slicer(ordering, schema, []) for ordering in orderings]
+    tasks = min(max(size // _MIN_ROWS_PER_TASK, 1), settings.shuffle_partitions(spark))
     slices = min(tasks * slices_per_task, MAX_SLICES)
-    wanted = _SAMPLES_PER_SLICE * max(slices, 64)
-    drawn = f"abs(double(xxhash64({', '.join(identity)}))) <= {2**63 * wanted / size:e}"
-    sample = prepare(table.where(drawn).limit(2 * wanted))
-
-    keys = {f"keys_{index}": ordering for index, ordering in enumerate(orderings)}
-    sorted_keys = sample.agg(
-        *[F.sort_array(F.collect_list(F.struct(*o.columns))).alias(k) for k, o in keys.items()]
+    wanted = min(_SAMPLES_PER_SLICE * max(slices, 64), size)
+    drawn = f"abs(double(xxhash64({listed(identity)}))) <= {2**63 * wanted / size:.17e}"
+    landmarks = _landmarks(prepare(table.where(drawn)), orderings, wanted, max(wanted // slices, 1))
+    return [
+        Slicer(ordering, schema, _evenly([row for row in landmarks if row.number == n], slices))
+        for n, ordering in enumerate(orderings)
+    ]
+
+
+def _landmarks(sample: DataFrame, orderings: Sequence[Ordering], size: int, step: int) -> list[Row]:
+    """Every ``step``-th key of the sample in each ordering. The sample is sorted across tasks."""
+    keys = {
+        f"key_{n}": _key([_group_hash(o.by), *(_shortened(sample.schema[name]) for name in o.on)])
+        for n, o in enumerate(orderings)
+    }
+    stacked = sample.selectExpr("*", f"explode(sequence(0, {len(keys) - 1})) AS _n").selectExpr(
+        "_n AS number",
+        *[f"if(_n = {n}, {key}, NULL) AS {name}" for n, (name, key) in enumerate(keys.items())],
+    )
+    tasks = size // _MIN_ROWS_PER_TASK + 1
+    if tasks > 1:
+        # Partitioning by range reads its input twice, which should not mean the whole table.
+        stacked = materialize(stacked)
+    return (
+        stacked.repartitionByRange(tasks, "number", *keys)
+        .sortWithinPartitions("number", *keys)
+        .where(f"monotonically_increasing_id() % {step} = {step // 2}")
+        .selectExpr(
+            "number",
+            f"coalesce({', '.join(f'{name}.k0' for name in keys)}) AS group",
+            f"coalesce({', '.join(f'to_json({name}, {_EXACT_TIMES})' for name in keys)}) AS key",
+        )
+        .collect()
     )
-    cuts = sorted_keys.selectExpr(*[_even_cuts(k, o, slices) for k, o in keys.items()]).first()
-    return [Slicer(ordering, sample.schema, found) for ordering, found in zip(orderings, cuts)]
 
 
-def _even_cuts(keys: str, ordering: Ordering, slices: int) -> str:
-    """SQL for the cuts that divide a sorted array of keys into equal slices."""
-    nth = f"get({keys}, int(n * size({keys}) div {slices}))"
-    group = _group_hash([f"key.{name}" for name in ordering.by])
-    return f"""
-        transform(array_compact(transform(sequence(1L, {slices - 1}L), n -> {nth})),
-                  key -> struct({group} AS group, to_json(key, {_EXACT_TIMES}) AS key))
-        """
+def _evenly(landmarks: Sequence[Row], slices: int) -> list[Row]:
+    return [landmarks[n * len(landmarks) // slices] for n in range(slices) if landmarks]
+
+
+def _key(fields: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{field} AS k{n}' for n, field in enumerate(fields))})"
+
+
+def _shortened(field: StructField) -> str:
+    is_text = isinstance(field.dataType, StringType)
+    return f"left({quoted(field.name)}, {_CUT_TEXT_LENGTH})" if is_text else quoted(field.name)
 
 
 def _group_hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(columns) or 0})"
+    return f"xxhash64({listed(columns) or 0})"

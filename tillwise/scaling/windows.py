@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.names import listed, quoted
 from tillwise.scaling.joins import join_groups
 from tillwise.scaling.slices import SLICE, SPLIT, Ordering, Prepare, Slicer, fit_slicers
 
@@ -43,13 +44,13 @@ class SlicedWindow:
         self._slicer = slicer
         self._sliced_source = slicer.assign(source)
         self._piece = (SLICE, *slicer.ordering.by)
-        self._on = ", ".join(slicer.ordering.on)
+        self._on = listed(slicer.ordering.on)
 
-        piece, group = ", ".join(self._piece), ", ".join([SPLIT, *slicer.ordering.by])
+        piece, group = listed(self._piece), listed([SPLIT, *slicer.ordering.by])
         self._in_group = f"PARTITION BY {group} ORDER BY {SLICE}"
         self._in_piece = f"PARTITION BY {piece} ORDER BY {self._on}"
         # Odd slices hold nothing but ties. Where ties ignore each other, they can be salted.
-        salt = f"{SLICE} % 2 * pmod(xxhash64({', '.join(identity)}), {slicer.count})"
+        salt = f"{SLICE} % 2 * pmod(xxhash64({listed(identity)}), {slicer.count})"
         self._in_salted_piece = f"PARTITION BY {piece}, {salt} ORDER BY {self._on}"
 
     def previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
@@ -132,7 +133,7 @@ class SlicedWindow:
         """Add the struct ``_carry``, which is null in groups that are not split."""
         pieces = (
             self._sliced_source.where(SPLIT)
-            .groupBy(SPLIT, *self._piece)
+            .groupBy(SPLIT, *map(quoted, self._piece))
             .agg(F.expr(f"{_struct(carry)} AS _carry"))
             .drop(SPLIT)
         )
@@ -145,13 +146,16 @@ def sliced_windows(
     prepare: Prepare = lambda table: table,
     identity: Sequence[str] = ("id",),
     slices_per_task: int = 8,
+    size: int | None = None,
 ) -> list[SlicedWindow]:
-    """One window per ordering of ``prepare(table)``. Counts and samples the table now, once.
+    """One window per ordering of ``prepare(table)``. Samples the table now, once.
 
     ``identity`` names columns that tell the table's rows apart and that ``prepare`` keeps. Slices
-    reach tasks by hash, so it takes several per task to even out the load.
+    reach tasks by hash, so it takes several per task to even out the load. The table is counted
+    unless its ``size`` is given.
     """
-    slicers = fit_slicers(table, prepare, orderings, identity, slices_per_task)
+    size = table.count() if size is None else size
+    slicers = fit_slicers(table, prepare, orderings, identity, slices_per_task, size)
     source = prepare(table)
     return [SlicedWindow(source, slicer, identity) for slicer in slicers]
 

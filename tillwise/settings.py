@@ -19,6 +19,9 @@ class Setting:
 BROADCAST_MAX_ROWS = Setting("spark.tillwise.broadcast.maxRows", 200_000)
 BROADCAST_MAX_BYTES = Setting("spark.tillwise.broadcast.maxBytes", 16 * 2**20)
 
+# A table of fewer rows fits one task however skewed it is, so its groups are never sliced.
+SLICING_MIN_ROWS = Setting("spark.tillwise.slicing.minRows", 100_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle starts out with, before adaptive execution merges any."""

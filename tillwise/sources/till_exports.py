@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import once
 from tillwise.functions.labels import first_match
+from tillwise.functions.money import finite
 from tillwise.schemas import LEDGER
 
 HEADER, OK, REJECTED = "header", "ok", "rejected"
@@ -13,7 +14,7 @@ HEADER, OK, REJECTED = "header", "ok", "rejected"
 # damaged line can cause neither backtracking nor deep recursion.
 _TEXT = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 _WHOLE = r"-?\d++|"
-_DECIMAL = r"-?\d{1,308}+(?:\.\d*+)?|-?\.\d++|"
+_DECIMAL = r"-?\d++(?:\.\d*+)?|-?\.\d++|"
 _FIELD_SHAPES = {
     "string": _TEXT,
     "integer": f'"(?:{_WHOLE})"|{_WHOLE}',
@@ -38,8 +39,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     written = {name: _unquoted(index) for index, name in enumerate(LEDGER.names)}
     typed = {field.name: written[field.name].try_cast(field.dataType) for field in LEDGER}
     fits = F.col("_fields").isNotNull()
-    for name in ("id", "quantity"):
-        fits &= F.col(name).isNotNull() | written[name].isNull()
+    for name in ("id", "unit_price", "quantity"):
+        fits &= finite(name).isNotNull() | written[name].isNull()
     return (
         lines.withColumn("_fields", once(F.when(text.rlike(rf"\A{_LINE_SHAPE}\z"), fields)))
         .withColumns(typed)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
 from tillwise.functions.stats import z_score
 from tillwise.jobs.ledger_table import LedgerTable
 from tillwise.operators import anomalies
@@ -116,7 +116,7 @@ class HourlyRevenue(StreamJob):
             if not self.totals.has_batch(batch_id):
                 hours = batch.groupBy("region", hour_start).agg(
                     F.expr("count_if(NOT is_late) AS transaction_count"),
-                    F.expr("sum(revenue_cents) FILTER (WHERE NOT is_late) AS cents"),
+                    total("if(is_late, NULL, revenue_cents)").alias("cents"),
                     F.expr("count_if(is_late) AS late_count"),
                 )
                 self.totals.add(hours, batch_id)
