@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tillwise.scratch import CHECKPOINT_DIR, materialize, materialized, scratch_root
+from tillwise.sources import versioned
 from tillwise.sources.layered import KeyedTable, LayeredTable
 from tillwise.sources.versioned import VersionedTable
 
@@ -76,6 +78,34 @@ def test_the_slower_of_two_writers_is_refused(spark, table, rows):
     assert contents(table.read()) == {("first", 1)}
 
 
+def test_the_newest_of_many_commits_is_found_in_few_steps(spark, table):
+    first = Path(table._commit_file(1)).read_text()
+    for number in range(2, 3001):
+        Path(table._commit_file(number)).write_text(first.replace(": 1,", f": {number},", 1))
+    reader = VersionedTable(spark, table.root)
+    reader._exists = Mock(wraps=reader._exists)
+    assert reader.latest().number == 3000 and reader._exists.call_count < 50
+
+
+def test_expiry_removes_only_unused_folders_of_this_run(spark, table, rows, monkeypatch):
+    superseded = table.plain_path()
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(versioned, "_OWN_WRITE_PREFIX", "write-earlier-")
+        table.replace(rows("('old', 1)"))
+    from_earlier_run = table.plain_path()
+    foreign = Path(table.root, "data", "notes.txt")
+    foreign.touch()
+    table.replace(rows("('a', 1), ('b', 2)"))
+    table.replace_partitions(rows("('a', 3)"), ["a"])
+
+    assert VersionedTable(spark, table.root).expire() == [from_earlier_run]
+    assert table.unused_folders() == [from_earlier_run]
+    assert foreign.exists() and not Path(superseded).exists()
+    assert contents(table.read()) == {("a", 3), ("b", 2)}
+    with pytest.raises(ValueError, match="piecemeal"):
+        table.plain_path()
+
+
 def test_layers_are_merged_in_tiers(spark, tmp_path, rows):
     table = LayeredTable(spark, str(tmp_path), fan_in=2)
     for batch_id in range(6):
@@ -92,7 +122,6 @@ def test_a_keyed_table_keeps_the_newest_rows_through_merges(spark, tmp_path, row
     for batch_id, values in enumerate(batches):
         table.add(rows(values), batch_id)
     assert contents(table.read()) == {("a", 2), (None, 3), ("b", 4), ("c", 1)}
-    assert contents(table.lookup(rows("('a', 0), (NULL, 0), ('z', 0)"))) == {("a", 2), (None, 3)}
     assert contents(table.last_batch()) == {("b", 4)}
 
 

@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.output:
             table = report_table(spark, args.output, args.query)
             table.replace(result)
-            _log.info("Stored %s in %s", args.query, *table.locations())
+            _log.info("Stored %s in %s", args.query, table.plain_path())
             result = table.read()
         result.show(args.rows, truncate=40)
     except (SchemaMismatch, VerificationFailed, PySparkException) as failure:

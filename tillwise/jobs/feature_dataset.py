@@ -5,21 +5,50 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import money, total
 from tillwise.operators.quality import PASSED, verdict
-from tillwise.sources.versioned import VersionedTable
+from tillwise.sources.partitioned import read_plain
+from tillwise.sources.versioned import Check, VerificationFailed, VersionedTable
 
+LISTED_COLUMNS = ("id", "transaction_id", "customer", "category", "revenue", "event_time", "region")
 
-def write_partitioned(features: DataFrame, path: str, by: str = "region") -> None:
-    """Replace the whole dataset, so that a region which no longer occurs vanishes from it.
 
-    Each task writes its own file per region. Shuffling by region first would leave a few tasks
-    with all the work.
+def write_partitioned(
+    features: DataFrame, path: str, by: str = "region", check: Check | None = None
+) -> str:
+    """Replace the whole dataset, and return the one folder that any Parquet reader can open.
+
+    A region which no longer occurs vanishes. Each task writes its own file per region, since
+    shuffling by region first would leave a few tasks with all the work.
+    """
+    table = VersionedTable(features.sparkSession, path, partition_by=by)
+    table.replace(features, check)
+    return table.plain_path()
+
+
+def publish(features: DataFrame, path: str, by: str = "region", expire: bool = False) -> str:
+    """:func:`write_partitioned`, committed only if every row reads back.
+
+    With ``expire``, the copies that this run wrote there before are removed afterwards.
     """
-    VersionedTable(features.sparkSession, path, partition_by=by).replace(features)
 
+    def has_every_row(written: DataFrame) -> None:
+        if (found := written.count()) != (expected := features.count()):
+            raise VerificationFailed(f"{found} rows read back instead of {expected}")
 
-def read_partitioned(spark: SparkSession, path: str, *only: str | None) -> DataFrame:
-    """The dataset, or ``only`` some regions' folders. The region comes from the folder name."""
-    return VersionedTable(spark, path).read(partitions=only or None)
+    published = write_partitioned(features, path, by, has_every_row)
+    if expire:
+        VersionedTable(features.sparkSession, path).expire()
+    return published
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, *only: str | None, by: str = "region"
+) -> DataFrame:
+    """The dataset, or ``only`` some regions' folders. The region comes from the folder name.
+
+    ``path`` is what :func:`write_partitioned` was given, or any ordinary partitioned dataset.
+    """
+    table = VersionedTable(spark, path)
+    return table.read(only or None) if table.latest() else read_plain(spark, path, by, only or None)
 
 
 def verify_partitions(written: DataFrame, read: DataFrame, by: str = "region") -> DataFrame:

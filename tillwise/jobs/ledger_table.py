@@ -1,85 +1,168 @@
 """The stored ledger, kept current by merging the change feed into it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.changes import deciding_changes
 from tillwise.schemas import LEDGER_COLUMNS
 from tillwise.scratch import materialized
-from tillwise.sources.versioned import VersionedTable
+from tillwise.sources.versioned import Version, VersionedTable
 
-MAX_BUCKETS = 8192
+MAX_INITIAL_BUCKETS = 4096
+PENDING = -1
 
-_MIN_BUCKETS = 12
-_RANGES_PER_BUCKET = 8
+_MIN_BUCKETS = 8
+_STORED = (*LEDGER_COLUMNS, "last_change_id", "is_void")
 
 
 class LedgerTable:
-    """The ledger in buckets of consecutive ids.
+    """The ledger in equally full buckets of consecutive ids, and the changes still pending.
+
+    A merge appends only the rows that its messages change, and readers lay those over the buckets.
+    Once they amount to ``fold_share`` of the ledger, the next merge first folds them into the
+    buckets they touch, so a change pays for a bounded number of rewritten rows.
 
-    Ids are load numbers and changes reach back only a few months, so a merge rewrites the last few
-    buckets and leaves the bulk of the history alone. A voided row stays as a tombstone with its
-    ``last_change_id``, so that an older message which arrives later cannot revive it.
+    A voided row stays as a tombstone with its ``last_change_id``, so that an older message which
+    arrives later cannot revive it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, fold_share: float = 0.1, max_deltas: int = 16
+    ):
         self.table = VersionedTable(spark, root, partition_by="bucket")
+        self._fold_share = fold_share
+        self._max_deltas = max_deltas
 
     def create(self, ledger: DataFrame, rows_per_bucket: int = 5_000_000) -> None:
         """Store the initial ledger, unless the table exists already."""
         if self.table.latest():
             return
-        rows, first, last = ledger.agg(F.count("*"), F.min("id"), F.max("id")).first()
-        buckets = min(max(rows // rows_per_bucket, _MIN_BUCKETS), MAX_BUCKETS // 2)
-        span = (last - first) // buckets + 1 if rows else rows_per_bucket
-        stored = ledger.select(
-            *LEDGER_COLUMNS,
-            F.lit(None).cast("long").alias("last_change_id"),
-            F.lit(False).alias("is_void"),
-            _bucket(span),
+        rows = ledger.count()
+        buckets = min(max(rows // rows_per_bucket, _MIN_BUCKETS), MAX_INITIAL_BUCKETS)
+        borders = _quantiles(ledger, buckets)
+        stored = ledger.selectExpr(
+            *LEDGER_COLUMNS, "bigint(NULL) AS last_change_id", "false AS is_void"
+        )
+        self.table.replace(
+            _gathered(_with_bucket(stored, borders)),
+            borders=borders,
+            bucket_rows=max(rows_per_bucket, rows // buckets),
+            size=rows,
+            deltas=[],
         )
-        self.table.replace(_in_id_ranges(stored, span), span=span)
 
     def merge(self, feed: DataFrame) -> None:
         """Apply messages. If none is newer than its stored row, nothing is written."""
-        span = self.table.note("span")
-        bucket = _bucket(span)
+        version = self.table.latest()
         applied = (
-            self.table.read(_buckets_in(feed.select(bucket)))
+            self.table.read([PENDING, *_buckets_of(feed, version)])
             .where("last_change_id IS NOT NULL")
-            .selectExpr("id", "last_change_id AS applied_id")
+            .join(feed.select("id").distinct(), "id", "semi")
+            .groupBy("id")
+            .agg(F.max("last_change_id").alias("applied_id"))
         )
         unapplied = (
             deciding_changes(feed)
             .join(applied, "id", "left")
             .where("applied_id IS NULL OR applied_id < last_change_id")
-            .select(*LEDGER_COLUMNS, "last_change_id", "is_void", bucket)
         )
-        with materialized(unapplied) as newer:
-            if touched := _buckets_in(newer):
-                merged = self.table.read(touched).join(newer, "id", "anti").unionByName(newer)
-                self.table.replace_partitions(_in_id_ranges(merged, span), touched)
+        with materialized(unapplied.select(*_STORED)) as newer:
+            if count := newer.count():
+                self._compact()
+                deltas = [*self.table.note("deltas"), count]
+                self.table.append(newer.withColumn("bucket", F.lit(PENDING)), deltas=deltas)
 
     def read(self) -> DataFrame:
         """The surviving rows, each with the message that last changed it, if any."""
-        return surviving(self.table.read())
+        return _surviving(self._resolved(self.table.latest()))
+
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ids merged after a version: as they were then, and as they are now."""
+        versions = [self.table.version(n) for n in range(number, self.table.latest().number + 1)]
+        appended = [
+            new.folders[-1]
+            for old, new in zip(versions, versions[1:])
+            if len(new.notes["deltas"]) > len(old.notes["deltas"])
+        ]
+        ids = self.table.read_folders(appended).select("id")
+        return tuple(_surviving(self._resolved(versions[end], ids)) for end in (0, -1))
+
+    def _resolved(self, version: Version, ids: DataFrame | None = None) -> DataFrame:
+        """One row per id, tombstones included. With ``ids``, only their buckets are read."""
+        every_bucket = range(len(version.notes["borders"]) + 1)
+        base = self.table.read(every_bucket if ids is None else _buckets_of(ids, version), version)
+        pending = self.table.read([PENDING], version)
+        if ids is not None:
+            base, pending = (rows.join(ids, "id", "semi") for rows in (base, pending))
+        return _overlaid(base, pending, len(version.notes["deltas"]))
+
+    def _compact(self) -> None:
+        deltas = self.table.note("deltas")
+        if sum(deltas) > self._fold_share * self.table.note("size"):
+            self._fold()
+        elif len(deltas) >= self._max_deltas:
+            # Only deltas of like size are combined, so a large one is not written again and again.
+            count = 2
+            while count < len(deltas) and deltas[-count - 1] <= sum(deltas[-count:]):
+                count += 1
+            combined = [*deltas[:-count], sum(deltas[-count:])]
+            self.table.rewrite_newest(count, _newest_per_id, deltas=combined)
+
+    def _fold(self) -> None:
+        """Rewrite the buckets with pending changes. New ids fill the last, which is then split."""
+        version, pending = self.table.latest(), self.table.read([PENDING])
+        notes, touched = version.notes, _buckets_of(pending, version)
+        base, borders = self.table.read(touched), notes["borders"]
+        folded = _overlaid(base, pending, len(notes["deltas"]))
+        last = _with_bucket(folded, borders).where(F.col("bucket") == len(borders))
+        if (buckets := last.count() // notes["bucket_rows"]) > 1:
+            borders = sorted({*borders, *_quantiles(last, buckets)})
+        self.table.replace_partitions(
+            _gathered(_with_bucket(folded, borders)),
+            [PENDING, *touched, *range(len(notes["borders"]) + 1, len(borders) + 1)],
+            borders=borders,
+            size=notes["size"] + folded.count() - base.count(),
+            deltas=[],
+        )
+
+
+def _overlaid(base: DataFrame, pending: DataFrame, deltas: int) -> DataFrame:
+    if deltas:
+        newest = _newest_per_id(pending) if deltas > 1 else pending
+        base = base.join(pending.select("id"), "id", "anti").unionByName(newest)
+    return base.select(*_STORED)
+
+
+def _newest_per_id(rows: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("last_change_id")))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _surviving(stored: DataFrame) -> DataFrame:
+    return stored.where("NOT is_void").drop("is_void")
 
 
-def surviving(stored: DataFrame) -> DataFrame:
-    """Stored ledger rows without the tombstones and the bookkeeping columns."""
-    return stored.where("NOT is_void").select(*LEDGER_COLUMNS, "last_change_id")
+def _quantiles(rows: DataFrame, buckets: int) -> list[float]:
+    """The ids that divide the rows evenly, however far a few of them lie from the rest."""
+    fractions = [number / buckets for number in range(1, buckets)]
+    (ids,) = rows.agg(F.percentile_approx("id", fractions, 20 * buckets)).first()
+    return sorted(set(map(float, ids or [0])))
 
 
-def _bucket(span: int) -> Column:
-    """Bucket numbers wrap around, so that no spread of ids can make too many folders."""
-    return F.expr(f"int(pmod(id div {span}, {MAX_BUCKETS})) AS bucket")
+def _with_bucket(rows: DataFrame, borders: Sequence[float]) -> DataFrame:
+    search = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="id", outputCol="_found")
+    return search.transform(rows).withColumn("bucket", F.expr("int(_found)")).drop("_found")
 
 
-def _in_id_ranges(rows: DataFrame, span: int) -> DataFrame:
-    """Gather neighbouring ids, so that a bucket is written by several tasks, but not by all."""
-    ranged = rows.withColumn("id_range", F.expr(f"id div {max(span // _RANGES_PER_BUCKET, 1)}"))
-    return ranged.hint("rebalance", "id_range").drop("id_range")
+def _buckets_of(rows: DataFrame, version: Version) -> list[int]:
+    buckets = _with_bucket(rows.select("id"), version.notes["borders"])
+    return [bucket for (bucket,) in buckets.select("bucket").distinct().collect()]
 
 
-def _buckets_in(rows: DataFrame) -> list[int]:
-    return [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each bucket to a task of its own, or to several if it is large."""
+    return rows.hint("rebalance", "bucket")

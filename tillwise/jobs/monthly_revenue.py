@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money
+from tillwise.functions.money import LARGEST_EXACT_CENTS, money
 from tillwise.functions.times import month_label, month_of
-from tillwise.jobs.ledger_table import LedgerTable, surviving
+from tillwise.jobs.ledger_table import LedgerTable
 from tillwise.operators.enrichment import enrich
 from tillwise.operators.tallies import tally
 from tillwise.scratch import materialized
 from tillwise.sources.versioned import VersionedTable
 
-_SUMS = ("cents", "priced_count", "transaction_count")
+_KEYS = ("region", "month", "magnitude")
+_SUMS = ("coarse", "fine", "priced_count", "transaction_count")
 
 
 class MonthlyRevenue:
     """Totals with one folder per month, derived from a stored ledger.
 
-    The totals record which version of the ledger they reflect. To catch up, the buckets replaced
+    The totals record which version of the ledger they reflect. To catch up, the rows changed
     since then are subtracted and their replacements added. A stop between the ledger's commit and
     the totals' is therefore repaired by the next batch, and a replayed batch changes nothing.
     """
@@ -40,35 +41,45 @@ class MonthlyRevenue:
 
     def catch_up(self) -> None:
         """Rewrite the months whose totals differ in the ledger's newest version."""
-        stored = self.ledger.table
-        old, new = stored.version(self.totals.note("ledger_version")), stored.latest()
-        if old.number == new.number:
+        reflected, newest = self.totals.note("ledger_version"), self.ledger.table.latest().number
+        if reflected == newest:
             return
-        added = _sums(surviving(stored.read_difference(new, old)))
-        removed = _sums(surviving(stored.read_difference(old, new)), sign=-1)
+        before, after = self.ledger.changes_since(reflected)
+        added, removed = _sums(after), _sums(before, sign=-1)
         differs = " OR ".join(f"{name} != 0" for name in _SUMS)
         with materialized(_add(added, removed).where(differs)) as deltas:
             months = [month for (month,) in deltas.select("month").distinct().collect()]
             updated = _add(self.totals.read(months), deltas).where("transaction_count > 0")
-            self.totals.replace_partitions(_by_month(updated), months, ledger_version=new.number)
+            self.totals.replace_partitions(_by_month(updated), months, ledger_version=newest)
 
     def read(self) -> DataFrame:
         """Revenue and transactions per region and month; the month of undated rows is null."""
-        revenue = F.when(F.col("priced_count") > 0, money("cents")).alias("total_revenue")
-        return self.totals.read().select("region", "month", revenue, "transaction_count")
+        cents = F.expr("sum(coarse + fine) FILTER (WHERE priced_count > 0)")
+        return (
+            self.totals.read()
+            .groupBy("region", "month")
+            .agg(
+                money(cents).alias("total_revenue"),
+                F.sum("transaction_count").alias("transaction_count"),
+            )
+        )
 
 
 def _sums(ledger: DataFrame, sign: int = 1) -> DataFrame:
-    return tally(enrich(ledger), "region", month_of().alias("month")).select(
+    """Amounts too large to add exactly are kept apart, so that correcting one leaves no trace."""
+    size = "abs(revenue_cents)"
+    magnitude = F.expr(f"if({size} > {LARGEST_EXACT_CENTS}, rint(log2({size})), 0) AS magnitude")
+    return tally(enrich(ledger), "region", month_of().alias("month"), magnitude).select(
         "region",
         month_label("month").alias("month"),
+        "magnitude",
         *[F.expr(f"{sign} * coalesce({name}, 0) AS {name}") for name in _SUMS],
     )
 
 
 def _add(left: DataFrame, right: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _SUMS]
-    return left.unionByName(right).groupBy("region", "month").agg(*sums)
+    return left.unionByName(right).groupBy(*_KEYS).agg(*sums)
 
 
 def _by_month(totals: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def deliver(output_dir: str | None, name: str, rows: DataFrame) -> VersionedTabl
     """Store a table that accompanies a query's result, replacing the earlier one."""
     table = VersionedTable(rows.sparkSession, job_folder(rows.sparkSession, output_dir, name))
     table.replace(rows)
-    _log.info("Stored %s under %s", name, table.root)
+    _log.info("Stored %s in %s", name, *table.locations())
     return table
 
 

@@ -1,6 +1,7 @@
 """Reading input tables under their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. For
+batch queries it may also be a table that a job of this library stored.
 """
 
 from collections.abc import Mapping
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
+from tillwise.sources.versioned import VersionedTable
 
 LEDGER_TABLE = "retail_transactions"
 FEED_TABLE = "transaction_feed"
@@ -63,7 +65,8 @@ def load_transactions(
 
 def read_table(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     """Read and check a table. Imposing the schema instead would turn a lost column into nulls."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), schema)
+    stored = VersionedTable(spark, table_path(data_dir, table))
+    return conform(stored.read() if stored.latest() else spark.read.parquet(stored.root), schema)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.scaling.joins import join_groups
 from tillwise.sources.versioned import VersionedTable
 
 _BATCH = "_batch"
@@ -16,11 +15,15 @@ class LayeredTable:
 
     Whenever ``fan_in`` layers of the same tier have piled up, they are merged into one of the next
     tier. Both the number of layers and how often a row is rewritten grow only logarithmically.
+    Files are ``sorted_by`` some columns, so that a filter on those skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fan_in: int = 8):
+    def __init__(
+        self, spark: SparkSession, root: str, fan_in: int = 8, sorted_by: Sequence[str] = ()
+    ):
         self.layers = VersionedTable(spark, root)
         self._fan_in = fan_in
+        self._sorted_by = tuple(sorted_by)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch is stored already, as after a stop just before its checkpoint."""
@@ -35,9 +38,11 @@ class LayeredTable:
         tiers = self.layers.note("tiers", [])
         while len(tiers) >= self._fan_in and tiers[-self._fan_in] == tiers[-1]:
             tiers = [*tiers[: -self._fan_in], tiers[-1] + 1]
-            self.layers.rewrite_newest(self._fan_in, self._merged, tiers=tiers)
+            self.layers.rewrite_newest(
+                self._fan_in, lambda layers: self._sorted(self._merged(layers)), tiers=tiers
+            )
         stamped = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-        self.layers.append(stamped, batch=batch_id, tiers=[*tiers, 0])
+        self.layers.append(self._sorted(stamped), batch=batch_id, tiers=[*tiers, 0])
 
     def read(self) -> DataFrame:
         """The table as of its latest batch."""
@@ -47,6 +52,9 @@ class LayeredTable:
         """The rows that the latest batch added."""
         return self.layers.read_newest(1).drop(_BATCH)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows if len(self.layers.locations()) == 1 else self._combine(rows)
 
@@ -62,11 +70,6 @@ class KeyedTable(LayeredTable):
         super().__init__(spark, root, fan_in)
         self._keys = tuple(keys)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        rows = join_groups(self.layers.read(), wanted.select(*self._keys), self._keys, "semi")
-        return self._merged(rows).drop(_BATCH)
-
     def _combine(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -85,8 +88,9 @@ class TotalsTable(LayeredTable):
         keys: Sequence[str],
         merges: Mapping[str, str],
         fan_in: int = 8,
+        sorted_by: Sequence[str] = (),
     ):
-        super().__init__(spark, root, fan_in)
+        super().__init__(spark, root, fan_in, sorted_by)
         self._keys = tuple(keys)
         self._merges = {**merges, _BATCH: "max"}
 

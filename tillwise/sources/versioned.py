@@ -4,29 +4,32 @@ Overwriting a Parquet folder in place destroys the old data before the new is co
 read from the folder it writes. So every write goes to a new folder, and a small commit file then
 lists the folders that make up the table::
 
-    <root>/_data/write=<id>/[<column>=<value>/]part-*.parquet
+    <root>/data/write-<id>/[<column>=<value>/]part-*.parquet
     <root>/_commits/00000007.json
 
-A job that stops midway commits nothing, and readers keep seeing the previous version. Nothing is
-ever deleted here; :meth:`VersionedTable.unused_folders` lists what a retention job may expire.
+Each ``write-<id>`` folder is an ordinary Parquet dataset. A job that stops midway commits nothing,
+and readers keep seeing the previous version. Only :meth:`VersionedTable.expire` deletes anything.
 A table has one writer at a time.
 """
 
 import json
-import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import groupby
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwise.scratch import hadoop_path
+from tillwise.sources.partitioned import NULL_FOLDER, holding, scan, subfolders
 
-_WRITE_COLUMN = "write"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_PREFIX = "write-"
+
+# Marks the folders that this process writes. It never removes any others.
+_OWN_WRITE_PREFIX = f"{_WRITE_PREFIX}{uuid.uuid4().hex}-"
 
 # Looks at newly written rows before they are committed, and raises to prevent the commit.
 Check = Callable[[DataFrame], None]
@@ -59,14 +62,19 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by
-        self._data = f"{self.root}/_data"
+        self._data = f"{self.root}/data"
         self._latest: Version | None = None
 
     def latest(self) -> Version | None:
         """The newest committed version, or ``None`` if the table was never written."""
         known = number = self._latest.number if self._latest else 0
-        while self._exists(self._commit_file(number + 1)):
-            number += 1
+        # Versions have no gaps, so the step doubles while it finds one and halves when it does not.
+        step = 1
+        while step:
+            if self._exists(self._commit_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
         if number > known:
             self._latest = self.version(number)
         return self._latest
@@ -85,41 +93,65 @@ class VersionedTable:
         version = self.latest()
         return version.notes.get(name, default) if version else default
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The newest version. With ``partitions``, other folders are not even listed."""
-        version = self._required()
-        folders = version.folders
-        if partitions is not None:
-            folders = _folders_of(folders, partitions)
-        return self._scan(folders, version.schema)
+    def read(
+        self, partitions: Collection[Any] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """A version, by default the newest. With ``partitions``, other folders are not listed."""
+        version = version or self._required()
+        return self._scan(holding(version.folders, partitions), version.schema)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of this or an earlier version."""
+        return self._scan(folders, self._required().schema)
 
     def read_newest(self, count: int) -> DataFrame:
         """The rows of the ``count`` last appended folders."""
-        version = self._required()
-        return self._scan(version.folders[-count:], version.schema)
-
-    def read_difference(self, version: Version, other: Version) -> DataFrame:
-        """The rows in those folders of ``version`` that ``other`` does not share."""
-        return self._scan(sorted(set(version.folders) - set(other.folders)), version.schema)
+        return self.read_folders(self._required().folders[-count:])
 
     def locations(self) -> list[str]:
-        """The newest version's plain Parquet folders, for readers outside this library."""
+        """The folders that hold the newest version's files."""
         return [f"{self._data}/{folder}" for folder in self._required().folders]
 
+    def plain_path(self) -> str:
+        """One path at which any Parquet reader finds the table, if it was written in one go."""
+        writes = set(map(_write_of, self._required().folders))
+        if len(writes) != 1 or set(self._folders_in(*writes)) != set(self._required().folders):
+            raise ValueError(f"{self.root} was changed piecemeal; replace it to get a single path")
+        return f"{self._data}/{writes.pop()}"
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, which the newest does not need."""
         used = set(self._required().folders)
+        in_use = set(map(_write_of, used))
         return [
             f"{self._data}/{folder}"
-            for write in self._subfolders(self._data)
-            for folder in self._folders_in(write) or [write]
+            for write in subfolders(self.spark, self._data, _WRITE_PREFIX)
+            for folder in (self._folders_in(write) if write in in_use else [write])
             if folder not in used
         ]
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
+    def expire(self) -> list[str]:
+        """Remove the unused folders that this run wrote, and return those that other runs left.
+
+        Call it only when no reader still needs an earlier version.
+        """
+        unused, own = self.unused_folders(), f"{self._data}/{_OWN_WRITE_PREFIX}"
+        for folder in unused:
+            if folder.startswith(own):
+                fs, path = hadoop_path(self.spark, folder)
+                fs.delete(path, True)
+        return [folder for folder in unused if not folder.startswith(own)]
+
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        base = self.latest() or _UNWRITTEN
-        self._commit(base, rows.schema, self._write(rows), notes)
+        base, written = self.latest() or _UNWRITTEN, self._write(rows)
+        if not written:
+            # Spark writes no file for no partitions, but a plain reader needs one for the schema.
+            written = [f"{_new_write()}/{self.partition_by}={NULL_FOLDER}"]
+            rows.drop(self.partition_by).limit(0).write.parquet(f"{self._data}/{written[0]}")
+        if check:
+            check(self._scan(written, rows.schema.jsonValue()))
+        self._commit(base, rows.schema, written, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table."""
@@ -139,17 +171,17 @@ class VersionedTable:
         """Replace these partitions by ``rows``. One left without rows vanishes; others stay."""
         base = self.latest() or _UNWRITTEN
         written = self._write(rows) if partitions else []
-        if stray := set(written) - set(_folders_of(written, partitions)):
+        if stray := set(written) - set(holding(written, partitions)):
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(stray)}")
         if check:
             check(self._scan(written, rows.schema.jsonValue()))
-        kept = sorted(set(base.folders) - set(_folders_of(base.folders, partitions)))
+        kept = sorted(set(base.folders) - set(holding(base.folders, partitions)))
         self._commit(base, rows.schema, kept + written, notes)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
+        write = _new_write()
         rows.write.parquet(f"{self._data}/{write}", partitionBy=self.partition_by)
-        return self._folders_in(write)
+        return self._folders_in(write) if self.partition_by else [write]
 
     def _commit(
         self, base: Version, schema: StructType, folders: list[str], notes: dict[str, Any]
@@ -167,16 +199,16 @@ class VersionedTable:
             raise RuntimeError(f"Another writer committed version {version.number} of {self.root}")
         self._latest = version
 
-    def _scan(self, folders: list[str], stored_schema: dict[str, Any]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], stored_schema: dict[str, Any]) -> DataFrame:
+        """Spark reads partition values below one base only, so each partitioned write is a scan."""
         schema = StructType.fromJson(stored_schema)
-        if not folders:
-            return self.spark.read.schema(schema).parquet()
-        return (
-            self.spark.read.schema(StructType([*schema, StructField(_WRITE_COLUMN, StringType())]))
-            .option("basePath", self._data)
-            .parquet(*[_without_globbing(f"{self._data}/{folder}") for folder in folders])
-            .selectExpr(*["`" + name.replace("`", "``") + "`" for name in schema.names])
-        )
+        if not any("/" in folder for folder in folders):
+            return scan(self.spark, self._data, folders, schema)
+        scans = [
+            scan(self.spark, f"{self._data}/{write}", [f.partition("/")[2] for f in own], schema)
+            for write, own in groupby(sorted(folders), _write_of)
+        ]
+        return reduce(DataFrame.union, scans)
 
     def _required(self) -> Version:
         version = self.latest()
@@ -185,14 +217,9 @@ class VersionedTable:
         return version
 
     def _folders_in(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        return [f"{write}/{name}" for name in self._subfolders(f"{self._data}/{write}")]
-
-    def _subfolders(self, location: str) -> list[str]:
-        fs, path = hadoop_path(self.spark, location)
-        names = (status.getPath().getName() for status in fs.listStatus(path))
-        return sorted(name for name in names if "=" in name)
+        names = subfolders(self.spark, f"{self._data}/{write}", prefix="")
+        partitions = [f"{write}/{name}" for name in names if "=" in name]
+        return partitions if partitions or self.partition_by else [write]
 
     def _exists(self, location: str) -> bool:
         fs, path = hadoop_path(self.spark, location)
@@ -202,10 +229,9 @@ class VersionedTable:
         return f"{self.root}/_commits/{number:08d}.json"
 
 
-def _folders_of(folders: list[str], partitions: Collection[Any]) -> list[str]:
-    wanted = {_NULL_FOLDER if value in (None, "") else str(value) for value in partitions}
-    return [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
+def _new_write() -> str:
+    return _OWN_WRITE_PREFIX + uuid.uuid4().hex[:16]
 
 
-def _without_globbing(location: str) -> str:
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
