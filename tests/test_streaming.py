@@ -11,11 +11,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, column, purchase, write_table
+from tests.support import assert_matches_sql, column, frame, purchase, write_table
 from tillwise import schemas
 from tillwise.plans.catalog import all_queries
+from tillwise.sources.inputs import SchemaMismatch
 from tillwise.streaming.base import stream_feed, stream_ledger
-from tillwise.streaming.customers import LatestPurchaseChange, LiveRfmValues, ShoppingVisits
+from tillwise.streaming.customers import (
+    LatestPurchaseChange,
+    LiveRfmValues,
+    PurchaseBursts,
+    ShoppingVisits,
+)
 from tillwise.streaming.feed import HourlyRevenue
 from tillwise.streaming.regions import LiveRegionHealth
 
@@ -77,6 +83,7 @@ def test_restarts_and_replays_lose_and_repeat_nothing(results, awkward_dir, name
     [
         ("stream_region_health", LiveRegionHealth, stream_ledger, "scoreboard"),
         ("stream_hourly_region_revenue", HourlyRevenue, stream_feed, "totals.layers"),
+        ("stream_purchase_bursts", PurchaseBursts, stream_ledger, "alerts.layers"),
     ],
 )
 def test_a_crash_between_the_two_commits_of_a_batch(
@@ -154,3 +161,33 @@ def test_messages_over_a_day_late_are_stored_apart(spark, tmp_path):
     totals = job.catch_up(stream_feed(spark, str(tmp_path)))
     assert totals.collect() == [("North", datetime(2025, 3, 9, 2), 1, 10.0, 1)]
     assert column(job.late_messages.read(), "change_id") == [1]
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    unfit = frame(spark, [purchase(1)]).drop("unit_price")
+    unfit.write.parquet(str(tmp_path / "retail_transactions.parquet"))
+    with pytest.raises(SchemaMismatch, match="unit_price is missing"):
+        all_queries()["stream_rfm_values"](spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("job_type, touched", [(LatestPurchaseChange, 1), (LiveRegionHealth, 2)])
+def test_a_one_row_batch_reads_only_its_own_keys(spark, tmp_path, arrive, job_type, touched):
+    job = job_type(spark, str(tmp_path / "job"))
+    job.catch_up(arrive(*[purchase(id, customer=f"Customer {id}") for id in range(1, 300)]))
+    query = job.start(arrive(purchase(300, customer="Customer 7")))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal >= 299 and state.numRowsUpdated == touched
+    assert state.customMetrics["rocksdbGetCount"] <= 3 * touched
+
+
+def test_a_late_purchase_completes_a_burst_without_any_state(spark, tmp_path, arrive):
+    def by_card(id, time):
+        return purchase(id, timestamp=f"2025-{time}:00", payment_method="credit_card")
+
+    job = PurchaseBursts(spark, str(tmp_path / "job"))
+    four = [by_card(id, "03-09 00:04") for id in range(1, 5)]
+    assert job.catch_up(arrive(*four, by_card(5, "12-01 10:00"))).isEmpty()
+    alerts = job.catch_up(arrive(by_card(6, "03-08 23:55")))
+    assert alerts.collect() == [("Ada", datetime(2025, 3, 8, 23, 55), 5, 50.0)]
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()

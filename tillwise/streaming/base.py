@@ -5,12 +5,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
-from tillwise.sources.inputs import FEED_TABLE, LEDGER_TABLE, table_path
+from tillwise.sources.inputs import FEED_TABLE, LEDGER_TABLE, conform, table_path
 
 # Without a watermark state is never evicted, so it must not live on the heap.
 _STATE_ON_DISK = {
@@ -75,14 +76,24 @@ def _stream_table(
     spark: SparkSession, data_dir: str, table: str, schema: StructType, files_per_batch: int | None
 ) -> DataFrame:
     """Batches are bounded, so that a backlog is worked off in steps that each get checkpointed."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(_stored_schema(spark, table_path(data_dir, table)) or schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
     # A file stream wants a folder or a pattern. Braces make the name a pattern that fits both.
-    return reader.parquet(table_path(data_dir, "{" + table + "}"))
+    return conform(reader.parquet(table_path(data_dir, "{" + table + "}")), schema)
+
+
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The files' own schema, if any have arrived. An imposed one would hide a missing column."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as failure:
+        if failure.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 @contextmanager

@@ -1,21 +1,33 @@
 """Streaming jobs that follow each customer's purchases.
 
-Aggregations combine rows within each task before the shuffle, so a shared till account with a
+Rows are combined within each task before the shuffle, so a shared till account with a
 large part of all purchases reaches its state as a handful of rows.
 """
 
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
+from tillwise.functions.times import date_of
 from tillwise.operators import rfm
 from tillwise.operators.enrichment import enrich, having
 from tillwise.operators.histories import with_trend
 from tillwise.operators.rankings import TIME_ORDER
+from tillwise.scaling.joins import join_groups
 from tillwise.sources.layered import KeyedTable, TotalsTable
 from tillwise.streaming.base import StreamJob
 
+_PURCHASE = (*TIME_ORDER, "revenue_cents")
+_WINDOW = ("customer", "window_start")
+
 
 def _upsert_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
     """Store the groups that each batch changes. A replay stores the same rows again."""
@@ -45,7 +57,7 @@ class LatestPurchaseChange(StreamJob):
     """Whether each customer's latest purchase is up or down on the one before.
 
     The state is each customer's last two purchases in time order, so a late row takes its proper
-    place. It lives in the stored table, where each batch publishes the customers it touched.
+    place. It lives in Spark's state store, so a batch reads and writes only its own customers.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,8 +66,8 @@ class LatestPurchaseChange(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         complete = having(enrich(stream), "customer", "revenue_cents", "event_time")
-        purchase = F.struct(*TIME_ORDER, "revenue_cents").alias("purchase")
-        return complete.select("customer", purchase).writeStream.foreachBatch(self._store)
+        purchases = _last_two_nearby(complete.select("customer", *_PURCHASE))
+        return _upsert_into(self.customers, _last_two_ever(purchases))
 
     def result(self) -> DataFrame:
         return self._report(self.customers.read())
@@ -64,21 +76,6 @@ class LatestPurchaseChange(StreamJob):
         """The result for the customers who bought in the last batch."""
         return self._report(self.customers.last_batch())
 
-    def _store(self, purchases: DataFrame, batch_id: int) -> None:
-        if self.customers.has_batch(batch_id):
-            return
-        if not self.customers.is_empty():
-            known = self.customers.lookup(purchases.select("customer").distinct())
-            purchases = purchases.union(known.select("customer", F.explode("last_two")))
-        age = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("purchase")))
-        changed = (
-            purchases.withColumn("age", age)
-            .where("age <= 2")
-            .groupBy("customer")
-            .agg(F.sort_array(F.collect_list("purchase"), asc=False).alias("last_two"))
-        )
-        self.customers.add(changed, batch_id)
-
     @staticmethod
     def _report(customers: DataFrame) -> DataFrame:
         latest = customers.selectExpr(
@@ -141,7 +138,7 @@ class ShoppingVisits(StreamJob):
             F.min("event_time").alias("first"),
             F.max("event_time").alias("last"),
             F.count("*").alias("purchases"),
-            F.sum("revenue_cents").alias("cents"),
+            total("revenue_cents").alias("cents"),
         )
         self.slots.add(tallies, batch_id)
 
@@ -149,7 +146,10 @@ class ShoppingVisits(StreamJob):
 class PurchaseBursts(StreamJob):
     """Alerts on customers with many credit card purchases within minutes, a sign of misuse.
 
-    Counts only grow, so an alert is never withdrawn, only updated when more rows arrive.
+    No late row may be dropped, so a windowed aggregation would hold every window for ever. This job
+    has no streaming state. It appends tallies per customer and *slot*, sorted by date, and recounts
+    only the windows that a batch touches, from the tallies of their dates. Counts only grow, so an
+    alert is never withdrawn, only updated.
     """
 
     def __init__(
@@ -157,25 +157,104 @@ class PurchaseBursts(StreamJob):
         spark: SparkSession,
         root: str,
         min_purchases: int = 5,
-        window: str = "10 minutes",
-        slide: str = "5 minutes",
+        slot_minutes: int = 5,
+        slots_per_window: int = 2,
     ):
         super().__init__(spark, root)
-        self.alerts = KeyedTable(spark, f"{self.root}/alerts", ["customer", "window_start"])
+        self.slots = TotalsTable(
+            spark,
+            f"{self.root}/slots",
+            keys=["date", "customer", "slot"],
+            merges={"purchases": "sum", "cents": "sum"},
+            sorted_by=["date"],
+        )
+        self.alerts = KeyedTable(spark, f"{self.root}/alerts", _WINDOW)
         self._min_purchases = min_purchases
-        self._window_start = F.window("event_time", window, slide)["start"].alias("window_start")
+        self._slot_length = f"{slot_minutes} minutes"
+        self._reach = slots_per_window - 1
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        bursts = (
-            having(enrich(stream.where("payment_method = 'credit_card'")), "customer", "event_time")
-            .groupBy("customer", self._window_start)
+        by_card = enrich(stream.where("payment_method = 'credit_card'"))
+        purchases = having(by_card, "customer", "event_time")
+        needed = purchases.select("customer", "event_time", "revenue_cents")
+        return needed.writeStream.foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _store(self, purchases: DataFrame, batch_id: int) -> None:
+        if not self.slots.has_batch(batch_id):
+            slot = F.window("event_time", self._slot_length)["start"].alias("slot")
+            tallies = purchases.groupBy("customer", slot).agg(
+                F.count("*").alias("purchases"), total("revenue_cents").alias("cents")
+            )
+            self.slots.add(tallies.withColumn("date", date_of("slot")), batch_id)
+        if not self.alerts.has_batch(batch_id):
+            self.alerts.add(self._recount(self.slots.last_batch()), batch_id)
+
+    def _recount(self, touched: DataFrame) -> DataFrame:
+        """The alerts among the windows that hold one of these slots."""
+
+        def shifted(slots: DataFrame, last: int) -> DataFrame:
+            steps = slots.withColumn("step", F.explode(F.lit(list(range(-self._reach, last + 1)))))
+            start = F.expr(f"slot + step * INTERVAL {self._slot_length}")
+            return steps.withColumn("window_start", start)
+
+        nearby = shifted(touched.select("slot").distinct(), last=self._reach)
+        (dates,) = nearby.agg(F.collect_set(date_of("window_start"))).first()
+        tallies = shifted(self.slots.read().where(F.col("date").isin(dates)), last=0)
+        return (
+            join_groups(tallies, shifted(touched, last=0).select(*_WINDOW), _WINDOW, "semi")
+            .groupBy(*_WINDOW)
             .agg(
-                F.count("*").alias("transaction_count"),
-                money(F.sum("revenue_cents")).alias("total_revenue"),
+                F.sum("purchases").alias("transaction_count"),
+                money(total("cents")).alias("total_revenue"),
             )
             .where(F.col("transaction_count") >= self._min_purchases)
         )
-        return _upsert_into(self.alerts, bursts)
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+
+def _last_two_nearby(purchases: DataFrame) -> DataFrame:
+    """Keep each customer's last two purchases of every chunk, before any row is shuffled."""
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            order = [(name, "ascending") for name in ("customer", *TIME_ORDER)]
+            ordered = chunk.sort_by(order, null_placement="at_start")
+            customers = ordered["customer"].dictionary_encode().indices.to_numpy()
+            yield ordered.filter(customers != np.append(customers, [-1, -1])[2:])
+
+    return purchases.mapInArrow(thin_out, purchases.schema)
+
+
+def _last_two_ever(purchases: DataFrame) -> DataFrame:
+    """The ``last_two`` purchases, latest first, of each customer that a batch brings.
+
+    Purchases travel as JSON, since the cost per customer grows with the number of columns.
+    """
+
+    def in_time(purchase: dict) -> tuple:
+        receipt = purchase.get("transaction_id")
+        return purchase["event_time"], receipt is not None, receipt or "", purchase["id"]
+
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        known = json.loads(state.get[0]) if state.exists else []
+        for part in parts:
+            known = sorted([*known, *map(json.loads, part["json"])], key=in_time, reverse=True)[:2]
+        state.update((json.dumps(known),))
+        yield pd.DataFrame([(*key, *state.get)], columns=["customer", "json"])
+
+    packed = purchases.select("customer", F.struct(*_PURCHASE).alias("purchase"))
+    listed = f"array<{packed.schema['purchase'].dataType.simpleString()}>"
+    return (
+        packed.select("customer", F.to_json("purchase").alias("json"))
+        .groupBy("customer")
+        .applyInPandasWithState(
+            update,
+            outputStructType="customer string, json string",
+            stateStructType="json string",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        .select("customer", F.from_json("json", listed).alias("last_two"))
+    )

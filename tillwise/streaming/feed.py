@@ -26,7 +26,8 @@ def once_each(messages: DataFrame) -> DataFrame:
     """Drop redelivered messages, however much later they come. The state is one number each.
 
     Streaming deduplication sends all copies of a message to one task. So copies are first dropped
-    where they are read, and a message that is resent in a loop cannot stall the batch.
+    where they are read, and a message that is resent in a loop cannot stall the batch. That step
+    passes the rows through Arrow, so callers narrow them to what they store beforehand.
     """
 
     def drop_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,9 +53,9 @@ class PurchaseDataset(StreamJob):
     }
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        purchases = enrich(once_each(new_purchases(stream)))
+        purchases = once_each(enrich(new_purchases(stream)).select(*self._COLUMNS))
         # Empty and null regions share a folder, so they must reach the sink as one value.
-        stored = purchases.withColumn("region", F.expr("nullif(region, '')")).select(*self._COLUMNS)
+        stored = purchases.withColumn("region", F.expr("nullif(region, '')"))
         return stored.writeStream.format("parquet").partitionBy("region").option("path", self._path)
 
     def result(self) -> DataFrame:
@@ -98,8 +99,13 @@ class HourlyRevenue(StreamJob):
         self._is_late = F.expr(f"sent_at - event_time > INTERVAL {late_after_hours} HOURS")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        purchases = having(enrich(once_each(new_purchases(stream))), "event_time")
-        return purchases.withColumn("is_late", self._is_late).writeStream.foreachBatch(self._store)
+        purchases = having(enrich(new_purchases(stream)), "event_time").select(
+            *("change_id", "region", "revenue_cents"),
+            F.expr("cast(left(timestamp, 13) || ':00:00' AS timestamp_ntz) AS hour_start"),
+            self._is_late.alias("is_late"),
+            F.when(self._is_late, F.struct(*FEED.names)).alias("late_message"),
+        )
+        return once_each(purchases).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         revenue = money("cents").alias("total_revenue")
@@ -108,13 +114,12 @@ class HourlyRevenue(StreamJob):
         )
 
     def _store(self, purchases: DataFrame, batch_id: int) -> None:
-        hour_start = F.expr("cast(left(timestamp, 13) || ':00:00' AS timestamp_ntz) AS hour_start")
         # The deduplication must see the batch exactly once, however many tables still need it.
         with materialized(purchases) as batch:
             if not self.late_messages.has_batch(batch_id):
-                self.late_messages.add(batch.where("is_late").select(*FEED.names), batch_id)
+                self.late_messages.add(batch.where("is_late").select("late_message.*"), batch_id)
             if not self.totals.has_batch(batch_id):
-                hours = batch.groupBy("region", hour_start).agg(
+                hours = batch.groupBy("region", "hour_start").agg(
                     F.expr("count_if(NOT is_late) AS transaction_count"),
                     total("if(is_late, NULL, revenue_cents)").alias("cents"),
                     F.expr("count_if(is_late) AS late_count"),

@@ -4,60 +4,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, total
 from tillwise.operators.enrichment import with_revenue
 from tillwise.operators.health import SCOREBOARD_COLUMNS, HealthScale, with_health
-from tillwise.operators.tallies import tally
-from tillwise.scaling.joins import join_groups
-from tillwise.sources.layered import KeyedTable
+from tillwise.scratch import materialized
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.base import StreamJob
 
-_PAIR = ("region", "customer")
-_SUMS = ("cents", "transaction_count", "unique_customers")
-
 
 class LiveRegionHealth(StreamJob):
     """Health scores over everything that has arrived, replaced after every batch.
 
-    Distinct customers stay exact because each pair of region and customer is recorded with the
-    batch that first brought it. A batch adds only its own first-time pairs to the counts.
+    Spark's state store holds a row per region and one per pair of region and customer, so a batch
+    reads and writes only its own. A pair that was first and last seen in the same batch is new,
+    which keeps the count of distinct customers exact.
     """
 
     def __init__(self, spark: SparkSession, root: str, scale: HealthScale = HealthScale()):
         super().__init__(spark, root)
-        self.pairs = KeyedTable(spark, f"{self.root}/pairs", _PAIR)
         self.scoreboard = VersionedTable(spark, f"{self.root}/scoreboard")
         self._scale = scale
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        sales = with_revenue(stream).select(*_PAIR, "revenue_cents", "quantity")
-        return sales.writeStream.foreachBatch(self._store)
+        # Each sale counts for its customer and, under a null customer, for its whole region.
+        subjects = F.expr("explode(array_distinct(array(customer, NULL)))")
+        updates = (
+            with_revenue(stream)
+            .withColumn("customer", subjects)
+            # In a stream this is the batch's own time, which a replay repeats.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("region", "customer")
+            .agg(
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                F.count("*").alias("transaction_count"),
+                total("revenue_cents").alias("cents"),
+            )
+        )
+        return updates.writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self.scoreboard.read().select(*SCOREBOARD_COLUMNS)
 
-    def _store(self, sales: DataFrame, batch_id: int) -> None:
-        if not self.pairs.has_batch(batch_id):
-            self._record_first_timers(sales, batch_id)
-        if batch_id > self.scoreboard.note("batch", -1):
-            self._rescore(sales, batch_id)
-
-    def _record_first_timers(self, sales: DataFrame, batch_id: int) -> None:
-        pairs = sales.where("customer IS NOT NULL").select(*_PAIR).distinct()
-        if not self.pairs.is_empty():
-            pairs = join_groups(pairs, self.pairs.lookup(pairs), _PAIR, "anti")
-        self.pairs.add(pairs, batch_id)
+    def _store(self, updates: DataFrame, batch_id: int) -> None:
+        regions = updates.groupBy("region").agg(
+            F.expr("count_if(is_new AND customer IS NOT NULL) AS unique_customers"),
+            F.expr("max(transaction_count) AS transaction_count"),
+            F.expr("max(cents) FILTER (WHERE customer IS NULL) AS cents"),
+        )
+        # The state advances only if the batch is computed, so a replayed one is computed as well.
+        with materialized(regions) as changed:
+            if batch_id > self.scoreboard.note("batch", -1):
+                self._rescore(changed, batch_id)
 
-    def _rescore(self, sales: DataFrame, batch_id: int) -> None:
-        first_timers = self.pairs.last_batch().selectExpr("region", "1L AS unique_customers")
-        parts = tally(sales, "region").unionByName(first_timers, allowMissingColumns=True)
+    def _rescore(self, changed: DataFrame, batch_id: int) -> None:
         if self.scoreboard.latest():
-            parts = parts.unionByName(self.scoreboard.read(), allowMissingColumns=True)
+            changed = changed.unionByName(self.scoreboard.read().select(*changed.columns))
         metrics = (
-            parts.groupBy("region")
-            .agg(*[F.sum(name).alias(name) for name in _SUMS])
-            .fillna({"unique_customers": 0})
+            changed.groupBy("region")
+            .agg(
+                F.sum("unique_customers").alias("unique_customers"),
+                F.max("transaction_count").alias("transaction_count"),
+                F.max_by("cents", "transaction_count").alias("cents"),
+            )
             .withColumn("total_revenue", money("cents"))
         )
         board = with_health(metrics, scale=self._scale).select(*SCOREBOARD_COLUMNS, "cents")
