@@ -67,6 +67,17 @@ def auc(scores, labels):
     return wins / positives / (len(labels) - positives)
 
 
+@pytest.fixture(scope="module")
+def reported(spark, typical, output_dir):
+    """The stored figures of a model, row by row."""
+    return lambda name: [tuple(row) for row in read_report(spark, output_dir, name).collect()]
+
+
+def ranking_figures(scores, labels):
+    """Reported scores are binned to four places."""
+    return pytest.approx((len(labels), labels.mean(), scores.mean(), auc(scores, labels)), abs=1e-3)
+
+
 def test_churn(spark, typical, ledger, output_dir):
     found = typical["churn_prediction"]
     assert set(found.customer) == set(ledger[ledger.age >= 90].customer.dropna())
@@ -78,7 +89,7 @@ def test_churn(spark, typical, ledger, output_dir):
     assert reported.auc == pytest.approx(quality, abs=1e-3)
 
 
-def test_spending(typical, ledger):
+def test_spending(typical, ledger, reported):
     found = typical["customer_spend_prediction"].set_index("customer")
     actual = ledger[ledger.age < 90].groupby("customer").revenue.sum()
     assert np.allclose(found.actual_spending, actual.reindex(found.index, fill_value=0))
@@ -86,19 +97,28 @@ def test_spending(typical, ledger):
     squared_error = ((ordinary.predicted_spending - ordinary.actual_spending) ** 2).mean()
     assert squared_error <= 0.7 * ordinary.actual_spending.var(ddof=0)
     assert found.predicted_spending.min() >= 0
+    errors = found.predicted_spending - found.actual_spending
+    squared = (errors**2).mean()
+    relative = squared / found.actual_spending.var(ddof=0)
+    figures = (len(found), errors.abs().mean(), squared**0.5, relative)
+    assert reported("spending_quality") == [pytest.approx(figures)]
 
 
-def test_high_value(typical, ledger):
+def test_high_value(typical, ledger, reported):
     found, held_out = typical["high_value_prediction"], ledger[ledger.age < 90].sort_values("id")
     assert list(found.id) == list(held_out.id)
     earlier_mean = ledger[ledger.age >= 90].revenue.mean()
     assert list(found.is_high_value) == list(held_out.revenue > earlier_mean)
     assert auc(found.probability, found.is_high_value) >= 0.93
+    figures = ranking_figures(found.probability, found.is_high_value)
+    assert reported("high_value_quality") == [figures]
 
 
-def test_the_fault_classifier_holds_out_the_last_ninety_days(typical, ledger):
+def test_the_fault_classifier_holds_out_the_last_ninety_days(typical, ledger, reported):
     found = typical["reviewed_anomaly_classifier"]
     assert list(found.held_out) == list(ledger.sort_values("id").age < 90)
+    judged = found[found.held_out].dropna()
+    assert reported("fault_quality") == [ranking_figures(judged.fault_probability, judged.verdict)]
 
 
 def test_the_fault_classifier_ranks_held_out_verdicts(spark, data_root):
@@ -110,7 +130,7 @@ def test_the_fault_classifier_ranks_held_out_verdicts(spark, data_root):
     assert auc(judged.fault_probability, judged.verdict) >= 0.82
 
 
-def test_unsupervised_scores(typical, ledger, typical_dir):
+def test_unsupervised_scores(typical, ledger, typical_dir, reported):
     found = typical["multivariate_anomaly_scores"]
     judged = found.dropna()
     verdicts = duckdb_records(plain_sql("shared/verdicts"), typical_dir)
@@ -118,11 +138,13 @@ def test_unsupervised_scores(typical, ledger, typical_dir):
     expected = {row["id"]: row["verdict"] for row in verdicts if row["id"] in known}
     assert dict(zip(judged.id, judged.verdict)) == expected
     assert auc(judged.anomaly_score, judged.verdict) >= 0.85
+    figures = ranking_figures(judged.anomaly_score, judged.verdict)
+    assert reported("anomaly_score_quality") == [figures]
     copies = found.merge(ledger, on="id").groupby(list(schemas.PURCHASE_COLUMNS), dropna=False)
     assert copies.anomaly_score.nunique().max() == 1
 
 
-def test_forecast_beats_repeating_the_last_week(typical, ledger):
+def test_forecast_beats_repeating_the_last_week(typical, ledger, reported):
     found, totals = typical["daily_revenue_forecast"], Counter()
     for row in ledger.dropna(subset=["event_time", "revenue"]).itertuples():
         totals[row.region, row.event_time.date()] += row.revenue
@@ -132,10 +154,13 @@ def test_forecast_beats_repeating_the_last_week(typical, ledger):
     assert len(found) == 28 * ledger.region.nunique(dropna=False)
     assert np.allclose(found.actual_revenue, [totals[day] for day in days])
     error = (found.forecast_revenue - found.actual_revenue).abs().sum()
-    assert error <= 0.9 * (found.actual_revenue - naive).abs().sum()
+    naive_error = (found.actual_revenue - naive).abs().sum()
+    assert error <= 0.9 * naive_error
+    figures = (len(found), error / len(found), error / naive_error)
+    assert reported("forecast_quality") == [pytest.approx(figures)]
 
 
-def test_recommendations_beat_the_most_popular(typical, ledger):
+def test_recommendations_beat_the_most_popular(typical, ledger, reported):
     found = typical["category_recommendations"]
     rows = ledger.dropna(subset=["customer", "category"])
     before, held_out = rows[rows.age >= 90], rows[rows.age < 90]
@@ -144,10 +169,12 @@ def test_recommendations_beat_the_most_popular(typical, ledger):
     offers = set(zip(found.customer, found.category))
     assert len(offers) == 3 * before.customer.nunique()
     to_everyone = {(name, category) for name in set(before.customer) for category in popular}
-    assert len(offers & bought) >= 1.2 * len(to_everyone & bought)
+    hits, popular_hits = len(offers & bought), len(to_everyone & bought)
+    assert hits >= 1.2 * popular_hits
+    assert reported("recommendation_quality") == [(hits, popular_hits, hits / popular_hits)]
 
 
-def test_clusters_are_tight(typical):
+def test_clusters_are_tight(typical, reported):
     found = typical["rfm_customer_clusters"]
     points = np.log1p(found[["recency_days", "frequency", "monetary"]].clip(lower=0))
     points = (points - points.mean()) / points.std()
@@ -156,6 +183,10 @@ def test_clusters_are_tight(typical):
     distances = ((points.values[:, None] - centres.values) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.97
     assert distances[found.index, found.cluster].sum() <= 0.32 * (points.values**2).sum()
+    logs = np.log1p(found[["recency_days", "frequency", "monetary"]].clip(lower=0))
+    members = logs.groupby(found.cluster)
+    profiles = np.column_stack([centres.index, members.size(), np.expm1(members.mean())])
+    assert np.allclose(sorted(reported("cluster_profiles")), profiles)
 
 
 @pytest.mark.parametrize(
