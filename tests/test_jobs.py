@@ -2,23 +2,27 @@
 
 from datetime import datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     column,
     frame,
     purchase,
     purchases,
     records,
     transactions,
+    write_table,
 )
 from tillwise import schemas
 from tillwise.jobs import feature_dataset
 from tillwise.jobs.backfill import MonthlyBackfill
 from tillwise.jobs.intake import LedgerValidation, TillIntake
-from tillwise.jobs.ledger_table import LedgerTable
+from tillwise.jobs.ledger_history import LedgerHistory
+from tillwise.jobs.ledger_table import PENDING, LedgerTable
 from tillwise.jobs.monthly_revenue import MonthlyRevenue
 from tillwise.jobs.publishing import read_report
 from tillwise.jobs.segment_table import SegmentTable
@@ -60,6 +64,61 @@ def test_the_feature_dataset_is_replaced_whole_and_read_by_region(spark, tmp_pat
     assert all("/region=North/" in file for file in north.inputFiles())
 
 
+def test_any_reader_opens_a_publication_and_a_vanished_region_is_gone(spark, tmp_path):
+    feature_dataset.publish(transaction_features(transactions(spark, region=["Gone"])), str(tmp_path))
+    features = transaction_features(transactions(spark, region=["North", "A/B"]))
+    path = feature_dataset.publish(features, str(tmp_path), expire=True)
+    assert not list(tmp_path.rglob("region=Gone"))
+
+    plain = spark.read.parquet(path)
+    assert sorted(plain.columns) == sorted(FEATURE_COLUMNS)
+    assert_same_rows(records(plain.select(*FEATURE_COLUMNS)), records(features))
+    assert sorted(duckdb.sql(f"FROM '{path}/*/*.parquet'").columns) == sorted(FEATURE_COLUMNS)
+
+
+def test_a_publication_that_loses_rows_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    features = transaction_features(transactions(spark, region=["North", "South"]))
+    path = feature_dataset.publish(features, str(tmp_path))
+    write = VersionedTable._write
+    monkeypatch.setattr(VersionedTable, "_write", lambda table, rows: write(table, rows.limit(1)))
+    with pytest.raises(VerificationFailed):
+        feature_dataset.publish(features, str(tmp_path), expire=True)
+    assert VersionedTable(spark, str(tmp_path)).plain_path() == path
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_an_ordinary_dataset_is_read_with_text_regions_and_pruned(spark, tmp_path):
+    path, output = str(tmp_path / "foreign"), str(tmp_path / "output")
+    features = transaction_features(transactions(spark, region=["7", "007", "", None]))
+    features.write.partitionBy("region").parquet(path)
+    listed = storage.list_feature_dataset(spark, path, output)
+    assert [(row.id, row.region) for row in listed.collect()] == [(3, None), (4, None), (2, "007"), (1, "7")]
+    assert read_report(spark, output, "dataset_summary").first().row_count == 4
+
+    one = feature_dataset.read_partitioned(spark, path, "007")
+    assert records(one.select(*FEATURE_COLUMNS)) == records(features.where("id = 2"))
+    assert all("/region=007/" in file for file in one.inputFiles())
+
+
+def test_each_name_gets_its_most_frequent_spelling(spark, tmp_path):
+    composed, decomposed = "Caf\u00e9", "Cafe\u0301"
+    spelt = {
+        **{"Straße": "STRASSE", " strasse ": "STRASSE", "STRASSE": "STRASSE"},
+        **{composed: decomposed, decomposed: decomposed, " ": "", "": "", None: None},
+        **{name: name for name in ("Cafe", "Ｃafe", "Ca fe", "Cafe\t")},
+    }
+    names = [*spelt, "STRASSE"]
+    rows = purchases(customer=names, region=["north", *["North"] * len(spelt)])
+    data, output = write_table(tmp_path, "retail_transactions", rows, schemas.LEDGER), f"{tmp_path}/out"
+    unified = storage.unify_ledger_spellings(spark, data, output)
+    assert records(unified.orderBy("id")) == [
+        row | {"customer": spelt[name], "region": "North", "changed": spelt[name] != name}
+        for row, name in zip(rows, names)
+    ]
+    assert ("region", "north", "North", 1) in read_report(spark, output, "replaced_spellings").collect()
+    assert storage.unify_ledger_spellings(spark, f"{output}/unified").where("changed").isEmpty()
+
+
 def test_verification_notices_rows_in_the_wrong_region(spark):
     written, read = (transactions(spark, region=list(names)) for names in ("ab", "aa"))
     overall = feature_dataset.verify_roundtrip(feature_dataset.verify_partitions(written, read))
@@ -107,13 +166,14 @@ def test_every_row_is_either_valid_or_quarantined(spark, tmp_path):
     ]
 
 
-def test_a_merge_touches_few_buckets_and_ignores_stale_messages(spark, tmp_path):
+def test_a_merge_writes_only_its_changes_and_ignores_stale_messages(spark, tmp_path):
     ledger = LedgerTable(spark, str(tmp_path))
     ledger.create(frame(spark, purchases(quantity=[1] * 100)))
     before = set(ledger.table.locations())
     feed = messages(spark, (7, "void", {"id": 99}), (8, "correct", purchase(100, quantity=5)))
     ledger.merge(feed)
-    assert len(before - set(ledger.table.locations())) == 1
+    (added,) = before ^ set(ledger.table.locations())
+    assert spark.read.parquet(added).count() == 2
 
     merged = ledger.table.latest()
     ledger.merge(feed.union(messages(spark, (6, "new", purchase(99)))))
@@ -125,6 +185,53 @@ def test_a_merge_touches_few_buckets_and_ignores_stale_messages(spark, tmp_path)
     assert column(ledger.read().where("id > 97"), "last_change_id") == [None, 9, 8]
 
 
+def test_an_outlying_id_leaves_the_buckets_balanced(spark, tmp_path):
+    ledger = LedgerTable(spark, str(tmp_path))
+    ledger.create(frame(spark, [*purchases(quantity=[1] * 1000), purchase(2**62)]), 100)
+    sizes = column(ledger.table.read().groupBy("bucket").count(), "count", "bucket")
+    assert len(sizes) == 10 and max(sizes) <= 120
+
+
+@pytest.mark.parametrize("fold_share", [0.1, 9])
+def test_pending_changes_are_combined_or_folded_in(spark, awkward_dir, tmp_path, fold_share):
+    ledger = LedgerTable(spark, str(tmp_path), fold_share, max_deltas=2)
+    ledger.create(read_ledger(spark, awkward_dir), rows_per_bucket=30)
+    buckets = len(ledger.table.note("borders"))
+    for part in range(4):
+        ledger.merge(read_feed(spark, awkward_dir).where(f"change_id % 4 = {part}"))
+    assert_matches_sql(ledger.read(), "merge_transaction_feed", awkward_dir)
+    pending = [folder for folder in ledger.table.locations() if folder.endswith(f"={PENDING}")]
+    assert len(pending) == len(ledger.table.note("deltas")) <= 2
+    assert (len(ledger.table.note("borders")) > buckets) == (fold_share < 1)
+
+
+def test_a_late_message_takes_its_place_in_the_history(spark, tmp_path):
+    history = LedgerHistory(spark, str(tmp_path))
+    history.create(frame(spark, purchases(quantity=[1])))
+    march, april = datetime(2025, 3, 9, 2, 30), datetime(2025, 4, 1)
+    history.apply(messages(spark, (8, "void", {"id": 1, "sent_at": april})))
+    late = messages(spark, *[(7, "correct", purchase(1, quantity=5, sent_at=march))] * 2)
+    history.apply(late)
+    stored = history.log.layers.latest()
+    history.apply(late)
+    assert history.log.layers.latest() == stored
+
+    assert [tuple(row.values())[1:7] for row in records(history.versions().orderBy("version"))] == [
+        (1, None, "loaded", None, march, False),
+        (2, 7, "correct", march, april, False),
+        (3, 8, "void", april, None, False),
+    ]
+    moments = (datetime(2025, 1, 1), march, april)
+    assert [column(history.as_of(moment), "quantity") for moment in moments] == [[1], [5], []]
+
+
+def test_correcting_a_mistyped_price_restores_the_monthly_total(spark, tmp_path):
+    revenue = MonthlyRevenue(spark, str(tmp_path))
+    revenue.create(frame(spark, purchases(unit_price=[98765.43, 1e300])))
+    revenue.apply(messages(spark, (1, "correct", purchase(2, unit_price=1.0))))
+    assert revenue.read().collect() == [("North", "2025-01", 98766.43, 2)]
+
+
 def test_monthly_totals_rewrite_only_affected_months(spark, tmp_path):
     times = [f"2025-0{month}-15 10:00:00" for month in (1, 2, 3, 3)]
     revenue = MonthlyRevenue(spark, str(tmp_path))

@@ -6,12 +6,12 @@ Windows here run over one row per region and period, so the calendar bounds thei
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money
+from tillwise.functions.money import money, rounded_quotient, total
 from tillwise.functions.stats import mean_of, moments_from_sums, squares, stddev_of, z_score
-from tillwise.functions.times import date_of, month_label, month_of
+from tillwise.functions.times import date_of, month_label, month_of, months_apart
 from tillwise.operators.anomalies import THRESHOLD, exceeds
 from tillwise.operators.enrichment import having
-from tillwise.operators.tallies import tally
+from tillwise.operators.tallies import add_up, tally
 from tillwise.scratch import materialize
 
 # All periods from the first to the last, in date arithmetic that no time zone can disturb.
@@ -36,6 +36,43 @@ def monthly_growth(tx: DataFrame) -> DataFrame:
     )
 
 
+def change_breakdown(tx: DataFrame) -> DataFrame:
+    """Why each region's sales moved since the month before: units sold, prices or category mix.
+
+    The *base* of a region or a category is this month's units at last month's revenue per unit.
+    The volume effect takes the region from last month to its base, and the price effect takes each
+    category sold in both months from its base to this month. The rest is the mix. Returns and rows
+    without a revenue or a time are left out.
+    """
+    sales = having(tx.where("quantity > 0"), "revenue_cents", "event_time")
+    keys = ("region", "month", "category")
+    cells = tally(sales, "region", month_of().alias("month"), "category")
+    is_region = (F.grouping("category") == 1).alias("is_region")
+    in_time = Window.partitionBy("region", "is_region", "category").orderBy("month")
+    before, units_before, units = map(F.col, ("cents_before", "units_sold_before", "units_sold"))
+    # Dividing first keeps the product within the digits that a double holds exactly.
+    rest = before % units_before
+    base = units * ((before - rest) / units_before) + rounded_quotient(units * rest, units_before)
+    change = total("if(is_region, cents - cents_before, 0)")
+    volume = total("if(is_region, base - cents_before, 0)")
+    price = total("if(is_region, 0, cents - base)")
+    return (
+        add_up(cells.groupingSets([keys, keys[:2]], *keys), is_region)
+        .withColumns(
+            {f"{n}_before": F.lag(n).over(in_time) for n in ("month", "cents", "units_sold")}
+        )
+        .where(months_apart("month", "month_before") == 1)
+        .withColumn("base", base)
+        .groupBy("region", month_label("month").alias("month"))
+        .agg(
+            money(change).alias("revenue_change"),
+            money(volume).alias("volume_effect"),
+            money(price).alias("price_effect"),
+            money(change - volume - price).alias("mix_effect"),
+        )
+    )
+
+
 def daily_anomalies(tx: DataFrame, days: int = 28, threshold: float = THRESHOLD) -> DataFrame:
     """Each region's revenue on every date, scored against the ``days`` dates before it."""
     before = Window.partitionBy("region").orderBy("period").rowsBetween(-days, -1)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import anomalies, clipping, distributions, histories, trends
+from tillwise.operators import anomalies, clipping, distributions, drift, histories, trends
 from tillwise.plans.base import deliver, deliver_all, transactions
 from tillwise.sources.inputs import read_reviews
 
@@ -86,5 +86,10 @@ def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipping.sigma_clipped_baselines(transactions(spark, data_dir))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the last 90 days lies from that before."""
+    return drift.feature_drift(transactions(spark, data_dir))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.zscores(transactions(spark, data_dir))

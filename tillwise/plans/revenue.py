@@ -127,6 +127,11 @@ def monthly_region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_growth(transactions(spark, data_dir))
 
 
+def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly change in sales, split into units sold, prices and category mix."""
+    return trends.change_breakdown(transactions(spark, data_dir))
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's trade by day of the week and hour."""
     return trends.weekday_hour_profile(transactions(spark, data_dir))

@@ -1,5 +1,7 @@
 """Queries that run a batch job and return what it stored, as read back."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,22 @@ from tillwise.jobs import feature_dataset
 from tillwise.jobs.backfill import MonthlyBackfill
 from tillwise.jobs.full_run import FEATURE_DATASET, run_all_reports
 from tillwise.jobs.intake import LedgerValidation, TillIntake
+from tillwise.jobs.ledger_history import LedgerHistory
 from tillwise.jobs.ledger_table import LedgerTable
 from tillwise.jobs.monthly_revenue import MonthlyRevenue
 from tillwise.jobs.segment_table import SegmentTable
+from tillwise.operators import spellings
 from tillwise.operators.changes import apply_feed
 from tillwise.operators.enrichment import enrich
 from tillwise.operators.features import transaction_features
 from tillwise.operators.quality import reconcile_exports
 from tillwise.plans.base import deliver, job_folder, transactions
 from tillwise.scratch import materialize, scratch_folder
-from tillwise.sources.inputs import read_feed, read_ledger, read_till_lines
+from tillwise.sources.inputs import LEDGER_TABLE, read_feed, read_ledger, read_till_lines
 from tillwise.sources.till_exports import parse_export_lines
 
+_log = logging.getLogger(__name__)
+
 
 def full_analytics_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -49,9 +55,39 @@ def feature_dataset_region_read(
     """Store the feature table by region, and read back only the folder of the region North."""
     path = job_folder(spark, output_dir, FEATURE_DATASET)
     feature_dataset.write_partitioned(transaction_features(transactions(spark, data_dir)), path)
-    return feature_dataset.read_partitioned(spark, path, "North").select(
-        "id", "transaction_id", "customer", "category", "revenue", "event_time", "region"
-    )
+    north = feature_dataset.read_partitioned(spark, path, "North")
+    return north.select(*feature_dataset.LISTED_COLUMNS)
+
+
+def publish_feature_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, expire: bool = False
+) -> DataFrame:
+    """Publish the feature table as ordinary Parquet by region, and read it from its path alone."""
+    features = transaction_features(transactions(spark, data_dir))
+    target = job_folder(spark, output_dir, FEATURE_DATASET)
+    path = feature_dataset.publish(features, target, expire=expire)
+    _log.info("Published the feature dataset at %s", path)
+    return feature_dataset.read_partitioned(spark, path).select(*features.columns)
+
+
+def list_feature_dataset(
+    spark: SparkSession, dataset: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the transactions of any dataset partitioned by region. The input is its path."""
+    rows = feature_dataset.read_partitioned(spark, dataset)
+    schema = F.lit(rows.schema.simpleString()).alias("schema")
+    deliver(output_dir, "dataset_summary", rows.agg(schema, F.count("*").alias("row_count")))
+    return rows.select(*feature_dataset.LISTED_COLUMNS).orderBy("region", "transaction_id")
+
+
+def unify_ledger_spellings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the ledger with one spelling per name. Its folder is an input for the other queries."""
+    ledger = read_ledger(spark, data_dir)
+    replaced = deliver(output_dir, "replaced_spellings", spellings.find_replacements(ledger))
+    unified = spellings.unify(ledger, replaced.read())
+    return deliver(output_dir, f"unified/{LEDGER_TABLE}.parquet", unified).read()
 
 
 def ingest_till_exports(
@@ -94,14 +130,22 @@ def incremental_monthly_revenue(
     """Store monthly revenue per region, then take in the older and the newer half of the feed."""
     revenue = MonthlyRevenue(spark, job_folder(spark, output_dir, "monthly_revenue"))
     revenue.create(read_ledger(spark, data_dir))
-    feed = read_feed(spark, data_dir)
-    (middle,) = feed.agg(F.percentile_approx("change_id", 0.5, 100)).first()
-    is_older = F.col("change_id") <= F.lit(middle)
-    for batch in (feed.where(is_older), feed.where(~is_older)):
+    for batch in _in_halves(read_feed(spark, data_dir)):
         revenue.apply(batch)
     return revenue.read()
 
 
+def ledger_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the ledger and the feed in two batches, and list every version of every transaction."""
+    history = LedgerHistory(spark, job_folder(spark, output_dir, "ledger_history"))
+    history.create(read_ledger(spark, data_dir))
+    for batch in _in_halves(read_feed(spark, data_dir)):
+        history.apply(batch)
+    return history.versions()
+
+
 def segment_changes_after_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,3 +165,9 @@ def resumable_monthly_backfill(
     resumed = MonthlyBackfill(spark, root)
     resumed.run(ledger)
     return resumed.summary()
+
+
+def _in_halves(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    (middle,) = feed.agg(F.percentile_approx("change_id", 0.5, 100)).first()
+    is_older = F.col("change_id") <= F.lit(middle)
+    return feed.where(is_older), feed.where(~is_older)

@@ -61,7 +61,7 @@ class SlicedWindow:
                 name: f"lag({value}) OVER ({self._in_piece})",
                 "opens_piece": f"row_number() OVER ({self._in_piece}) = 1",
             },
-            carry={name: f"lag(max_by({value}, struct({self._on}))) OVER ({self._in_group})"},
+            carry={name: self._last_before_piece(value)},
             result={name: f"if(_local.opens_piece, _carry.{name}, _local.{name})"},
         )
 
@@ -81,12 +81,15 @@ class SlicedWindow:
         """
         return self._accumulate(rows, f"{self._in_salted_piece} RANGE {_BEFORE}", aggregates)
 
-    def positions(self, weight: str = "1", wanted: SpanTest | None = None) -> DataFrame:
+    def positions(
+        self, weight: str = "1", wanted: SpanTest | None = None, **previous: str
+    ) -> DataFrame:
         """The source with each row's ``position`` from 0 and its ``group_size``.
 
         A row takes up ``weight`` positions, and the order must be free of ties. With ``wanted``,
         only the rows that pass it are returned, and pieces that fail it are not even shuffled. So
-        it must pass every span that contains a span which it passes.
+        it must pass every span that contains a span which it passes. Further keywords add the
+        preceding row's values in the same shuffle.
         """
         wanted = wanted or (lambda *_: "true")
         piece_weight = f"sum({weight})"
@@ -94,7 +97,13 @@ class SlicedWindow:
             "start": f"sum({piece_weight}) OVER ({self._in_group} {_SO_FAR}) - {piece_weight}",
             "end": f"sum({piece_weight}) OVER ({self._in_group} {_SO_FAR})",
             "size": f"sum({piece_weight}) OVER ({self._in_group} {_WHOLE})",
+            **{name: self._last_before_piece(value) for name, value in previous.items()},
         }
+        lags = [
+            f"if(row_number() OVER ({self._in_piece}) = 1, _carry.{name},"
+            f" lag({value}) OVER ({self._in_piece})) AS {name}"
+            for name, value in previous.items()
+        ]
         so_far, whole = (f"{piece_weight} OVER ({self._in_piece} {f})" for f in (_SO_FAR, _WHOLE))
         return (
             self._with_carry(self._sliced_source, carry)
@@ -103,11 +112,15 @@ class SlicedWindow:
                 "*",
                 f"coalesce(_carry.start, 0) + {so_far} - {weight} AS position",
                 f"coalesce(_carry.size, {whole}) AS group_size",
+                *lags,
             )
             .where(wanted("position", f"(position + {weight})", "group_size"))
             .drop("_carry", SLICE, SPLIT)
         )
 
+    def _last_before_piece(self, value: str) -> str:
+        return f"lag(max_by({value}, struct({self._on}))) OVER ({self._in_group})"
+
     def _accumulate(
         self, rows: DataFrame, frame: str, aggregates: Mapping[str, tuple[str, str]]
     ) -> DataFrame:
