@@ -21,7 +21,10 @@ def with_clashing_columns(rows):
 
 def table(spark, rows, **types):
     """A DataFrame from tuples, in several partitions and with the clashing extra columns."""
-    columns = {name: pa.array([row[n] for row in rows], kind) for n, (name, kind) in enumerate(types.items())}
+    columns = {
+        name: pa.array([row[n] for row in rows], kind)
+        for n, (name, kind) in enumerate(types.items())
+    }
     return with_clashing_columns(spark.createDataFrame(pa.table(columns)).repartition(3))
 
 
@@ -46,7 +49,7 @@ def odd_rows():
         (2, ""),
         (3, " \t\n"),
         (4, "One"),
-        (5, "?!"),
+        (5, "?! ^ ^^ 1^"),
         (6, "Ünïcode ÉCOLE İstanbul KelvinK 東京 😀 no break é \x00nul \x1c"),
         (7, prose(7, 60_000)),
         (8, "x" * 20_000),

@@ -18,9 +18,8 @@ def turns(spark, rows):
 
 
 def messages(spark, rows):
-    return table(
-        spark, rows, tree_id=NUMBER, message_id=NUMBER, parent_id=NUMBER, role=TEXT, text=TEXT, score=pa.float64()
-    )
+    ids = {"tree_id": NUMBER, "message_id": NUMBER, "parent_id": NUMBER}
+    return table(spark, rows, **ids, role=TEXT, text=TEXT, score=pa.float64())
 
 
 def digests(rows):
@@ -67,7 +66,9 @@ def test_escaping_is_reversible_for_every_short_string(spark):
     strings = ["".join(chars) for length in range(7) for chars in product("<\\|a", repeat=length)]
     escaped = chat_template.escape(F.col("text"))
     rows = table(spark, [(text,) for text in strings], text=TEXT)
-    assert rows.where((chat_template.unescape(escaped) != F.col("text")) | escaped.contains("<|")).isEmpty()
+    assert rows.where(
+        (chat_template.unescape(escaped) != F.col("text")) | escaped.contains("<|")
+    ).isEmpty()
 
 
 def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
@@ -98,14 +99,18 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
 def test_ranked_paths_match_brute_force(spark):
     rng, rows, expected = random.Random(1), [], []
     for tree in range(6):
-        parents = [None, *(0 if tree == 0 else rng.randrange(max(n - 4, 0), n) for n in range(1, 40))]
+        parents = [
+            None, *(0 if tree == 0 else rng.randrange(max(n - 4, 0), n) for n in range(1, 40))
+        ]
         scores = [float(rng.randrange(3)) for _ in parents]
         rows += [(tree, n, parent, "user", "", scores[n]) for n, parent in enumerate(parents)]
         paths = [[0]]
         for n, parent in enumerate(parents[1:], start=1):
             paths.append([*paths[parent], n])
         leaves = [path for path in paths if path[-1] not in parents]
-        leaves.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
+        leaves.sort(
+            key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1])
+        )
         for rank, path in enumerate(leaves[:3], start=1):
             expected += [(tree, rank, *step) for step in enumerate(path)]
     found = best_paths(messages(spark, rows), paths_per_tree=3)

@@ -3,7 +3,15 @@ import random
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import alphanumeric_words, documents, in_order, odd_rows, prose, table, tuples
+from tests.llm.corpora import (
+    alphanumeric_words,
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    table,
+    tuples,
+)
 from tests.support import assert_same_rows, duckdb_records, records
 from tillwise.llm import decontamination, plain_sql, queries
 from tillwise.llm.decontamination import drop_contaminated, find_contamination
@@ -40,7 +48,10 @@ def test_the_query_matches_plain_sql(spark, typical_dir):
 def test_ten_words_are_found_at_every_alignment_and_nine_never(spark):
     words = prose(1, 60).split()
     docs = [
-        (100 * length + start, " ".join(["lead"] * start + words[start : start + length] + ["tail"]))
+        (
+            100 * length + start,
+            " ".join(["lead"] * start + words[start : start + length] + ["tail"]),
+        )
         for length in (9, 10)
         for start in range(51)
     ]

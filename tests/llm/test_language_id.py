@@ -12,7 +12,9 @@ from tillwise.llm.language_id import drop_rejected, identify_languages, train_la
 
 @pytest.fixture(scope="module")
 def model(spark, typical_dir):
-    return train_language_model(queries.read(spark, typical_dir, "documents").where("doc_id % 2 = 0"))
+    return train_language_model(
+        queries.read(spark, typical_dir, "documents").where("doc_id % 2 = 0")
+    )
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, typical_dir, tmp_path):
@@ -46,7 +48,8 @@ def test_odd_texts_and_unknown_scripts(spark, model, typical_dir):
     found = tuples(identify_languages(docs, model), "*")
     verdicts = {doc_id: tuple(rest) for doc_id, *rest in found}
     assert len(found) == len(rows)
-    assert {id for id, verdict in verdicts.items() if verdict == ("und", 0.0, True)} == {1, 2, 3, 5, 21}
+    undetermined = {id for id, verdict in verdicts.items() if verdict == ("und", 0.0, True)}
+    assert undetermined == {1, 2, 3, 5, 21}
     assert verdicts[20][0] in model.languages and verdicts[20][2]
     assert verdicts[22] == (lang, pytest.approx(1, abs=0.05), False)
 

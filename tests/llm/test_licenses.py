@@ -15,7 +15,11 @@ from tillwise.llm import licenses, queries
 from tillwise.llm.license_templates import Template
 from tillwise.llm.licenses import scan_licenses
 
-PHRASES = {b"under the mit license": "mit", b"apache license version 2": "apache-2", b"cc by nc": "cc-by-nc"}
+PHRASES = {
+    b"under the mit license": "mit",
+    b"apache license version 2": "apache-2",
+    b"cc by nc": "cc-by-nc",
+}
 BASE = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
 
 
@@ -38,7 +42,10 @@ def test_the_query_matches_brute_force_without_python(spark, typical_dir):
     assert not python_steps(found)
     expected = brute_force(stored(typical_dir, "documents", "doc_id", "text"))
     assert tuples(found, *BASE) == in_order(expected)
-    labels = [[set(cell.split(",")) - {""} for cell in row] for row in tuples(found, "base_labels", "labels")]
+    labels = [
+        [set(cell.split(",")) - {""} for cell in row]
+        for row in tuples(found, "base_labels", "labels")
+    ]
     assert all(base <= every for base, every in labels)
     assert any("gpl-3" in every for _, every in labels)
 
@@ -52,7 +59,9 @@ def test_odd_rows_and_adjacent_phrases(spark, tmp_path):
         (23, "under the mit and the mit license"),
     ]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    assert tuples(queries.license_labels(spark, str(tmp_path)), *BASE) == in_order(brute_force(set(rows)))
+    assert tuples(queries.license_labels(spark, str(tmp_path)), *BASE) == in_order(
+        brute_force(set(rows))
+    )
 
 
 @pytest.mark.parametrize("broadcast_limit", [2**20, 0])

@@ -13,7 +13,9 @@ from tillwise.llm import lm_scoring, queries
 from tillwise.llm.lattice import Lattice, PieceTrie, Vocabulary
 from tillwise.llm.lm_scoring import score_documents
 
-TOY = Vocabulary.of({b" ": -2, b"a": -1, b"b": -1.5, b" a": -2, b"ab": -1, b"bab": -3, "é".encode(): -4})
+TOY = Vocabulary.of(
+    {b" ": -2, b"a": -1, b"b": -1.5, b" a": -2, b"ab": -1, b"bab": -3, "é".encode(): -4}
+)
 COUNTED = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -39,7 +41,8 @@ def add_one_scores(docs, is_held_out):
     total = counts.total()
     for doc_id, own in tokens:
         score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
-        yield doc_id, is_held_out(doc_id), len(own), sum(token in counts for token in own), total, score
+        known = sum(token in counts for token in own)
+        yield doc_id, is_held_out(doc_id), len(own), known, total, score
 
 
 def assert_close(actual, expected):
@@ -63,7 +66,12 @@ def test_scores_follow_the_expected_counts_of_the_training_rows_only(spark):
             np.add.at(expected_counts, path, weight / marginal(word, TOY.log_weights))
     adapted = expected_counts / expected_counts.sum()
     expected = [
-        (id, math.log10(adapted[0] * math.prod(marginal(w, np.log(adapted)) for w in spaced_words(text))))
+        (
+            id,
+            math.log10(
+                adapted[0] * math.prod(marginal(w, np.log(adapted)) for w in spaced_words(text))
+            ),
+        )
         for id, text in rows
     ]
     scored = score_documents(documents(spark, rows), TOY, F.col("doc_id") > 2, prior_strength=5)
@@ -87,7 +95,9 @@ def test_the_query_matches_the_add_one_base_and_generalises(spark, typical_dir,
 def test_odd_rows_whether_words_are_broadcast_or_joined(odd_docs, monkeypatch, common_one_in):
     monkeypatch.setattr(lm_scoring, "_COMMON_ONE_IN", common_one_in)
     scored = score_documents(odd_docs, TOY, F.col("doc_id").isin(4, 6))
-    assert_close(tuples(scored, *COUNTED), in_order(add_one_scores(odd_rows(), lambda id: id in (4, 6))))
+    assert_close(
+        tuples(scored, *COUNTED), in_order(add_one_scores(odd_rows(), lambda id: id in (4, 6)))
+    )
     assert all(-math.inf < score < 0 for (score,) in tuples(scored, "score"))
 
 

@@ -13,7 +13,9 @@ from tillwise.llm.packing import pack_documents
 
 def encoded(tokenizer_file, rows):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return [(id, tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) for id, text in rows]
+    return [
+        (id, tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) for id, text in rows
+    ]
 
 
 def test_the_query_places_every_token_once_with_little_padding(spark, typical_dir, tokenizer_dir):
@@ -24,7 +26,9 @@ def test_the_query_places_every_token_once_with_little_padding(spark, typical_di
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         own, start = ids[piece["doc_id"]], piece["start"]
         assert (start, piece["doc_tokens"]) == (placed[piece["doc_id"]], len(own))
-        assert piece["ids_crc32"] == zlib.crc32(np.array(own[start : start + piece["length"]], "<u4"))
+        assert piece["ids_crc32"] == zlib.crc32(
+            np.array(own[start : start + piece["length"]], "<u4")
+        )
         placed[piece["doc_id"]] += piece["length"]
     for piece in sorted(pieces, key=lambda piece: piece["offset"]):
         assert piece["offset"] == filled[piece["sequence_id"]] and piece["length"] > 0

@@ -13,7 +13,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, typical_dir):
     item = stored(typical_dir, "benchmark", "text")[0][0]
     planted = {
         "language_id": [(9001, None), (9002, ""), (9003, "Это текст на другом языке")],
-        "exact_dedup": [(9004, longest.replace(" ", "\t")), (9005, longest), (9005, longest), (None, longest)],
+        "exact_dedup": [
+            (9004, longest.replace(" ", "\t")), (9005, longest), (9005, longest), (None, longest)
+        ],
         "near_dedup": [(9006, longest + " the")],
         "decontamination": [(9007, f"The and of. {item}")],
     }
@@ -32,7 +34,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, typical_dir):
 
 
 def test_an_empty_corpus_runs_through(spark, typical_dir, tmp_path):
-    queries.read(spark, typical_dir, "documents").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.read(spark, typical_dir, "documents").limit(0).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     shutil.copy(f"{typical_dir}/benchmark.parquet", tmp_path)
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.count() == 0 and "sequence_id" in pieces.columns

@@ -6,7 +6,16 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from tests.llm.corpora import documents, in_order, odd_rows, prose, spaced_words, stored, table, tuples
+from tests.llm.corpora import (
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    spaced_words,
+    stored,
+    table,
+    tuples,
+)
 from tillwise.llm import queries
 from tillwise.llm.components import connected_components
 from tillwise.llm.simhash import drop_near_duplicates, near_duplicate_classes, near_links
@@ -28,7 +37,9 @@ def reachable(start, neighbours):
 
 def brute_force(docs):
     prints = [(doc_id, fingerprint(text)) for doc_id, text in docs]
-    near = {one: [other for _, other in prints if (one ^ other).bit_count() <= 3] for _, one in prints}
+    near = {
+        one: [other for _, other in prints if (one ^ other).bit_count() <= 3] for _, one in prints
+    }
     for doc_id, own in prints:
         component = reachable(own, near.get)
         ids = [id for id, other in prints if other in component and id is not None]

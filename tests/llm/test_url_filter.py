@@ -6,7 +6,9 @@ from tests.llm.corpora import in_order, stored, table, tuples
 from tillwise.llm import queries
 from tillwise.llm.url_filter import UrlVocabulary, judge_urls
 
-RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+RULES = {
+    "net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"
+}
 
 
 def pages(spark, urls):
@@ -26,7 +28,9 @@ def test_the_query_applies_the_longest_rule(spark, typical_dir):
         expected.append((page_id, host, slash + path, max(fitting, key=len, default=None)))
     judged = queries.url_verdicts(spark, typical_dir)
     assert tuples(judged, "page_id", "host", "path", "rule") == in_order(expected)
-    assert set(tuples(judged, "rule", "verdict")) == {*RULES.items(), (None, "allow"), (None, "block")}
+    assert set(tuples(judged, "rule", "verdict")) == {
+        *RULES.items(), (None, "allow"), (None, "block")
+    }
 
 
 def test_rules_on_odd_addresses(spark):
@@ -35,7 +39,9 @@ def test_rules_on_odd_addresses(spark):
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         "example.net/en/casino": ("", "", None, "block"),
-        "HTTP://WWW.Example.NET/en/casino?a=/b": ("www.example.net", "/en/casino", "example.net/en/", "allow"),
+        "HTTP://WWW.Example.NET/en/casino?a=/b": (
+            "www.example.net", "/en/casino", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?to=http://a.org/fr/": ("example.net", "", None, "allow"),
@@ -63,7 +69,10 @@ def test_terms_need_boundaries_and_soft_ones_need_company(spark):
 
 
 def test_repeated_rows_no_rows_and_no_terms(spark):
-    twice = table(spark, [(None, "http://casino.example/")] * 2, page_id=pa.int64(), url=pa.string())
+    twice = table(
+        spark, [(None, "http://casino.example/")] * 2, page_id=pa.int64(), url=pa.string()
+    )
     assert tuples(judge_urls(twice), "page_id", "verdict") == [(None, "block")] * 2
-    assert tuples(judge_urls(twice, vocabulary=UrlVocabulary((), {})), "verdict") == [("allow",)] * 2
+    without_terms = judge_urls(twice, vocabulary=UrlVocabulary((), {}))
+    assert tuples(without_terms, "verdict") == [("allow",)] * 2
     assert judge_urls(pages(spark, [])).collect() == []

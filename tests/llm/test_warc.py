@@ -23,7 +23,8 @@ def expected_records(rows):
         last = max((id for id, _, other in rows if (other or "") == (html or "") and id), default=0)
         is_revisit = page_id is not None and page_id < last
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("revisit", last) if is_revisit else ("response", None))
+        kind, refers_to = ("revisit", last) if is_revisit else ("response", None)
+        yield page_id, len(payload), digest, kind, refers_to
 
 
 def odd_pages():
@@ -41,7 +42,9 @@ def odd_pages():
 
 def test_the_query_reads_back_every_page(spark, typical_dir):
     rows = stored(typical_dir, "pages", "page_id", "url", "html")
-    assert tuples(queries.archived_pages(spark, typical_dir), "*") == in_order(expected_records(rows))
+    assert tuples(queries.archived_pages(spark, typical_dir), "*") == in_order(
+        expected_records(rows)
+    )
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])
@@ -56,7 +59,9 @@ def test_odd_pages_round_trip(spark, tmp_path, configure, broadcast_rows):
     html = {page_id: (html or "").encode() for page_id, _, html in odd_pages()}
     responses = tuples(records.where("record_type = 'response'"), "page_id", "payload")
     assert len(responses) == 6 and all(payload == html[page_id] for page_id, payload in responses)
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.iterdir())
+    assert all(
+        gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.iterdir()
+    )
 
 
 def test_small_payloads_can_stay_responses(spark, tmp_path):
@@ -78,8 +83,14 @@ def test_damage_is_named_and_later_records_are_still_read(monkeypatch, read_byte
     members = [
         (sound, None),
         (gzip.compress(gzip.decompress(sound).replace(b"some", b"same")), "wrong block digest"),
-        (gzip.compress(gzip.decompress(sound).replace(b"Length: 12", b"Length: 11")), "wrong content length"),
-        (encode_record({"WARC-Payload-Digest": "sha1:AAAA"}, b"x", level=6), "wrong payload digest"),
+        (
+            gzip.compress(gzip.decompress(sound).replace(b"Length: 12", b"Length: 11")),
+            "wrong content length",
+        ),
+        (
+            encode_record({"WARC-Payload-Digest": "sha1:AAAA"}, b"x", level=6),
+            "wrong payload digest",
+        ),
         (gzip.compress(b"something else"), "not a WARC record"),
         (sound[:-6] + b"\xff" * 6, "broken gzip member"),
         (sound, None),
@@ -87,5 +98,7 @@ def test_damage_is_named_and_later_records_are_still_read(monkeypatch, read_byte
     ]
     found = list(read_records(io.BytesIO(b"".join(member for member, _ in members))))
     assert [record.problem for _, record in found] == [problem for _, problem in members]
-    assert [offset for offset, _ in found] == [sum(len(m) for m, _ in members[:n]) for n in range(8)]
+    assert [offset for offset, _ in found] == [
+        sum(len(m) for m, _ in members[:n]) for n in range(8)
+    ]
     assert found[6][1].payload == b"some content"

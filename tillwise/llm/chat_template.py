@@ -32,9 +32,9 @@ def format_turns(
 ) -> DataFrame:
     """One row per ``conversation``: its turns, by a unique ``order``, as one ``formatted`` text.
 
-    ``loss_spans`` is the loss mask: the ``start`` from 0 and the ``length``, in code points, of each
-    text of ``trained_role``. A null role or text is empty, and roles are percent-encoded. Nothing
-    is truncated, so a conversation must fit in one row.
+    ``loss_spans`` is the loss mask: the ``start`` from 0 and the ``length``, in code points, of
+    each text of ``trained_role``. A null role or text is empty, and roles are percent-encoded.
+    Nothing is truncated, so a conversation must fit in one row.
     """
     role = text_or_empty("role")
     parts = turns.select(

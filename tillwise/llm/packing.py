@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,7 +23,7 @@ from tillwise.llm.batches import in_chunks
 from tillwise.llm.documents import texts
 from tillwise.llm.tokenizing import SharedEncoder
 
-ID_TYPE = np.dtype("<u4")
+_ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 2**22
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -64,7 +64,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _HarmonicPacker(capacity, max_padding)
-        end = np.array([end_id], ID_TYPE)
+        end = np.array([end_id], _ID_TYPE)
         for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
             encoded = encoder.encode(chunk["text"])
             per_text = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
@@ -83,6 +83,16 @@ def pack_documents(
     )
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of :func:`pack_documents`, with its ``sequence_id`` and ``token_ids``."""
+
+    def with_ids(piece: Column) -> Column:
+        start, length = (piece[key].cast("int") * _ID_TYPE.itemsize for key in ("offset", "length"))
+        return piece.withField("token_ids", F.substring("token_ids", start + 1, length))
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+
+
 class _Piece(NamedTuple):
     doc_id: int | None
     start: int
@@ -151,7 +161,7 @@ class _HarmonicPacker:
 def _as_batch(sequences: list[list[_Piece]], capacity: int, pad_id: int) -> pa.RecordBatch:
     rows = []
     for sequence in sequences:
-        ids, pieces, used = np.full(capacity, pad_id, ID_TYPE), [], 0
+        ids, pieces, used = np.full(capacity, pad_id, _ID_TYPE), [], 0
         for piece in sequence:
             ids[used : used + len(piece.ids)] = piece.ids
             pieces.append((piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, used))

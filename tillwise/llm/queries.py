@@ -17,7 +17,7 @@ from tillwise.llm.lattice import Vocabulary
 from tillwise.llm.license_templates import BASE_PHRASES, TEMPLATES
 from tillwise.llm.licenses import scan_licenses
 from tillwise.llm.lm_scoring import score_documents
-from tillwise.llm.packing import ID_TYPE, pack_documents
+from tillwise.llm.packing import list_pieces, pack_documents
 from tillwise.llm.reply_trees import format_reply_trees, turns_as_replies
 from tillwise.llm.simhash import near_duplicate_classes
 from tillwise.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -79,20 +79,15 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_layout(read(spark, data_dir, "documents"), tokenizer_dir)
+    return training_pieces(read(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents and list the pieces, each with a checksum of its ids in the sequence."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents and list the pieces, each with its ids and their checksum."""
     tokenizer_file = _vocabulary_file(PACKING_TOKENIZER, tokenizer_dir)
-    sequences = pack_documents(docs, tokenizer_file, by_word=True)
-
-    def with_checksum(piece: Column) -> Column:
-        start, length = (piece[key].cast("int") * ID_TYPE.itemsize for key in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.substring("token_ids", start + 1, length)))
-
-    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum))).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return list_pieces(pack_documents(docs, tokenizer_file, by_word=True)).select(
+        *("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32")),
+        *("doc_tokens", "sequence_id", "offset", "token_ids"),
     )
 
 

@@ -93,8 +93,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """One row per record of each distinct ``archive``, with its framing and digests verified.
 
     Returns ``archive``, ``offset``, ``headers``, ``http_headers``, ``payload`` and ``problem``, and
-    from the headers ``record_type``, ``url``, ``payload_digest`` and ``payload_bytes``. The last two
-    describe the full payload, also in a revisit. Records of :func:`write_archives` have their
+    from the headers ``record_type``, ``url``, ``payload_digest`` and ``payload_bytes``. The last
+    two describe the full payload, also in a revisit. Records of :func:`write_archives` have their
     ``page_id``, and revisits the id that each ``refers_to``.
 
     Damage never fails the job. It is named in ``problem``, and the records after it are still read.
