@@ -42,8 +42,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and list the pieces. Null is empty."""
-    return queries.packing_layout(docs)
+    """Pack every row into sequences of 2,048 tokens. Null is empty.
+
+    A row of the result is a piece of a document: its ``token_ids`` and where they lie.
+    """
+    return queries.training_pieces(docs)
 
 
 STAGES = [
