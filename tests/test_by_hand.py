@@ -17,7 +17,9 @@ ONE_OUTLIER = [10.0] * 9 + [110.0]
 # 3, 3, 3, and so on. Ninety days before the end, only A and B had bought.
 FOUR_CUSTOMERS = {
     "customer": list("ABBCCCDDDD"),
-    "timestamp": [f"2025-{day} 12:00:00" for day in ["01-05"] + ["01-09"] * 2 + ["06-01"] * 3 + ["06-02"] * 4],
+    "timestamp": [
+        f"2025-{day} 12:00:00" for day in ["01-05"] + ["01-09"] * 2 + ["06-01"] * 3 + ["06-02"] * 4
+    ],
 }
 
 
@@ -71,7 +73,9 @@ def test_revenue_cube(run):
 
 def test_revenue_decile_summary(run):
     found = sorted(run("revenue_decile_summary", unit_price=[1.0, 2.0, 2.0, *range(4, 13), None]))
-    assert found[:3] == [("Books", 1, 2, 1, 2, 3), ("Books", 2, 2, 2, 4, 6), ("Books", 3, 1, 5, 5, 5)]
+    assert found[:3] == [
+        ("Books", 1, 2, 1, 2, 3), ("Books", 2, 2, 2, 4, 6), ("Books", 3, 1, 5, 5, 5)
+    ]
     assert found[9:] == [("Books", 10, 1, 12, 12, 12)]
 
 
@@ -192,7 +196,9 @@ def test_anomaly_counts_and_lists(spark, run, tmp_path):
     assert read_report(spark, output, "global_anomaly_count").collect() == [(2,)]
     assert run("anomaly_threshold_comparison", output, unit_price=prices) == [(2, 4, 2, "more")]
     listed = read_report(spark, output, "anomalies_at_new_threshold").select("threshold", "id", "z")
-    assert sorted(listed.collect()) == [(1.5, 19, -2.5), (1.5, 20, 2.5), (1.5, 21, -2), (1.5, 22, 2)]
+    assert sorted(listed.collect()) == [
+        (1.5, 19, -2.5), (1.5, 20, 2.5), (1.5, 21, -2), (1.5, 22, 2)
+    ]
 
 
 def test_robust_category_anomalies(run):
@@ -234,7 +240,9 @@ def test_anomaly_threshold_precision(run, tmp_path):
 
 def test_revenue_gap_significance(run):
     methods = ["credit_card", "credit_card", "cash", "cash"]
-    found = run("revenue_gap_significance", payment_method=methods, unit_price=[17.0, 23.0, 6.0, 14.0])
+    found = run(
+        "revenue_gap_significance", payment_method=methods, unit_price=[17.0, 23.0, 6.0, 14.0]
+    )
     assert found == about(("payment", 2, 2, 10.0, 5.0, 2.0), ("weekend", 0, 4, None, None, None))
 
 

@@ -65,7 +65,9 @@ def test_the_feature_dataset_is_replaced_whole_and_read_by_region(spark, tmp_pat
 
 
 def test_any_reader_opens_a_publication_and_a_vanished_region_is_gone(spark, tmp_path):
-    feature_dataset.publish(transaction_features(transactions(spark, region=["Gone"])), str(tmp_path))
+    feature_dataset.publish(
+        transaction_features(transactions(spark, region=["Gone"])), str(tmp_path)
+    )
     features = transaction_features(transactions(spark, region=["North", "A/B"]))
     path = feature_dataset.publish(features, str(tmp_path), expire=True)
     assert not list(tmp_path.rglob("region=Gone"))
@@ -92,7 +94,9 @@ def test_an_ordinary_dataset_is_read_with_text_regions_and_pruned(spark, tmp_pat
     features = transaction_features(transactions(spark, region=["7", "007", "", None]))
     features.write.partitionBy("region").parquet(path)
     listed = storage.list_feature_dataset(spark, path, output)
-    assert [(row.id, row.region) for row in listed.collect()] == [(3, None), (4, None), (2, "007"), (1, "7")]
+    assert [(row.id, row.region) for row in listed.collect()] == [
+        (3, None), (4, None), (2, "007"), (1, "7")
+    ]
     assert read_report(spark, output, "dataset_summary").first().row_count == 4
 
     one = feature_dataset.read_partitioned(spark, path, "007")
@@ -109,13 +113,15 @@ def test_each_name_gets_its_most_frequent_spelling(spark, tmp_path):
     }
     names = [*spelt, "STRASSE"]
     rows = purchases(customer=names, region=["north", *["North"] * len(spelt)])
-    data, output = write_table(tmp_path, "retail_transactions", rows, schemas.LEDGER), f"{tmp_path}/out"
+    data = write_table(tmp_path, "retail_transactions", rows, schemas.LEDGER)
+    output = str(tmp_path / "output")
     unified = storage.unify_ledger_spellings(spark, data, output)
     assert records(unified.orderBy("id")) == [
         row | {"customer": spelt[name], "region": "North", "changed": spelt[name] != name}
         for row, name in zip(rows, names)
     ]
-    assert ("region", "north", "North", 1) in read_report(spark, output, "replaced_spellings").collect()
+    replaced = read_report(spark, output, "replaced_spellings")
+    assert ("region", "north", "North", 1) in replaced.collect()
     assert storage.unify_ledger_spellings(spark, f"{output}/unified").where("changed").isEmpty()
 
 

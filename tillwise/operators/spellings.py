@@ -47,12 +47,12 @@ def unify(
     unified = ledger.withColumn("changed", F.lit(False))
     for name in columns:
         own = replacements.where(F.col("column") == name).select("spelling", "replacement")
-        unified = attach(unified, own.toDF(name, "_replacement"), [name]).withColumns(
-            {
-                name: F.coalesce("_replacement", quoted(name)),
-                "changed": F.expr("changed OR _replacement IS NOT NULL"),
-            }
-        ).drop("_replacement")
+        unified = (
+            attach(unified, own.toDF(name, "_replacement"), [name])
+            .withColumn(name, F.coalesce("_replacement", quoted(name)))
+            .withColumn("changed", F.expr("changed OR _replacement IS NOT NULL"))
+            .drop("_replacement")
+        )
     return unified
 
 
