@@ -31,6 +31,8 @@ def read_plain(
 
 def scan(spark: SparkSession, base: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The rows in some folders under ``base``, with the values that their names hold."""
+    if not folders:
+        return spark.read.schema(schema).parquet()
     reader = spark.read.schema(schema).option("basePath", base)
     rows = reader.parquet(*[_without_globbing(f"{base}/{folder}") for folder in folders])
     return rows.select(*map(quoted, schema.names))
