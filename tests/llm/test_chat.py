@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import in_order, stored, table, tuples
 from tillwise.llm import chat_template, queries
-from tillwise.llm.reply_trees import best_paths, format_reply_trees
+from tillwise.llm.chat_audit import digest_conversations
+from tillwise.llm.reply_trees import best_paths, format_reply_trees, turns_as_replies
 
 NUMBER, TEXT = pa.int64(), pa.string()
 
@@ -56,12 +57,20 @@ def test_odd_conversations_round_trip(spark):
         (2, -1, "assistant", "twice"),
         (2, -1, "assistant", "twice"),
         (None, 0, "assistant", "é" * 300_000),
-        *[(3, 2 * n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(70)],
     ]
     assert read_back(spark, rows) == in_order(digests(rows))
     assert read_back(spark, []) == []
 
 
+def test_a_long_conversation_continues_in_parts(spark):
+    rows = [(3, 2 * n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(70)]
+    rows.append((4, 0, "assistant", "short"))
+    parts = format_reply_trees(turns_as_replies(turns(spark, rows)), turns_per_part=8)
+    assert tuples(parts, "tree_id", "part") == [*[(3, part) for part in range(9)], (4, 0)]
+    found = digest_conversations(parts.withColumnRenamed("tree_id", "conv_id"))
+    assert tuples(found.drop("formatted_chars"), "*") == in_order(digests(rows))
+
+
 def test_escaping_is_reversible_for_every_short_string(spark):
     strings = ["".join(chars) for length in range(7) for chars in product("<\\|a", repeat=length)]
     escaped = chat_template.escape(F.col("text"))
@@ -89,10 +98,11 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
             1,
             1,
             1.5,
+            0,
             "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello <\\|<|im_end|>\n",
             [{"start": 52, "length": 9}],
         ),
-        (None, 1, 0.0, "<|im_start|>user\norphan<|im_end|>\n", []),
+        (None, 1, 0.0, 0, "<|im_start|>user\norphan<|im_end|>\n", []),
     ]
 
 

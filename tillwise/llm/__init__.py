@@ -2,7 +2,8 @@
 
 Each module holds one operator over DataFrames, and ``queries`` applies them to stored tables.
 Documents are rows with a ``doc_id`` and a ``text``. An operator selects the columns it needs
-before it adds any, so other columns never clash with its own, whatever their names.
+before it adds any, so other columns never clash with its own, whatever their names. An empty
+table gives an empty result.
 """
 
 import sys

@@ -34,7 +34,7 @@ def format_turns(
 
     ``loss_spans`` is the loss mask: the ``start`` from 0 and the ``length``, in code points, of
     each text of ``trained_role``. A null role or text is empty, and roles are percent-encoded.
-    Nothing is truncated, so a conversation must fit in one row.
+    Each group becomes one row, so the ``conversation`` columns must bound its size.
     """
     role = text_or_empty("role")
     parts = turns.select(

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import chat_template, warc
+from tillwise.llm import warc
+from tillwise.llm.chat_audit import digest_conversations
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.exact_dedup import exact_duplicates
 from tillwise.llm.language_id import identify_languages, train_language_model
@@ -122,26 +123,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss mask as read back from the output."""
-
-    def as_lines(turn: Column) -> Column:
-        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-
-    formatted = F.col("formatted")
-    return (
-        format_reply_trees(turns_as_replies(turns))
-        .withColumns({
-            "turns": chat_template.read_turns(formatted),
-            "loss": F.array_join(chat_template.masked_texts(formatted, F.col("loss_spans")), ""),
-        })
-        .select(
-            F.col("tree_id").alias("conv_id"),
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(F.transform("turns", as_lines), ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-        )
-    )
+    parts = format_reply_trees(turns_as_replies(turns))
+    return digest_conversations(parts.withColumnRenamed("tree_id", "conv_id"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 from tillwise.llm.chat_template import format_turns
 from tillwise.llm.documents import text_or_empty
 from tillwise.scaling.joins import join_groups, salted_join
+from tillwise.scaling.slices import Ordering
+from tillwise.scaling.windows import sliced_windows
 from tillwise.scratch import materialize
 
 _MESSAGE = ["tree_id", "message_id"]
 
 
-def format_reply_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, paths_per_tree: int = 1, turns_per_part: int = 1000
+) -> DataFrame:
     """Each of the :func:`best_paths` as one conversation in the chat template.
 
-    Returns ``tree_id``, ``path_rank``, ``path_score``, ``formatted`` and ``loss_spans``.
+    Returns ``tree_id``, ``path_rank``, ``path_score``, ``part``, ``formatted`` and ``loss_spans``.
+    A conversation of over ``turns_per_part`` turns continues in further rows, numbered by ``part``
+    from 0, so that none is truncated and no task has to hold all of one.
     """
     paths = best_paths(messages, paths_per_tree)
-    return format_turns(paths, ["tree_id", "path_rank", "path_score"], order="position")
+    parts = paths.withColumn("part", F.expr(f"position div {turns_per_part}"))
+    return format_turns(parts, ["tree_id", "path_rank", "path_score", "part"], order="position")
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
@@ -60,17 +67,22 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees with a single branch.
 
     Every row is a message, repeated ones too. Equal turns are ordered by role and then text, and
-    null turns come last.
+    null turns come last. A conversation too long for one task is numbered in slices.
     """
-    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return (
-        turns.select(
+    order = ("is_unnumbered", "turn", "role", "text")
+    distinct = materialize(
+        turns.groupBy(
             F.col("conv_id").alias("tree_id"),
+            F.col("turn").isNull().alias("is_unnumbered"),
             "turn",
             text_or_empty("role").alias("role"),
             text_or_empty().alias("text"),
-        )
-        .withColumn("message_id", F.row_number().over(in_order))
+        ).count()
+    )
+    (window,) = sliced_windows(distinct, Ordering(["tree_id"], order), identity=["tree_id", *order])
+    return (
+        window.positions("count")
+        .withColumn("message_id", F.expr("explode(sequence(position + 1, position + count))"))
         .selectExpr(
             *_MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
         )
