@@ -12,6 +12,7 @@ from tillwise.llm.batches import in_chunks
 from tillwise.llm.documents import text_or_empty
 from tillwise.llm.language_model import LanguageModel, fit
 from tillwise.scaling.joins import attach
+from tillwise.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -36,20 +37,22 @@ def train_language_model(
     ).where(F.col("lang").isNotNull())
     sizes = rows.groupBy("lang").count()
     quota = max_examples / max(sizes.count(), 1)
-    in_order = ("place", "lang", "text")
-    sample = (
+    drawn = materialize(
         attach(rows, sizes, ["lang"], spread_by=["draw"])
         .withColumn("place", F.col("draw") * F.col("count"))
-        .where((F.col("place") <= quota) & (F.octet_length("text") <= max_bytes))
+        .where(F.col("place") <= quota)
         .groupBy("lang", "text")
-        .agg(F.min("place").alias("place"))
-        .where(F.col("text").rlike(_LETTER))
-        .orderBy(*in_order)
+        .agg(F.struct(F.min("place"), F.xxhash64("lang", "text")).alias("place"))
+    ).where(F.col("text").rlike(_LETTER) & (F.octet_length("text") <= max_bytes))
+    last_place = (
+        drawn.select("place", F.octet_length("text").alias("bytes"))
+        .orderBy("place")
         .limit(max_examples)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.orderBy(*in_order)))
+        .withColumn("bytes", F.sum("bytes").over(Window.orderBy("place")))
         .where(F.col("bytes") <= max_bytes)
-        .toArrow()
+        .agg(F.max("place"))
     )
+    sample = drawn.where(F.col("place") <= last_place.scalar()).toArrow().sort_by("place")
     return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist(), **training)
 
 
