@@ -4,7 +4,16 @@ import pytest
 
 from tests.support import transactions
 from tillwise import settings
-from tillwise.operators import anomalies, pivots, rankings, summaries
+from tillwise.operators import (
+    anomalies,
+    clipping,
+    distributions,
+    pivots,
+    rankings,
+    rfm,
+    sketches,
+    summaries,
+)
 
 OPERATORS = {
     "rank": rankings.rank_in_group,
@@ -12,6 +21,11 @@ OPERATORS = {
     "top": rankings.top_k_per_group,
     "zscores": anomalies.group_zscores,
     "pivot": pivots.revenue_pivot,
+    "deciles": distributions.revenue_deciles,
+    "robust": distributions.robust_anomalies,
+    "clipped": clipping.sigma_clipped_baselines,
+    "percentiles": sketches.revenue_percentiles,
+    "scores": rfm.grouped_rfm_scores,
     "statistics": lambda tx, name: summaries.summary_stats(tx, [name]),
 }
 

@@ -138,7 +138,7 @@ def test_till_lines_are_stored_or_quarantined(spark, tmp_path):
         ",,,,,,,,",
         '3,r,"' + 'x""' * 50_000 + '",,,7.,007,,',
     ]
-    good.append("4,,,,," + "0" * 400 + "1.5,,,")
+    good.append("4,,,,," + "0" * 400 + "1.5,-2147483648,,")
     bad = [None, "", "1,r,c,n,t,1.5,2,ts", "1,r,c,n,t,1,5,2,ts,cash", '1,r,"c,n,t,1.5,2,ts,cash']
     bad += [f"1,r,c,n,t,{price},2,ts,cash" for price in ("$1", "NaN", "1d", ".", "-", "9" * 400)]
     bad += [f"1,r,c,n,t,1.5,{quantity},ts,cash" for quantity in ("1.5", "two", "2147483648")]
@@ -156,7 +156,7 @@ def test_till_lines_are_stored_or_quarantined(spark, tmp_path):
         (-1, None, 'A, "B"', " pad ", '5" nails', -0.5, 2**31 - 1, None, "two\nlines"),
         (None,) * 9,
         (3, "r", 'x"' * 50_000, None, None, 7.0, 7, None, None),
-        (4, None, None, None, None, 1.5, None, None, None),
+        (4, None, None, None, None, 1.5, -(2**31), None, None),
     }
 
 

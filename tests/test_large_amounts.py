@@ -53,7 +53,8 @@ def test_the_worst_price_is_flagged(spark, price):
     assert worst["is_anomaly"] and not any(row["is_anomaly"] for row in ordinary)
     assert column(features.high_value_flag(tx), "is_high_value") == [0] * 15 + [1]
     assert column(distributions.robust_anomalies(tx), "id") == [16]
-    assert column(histories.history_anomalies(tx), "id") == [16]
+    assert column(histories.history_anomalies(tx), "z") == [pytest.approx(price / math.sqrt(20))]
+    assert summaries.summary_stats(tx).collect()[2].revenue == pytest.approx(price / 4)
     assert clipping.sigma_clipped_baselines(tx).first()[1:5] == (1, 15, 1, 8.0)
 
 
@@ -76,3 +77,8 @@ def test_an_amount_at_the_end_of_the_double_range_makes_its_total_infinite(spark
     tx = transactions(spark, unit_price=[1.0, 1e308])
     assert column(tx, "revenue") == [1.0, 1e308]
     assert summaries.revenue_by_region(tx).first()[1:3] == (math.inf, math.inf)
+
+
+def test_the_most_negative_quantity(spark):
+    statistics = summaries.summary_stats(transactions(spark, quantity=[-(2**31), 2**31 - 1]))
+    assert [row.quantity for row in statistics.collect()[3:]] == [-(2**31), 2**31 - 1]

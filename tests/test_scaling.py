@@ -1,5 +1,7 @@
 """The skew-proof windows and joins equal Spark's own, and really spread a hot key."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +143,22 @@ def test_a_salted_join_spreads_the_hot_key(skewed, configure):
     assert largest_task_share(joined, "count") < 0.2
 
 
+def test_warehouse_joins_spread_a_hot_order_and_part(spark, configure, typical_dir, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.files.minPartitionNum", 8)
+    for table in ("region", "nation", "customer", "orders", "part"):
+        shutil.copy(f"{typical_dir}/{table}.parquet", tmp_path)
+    hot = {key: F.expr(f"if({key} % 2 = 0, 1, {key})") for key in ("l_orderkey", "l_partkey")}
+    lines = spark.read.parquet(f"{typical_dir}/lineitem.parquet").withColumns(hot)
+    lines.repartition(8).write.parquet(str(tmp_path / "lineitem.parquet"))
+    joined = all_queries()["star_schema_transactions"](spark, str(tmp_path))
+    assert largest_task_share(joined, "revenue") < 0.2
+
+
 @pytest.mark.parametrize("limit", [settings.BROADCAST_MAX_ROWS, settings.BROADCAST_MAX_BYTES])
 def test_a_lookup_over_either_limit_is_not_broadcast(spark, configure, limit):
     assert if_small(spark.range(100)) is not None

@@ -16,8 +16,8 @@ _COARSE_CENTS = 2**20
 
 
 def finite(number: str) -> Column:
-    """A floating-point column with NaN and the infinities turned into null."""
-    return F.expr(f"if(abs({quoted(number)}) < double('inf'), {quoted(number)}, NULL)")
+    """A numeric column with NaN and the infinities turned into null."""
+    return F.expr(f"if(abs(double({quoted(number)})) < double('inf'), {quoted(number)}, NULL)")
 
 
 def line_cents(price: str, quantity: str) -> Column:

@@ -21,11 +21,12 @@ VAST_UNIT = 2**540
 
 _VAST_CENTS = 1e15
 _UNIT = float(VAST_UNIT)
+_TOO_LARGE_TO_SQUARE = 1e100
 
 
 def moments(cents: str = "revenue_cents") -> Column:
     """Aggregate: the moments of the non-null values of an amount given as SQL."""
-    n, overflows = f"count({cents})", f"max({cents}) - min({cents}) > 1e100"
+    n, overflows = f"count({cents})", f"max({cents}) - min({cents}) > {_TOO_LARGE_TO_SQUARE}"
     spread = f"""
         CASE WHEN min({cents}) = max({cents}) THEN 0D
              WHEN {overflows} THEN var_pop({_if_vast(cents)}) * {n} * {n}
@@ -83,7 +84,18 @@ def z_score(cents: str, sample: str) -> Column:
     """Signed deviations from the sample's mean; null if the deviation is zero or undefined."""
     distance = f"({cents} / {sample}.unit * {sample}.n - {sample}.total / {sample}.unit)"
     squared = f"try_divide(pow({distance}, 2) * ({sample}.n - 1), {sample}.n * {sample}.spread)"
-    return F.expr(f"nanvl(sign({distance}) * sqrt({squared}), NULL)")
+    far_out = f"{distance} * sqrt(try_divide({sample}.n - 1, {sample}.n * {sample}.spread))"
+    is_far_out = f"abs({distance}) > {_TOO_LARGE_TO_SQUARE}"
+    return F.expr(f"nanvl(if({is_far_out}, {far_out}, sign({distance}) * sqrt({squared})), NULL)")
+
+
+def sample_deviation(number: str) -> str:
+    """SQL aggregate: the sample standard deviation of any doubles, exactly 0 if all are equal."""
+    width = f"(max({number}) - min({number}))"
+    return f"""
+        if({width} > {_TOO_LARGE_TO_SQUARE},
+           stddev_samp({_if_vast(number)}) * {_UNIT}, stddev_samp({number}) * sign({width}))
+        """
 
 
 def rounded(number: Column | str, places: int) -> Column:

@@ -37,10 +37,10 @@ def sigma_clipped_baselines(
     A task sees at most ``2 * edge_cents + 1`` cells per group, whatever the group's size. The value
     changes the number of passes, never the result.
     """
-    histogram = revenue_histogram(tx, by)
+    histogram = revenue_histogram(tx, by).withColumnRenamed(by, "group")
     state = ", ".join(f"{name} {kind}" for name, kind in _STATE.items())
-    schema = f"{by} {tx.schema[by].dataType.simpleString()}, {state}, {_OUTCOME}"
-    unfinished = histogram.groupBy(by).agg(
+    schema = f"group {tx.schema[by].dataType.simpleString()}, {state}, {_OUTCOME}"
+    unfinished = histogram.groupBy("group").agg(
         F.min("revenue_cents").alias("low"),
         F.max("revenue_cents").alias("high"),
         F.lit(0).alias("steps"),
@@ -48,15 +48,15 @@ def sigma_clipped_baselines(
     )
     finished = []
     while not finished or not unfinished.isEmpty():
-        cells = _cells(histogram, unfinished, by, edge_cents)
-        progress = materialize(cells.groupBy(by).applyInArrow(_clipper(by, sigmas), schema))
+        cells = _cells(histogram, unfinished, edge_cents)
+        progress = materialize(cells.groupBy("group").applyInArrow(_clipper(sigmas), schema))
         finished.append(progress.where("done"))
-        unfinished = progress.where("NOT done").select(by, *_STATE)
+        unfinished = progress.where("NOT done").select("group", *_STATE)
     return (
         reduce(DataFrame.unionByName, finished)
         .withColumn("kept", F.struct("n", "total", "spread", "unit"))
         .select(
-            by,
+            F.col("group").alias(by),
             F.expr("int(steps) AS rounds"),
             F.expr("n AS kept_count"),
             F.expr("size - n AS dropped_count"),
@@ -66,11 +66,11 @@ def sigma_clipped_baselines(
     )
 
 
-def _cells(histogram: DataFrame, bounds: DataFrame, by: str, edge_cents: int) -> DataFrame:
+def _cells(histogram: DataFrame, bounds: DataFrame, edge_cents: int) -> DataFrame:
     cents = F.col("revenue_cents")
     near_a_bound = F.least(cents - F.col("low"), F.col("high") - cents) < edge_cents
     return (
-        attach(histogram, bounds, [by], "inner", spread_by=["revenue_cents"])
+        attach(histogram, bounds, ["group"], "inner", spread_by=["revenue_cents"])
         .where("revenue_cents BETWEEN low AND high")
         .groupBy(*bounds.columns, F.when(near_a_bound, cents).alias("cell"))
         .agg(
@@ -83,7 +83,7 @@ def _cells(histogram: DataFrame, bounds: DataFrame, by: str, edge_cents: int) ->
     )
 
 
-def _clipper(by: str, sigmas: float) -> Callable[[pa.Table], pa.Table]:
+def _clipper(sigmas: float) -> Callable[[pa.Table], pa.Table]:
     """The work on one group's cells, in exact integers. As a closure it is shipped by value."""
     variances = Fraction(str(sigmas)) ** 2
 
@@ -120,6 +120,6 @@ def _clipper(by: str, sigmas: float) -> Callable[[pa.Table], pa.Table]:
         unit = VAST_UNIT if spread > VAST_UNIT else 1
         state = dict(low=float(low), high=float(high), steps=steps, size=size, done=done)
         state.update(n=n, total=float(summed), spread=spread / unit**2, unit=float(unit))
-        return pa.table({by: cells[by][:1], **{name: [value] for name, value in state.items()}})
+        return pa.Table.from_pylist([state]).append_column("group", cells["group"][:1])
 
     return clip

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import money, total
+from tillwise.functions.names import quoted
 from tillwise.operators.enrichment import having
 from tillwise.scaling.joins import attach, join_groups
 from tillwise.scaling.quantiles import doubled_medians, tile_at, tile_end
@@ -21,7 +22,7 @@ MAD_TO_STDDEV = 1.4826
 
 def revenue_histogram(tx: DataFrame, by: str) -> DataFrame:
     """The ``count`` of each group's distinct non-null ``revenue_cents``, computed now."""
-    return materialize(having(tx, "revenue_cents").groupBy(by, "revenue_cents").count())
+    return materialize(having(tx, "revenue_cents").groupBy(quoted(by), "revenue_cents").count())
 
 
 def revenue_deciles(tx: DataFrame, by: str = "category", tiles: int = 10) -> DataFrame:
@@ -38,7 +39,7 @@ def revenue_deciles(tx: DataFrame, by: str = "category", tiles: int = 10) -> Dat
         runs.positions("count")
         .withColumn("decile", F.expr(f"explode(sequence({first}, {last}))"))
         .withColumn("part", F.expr(f"least(position + count, {end}) - greatest(position, {start})"))
-        .groupBy(by, "decile")
+        .groupBy(quoted(by), "decile")
         .agg(
             F.sum("part").alias("transaction_count"),
             money(F.min("revenue_cents")).alias("min_revenue"),
@@ -59,7 +60,7 @@ def robust_anomalies(tx: DataFrame, by: str = "category", threshold: float = 3.0
     offset = 2 * F.col("revenue_cents") - F.col("median_halves")
     distances = materialize(
         attach(histogram, medians, [by], spread_by=["revenue_cents"])
-        .groupBy(by, F.abs(offset).alias("distance"))
+        .groupBy(quoted(by), F.abs(offset).alias("distance"))
         .agg(F.sum("count").alias("count"))
     )
     deviations = doubled_medians(distances, [by], "distance", "mad_quarters")
@@ -69,7 +70,7 @@ def robust_anomalies(tx: DataFrame, by: str = "category", threshold: float = 3.0
         attach(tx, baselines, [by], "inner")
         .where(F.abs(score) > threshold)
         .select(
-            *("id", by, "revenue"),
+            *("id", quoted(by), "revenue"),
             (F.col("median_halves") / 200).alias(f"{by}_median"),
             (F.col("mad_quarters") / 400).alias(f"{by}_mad"),
             score.alias("robust_z"),

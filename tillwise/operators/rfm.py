@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.labels import flag
 from tillwise.functions.money import money, total
+from tillwise.functions.names import quoted
 from tillwise.operators.enrichment import having
 from tillwise.scaling.joins import attach_row
 from tillwise.scaling.quantiles import with_tiles
@@ -70,7 +71,7 @@ def latest_time(rows: DataFrame, column: str) -> Column:
 
 def rfm_values(tx: DataFrame, by: Sequence[str] = (), as_of: date | None = None) -> DataFrame:
     """The three measures per customer, computed now. ``as_of`` defaults to the latest purchase."""
-    activity = materialize(customer_activity(tx, *by))
+    activity = materialize(customer_activity(tx, *map(quoted, by)))
     if as_of is None:
         return with_recency(activity, latest_time(activity, "last_purchase"))
     return with_recency(activity, F.lit(as_of.isoformat()).cast("timestamp_ntz"))
@@ -102,7 +103,7 @@ def rfm_scores(tx: DataFrame, as_of: date | None = None) -> DataFrame:
 def grouped_rfm_scores(tx: DataFrame, by: str = "region") -> DataFrame:
     """Customers scored against the others who buy in the same region, on what they buy there."""
     scores = with_scores(rfm_values(tx, [by]), [by])
-    return scores.select(by, "customer", *VALUE_COLUMNS, *SCORE_COLUMNS)
+    return scores.select(quoted(by), "customer", *VALUE_COLUMNS, *SCORE_COLUMNS)
 
 
 def approx_rfm_scores(tx: DataFrame, accuracy: int = 1_000) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import money
+from tillwise.functions.names import quoted
 from tillwise.functions.times import month_label, month_of
 from tillwise.operators.enrichment import having
 from tillwise.scaling.joins import attach_row
@@ -53,14 +54,14 @@ def revenue_percentiles(
 ) -> DataFrame:
     """Revenue percentiles per group, each off by at most ``1 / accuracy`` of the group's rows."""
     return (
-        tx.groupBy(by)
+        tx.groupBy(quoted(by))
         .agg(
             F.count("revenue_cents").alias("value_count"),
             F.percentile_approx("revenue_cents", list(fractions), accuracy).alias("estimates"),
         )
-        .select(by, "value_count", F.posexplode("estimates").alias("index", "cents"))
+        .select(quoted(by), "value_count", F.posexplode("estimates").alias("index", "cents"))
         .select(
-            by,
+            quoted(by),
             F.get(F.lit(list(fractions)), "index").alias("fraction"),
             "value_count",
             money("cents").alias("revenue_at"),

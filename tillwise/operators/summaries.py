@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.labels import first_match
 from tillwise.functions.money import finite
 from tillwise.functions.names import quoted
+from tillwise.functions.stats import sample_deviation
 from tillwise.functions.times import month_label, month_of
 from tillwise.operators.tallies import MEASURES, add_up, revenue_by, tally, with_measures
 from tillwise.scratch import materialize
@@ -15,7 +16,7 @@ from tillwise.scratch import materialize
 _STATISTICS = {
     "count": "count({0})",
     "mean": "avg({0})",
-    "stddev": "stddev_samp({0}) * int(min({0}) < max({0}))",
+    "stddev": sample_deviation("{0}"),
     "min": "min({0})",
     "max": "max({0})",
 }
@@ -30,7 +31,7 @@ def summary_stats(
     tx: DataFrame, columns: Sequence[str] = ("unit_price", "quantity", "revenue")
 ) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of each column's finite values."""
-    values = tx.select(*[finite(name).alias(name) for name in columns])
+    values = tx.select(*[finite(name).cast("double").alias(name) for name in columns])
     rows = [
         F.struct(
             F.lit(statistic).alias("summary"),
