@@ -6,6 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+BATCH_BYTES = 2**22
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Which bytes belong to a word. The bytes of characters beyond ASCII always do.
 ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -13,15 +18,29 @@ ALPHABETIC = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)]
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands Python ``BATCH_BYTES`` at a time unless set otherwise.
+
+    Spark's default of 64 MB is held several times over for each task, all of it outside the heap.
+    The setting is read when a job runs, so it has to stay.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def in_chunks(
-    batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int
+    batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in runs of about ``chunk_bytes``, which bounds a task's working arrays."""
     for batch in batches:
-        chunk = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // chunk_bytes
+        sizes = pc.binary_length(batch[column]).to_numpy()
+        chunk = (np.cumsum(sizes) - sizes) // chunk_bytes
         starts = np.flatnonzero(np.diff(chunk, prepend=-1))
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow's allocator would keep the peak of every job they ever ran.
+        pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillwise.llm.batches import in_small_batches
 from tillwise.llm.chat_template import masked_texts, read_turns
 
 _ROWS_PER_BATCH = 10_000
@@ -42,7 +43,8 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
 
     formatted = F.col("formatted")
     return (
-        parts.repartition("conv_id")
+        in_small_batches(parts)
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .select(
             F.col("conv_id").cast("long"),

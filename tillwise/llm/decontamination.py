@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import ALPHANUMERIC, in_chunks, owners, raw_bytes, split_words
+from tillwise.llm.batches import (
+    ALPHANUMERIC,
+    in_chunks,
+    in_small_batches,
+    owners,
+    raw_bytes,
+    split_words,
+)
 from tillwise.llm.documents import text_or_empty, texts, without
 from tillwise.scaling.joins import salted_join
 from tillwise.scratch import materialize
@@ -112,7 +119,7 @@ def _document_seeds(docs: DataFrame, item_seeds: DataFrame, gram: int) -> DataFr
                 "seeds": winnower.seeds(found),
             })
 
-    return docs.mapInArrow(
+    return in_small_batches(docs).mapInArrow(
         winnow_documents, f"doc_id long, text_hash long, n_words long, seeds array<struct<{_SEED}>>"
     )
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import in_chunks
+from tillwise.llm.batches import in_chunks, in_small_batches
 from tillwise.llm.documents import text_or_empty
 from tillwise.llm.language_model import LanguageModel, fit
 from tillwise.scaling.joins import attach
@@ -68,12 +68,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     of any length are read whole. Each row is judged alone, whether its id is repeated or null.
     """
     verdict = _verdict(docs.sparkSession, model, min_score)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judged = in_small_batches(docs).select("doc_id", verdict.alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows that :func:`identify_languages` accepts, unchanged and without a shuffle."""
-    return docs.where(~_verdict(docs.sparkSession, model, min_score)["rejected"])
+    return in_small_batches(docs).where(~_verdict(docs.sparkSession, model, min_score)["rejected"])
 
 
 def _verdict(spark: SparkSession, model: LanguageModel, min_score: float) -> Column:

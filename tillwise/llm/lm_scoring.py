@@ -14,13 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import NOT_SPACE, in_chunks, locate, owners, segment_sums, split_words
+from tillwise.llm.batches import (
+    NOT_SPACE,
+    in_chunks,
+    in_small_batches,
+    locate,
+    owners,
+    segment_sums,
+    split_words,
+)
 from tillwise.llm.documents import text_or_empty
 from tillwise.llm.lattice import END, Lattice, PieceTrie, Vocabulary
 from tillwise.scaling.joins import salted_join
 from tillwise.scratch import materialize
 
-_CHUNK_BYTES = 2**22
 _LATTICE_BYTES = 2**18
 
 # At most so many words can each make up one in so many tokens. With the limit on their length,
@@ -53,7 +60,7 @@ def score_documents(
     Repeated rows and rows with a null id all count and each get a row. Without training rows the
     vocabulary's own weights apply, and the base is 0.
     """
-    rows = docs.select(
+    rows = in_small_batches(docs).select(
         F.col("doc_id").cast("long"),
         text_or_empty().alias("text"),
         (F.lit(False) if held_out is None else held_out.eqNullSafe(True)).alias("held_out"),
@@ -93,7 +100,7 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
     """Every ``word`` of any row with its ``count`` in training. The empty word is the end."""
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in in_chunks(batches, "text"):
             words, bounds = split_words(chunk["text"], NOT_SPACE)
             trains = ~chunk["held_out"].to_numpy(zero_copy_only=False)
             encoded = words.dictionary_encode()
@@ -172,7 +179,7 @@ def _sum_common(rows: DataFrame, common: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common_measures = shared.value
-        for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in in_chunks(batches, "text"):
             words, bounds = split_words(chunk["text"], NOT_SPACE)
             encoded = words.dictionary_encode()
             places = locate(encoded.dictionary, common_words)[encoded.indices.to_numpy()]

@@ -19,13 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.batches import in_chunks
+from tillwise.llm.batches import in_chunks, in_small_batches
 from tillwise.llm.documents import texts
 from tillwise.llm.tokenizing import SharedEncoder
 
 _ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2**22
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCE = pa.schema({
     "n_tokens": pa.int64(),
@@ -65,7 +64,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _HarmonicPacker(capacity, max_padding)
         end = np.array([end_id], _ID_TYPE)
-        for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in in_chunks(batches, "text"):
             encoded = encoder.encode(chunk["text"])
             per_text = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), per_text):
@@ -76,7 +75,7 @@ def pack_documents(
 
     # In a fixed order, a task that is run again makes the same sequences with the same ids.
     return (
-        texts(docs)
+        in_small_batches(texts(docs))
         .sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(pack, from_arrow_schema(_SEQUENCE))
         .select(F.monotonically_increasing_id().alias("sequence_id"), "*")

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.batches import in_small_batches
 from tillwise.llm.components import connected_components
 from tillwise.llm.documents import texts, without
 from tillwise.scaling.joins import salted_join
@@ -75,7 +76,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             found = pa.array([_fingerprint(text.as_py(), shingle) for text in encoded], pa.int64())
             yield batch.drop_columns("text").append_column("fingerprint", found)
 
-    return texts(docs).mapInArrow(fingerprint_all, "doc_id long, text_hash long, fingerprint long")
+    return in_small_batches(texts(docs)).mapInArrow(
+        fingerprint_all, "doc_id long, text_hash long, fingerprint long"
+    )
 
 
 def near_links(nodes: DataFrame, max_distance: int = 3, crowd: int = 256) -> DataFrame:

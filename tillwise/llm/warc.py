@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillwise.llm.batches import BATCH_BYTES, in_small_batches
 from tillwise.llm.documents import text_or_empty
 from tillwise.llm.warc_records import encode_record, header_block, read_records, sha1_label
 from tillwise.scaling.joins import attach
 from tillwise.scratch import hadoop_path, materialize
 
 _BUFFER_BYTES = 2**22
-_BATCH_BYTES = 2**23
 _RECORD_OVERHEAD_BYTES = 2**11
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = pa.schema({
@@ -77,7 +77,7 @@ def write_archives(
         store.move(unfinished, f"{root}/{name}")
         yield pa.record_batch({"archive": [f"{folder_uri}/{name}"], "records": [count]})
 
-    planned = _with_revisits(pages, min_revisit_bytes)
+    planned = in_small_batches(_with_revisits(pages, min_revisit_bytes))
     return materialize(planned.mapInArrow(write, "archive string, records long"))
 
 
@@ -176,7 +176,7 @@ def _record_batches(archive: str) -> Iterator[pa.RecordBatch]:
         for offset, record in read_records(stream):
             rows.append({"archive": archive, "offset": offset, **record._asdict()})
             size += len(record.payload or b"") + _RECORD_OVERHEAD_BYTES
-            if size >= _BATCH_BYTES:
+            if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORD)
                 rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
