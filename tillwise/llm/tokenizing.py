@@ -1,5 +1,6 @@
 """Turning texts into token ids inside tasks, with an existing ``tokenizers`` vocabulary."""
 
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from tillwise.llm.batches import in_chunks, locate
 
 _ENCODE_BYTES = 2**14
 _MAX_MEMO_BYTES = 64 * 2**20
+_WORDS_PER_LINE = 64
+_SEPARATOR = " ^ "
 
 
 class SharedEncoder:
@@ -38,6 +41,8 @@ class SharedEncoder:
 
 class _Encoder:
     def __init__(self, definition: str):
+        # A task has one core, however many the machine has.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -59,6 +64,7 @@ class _WordEncoder(_Encoder):
         super().__init__(definition)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        (self._separator_id,) = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -72,7 +78,28 @@ class _WordEncoder(_Encoder):
         is_new = places < 0
         new = distinct.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, super().encode(new)])
+        ids = pa.concat_arrays([self._ids, self._encode_in_lines(new)])
         if ids.nbytes + self._words.nbytes + new.nbytes <= _MAX_MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
+
+    def _encode_in_lines(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text and cut the ids at a separator, to save calls.
+
+        The few words that might themselves yield the separator's id are encoded singly.
+        """
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        ended = pc.binary_join_element_wise(words, "", _SEPARATOR)
+        lines = super().encode(pc.binary_join(pa.ListArray.from_arrays(bounds, ended), ""))
+        ids, lengths = [np.zeros(0, np.uint32)], [[0]]
+        for start, stop, line in zip(bounds, bounds[1:], lines):
+            line = line.values.to_numpy()
+            is_end = line == self._separator_id
+            if is_end.sum() == stop - start:
+                ids.append(line[~is_end])
+                lengths.append(np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+            else:
+                singly = super().encode(words[start:stop])
+                ids.append(singly.values.to_numpy())
+                lengths.append(singly.value_lengths().to_numpy())
+        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
