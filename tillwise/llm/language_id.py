@@ -1,7 +1,5 @@
 """Identifying the language of documents, with a classifier learnt from labelled ones."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
