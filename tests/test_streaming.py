@@ -191,3 +191,10 @@ def test_a_late_purchase_completes_a_burst_without_any_state(spark, tmp_path, ar
     alerts = job.catch_up(arrive(by_card(6, "03-08 23:55")))
     assert alerts.collect() == [("Ada", datetime(2025, 3, 8, 23, 55), 5, 50.0)]
     assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("job_type, rows", [(PurchaseBursts, 4), (LatestPurchaseChange, 1)])
+def test_purchases_at_both_ends_of_the_calendar(spark, tmp_path, arrive, job_type, rows):
+    times = ["0001-01-01 00:00:00", "9999-12-31 23:59:59"] * 5
+    by_card = [purchase(n, timestamp=t, payment_method="credit_card") for n, t in enumerate(times)]
+    assert job_type(spark, str(tmp_path / "job")).catch_up(arrive(*by_card)).count() == rows

@@ -201,7 +201,9 @@ class PurchaseBursts(StreamJob):
             return steps.withColumn("window_start", start)
 
         nearby = shifted(touched.select("slot").distinct(), last=self._reach)
-        (dates,) = nearby.agg(F.collect_set(date_of("window_start"))).first()
+        # Day numbers, because a window may reach past the years that Python's dates cover.
+        (days,) = nearby.agg(F.collect_set(F.unix_date(date_of("window_start")))).first()
+        dates = [F.date_from_unix_date(F.lit(day)) for day in days]
         tallies = shifted(self.slots.read().where(F.col("date").isin(dates)), last=0)
         return (
             join_groups(tallies, shifted(touched, last=0).select(*_WINDOW), _WINDOW, "semi")
