@@ -1,5 +1,6 @@
 """Vectorised handling of the Arrow batches of text that a task receives."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -9,8 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 BATCH_BYTES = 2**22
+PASSAGE_BYTES = 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPACE = re.compile(rb"\s")
 
 # Which bytes belong to a word. The bytes of characters beyond ASCII always do.
 ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -43,6 +46,23 @@ def in_chunks(
         pa.default_memory_pool().release_unused()
 
 
+def in_passages(texts: pa.Array, size: int = PASSAGE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """The texts in runs of about ``size`` bytes, each with the ``rows`` that it has a string for.
+
+    A text that reaches beyond a run is cut at white space and goes on as the first string of the
+    next. So no word is cut, and working arrays stay small however long a text is.
+    """
+    data, bounds = raw_bytes(texts)
+    start = row = 0
+    while row < len(texts):
+        rows = slice(row, min(np.searchsorted(bounds, start + size), len(texts)))
+        gap = _SPACE.search(data, start + size, bounds[rows.stop])
+        stop = gap.start() if gap else bounds[rows.stop]
+        strings = cut_bytes(data[start:stop], np.maximum(bounds[rows] - start, 0))
+        yield rows, strings.view(pa.string())
+        start, row = stop, rows.stop - 1 if gap else rows.stop
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the strings end to end, and the offsets that bound each string."""
     strings = strings.cast(pa.large_binary())
@@ -72,6 +92,11 @@ def split_words(texts: pa.Array, alphabet: np.ndarray) -> tuple[pa.Array, np.nda
     return words, np.searchsorted(np.flatnonzero(begins), bounds)
 
 
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """The offsets that bound segments of these lengths, laid end to end."""
+    return np.append(0, np.cumsum(lengths))
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For every element, the number of the segment that it lies in."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

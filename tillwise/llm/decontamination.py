@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.batches import (
     ALPHANUMERIC,
+    PASSAGE_BYTES,
+    bounds_of,
     in_chunks,
+    in_passages,
     in_small_batches,
     owners,
     raw_bytes,
@@ -25,7 +28,6 @@ from tillwise.llm.documents import text_or_empty, texts, without
 from tillwise.scaling.joins import salted_join
 from tillwise.scratch import materialize
 
-_CHUNK_BYTES = 2**20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS_PER_FINGERPRINT = 2**12
 _MAX_SIEVE_BITS = 2**28
@@ -79,8 +81,8 @@ def drop_contaminated(
 
 def _item_seeds(items: DataFrame, window: int, gram: int) -> DataFrame:
     def winnow_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
-            winnower = _Winnower(chunk["text"], gram)
+        for chunk in in_chunks(batches, "text", PASSAGE_BYTES):
+            winnower = _Winnower(*split_words(chunk["text"], ALPHANUMERIC), gram)
             windows = np.minimum(np.diff(winnower.bounds), window)
             found = []
             for length in np.unique(windows[windows > 0]):
@@ -103,20 +105,28 @@ def _document_seeds(docs: DataFrame, item_seeds: DataFrame, gram: int) -> DataFr
     count, lengths = item_seeds.agg(F.count("*"), F.collect_set("window")).first()
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(item_seeds, count))
 
+    def sifted_seeds(winnower: _Winnower) -> pa.ListArray:
+        cells, found = sieve.value, []
+        for length in lengths:
+            places, fingerprints = winnower.select(length)
+            passes = cells[(fingerprints >> 6) % len(cells)] >> (fingerprints & 63) & 1 == 1
+            found.append((length, places[passes], fingerprints[passes]))
+        return winnower.seeds(found)
+
     def winnow_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = sieve.value
-        for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
-            winnower = _Winnower(chunk["text"], gram)
-            found = []
-            for length in lengths:
-                places, fingerprints = winnower.select(length)
-                passes = cells[(fingerprints >> 6) % len(cells)] >> (fingerprints & 63) & 1 == 1
-                found.append((length, places[passes], fingerprints[passes]))
+        for chunk in in_chunks(batches, "text"):
+            n_words, n_seeds = np.zeros((2, chunk.num_rows), np.int64)
+            seeds = []
+            for rows, winnower in _overlapping(chunk["text"], max(lengths, default=1), gram):
+                found = sifted_seeds(winnower)
+                seeds.append(found.values)
+                n_seeds[rows] += found.value_lengths().to_numpy()
+                n_words[rows] = winnower.bounds[1:] - winnower.origins
             yield pa.record_batch({
                 "doc_id": chunk["doc_id"],
                 "text_hash": chunk["text_hash"],
-                "n_words": np.diff(winnower.bounds),
-                "seeds": winnower.seeds(found),
+                "n_words": n_words,
+                "seeds": pa.ListArray.from_arrays(bounds_of(n_seeds), pa.concat_arrays(seeds)),
             })
 
     return in_small_batches(docs).mapInArrow(
@@ -193,11 +203,29 @@ def _hits_per_row(extended: DataFrame) -> DataFrame:
     )
 
 
+def _overlapping(chunk: pa.Array, window: int, gram: int) -> Iterator[tuple[slice, "_Winnower"]]:
+    """The texts in passages that overlap by enough words for every window to lie whole in one."""
+    words, n_words = pa.array([], pa.binary()), np.zeros(len(chunk), np.int64)
+    for rows, passage in in_passages(chunk, PASSAGE_BYTES):
+        earlier = n_words[rows.start]
+        carried = min(earlier, window - 1)
+        fresh, bounds = split_words(passage, ALPHANUMERIC)
+        n_words[rows] += np.diff(bounds)
+        words = pa.concat_arrays([words[len(words) - carried :], fresh])
+        bounds[1:] += carried
+        yield rows, _Winnower(words, bounds, gram, skipped=earlier - carried)
+
+
 class _Winnower:
-    """Selects fingerprints from a chunk of texts. A *place* counts words through the chunk."""
+    """Selects fingerprints from the words of some texts. A *place* counts words through them all.
+
+    The first text may have ``skipped`` words before these. ``origins`` are the places at which the
+    texts begin, so the first may be negative.
+    """
 
-    def __init__(self, chunk: pa.Array, gram: int):
-        self.words, self.bounds = split_words(chunk, ALPHANUMERIC)
+    def __init__(self, words: pa.Array, bounds: np.ndarray, gram: int, skipped: int = 0):
+        self.words, self.bounds = words, bounds
+        self.origins = np.append(-skipped, bounds[1:-1])
         self.owner = owners(self.bounds)
         self._gram = gram
         letters, word_bounds = raw_bytes(self.words)
@@ -242,7 +270,7 @@ class _Winnower:
         return pa.record_batch({
             "fingerprint": fingerprints,
             "window": np.full(len(places), window, np.int32),
-            "position": places - first,
+            "position": places - self.origins[self.owner[places]],
             "before": words_at(-1 - np.arange(max(window - self._gram, 0))),
             "onward": words_at(np.arange(window)),
         }).to_struct_array()

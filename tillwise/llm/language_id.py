@@ -15,7 +15,6 @@ from tillwise.scratch import materialize
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_CHUNK_BYTES = 2**20
 
 
 def train_language_model(
@@ -95,7 +94,7 @@ def _verdict(spark: SparkSession, model: LanguageModel, min_score: float) -> Col
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def judge(texts: pa.Array) -> pa.Array:
-        chunks = in_chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES)
+        chunks = in_chunks([pa.record_batch({"text": texts})], "text")
         return pa.concat_arrays([judge_chunk(chunk["text"]) for chunk in chunks])
 
     return judge(text_or_empty())

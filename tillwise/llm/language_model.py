@@ -7,10 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwise.llm.batches import ALPHABETIC, cut_bytes, owners, raw_bytes, segment_sums, split_words
+from tillwise.llm.batches import (
+    ALPHABETIC,
+    cut_bytes,
+    in_passages,
+    owners,
+    raw_bytes,
+    segment_sums,
+    split_words,
+)
 
 _SUBWORD_BYTES = (2, 3, 4)
 _MAX_WORD_BYTES = 48
+_WORDS_PER_LOOKUP = 2**11
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _EXCERPT_WORDS = 2 ** np.arange(7)
 _BATCH_SIZE = 32
@@ -38,20 +47,31 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the probability of each language and the share of familiar subwords."""
-        words, bounds = _words(texts)
-        averages, familiarity = self.embed(words, bounds)
-        return self.probabilities(averages, np.diff(bounds)), familiarity
-
-    def embed(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's average embedding and familiarity. A distinct word is looked up once."""
+        sums = np.zeros((len(texts), self.embeddings.shape[1] + 2))
+        word_counts = np.zeros(len(texts), np.int64)
+        for rows, passage in in_passages(texts):
+            words, bounds = _words(passage)
+            sums[rows] += self.add_up(words, bounds)
+            word_counts[rows] += np.diff(bounds)
+        averages, familiarity = _averages(sums)
+        return self.probabilities(averages, word_counts), familiarity
+
+    def add_up(self, words: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """Per text, its subwords' summed embeddings, then how many were seen, then their number.
+
+        A distinct word is looked up once.
+        """
         encoded = words.dictionary_encode()
-        subwords, word_bounds = self.subwords(encoded.dictionary)
-        vectors = sum(self.embeddings.take(rows, axis=0) for rows in subwords)
-        tallies = np.stack([self.seen[subwords], subwords >= 0], axis=-1).sum(0, dtype=np.float32)
-        per_word = np.hstack([segment_sums(part, word_bounds) for part in (vectors, tallies)])
-        sums = segment_sums(per_word.take(encoded.indices.to_numpy(), axis=0), bounds)
-        means = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-        return means[:, :-1], means[:, -1]
+        distinct = encoded.dictionary
+        per_word = np.zeros((len(distinct), self.embeddings.shape[1] + 2), np.float32)
+        for start in range(0, len(distinct), _WORDS_PER_LOOKUP):
+            some = slice(start, start + _WORDS_PER_LOOKUP)
+            subwords, word_bounds = self.subwords(distinct[some])
+            vectors = sum(self.embeddings.take(rows, axis=0) for rows in subwords)
+            tallies = np.stack([self.seen[subwords], subwords >= 0], axis=-1).sum(0)
+            per_word[some, :-2] = segment_sums(vectors, word_bounds)
+            per_word[some, -2:] = segment_sums(tallies, word_bounds)
+        return segment_sums(per_word.take(encoded.indices.to_numpy(), axis=0), bounds)
 
     def probabilities(self, averages: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         evidence = np.clip(word_counts, 1, _EXCERPT_WORDS[-1]) ** self.length_gain
@@ -150,7 +170,7 @@ def _descend(
 def _calibrate(model: LanguageModel, held_back: _Examples, rng: np.random.Generator) -> None:
     """Choose the scaling under which the held-back excerpts' languages are most likely."""
     words, bounds, targets = held_back.excerpts(_CALIBRATION_EXCERPTS, rng)
-    averages, familiarity = model.embed(words, bounds)
+    averages, familiarity = _averages(model.add_up(words, bounds))
     # Smoothed targets keep the scaling finite even if no excerpt is misjudged.
     wanted = np.eye(len(model.languages))[targets] + 1 / len(targets)
 
@@ -173,6 +193,12 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(letters, starts), first_word[bounds]
 
 
+def _averages(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's average embedding and familiarity, from :meth:`LanguageModel.add_up`."""
+    means = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    return means[:, :-1], means[:, -1]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

@@ -1,5 +1,6 @@
 """All segmentations of words into the pieces of an existing subword vocabulary."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tillwise.llm.batches import owners, raw_bytes
+from tillwise.llm.batches import cut_bytes, in_chunks, owners, raw_bytes
 
 END = 0
 
+_SWEEP_BYTES = 2**17
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -66,6 +69,13 @@ class PieceTrie:
         self._edges = pd.Index(np.fromiter(children, np.int64))
         self._piece_at = np.full(len(children) + 1, -1)
         self._piece_at[last_nodes] = np.arange(len(pieces))
+        self._adjoin = np.zeros((256, 256), bool)
+        for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+            self._adjoin[pair] = True
+
+    def must_start(self, data: np.ndarray) -> np.ndarray:
+        """Whether a piece has to start at each byte, since none holds it after the byte before."""
+        return np.append(True, ~self._adjoin[data[:-1], data[1:]])[: len(data)]
 
     def occurrences(self, data: np.ndarray) -> np.ndarray:
         """Three rows: where each occurrence starts, where it stops, and which piece it is."""
@@ -83,37 +93,74 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of many words side by side: a state at each byte border, an arc per piece."""
+    """The lattices of many words: a state at each byte border, an arc per piece.
+
+    Every path goes through a border that no piece can cross, so a lattice falls into independent
+    *sections* there. A word of megabytes, such as encoded data or a script without spaces, is thus
+    worked off like many short ones.
+    """
 
     def __init__(self, words: pa.Array, trie: PieceTrie, log_weights: np.ndarray):
         data, bounds = raw_bytes(pc.binary_replace_slice(words, 0, 0, " "))
+        begins = trie.must_start(data)
+        begins[bounds[:-1]] = True
+        starts = np.flatnonzero(begins)
+        self._sections = pa.record_batch({
+            "spelling": cut_bytes(data, starts),
+            "word": owners(np.searchsorted(starts, bounds)),
+        })
+        self._n_words, self._trie, self._log_weights = len(words), trie, log_weights
+
+    def log_marginals(self) -> np.ndarray:
+        """The natural log of each word's probability, summed over all its segmentations."""
+        marginals = np.zeros(self._n_words)
+        for words, sections in self._in_turn():
+            np.add.at(marginals, words, sections.log_marginals())
+        return marginals
+
+    def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used, if the words occur so many times."""
+        expected = np.zeros(len(self._log_weights))
+        for words, sections in self._in_turn():
+            expected += sections.expected_counts(occurrences[words])
+        return expected
+
+    def _in_turn(self) -> Iterator[tuple[np.ndarray, "_Sections"]]:
+        for chunk in in_chunks([self._sections], "spelling", _SWEEP_BYTES):
+            sections = _Sections(chunk["spelling"], self._trie, self._log_weights)
+            yield chunk["word"].to_numpy(), sections
+
+
+class _Sections:
+    """The arcs of many sections side by side, which one recursion sweeps together."""
+
+    def __init__(self, spellings: pa.Array, trie: PieceTrie, log_weights: np.ndarray):
+        data, bounds = raw_bytes(spellings)
         starts, stops, self._piece = trie.occurrences(data)
-        self._word = owners(bounds)[starts]
-        self._source, self._target = starts + self._word, stops + self._word
-        self._first = bounds[:-1] + np.arange(len(words))
-        self._last = bounds[1:] + np.arange(len(words))
-        self._states = len(data) + len(words)
+        self._section = owners(bounds)[starts]
+        self._source, self._target = starts + self._section, stops + self._section
+        self._first = bounds[:-1] + np.arange(len(spellings))
+        self._last = bounds[1:] + np.arange(len(spellings))
+        self._states = len(data) + len(spellings)
         self._log_weights = log_weights
 
     def log_marginals(self) -> np.ndarray:
-        """The natural log of each word's probability, summed over all its segmentations."""
         return self._sweep(self._source, self._target, self._first)[self._last]
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used, if the words occur so many times."""
         forward = self._sweep(self._source, self._target, self._first)
         backward = self._sweep(self._target, self._source, self._last)
         via_arc = forward[self._source] + self._log_weights[self._piece] + backward[self._target]
-        posterior = np.exp(via_arc - forward[self._last][self._word])
-        return np.bincount(self._piece, posterior * occurrences[self._word], len(self._log_weights))
+        uses = np.exp(via_arc - forward[self._last][self._section]) * occurrences[self._section]
+        return np.bincount(self._piece, uses, len(self._log_weights))
 
     def _sweep(self, source: np.ndarray, target: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """The log weight of all paths from its word's origin to each state.
+        """The log weight of all paths from its section's origin to each state.
 
         Arcs that leave equally far from their origins have distinct targets, so they are all
         followed in one step.
         """
-        distance = np.abs(source - origins[self._word])
+        distance = np.abs(source - origins[self._section])
         narrow = distance.astype(np.min_scalar_type(distance.max(initial=0)))
         order = np.argsort(narrow, kind="stable")
         source, target, weight = source[order], target[order], self._log_weights[self._piece[order]]

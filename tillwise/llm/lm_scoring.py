@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import (
+    BATCH_BYTES,
     NOT_SPACE,
+    bounds_of,
     in_chunks,
+    in_passages,
     in_small_batches,
     locate,
     owners,
@@ -101,12 +104,13 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
-            words, bounds = split_words(chunk["text"], NOT_SPACE)
             trains = ~chunk["held_out"].to_numpy(zero_copy_only=False)
-            encoded = words.dictionary_encode()
-            seen = encoded.indices.to_numpy()[trains[owners(bounds)]]
-            counts = np.bincount(seen, minlength=len(encoded.dictionary))
-            yield pa.record_batch({"word": encoded.dictionary, "count": counts})
+            for own, passage in in_passages(chunk["text"], BATCH_BYTES):
+                words, bounds = split_words(passage, NOT_SPACE)
+                encoded = words.dictionary_encode()
+                seen = encoded.indices.to_numpy()[trains[own][owners(bounds)]]
+                counts = np.bincount(seen, minlength=len(encoded.dictionary))
+                yield pa.record_batch({"word": encoded.dictionary, "count": counts})
             yield pa.record_batch({"word": [b""], "count": [int(trains.sum())]})
 
     counted = rows.drop("doc_id").mapInArrow(count_chunks, "word binary, count long")
@@ -180,17 +184,23 @@ def _sum_common(rows: DataFrame, common: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common_measures = shared.value
         for chunk in in_chunks(batches, "text"):
-            words, bounds = split_words(chunk["text"], NOT_SPACE)
-            encoded = words.dictionary_encode()
-            places = locate(encoded.dictionary, common_words)[encoded.indices.to_numpy()]
-            sums = segment_sums(common_measures.take(places, axis=0), bounds)
-            missed = np.flatnonzero(places < 0)
-            others = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), words.take(missed))
+            n_words, n_others = np.zeros((2, chunk.num_rows), np.int64)
+            sums, others = np.zeros((chunk.num_rows, len(_MEASURES))), []
+            for own, passage in in_passages(chunk["text"], BATCH_BYTES):
+                words, bounds = split_words(passage, NOT_SPACE)
+                encoded = words.dictionary_encode()
+                places = locate(encoded.dictionary, common_words)[encoded.indices.to_numpy()]
+                missed = np.flatnonzero(places < 0)
+                sums[own] += segment_sums(common_measures.take(places, axis=0), bounds)
+                n_words[own] += np.diff(bounds)
+                n_others[own] += np.diff(np.searchsorted(missed, bounds))
+                others.append(words.take(missed))
+            other_words = pa.ListArray.from_arrays(bounds_of(n_others), pa.concat_arrays(others))
             yield pa.record_batch({
                 "doc_id": chunk["doc_id"],
                 "held_out": chunk["held_out"],
-                "n_words": np.diff(bounds),
-                "other_words": others,
+                "n_words": n_words,
+                "other_words": other_words,
                 **dict(zip(_MEASURES, sums.T)),
             })
 

@@ -10,9 +10,10 @@ still ``free``. A crowded bucket is divided by cutting its free bits in the same
 lost and no task compares more than a bounded number of fingerprints with each other.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import batched, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tillwise.scaling.joins import salted_join
 from tillwise.scratch import materialize
 
 _SEED = 42
-_SHINGLES_PER_BLOCK = 2**15
+_PASSAGE = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _BITS = (*(1 << bit for bit in range(63)), -(1 << 63))
 _ALL_BITS = sum(_BITS)
 
@@ -103,15 +104,26 @@ def near_links(nodes: DataFrame, max_distance: int = 3, crowd: int = 256) -> Dat
 
 
 def _fingerprint(text: bytes, shingle: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*[words[step:] for step in range(min(shingle, len(words)))]))
     balance = np.zeros(64, np.int64)
-    for block in batched(map(xxhash.xxh64_digest, shingles, repeat(_SEED)), _SHINGLES_PER_BLOCK):
-        bits = np.unpackbits(np.frombuffer(b"".join(block), np.uint8)).reshape(-1, 64)
-        balance += 2 * bits.sum(axis=0, dtype=np.int32) - len(block)
+    for block in _shingle_blocks(text, shingle):
+        hashes = b"".join(map(xxhash.xxh64_digest, block, repeat(_SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+        balance += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
     return int.from_bytes(np.packbits(balance > 0).tobytes(), signed=True)
 
 
+def _shingle_blocks(text: bytes, shingle: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, a passage at a time, so that a long text's words are never all in memory."""
+    carried, n_words = [], 0
+    for passage in _PASSAGE.finditer(text):
+        words = carried + passage[0].lower().split()
+        yield map(b" ".join, zip(*[words[step:] for step in range(shingle)]))
+        n_words += len(words) - len(carried)
+        carried = words[max(len(words) - shingle + 1, 0) :]
+    if 0 < n_words < shingle:
+        yield [b" ".join(carried)]
+
+
 def _into_buckets(
     members: DataFrame, segments: Mapping[int, Sequence[int]], max_distance: int
 ) -> DataFrame:
