@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillwise.llm.batches import in_chunks, locate
+from tillwise.llm.batches import in_chunks
 
 _ENCODE_BYTES = 2**14
 _MAX_MEMO_BYTES = 64 * 2**20
+_MEMO_PAGE_BYTES = 2**20
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 _WORDS_PER_LINE = 64
 _SEPARATOR = " ^ "
 
@@ -62,8 +64,7 @@ class _Encoder:
 class _WordEncoder(_Encoder):
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._pages: list[pa.RecordBatch] = []
         (self._separator_id,) = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -74,14 +75,24 @@ class _WordEncoder(_Encoder):
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words. New ones are remembered until the memo is full."""
-        places = locate(distinct, self._words)
+        memo = pa.Table.from_batches(self._pages, _MEMO)
+        wanted_by = pc.index_in(memo["word"], value_set=distinct)
+        known = memo["ids"].filter(wanted_by.is_valid())
+        places = np.full(len(distinct), -1)
+        places[wanted_by.drop_null().to_numpy()] = np.arange(len(known))
         is_new = places < 0
         new = distinct.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_in_lines(new)])
-        if ids.nbytes + self._words.nbytes + new.nbytes <= _MAX_MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+        places[is_new] = len(known) + np.arange(len(new))
+        page = pa.record_batch([new, self._encode_in_lines(new)], _MEMO)
+        if memo.nbytes + page.nbytes <= _MAX_MEMO_BYTES:
+            self._remember(page)
+        return pa.concat_arrays([*known.chunks, page["ids"]]).take(places)
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        """Only a last page that is still small is copied, so the memo is never held twice."""
+        if self._pages and self._pages[-1].nbytes < _MEMO_PAGE_BYTES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
 
     def _encode_in_lines(self, words: pa.Array) -> pa.ListArray:
         """Encode many words as one text and cut the ids at a separator, to save calls.
