@@ -4,6 +4,7 @@ import base64
 import random
 import re
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,20 @@ def test_a_long_word_in_sections_equals_the_plain_recursion(monkeypatch, vocabul
     assert spelt_bytes == pytest.approx(2 * len(spelling))
 
 
+def test_a_run_of_one_character_takes_a_few_bytes_of_memory_for_each(monkeypatch, vocabulary):
+    trie = PieceTrie(vocabulary.pieces)
+
+    def expected_counts(length):
+        words = pa.array(["word", "=" * length, "aaa"])
+        return Lattice(words, trie, vocabulary.log_weights).expected_counts(np.array([1, 2, 3]))
+
+    at_once = expected_counts(10_000)
+    monkeypatch.setattr(lattice, "_SWEEP_BYTES", 250)
+    assert np.allclose(expected_counts(10_000), at_once)
+    short, long = (peak_bytes(partial(expected_counts, length)) for length in (10_000, 70_000))
+    assert long - short < 50 * 60_000
+
+
 def test_a_text_of_many_passages_is_in_the_language_of_most_of_its_words():
     model = fit(pa.array(["aaa aab aba", "zzz zzy zyz"]), ["a", "z"], buckets=2**10)
     mixed = "aaa " * 300_000 + "zzz " * 900_000 + "aaa " * 300_000

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tillwise.llm.batches import cut_bytes, in_chunks, owners, raw_bytes
+from tillwise.llm.batches import bounds_of, cut_bytes, in_chunks, owners, raw_bytes
 
 END = 0
 
@@ -77,10 +78,10 @@ class PieceTrie:
         """Whether a piece has to start at each byte, since none holds it after the byte before."""
         return np.append(True, ~self._adjoin[data[:-1], data[1:]])[: len(data)]
 
-    def occurrences(self, data: np.ndarray) -> np.ndarray:
-        """Three rows: where each occurrence starts, where it stops, and which piece it is."""
-        starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
-        found, length = [np.zeros((3, 0), np.int64)], 0
+    def occurrences(self, data: np.ndarray, before: int) -> np.ndarray:
+        """Three rows: start, stop and piece of each occurrence that starts ``before`` a byte."""
+        starts = np.arange(min(before, len(data)))
+        found, nodes, length = [np.zeros((3, 0), np.int64)], np.zeros_like(starts), 0
         while len(starts):
             nodes = self._edges.get_indexer(nodes << 8 | data[starts + length]) + 1
             length += 1
@@ -131,42 +132,75 @@ class Lattice:
             yield chunk["word"].to_numpy(), sections
 
 
+class _Arcs(NamedTuple):
+    source: np.ndarray
+    target: np.ndarray
+    piece: np.ndarray
+    section: np.ndarray
+
+    def backwards(self) -> "_Arcs":
+        return self._replace(source=self.target, target=self.source)
+
+
 class _Sections:
-    """The arcs of many sections side by side, which one recursion sweeps together."""
+    """Many sections side by side, which one recursion sweeps together.
+
+    A run of one character has no border and many arcs per byte. So only the arcs that start in one
+    *stretch* of the bytes are held at a time, and a sweep goes on from stretch to stretch.
+    """
 
     def __init__(self, spellings: pa.Array, trie: PieceTrie, log_weights: np.ndarray):
-        data, bounds = raw_bytes(spellings)
-        starts, stops, self._piece = trie.occurrences(data)
-        self._section = owners(bounds)[starts]
-        self._source, self._target = starts + self._section, stops + self._section
-        self._first = bounds[:-1] + np.arange(len(spellings))
-        self._last = bounds[1:] + np.arange(len(spellings))
-        self._states = len(data) + len(spellings)
-        self._log_weights = log_weights
+        self._data, self._bounds = raw_bytes(spellings)
+        self._first = self._bounds[:-1] + np.arange(len(spellings))
+        self._last = self._bounds[1:] + np.arange(len(spellings))
+        self._stretches = range(0, len(self._data), 2 * _SWEEP_BYTES)
+        self._trie, self._log_weights = trie, log_weights
+        self._held: dict[int, _Arcs] = {}
 
     def log_marginals(self) -> np.ndarray:
-        return self._sweep(self._source, self._target, self._first)[self._last]
+        return self._forward()[self._last]
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
-        forward = self._sweep(self._source, self._target, self._first)
-        backward = self._sweep(self._target, self._source, self._last)
-        via_arc = forward[self._source] + self._log_weights[self._piece] + backward[self._target]
-        uses = np.exp(via_arc - forward[self._last][self._section]) * occurrences[self._section]
-        return np.bincount(self._piece, uses, len(self._log_weights))
+        forward, backward = self._forward(), self._starting_at(self._last)
+        expected = np.zeros(len(self._log_weights))
+        for arcs in map(self._arcs, reversed(self._stretches)):
+            self._sweep(backward, arcs.backwards(), self._last)
+            via_arc = forward[arcs.source] + self._log_weights[arcs.piece] + backward[arcs.target]
+            uses = np.exp(via_arc - forward[self._last][arcs.section]) * occurrences[arcs.section]
+            expected += np.bincount(arcs.piece, uses, len(expected))
+        return expected
 
-    def _sweep(self, source: np.ndarray, target: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """The log weight of all paths from its section's origin to each state.
+    def _forward(self) -> np.ndarray:
+        forward = self._starting_at(self._first)
+        for arcs in map(self._arcs, self._stretches):
+            self._sweep(forward, arcs, self._first)
+        return forward
+
+    def _starting_at(self, origins: np.ndarray) -> np.ndarray:
+        total = np.full(len(self._data) + len(origins), -np.inf)
+        total[origins] = 0.0
+        return total
+
+    def _arcs(self, offset: int) -> _Arcs:
+        if offset not in self._held:
+            rest = self._data[offset:]
+            starts, stops, pieces = self._trie.occurrences(rest, before=self._stretches.step)
+            section = np.searchsorted(self._bounds, starts + offset, side="right") - 1
+            shift = offset + section
+            self._held = {offset: _Arcs(starts + shift, stops + shift, pieces, section)}
+        return self._held[offset]
+
+    def _sweep(self, total: np.ndarray, arcs: _Arcs, origins: np.ndarray) -> None:
+        """Extend along the arcs the log weight of all paths from its origin to each state.
 
         Arcs that leave equally far from their origins have distinct targets, so they are all
         followed in one step.
         """
-        distance = np.abs(source - origins[self._section])
-        narrow = distance.astype(np.min_scalar_type(distance.max(initial=0)))
-        order = np.argsort(narrow, kind="stable")
-        source, target, weight = source[order], target[order], self._log_weights[self._piece[order]]
-        total = np.full(self._states, -np.inf)
-        total[origins] = 0.0
-        for start, stop in pairwise([0, *np.cumsum(np.bincount(distance))]):
+        distance = np.abs(arcs.source - origins[arcs.section])
+        distance -= distance.min()
+        order = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
+        source, target = arcs.source[order], arcs.target[order]
+        weight = self._log_weights[arcs.piece[order]]
+        for start, stop in pairwise(bounds_of(np.bincount(distance)).tolist()):
             into = target[start:stop]
             total[into] = np.logaddexp(total[into], total[source[start:stop]] + weight[start:stop])
-        return total
