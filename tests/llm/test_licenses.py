@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import (
     alphanumeric_words,
@@ -60,7 +61,16 @@ def test_odd_rows_and_adjacent_phrases(spark, tmp_path):
     ]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert tuples(queries.license_labels(spark, str(tmp_path)), *BASE) == in_order(
-        brute_force(set(rows))
+        brute_force(rows)
+    )
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_each_repeated_row_gets_its_own_result(spark, partitions):
+    rows = [(1, "under the MIT license, CC BY-NC")] * 40 + [(None, "no licence at all")] * 7
+    found = scan_licenses(documents(spark, [*rows, (2, None), (2, "")]).coalesce(partitions))
+    assert tuples(found, "doc_id", "labels", F.size("matches")) == in_order(
+        [(1, ["cc-by-nc", "mit"], 2)] * 40 + [(None, [], 0)] * 7 + [(2, [], 0)] * 2
     )
 
 

@@ -16,7 +16,8 @@ from tillwise.llm.license_templates import TEMPLATES, Template
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _MAX_BROADCAST_CHARS = 2**20
-_DOCUMENT = ("doc_id", "text_hash", "n_words")
+_TEXT = ("partition", "doc_id", "text_hash", "n_words")
+_DOCUMENT = (*_TEXT, "copies")
 _TEMPLATE = ("template", "label", "exact", "template_words")
 
 
@@ -38,16 +39,19 @@ def scan_licenses(
     ``matches``: ``first_word`` and ``last_word`` from 0, the ``template``'s index, ``label`` and
     ``score``. Overlapping matches are all listed.
 
-    A null or empty text has no words and no match. Rows equal in id and text are reported once,
-    and a null id is an id like any other. Texts of any length are read whole.
+    A null or empty text has no words and no match. Every row gets a row, also repeated ones and
+    those with a null id. Texts of any length are read whole.
     """
     index = _template_index(docs.sparkSession, templates, gram)
-    spans = _verify(_merge(_vote(_grams(texts(docs), gram), index), max_drift), gram)
+    # Repeated rows are combined only within a partition, so they never pile up in one task.
+    rows = texts(docs).withColumn("partition", F.spark_partition_id())
+    spans = _verify(_merge(_vote(_grams(rows, gram), index), max_drift), gram)
     verified = F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(min_score)
     match = F.struct("first_word", "last_word", "template", "label", "score")
     return (
         spans.groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.when(verified, match))).alias("matches"))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies")))
         .select(
             "doc_id",
             "n_words",
@@ -94,20 +98,23 @@ def _vote(grams: DataFrame, index: DataFrame) -> DataFrame:
     """The template positions that agree with a document on each diagonal.
 
     A vote counts only if the words are equal as well as their hashes. Each document's first row
-    stays in any case, so that documents without votes need no second scan.
+    stays in any case, so that documents without votes need no second scan. The ``copies`` of a
+    repeated row all cast the same votes, which tells their number.
     """
     agrees = F.col("gram") == F.col("template_gram")
+    votes = F.collect_set("vote")
+    copies = F.coalesce(F.try_divide(F.count("vote"), F.size(votes)), F.count("*")).cast("int")
     return (
         grams.join(index, "gram_hash", "left")
         .where(agrees | (F.coalesce("position", F.lit(0)) == 0))
         .select(
-            *_DOCUMENT,
+            *_TEXT,
             *_TEMPLATE,
             (F.col("position") - F.col("template_position")).cast("long").alias("diagonal"),
             F.when(agrees, F.col("template_position")).alias("vote"),
         )
-        .groupBy(*_DOCUMENT, *_TEMPLATE, "diagonal")
-        .agg(F.collect_set("vote").alias("votes"))
+        .groupBy(*_TEXT, *_TEMPLATE, "diagonal")
+        .agg(votes.alias("votes"), copies.alias("copies"))
     )
 
 
