@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -17,9 +17,19 @@ _log = logging.getLogger("tillwise")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status."""
-    queries = all_queries()
-    parser = _parser(queries)
+    """Run a command on the retail queries and return the exit status."""
+    parser = argparse.ArgumentParser(prog="tillwise", description="Retail transaction analytics")
+    return run_command(parser, all_queries(), argv, default="full_analytics_run")
+
+
+def run_command(
+    parser: argparse.ArgumentParser,
+    queries: Mapping[str, Query],
+    argv: Sequence[str] | None,
+    default: str | None = None,
+) -> int:
+    """List some queries or run one of them, and return the exit status."""
+    _add_commands(parser, queries, default)
     args = parser.parse_args(argv)
     if args.command == "list":
         lines = [f"{name:32} {inspect.getdoc(q).splitlines()[0]}\n" for name, q in queries.items()]
@@ -49,16 +59,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Retail transaction analytics")
+def _add_commands(
+    parser: argparse.ArgumentParser, queries: Mapping[str, Query], default: str | None
+) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every query")
-    run = commands.add_parser("run", help="run one query, by default the whole analysis")
-    run.add_argument(
-        "query", nargs="?", default="full_analytics_run", choices=queries, metavar="query"
-    )
+    run = commands.add_parser("run", help="run one query")
+    optional = {"nargs": "?", "default": default, "help": f"default: {default}"} if default else {}
+    run.add_argument("query", choices=queries, metavar="query", **optional)
     run.add_argument("--input", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the result, its companions and any job state")
     run.add_argument("--rows", type=int, default=30, help="rows of the result to print")
     run.add_argument("--strict", action="store_true", help="fail on a malformed timestamp")
-    return parser
