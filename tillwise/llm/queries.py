@@ -1,7 +1,8 @@
 """The corpus operators applied to whole stored tables, with production parameters.
 
-Each query takes the session and the folder that holds ``documents``, ``benchmark`` and ``pages``.
-Vocabulary files are read from ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``.
+Each query takes the session and the folder that holds ``documents``, ``benchmark``, ``pages`` and
+``conversations``. Vocabulary files are read from ``tokenizer_dir``, by default the folder in
+``TOKENIZER_DIR``.
 """
 
 import os
@@ -121,10 +122,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read(spark, data_dir, "pages"), URL_RULES)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the chat template, with the spans that the loss is taken on."""
+    return _formatted(read(spark, data_dir, "conversations")).drop("path_rank", "path_score")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss mask as read back from the output."""
-    parts = format_reply_trees(turns_as_replies(turns))
-    return digest_conversations(parts.withColumnRenamed("tree_id", "conv_id"))
+    return digest_conversations(_formatted(turns))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,6 +157,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _formatted(turns: DataFrame) -> DataFrame:
+    return format_reply_trees(turns_as_replies(turns)).withColumnRenamed("tree_id", "conv_id")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
