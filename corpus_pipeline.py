@@ -5,6 +5,10 @@ the last return those rows of their input that pass, with every column unchanged
 travel along whatever their names. No documents in means no rows out, and texts are read whole.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import queries
@@ -12,7 +16,11 @@ from tillwise.llm.decontamination import drop_contaminated
 from tillwise.llm.exact_dedup import drop_exact_duplicates
 from tillwise.llm.language_id import drop_rejected, train_language_model
 from tillwise.llm.simhash import drop_near_duplicates
-from tillwise.scratch import materialize
+from tillwise.plans.base import job_folder
+from tillwise.sources.inputs import table_path
+from tillwise.sources.versioned import VersionedTable
+
+_log = logging.getLogger(__name__)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +66,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next.
+
+    With ``output_dir`` the results stay there, one table per stage, and a later run goes on after
+    the last finished stage. It starts over if a file of ``documents`` or ``benchmark`` has changed.
+    After a change to the stages or the vocabulary, take a new folder.
+    """
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    source = _input_digest(spark, sf_dir) if output_dir else sf_dir
+    for name, stage in STAGES:
+        table = VersionedTable(spark, job_folder(spark, output_dir, name))
+        if table.note("source") != source:
+            table.replace(stage(spark, docs, sf_dir), source=source)
+        docs, source = table.read(), table.plain_path()
+        _log.info("The result of %s is in %s", name, source)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, or resume it."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences")
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.input, args.output)
+
+
+def _input_digest(spark: SparkSession, data_dir: str) -> int:
+    """A hash of the input files' names, sizes and times. Their content is not read."""
+    tables = [table_path(data_dir, name) for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+if __name__ == "__main__":
+    main()
