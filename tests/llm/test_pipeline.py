@@ -1,5 +1,6 @@
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,3 +41,30 @@ def test_an_empty_corpus_runs_through(spark, typical_dir, tmp_path):
     shutil.copy(f"{typical_dir}/benchmark.parquet", tmp_path)
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.count() == 0 and "sequence_id" in pieces.columns
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_over(spark, typical_dir, tmp_path, monkeypatch):
+    data_dir, output_dir, calls = str(tmp_path), f"{tmp_path}/out", []
+    documents(spark, [(1, "a"), (2, "a"), (3, "b")]).write.parquet(f"{data_dir}/documents.parquet")
+    shutil.copy(f"{typical_dir}/benchmark.parquet", data_dir)
+
+    def dedup(spark, docs, data_dir):
+        calls.append("dedup")
+        return corpus_pipeline.exact_dedup(spark, docs, data_dir)
+
+    def fails_once(spark, docs, data_dir):
+        calls.append("last")
+        if calls.count("last") == 1:
+            raise InterruptedError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("dedup", dedup), ("last", fails_once)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    corpus_pipeline.main(["--input", data_dir, "--output", output_dir])
+    assert tuples(corpus_pipeline.run(spark, data_dir, output_dir), "doc_id") == [(1,), (3,)]
+    assert calls == ["dedup", "last", "last"]
+
+    documents(spark, [(0, "b")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert tuples(corpus_pipeline.run(spark, data_dir, output_dir), "doc_id") == [(0,), (1,)]
+    assert calls[3:] == ["dedup", "last"]
