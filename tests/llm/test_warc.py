@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -75,6 +76,13 @@ def test_no_pages_give_no_archives(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_object_stores_are_opened_under_the_scheme_that_pyarrow_knows(monkeypatch):
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=lambda uri: uri))
+    # These addresses are made up for the test.
+    assert warc._open_store("s3a://example/s3a:.warc.gz") == "s3://example/s3a:.warc.gz"
+    assert warc._open_store("hdfs://example/a.warc.gz") == "hdfs://example/a.warc.gz"
+
+
 @pytest.mark.parametrize("read_bytes", [1, 7, 2**16])
 def test_damage_is_named_and_later_records_are_still_read(monkeypatch, read_bytes):
     monkeypatch.setattr(warc_records, "_READ_BYTES", read_bytes)

@@ -6,6 +6,7 @@ executors reach. One task writes or reads one archive, record by record.
 
 import hashlib
 import io
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -68,7 +69,7 @@ def write_archives(
         if (first := next(rows, None)) is None:
             return
         task = TaskContext.get()
-        store, root = FileSystem.from_uri(folder_uri)
+        store, root = _open_store(folder_uri)
         name = f"pages-{run}-{task.partitionId():05d}.warc.gz"
         unfinished = f"{root}/.{name}.{task.taskAttemptId()}"
         with store.open_output_stream(unfinished, None, _BUFFER_BYTES) as archive:
@@ -169,8 +170,13 @@ def _page_record(page: dict, run: str, date: str, level: int) -> bytes:
     return encode_record(fields, http if is_revisit else http + payload, level)
 
 
+def _open_store(uri: str) -> tuple[FileSystem, str]:
+    """The store and path of one of Spark's addresses. What Spark calls s3a, PyArrow calls s3."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def _record_batches(archive: str) -> Iterator[pa.RecordBatch]:
-    store, path = FileSystem.from_uri(archive)
+    store, path = _open_store(archive)
     rows, size = [], 0
     with io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES) as stream:
         for offset, record in read_records(stream):
