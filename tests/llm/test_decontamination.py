@@ -85,6 +85,20 @@ def test_odd_rows_on_both_sides_match_brute_force(spark, odd_docs):
     assert tuples(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_dropping_joins_a_passage_once_however_many_items_share_it(spark, monkeypatch):
+    hits, merge = [], decontamination._hits_per_row
+
+    def count_and_merge(extended):
+        hits.append(extended.count())
+        return merge(extended)
+
+    monkeypatch.setattr(decontamination, "_hits_per_row", count_and_merge)
+    docs = documents(spark, [(n, f"lead {prose(n % 2, 10)} tail") for n in range(40)])
+    kept = drop_contaminated(docs, benchmark(spark, [(n, prose(1, 10)) for n in range(300)]))
+    assert tuples(kept, "doc_id") == in_order((n,) for n in range(0, 40, 2))
+    assert hits == [20]
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert find_contamination(no_docs, benchmark(spark, [(1, "one")])).count() == 0
     assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == len(odd_rows())

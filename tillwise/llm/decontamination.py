@@ -75,8 +75,12 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_contamination` finds nothing, with all columns."""
-    return without(docs, find_contamination(docs, items, window, gram).where("contaminated"))
+    """The rows of ``docs`` in which :func:`find_contamination` finds nothing, with all columns.
+
+    Which item is quoted does not matter here, so a passage that many items share is joined once.
+    """
+    unnamed = items.select(F.lit(None).alias("item_id"), "text")
+    return without(docs, find_contamination(docs, unnamed, window, gram).where("contaminated"))
 
 
 def _item_seeds(items: DataFrame, window: int, gram: int) -> DataFrame:
