@@ -59,5 +59,24 @@ def test_a_hot_text_and_a_common_header_are_spread_over_the_ranges(spark):
     assert len(sizes) == 12 and max(sizes) < 2 * len(crowded_rows()) / 12
 
 
+def bytes_per_task(runs):
+    sizes = runs.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content")).alias("bytes"))
+    return [size for (size,) in tuples(sizes, "bytes")]
+
+
+def test_a_few_copies_of_a_very_long_text_are_spread_over_the_ranges(spark):
+    long_text = prose(0, 10_000)
+    rows = [(n, prose(n, 20) if n % 50 else long_text) for n in range(3000)]
+    sizes = bytes_per_task(exact_dedup._sorted_runs(documents(spark, rows), ranges=8))
+    assert max(sizes) < 2 * sum(sizes) / 8 + len(long_text)
+
+
+def test_a_large_corpus_gets_more_ranges_even_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_RANGE_BYTES", 50_000)
+    docs = documents(spark, [(None, prose(n, 200)) for n in range(1000)])
+    sizes = bytes_per_task(exact_dedup._sorted_runs(docs, ranges=None))
+    assert len(sizes) > 20 and max(sizes) < 1.5 * 50_000
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert exact_duplicates(no_docs).count() == drop_exact_duplicates(no_docs).count() == 0

@@ -8,6 +8,9 @@ A splitter may fall among the copies of one text, so even a group that holds mos
 spread over many tasks. Only the first row of each such border run is compared across ranges.
 """
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,7 +21,9 @@ from tillwise.scratch import materialize
 # Every run of ASCII white space but a single space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _ROUTE_BYTES = 16
-_SAMPLES_PER_RANGE = 64
+_RANGE_BYTES = 2**28
+_MAX_RANGES = 2**16
+_SAMPLES_PER_RANGE = 256
 _MAX_SAMPLES = 2**19
 
 
@@ -27,7 +32,8 @@ def exact_duplicates(docs: DataFrame, ranges: int | None = None) -> DataFrame:
 
     Texts are equal if they are identical once each run of ASCII white space is one space; the
     digest is that of this form. Of equal texts the row with the smallest id stays. ``ranges``
-    defaults to the number of shuffle partitions and never changes the result.
+    never changes the result. It defaults to the number of shuffle partitions, or to more if those
+    would each have to sort over 256 MB.
 
     A null text equals the empty one, and texts of any length are compared whole. Repeated rows all
     count, and exactly one row of each group is ``kept``. A null id ranks after all others.
@@ -85,7 +91,7 @@ def _sorted_runs(docs: DataFrame, ranges: int | None) -> DataFrame:
         .withColumn("route", _route(F.col("content")))
         .withColumn("key", F.concat("route", F.hex(F.xxhash64("doc_id"))))
     )
-    drawn = _sample_splitters(rows, ranges or settings.shuffle_partitions(docs.sparkSession))
+    drawn = _sample_splitters(rows, ranges)
     splitters = F.array_remove(F.split(F.lit(",".join(drawn)), ","), "")
 
     def is_cut_at(number: Column) -> Column:
@@ -109,14 +115,38 @@ def _route(content: Column) -> Column:
     )
 
 
-def _sample_splitters(rows: DataFrame, ranges: int) -> list[str]:
-    """Ascending keys that cut a sample of bounded size into at most ``ranges`` equal parts."""
+def _sample_splitters(rows: DataFrame, ranges: int | None) -> list[str]:
+    """Ascending keys that cut the rows into at most ``ranges`` parts of about equal weight.
+
+    A row weighs its bytes plus those of the average row, so no part gets much over twice its share
+    of either rows or bytes. Rows are drawn in proportion to their weight, so even a few copies of a
+    very long text are noticed. The sample is bounded, and decides only the balance.
+    """
+    size = F.octet_length(text_or_empty("row.text")).cast("long") + 1
+    count, total = rows.agg(F.count("*"), F.sum(size)).first()
+    if not count:
+        return []
+    ranges = ranges or max(
+        settings.shuffle_partitions(rows.sparkSession), min(total // _RANGE_BYTES, _MAX_RANGES)
+    )
     wanted = min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
-    share = wanted / max(rows.count(), 1)
-    # Unlike ``sample``, a filter on the id is applied before the texts are normalised.
-    is_drawn = F.abs(F.hash("doc_id").cast("double")) <= share * 2**31
-    sample = sorted(row.key for row in rows.where(is_drawn).select("key").take(2 * wanted))
-    return sorted({sample[n * len(sample) // ranges] for n in range(1, ranges) if sample})
+    weight = (size / total + 1 / count) * wanted / 2
+    # Unlike ``sample``, this filter is applied before the texts are normalised.
+    drawn = rows.where(F.abs(F.xxhash64("doc_id", "row.text") / 2.0**63) <= weight)
+    stands_for = F.sum(F.greatest(weight, F.lit(1.0)))
+    sample = drawn.groupBy("key").agg(stands_for).orderBy("key").take(2 * wanted)
+    cuts = _even_cuts([weight for _, weight in sample], ranges)
+    return sorted({sample[cut].key for cut in cuts})
+
+
+def _even_cuts(weights: list[float], parts: int) -> list[int]:
+    """The places that divide the weights evenly. However heavy, one place fills only one part."""
+    rest, sharing = sum(weights), parts
+    for heavy in sorted(weights, reverse=True)[:-1]:
+        if heavy > rest / sharing:
+            rest, sharing = rest - heavy, sharing - 1
+    ends = list(accumulate(min(weight, rest / sharing) for weight in weights))
+    return [bisect_right(ends, n * ends[-1] / parts) for n in range(1, parts) if ends]
 
 
 def _count_up_to(ascending: Column, length: int, key: Column) -> Column:
