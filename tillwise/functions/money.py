@@ -12,6 +12,9 @@ from tillwise.functions.names import quoted
 
 LARGEST_EXACT_CENTS = 2**53
 
+# Up to this amount, dividing its cents by 100 and multiplying again errs by under a quarter cent.
+LARGEST_REVERSIBLE_MONEY = 1e13
+
 _COARSE_CENTS = 2**20
 
 
@@ -49,6 +52,11 @@ def money(cents: Column | str) -> Column:
     return (F.col(cents) if isinstance(cents, str) else cents) / 100
 
 
+def cents_of(amount: str) -> Column:
+    """The inverse of :func:`money`, exact up to ``LARGEST_REVERSIBLE_MONEY``."""
+    return F.rint(F.col(amount) * 100)
+
+
 def parts(cents: str) -> dict[str, str]:
     """SQL for an amount's ``coarse`` part, a multiple of 2**20 cents, and its ``fine`` remainder.
 

@@ -51,7 +51,7 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     enriched = enrich(read_ledger(spark, data_dir)).select(*ENRICHED_COLUMNS)
     row_counts = {_ENRICHED: store(_ENRICHED, lambda: enriched)}
     tx = with_revenue(stored(_ENRICHED))
-    for reports in (_from_transactions(tx), _from_stored_reports(stored, output_dir)):
+    for reports in (_from_transactions(tx), _from_stored_reports(tx, stored, output_dir)):
         tasks = {name: partial(store, name, build) for name, build in reports.items()}
         row_counts |= run_concurrently(spark, tasks)
 
@@ -70,7 +70,6 @@ def _from_transactions(tx: DataFrame) -> Reports:
     return {
         "transaction_window_analytics": lambda: rankings.window_analytics(tx).standings,
         "rfm_segmentation": lambda: segments.rfm_segments(rfm.rfm_scores(tx)),
-        "purchase_change": lambda: histories.purchase_change(tx),
         "anomaly_detection": lambda: detection.report,
         "transaction_features": lambda: features.transaction_features(tx),
         "customer_value_classes": lambda: customers.customer_value_class(tx),
@@ -95,12 +94,17 @@ def _from_transactions(tx: DataFrame) -> Reports:
     }
 
 
-def _from_stored_reports(stored: Callable[[str], DataFrame], output_dir: str) -> Reports:
-    """Reports that build on the stored features and segments instead of computing them again."""
+def _from_stored_reports(
+    tx: DataFrame, stored: Callable[[str], DataFrame], output_dir: str
+) -> Reports:
+    """Reports that build on stored features, standings and segments, not computing them again."""
     return {
         "feature_dataset_round_trip": lambda: feature_dataset.store_and_verify(
             stored("transaction_features"), f"{output_dir}/{FEATURE_DATASET}"
         ),
+        "purchase_change": lambda: histories.purchase_change(
+            tx, stored("transaction_window_analytics")
+        ),
         "rfm_marketing_actions": lambda: segments.marketing_actions(stored("rfm_segmentation")),
         "rfm_rule_retuning": lambda: segments.retune_segments(stored("rfm_segmentation")),
         "segment_counts": lambda: segments.segment_counts(

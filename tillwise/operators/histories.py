@@ -5,24 +5,35 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import once
 from tillwise.functions.labels import by_sign
-from tillwise.functions.money import LARGEST_EXACT_CENTS, money, parts
+from tillwise.functions.money import (
+    LARGEST_EXACT_CENTS,
+    LARGEST_REVERSIBLE_MONEY,
+    cents_of,
+    money,
+    parts,
+)
 from tillwise.functions.stats import moments_from_sums, squares, z_score
 from tillwise.functions.times import epoch_seconds
 from tillwise.operators.anomalies import THRESHOLD, exceeds
 from tillwise.operators.enrichment import having
 from tillwise.operators.rankings import previous_purchase
+from tillwise.scaling.joins import attach
 from tillwise.scaling.slices import Ordering
 from tillwise.scaling.windows import sliced_windows
 
 _CUSTOMER_TIMELINE = Ordering(["customer"], ["second"])
+_LISTED = ("id", "customer", "transaction_id", "event_time", "revenue")
 
 
-def purchase_change(tx: DataFrame) -> DataFrame:
-    """How each purchase compares with the customer's previous one."""
-    return with_trend(previous_purchase(tx)).select(
-        *("id", "customer", "transaction_id", "event_time", "revenue"),
-        *("previous_revenue", "revenue_change", "purchase_trend"),
-    )
+def purchase_change(tx: DataFrame, standings: DataFrame | None = None) -> DataFrame:
+    """How each purchase compares with the customer's previous one.
+
+    The ``standings`` of ``window_analytics(tx)`` pair the same purchases. Where they are stored
+    already, passing them saves shuffling the ledger by customer a second time.
+    """
+    paired = previous_purchase(tx) if standings is None else _paired_as_in(standings, tx)
+    changes = with_trend(paired)
+    return changes.select(*_LISTED, "previous_revenue", "revenue_change", "purchase_trend")
 
 
 def with_trend(rows: DataFrame) -> DataFrame:
@@ -104,5 +115,18 @@ def history_anomalies(
     )
 
 
+def _paired_as_in(standings: DataFrame, tx: DataFrame) -> DataFrame:
+    """A vast amount does not show its exact cents, so its customer's purchases are paired anew."""
+    is_vast = F.abs("revenue") > LARGEST_REVERSIBLE_MONEY
+    vast_buyers = standings.where(is_vast).select("customer").distinct()
+    known = attach(standings, vast_buyers, ["customer"], "anti").select(
+        *_LISTED,
+        cents_of("revenue").alias("revenue_cents"),
+        cents_of("prev_revenue").alias("prev_cents"),
+    )
+    anew = previous_purchase(attach(tx, vast_buyers, ["customer"], "semi"))
+    return known.union(anew.select(*known.columns))
+
+
 def _sums(values: dict[str, str]) -> dict[str, tuple[str, str]]:
     return {name: ("sum", value) for name, value in values.items()}

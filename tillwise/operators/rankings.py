@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.labels import flag
 from tillwise.functions.money import money, parts
 from tillwise.functions.names import quoted
-from tillwise.scaling.joins import attach
+from tillwise.scaling.joins import attach, attach_counted
 from tillwise.scaling.quantiles import tile_end, with_tiles
 from tillwise.scaling.slices import Ordering
 from tillwise.scaling.windows import SlicedWindow, sliced_windows
@@ -58,8 +58,8 @@ def window_analytics(tx: DataFrame, k: int = 2) -> WindowAnalytics:
 
     One pass counts the amounts, which gives the ranks and the amounts at which quartiles end. One
     picks the rows with those amounts and the leaders. One samples, two sum up what the slices of
-    the two windows carry over, and the last shuffles the rows by region and by customer. They are
-    shuffled a third time, by amount, if there are too many distinct amounts to broadcast.
+    the two windows carry over, and the last shuffles the rows by region and by customer. If there
+    are too many distinct amounts to broadcast, the rows with rare ones are shuffled a third time.
     """
     regional = tx.groupBy("region", "revenue_cents").count()
     amounts = regional.groupingSets(
@@ -84,9 +84,13 @@ def window_analytics(tx: DataFrame, k: int = 2) -> WindowAnalytics:
         Ordering(["customer"], TIME_ORDER),
         size=borders[0].group_size if borders else 0,
     )
-    rows = _with_previous(by_customer, _with_running_total(by_region, tx))
+    # The revenue travels through the shuffles only where its cents do not tell it.
+    from_cents = money("revenue_cents")
+    slim = tx.withColumn("revenue", F.nullif("revenue", from_cents))
+    rows = _with_previous(by_customer, _with_running_total(by_region, slim))
     standings = _with_rank(rows, in_region, "region").select(
-        *("id", "transaction_id", "customer", "region", "event_time", "revenue"),
+        *("id", "transaction_id", "customer", "region", "event_time"),
+        F.coalesce("revenue", from_cents).alias("revenue"),
         *("revenue_rank", "running_revenue"),
         _quartile(notable.where(on_border), borders).alias("revenue_quartile"),
         "prev_revenue",
@@ -134,7 +138,7 @@ def _ranked(amounts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _with_rank(rows: DataFrame, ranks: DataFrame, by: str) -> DataFrame:
     lookup = ranks.select(quoted(by), "revenue_cents", "revenue_rank", "_rows")
-    return attach(rows, lookup, [by, "revenue_cents"], counted_in="_rows").drop("_rows")
+    return attach_counted(rows, lookup, [by, "revenue_cents"], "_rows").drop("_rows")
 
 
 def _as_leaders(ranked: DataFrame, by: str) -> DataFrame:

@@ -51,6 +51,26 @@ def attach(
     return join_groups(rows, F.broadcast(small), keys, how)
 
 
+def attach_counted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counted_in: str
+) -> DataFrame:
+    """A left :func:`attach` of one row per key, whose column ``counted_in`` counts the key's rows.
+
+    Of a lookup with too many rows to broadcast, the commonest keys are broadcast all the same.
+    Then ``rows`` are read twice, but only those with a rarer key are shuffled.
+    """
+    if (small := if_small(lookup)) is not None:
+        return join_groups(rows, F.broadcast(small), keys)
+    max_rows = settings.BROADCAST_MAX_ROWS.value(rows.sparkSession)
+    common = if_small(lookup.orderBy(F.desc(counted_in)).limit(max_rows)) if max_rows else None
+    if common is None:
+        return salted_join(rows, lookup, keys, "left", ["id"], counted_in)
+    rare = join_groups(rows, F.broadcast(common), keys, "anti")
+    return join_groups(rows, F.broadcast(common), keys, "inner").unionByName(
+        salted_join(rare, lookup, keys, "left", ["id"], counted_in)
+    )
+
+
 def if_small(lookup: DataFrame) -> DataFrame | None:
     """A computed copy of the table if it is within the broadcast limits, else ``None``.
 

@@ -23,6 +23,11 @@ BROADCAST_MAX_BYTES = Setting("spark.tillwise.broadcast.maxBytes", 16 * 2**20)
 SLICING_MIN_ROWS = Setting("spark.tillwise.slicing.minRows", 100_000)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's codec if one is set. Else Zstandard, which packs tighter than Snappy."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle starts out with, before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
