@@ -1,7 +1,7 @@
 """How much jobs shuffle, store and hold in memory."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +12,7 @@ from tillwise.jobs.publishing import read_report
 from tillwise.operators import histories, rankings
 from tillwise.plans import base, storage
 from tillwise.scratch import materialize
+from tillwise.sources.partitioned import OPEN_FILES
 from tillwise.sources.versioned import VersionedTable
 
 ROWS = 6000
@@ -53,6 +54,11 @@ def whole_shuffles(stages):
     return sum(stage.shuffleWriteRecords() == ROWS for stage in stages)
 
 
+def memory_to_write(stages):
+    """The bytes that Spark took for sorting, in each stage that wrote the whole ledger."""
+    return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == ROWS]
+
+
 def codecs_under(folder):
     footers = map(pq.read_metadata, folder.rglob("*.parquet"))
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
@@ -96,3 +102,30 @@ def test_a_stored_table_takes_the_codec_that_the_session_names(spark, tmp_path,
     configure("spark.sql.parquet.compression.codec", "snappy")
     VersionedTable(spark, str(tmp_path)).replace(spark.range(9))
     assert codecs_under(tmp_path) == {"SNAPPY"}
+
+
+def test_a_region_is_read_from_a_dataset_written_without_sorting(spark, ledger_dir):
+    with stages_run(spark) as stages:
+        north = storage.feature_dataset_region_read(spark, ledger_dir)
+    assert memory_to_write(stages) == [0]
+    assert spark.conf.get(OPEN_FILES, None) is None
+    assert_matches_sql(north, "feature_dataset_region_read", ledger_dir)
+
+
+def test_more_folders_than_open_files_lose_no_row(spark, tmp_path):
+    rows = spark.range(500, numPartitions=1).selectExpr("id", "string(id % 50) AS region")
+    table = VersionedTable(spark, str(tmp_path), partition_by="region")
+    table.replace(rows)
+    assert records(table.read().orderBy("id")) == records(rows)
+
+
+def test_a_default_lasts_until_the_last_write_ends_and_yields_to_the_user(spark, configure):
+    with ExitStack() as later:
+        with settings.unless_set(spark, OPEN_FILES, 5):
+            later.enter_context(settings.unless_set(spark, OPEN_FILES, 5))
+        assert spark.conf.get(OPEN_FILES) == "5"
+    assert spark.conf.get(OPEN_FILES, None) is None
+    configure(OPEN_FILES, 3)
+    with settings.unless_set(spark, OPEN_FILES, 5):
+        assert spark.conf.get(OPEN_FILES) == "3"
+    assert spark.conf.get(OPEN_FILES) == "3"

@@ -1,5 +1,9 @@
 """Session settings that tune how work is spread. None of them changes a result."""
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,6 +26,29 @@ BROADCAST_MAX_BYTES = Setting("spark.tillwise.broadcast.maxBytes", 16 * 2**20)
 # A table of fewer rows fits one task however skewed it is, so its groups are never sliced.
 SLICING_MIN_ROWS = Setting("spark.tillwise.slicing.minRows", 100_000)
 
+# How many running blocks rely on a default, by session and setting.
+_holders: Counter = Counter()
+_holders_lock = threading.Lock()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Apply a setting that the user left unset, until no thread is in such a block any more."""
+    held = (spark._jsparkSession, key)
+    with _holders_lock:
+        if ours := held in _holders or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _holders[held] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _holders_lock:
+                _holders[held] -= 1
+                if not _holders[held]:
+                    del _holders[held]
+                    spark.conf.unset(key)
+
 
 def parquet_codec(spark: SparkSession) -> str:
     """The session's codec if one is set. Else Zstandard, which packs tighter than Snappy."""

@@ -8,11 +8,33 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillwise import settings
 from tillwise.functions.names import quoted
 from tillwise.scratch import hadoop_path
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+_OPEN_FILES_PER_TASK = 32
+_ROW_GROUP_BYTES = 16 * 2**20
+
+
+def write_plain(rows: DataFrame, path: str, by: str | None = None) -> None:
+    """Write a new dataset, with one folder per value of ``by`` if given.
+
+    Left alone, Spark sorts all rows of a task by folder. Here a task keeps a file open per folder,
+    so it holds one row group of each however many rows it has. Only a task that meets more folders
+    than it may keep open sorts its remaining rows.
+    """
+    spark = rows.sparkSession
+    writer = rows.write.option("compression", settings.parquet_codec(spark))
+    if by is None:
+        writer.parquet(path)
+        return
+    with settings.unless_set(spark, OPEN_FILES, _OPEN_FILES_PER_TASK):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=by)
+
 
 def read_plain(
     spark: SparkSession, path: str, by: str, partitions: Collection[Any] | None = None

@@ -23,9 +23,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise import settings
 from tillwise.scratch import hadoop_path
-from tillwise.sources.partitioned import NULL_FOLDER, holding, scan, subfolders
+from tillwise.sources.partitioned import NULL_FOLDER, holding, scan, subfolders, write_plain
 
 _WRITE_PREFIX = "write-"
 
@@ -181,8 +180,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = _new_write()
-        writer = rows.write.option("compression", settings.parquet_codec(self.spark))
-        writer.parquet(f"{self._data}/{write}", partitionBy=self.partition_by)
+        write_plain(rows, f"{self._data}/{write}", self.partition_by)
         return self._folders_in(write) if self.partition_by else [write]
 
     def _commit(
