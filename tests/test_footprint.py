@@ -1,12 +1,18 @@
 """How much jobs shuffle, store and hold in memory."""
 
-import uuid
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, purchase, records, transactions, write_table
+from tests.support import (
+    assert_matches_sql,
+    purchase,
+    records,
+    stages_run,
+    transactions,
+    write_table,
+)
 from tillwise import schemas, settings
 from tillwise.jobs.publishing import read_report
 from tillwise.operators import histories, rankings
@@ -34,22 +40,6 @@ def ledger_dir(tmp_path_factory):
     return write_table(folder, "retail_transactions", rows, schemas.LEDGER)
 
 
-@contextmanager
-def stages_run(spark):
-    """A list that holds, after the block, the metrics of the stages that ran in it."""
-    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield stages
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    ids = {id for job in jobs for id in job.stageIds if tracker.getStageInfo(id)}
-    stages += map(store.lastStageAttempt, ids)
-
-
 def whole_shuffles(stages):
     return sum(stage.shuffleWriteRecords() == ROWS for stage in stages)
 
