@@ -119,3 +119,10 @@ def test_a_default_lasts_until_the_last_write_ends_and_yields_to_the_user(spark,
     with settings.unless_set(spark, OPEN_FILES, 5):
         assert spark.conf.get(OPEN_FILES) == "3"
     assert spark.conf.get(OPEN_FILES) == "3"
+
+
+def test_a_publication_is_written_without_sorting(spark, ledger_dir):
+    with stages_run(spark) as stages:
+        published = storage.publish_feature_dataset(spark, ledger_dir)
+    assert memory_to_write(stages) == [0]
+    assert_matches_sql(published, "publish_feature_dataset", ledger_dir)
