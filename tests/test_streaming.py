@@ -135,6 +135,19 @@ def test_a_late_purchase_takes_its_place_and_only_its_customer_is_published(
     assert published.collect() == [("Ada", 2, -15.0)]
 
 
+def test_latest_purchases_are_kept_in_bounded_state_without_python(spark, tmp_path, arrive, capsys):
+    job = LatestPurchaseChange(spark, str(tmp_path / "job"))
+    arrive(*[at(id, "08:00:00") for id in range(10, 500)], at(1, "09:00:00", transaction_id=None))
+    arrive(at(2, "09:00:00", transaction_id="\U0001f600", unit_price=7.0))
+    query = job.start(arrive(at(3, "09:00:00", transaction_id="\uff21", unit_price=3.0)))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Arrow" not in plan
+    assert [kept.id for kept in job.customers.read().first().last_two] == [2, 3]
+    assert job.result().select("id", "revenue_change").collect() == [(2, 4.0)]
+
+
 def test_a_running_stream_keeps_its_state_on_disk_and_its_table_current(spark, tmp_path, arrive):
     job = LiveRfmValues(spark, str(tmp_path / "job"))
     query = job.start(arrive(purchase(1)), every="100 milliseconds")

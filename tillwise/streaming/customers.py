@@ -4,16 +4,10 @@ Rows are combined within each task before the shuffle, so a shared till account
 large part of all purchases reaches its state as a handful of rows.
 """
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.functions.money import money, total
 from tillwise.functions.times import date_of
@@ -66,8 +60,7 @@ class LatestPurchaseChange(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         complete = having(enrich(stream), "customer", "revenue_cents", "event_time")
-        purchases = _last_two_nearby(complete.select("customer", *_PURCHASE))
-        return _upsert_into(self.customers, _last_two_ever(purchases))
+        return _upsert_into(self.customers, _last_two_ever(complete))
 
     def result(self) -> DataFrame:
         return self._report(self.customers.read())
@@ -216,47 +209,19 @@ class PurchaseBursts(StreamJob):
         )
 
 
-def _last_two_nearby(purchases: DataFrame) -> DataFrame:
-    """Keep each customer's last two purchases of every chunk, before any row is shuffled."""
-
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            order = [(name, "ascending") for name in ("customer", *TIME_ORDER)]
-            ordered = chunk.sort_by(order, null_placement="at_start")
-            customers = ordered["customer"].dictionary_encode().indices.to_numpy()
-            yield ordered.filter(customers != np.append(customers, [-1, -1])[2:])
-
-    return purchases.mapInArrow(thin_out, purchases.schema)
-
-
 def _last_two_ever(purchases: DataFrame) -> DataFrame:
     """The ``last_two`` purchases, latest first, of each customer that a batch brings.
 
-    Purchases travel as JSON, since the cost per customer grows with the number of columns.
+    Each task keeps only its own last two per customer, before any row is shuffled.
     """
+    return purchases.groupBy("customer").agg(_greatest(F.struct(*_PURCHASE), 2).alias("last_two"))
 
-    def in_time(purchase: dict) -> tuple:
-        receipt = purchase.get("transaction_id")
-        return purchase["event_time"], receipt is not None, receipt or "", purchase["id"]
-
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        known = json.loads(state.get[0]) if state.exists else []
-        for part in parts:
-            known = sorted([*known, *map(json.loads, part["json"])], key=in_time, reverse=True)[:2]
-        state.update((json.dumps(known),))
-        yield pd.DataFrame([(*key, *state.get)], columns=["customer", "json"])
-
-    packed = purchases.select("customer", F.struct(*_PURCHASE).alias("purchase"))
-    listed = f"array<{packed.schema['purchase'].dataType.simpleString()}>"
-    return (
-        packed.select("customer", F.to_json("purchase").alias("json"))
-        .groupBy("customer")
-        .applyInPandasWithState(
-            update,
-            outputStructType="customer string, json string",
-            stateStructType="json string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .select("customer", F.from_json("json", listed).alias("last_two"))
-    )
+
+def _greatest(value: Column, count: int) -> Column:
+    """Aggregate: the ``count`` greatest values, greatest first. Its state holds no others.
+
+    Spark has this aggregate built in, but ``pyspark.sql.functions`` does not offer it.
+    """
+    call = InternalFunction._invoke_internal_function_over_columns
+    smallest_first = F.lit(False)
+    return call("collect_top_k", value, F.lit(count), smallest_first)
