@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillwise.operators.enrichment import has_malformed_time
+from tillwise.scaling.groups import aggregate_fine
 from tillwise.scaling.joins import attach, join_groups, salted_join
 from tillwise.schemas import LEDGER, LEDGER_COLUMNS, PURCHASE_COLUMNS
 from tillwise.scratch import materialize
@@ -52,11 +53,8 @@ def check_summary(checked: DataFrame) -> DataFrame:
 
 def drop_resent(ledger: DataFrame) -> DataFrame:
     """Of the rows that are equal in all but id, the first loaded, with their number ``copies``."""
-    return (
-        ledger.groupBy(*PURCHASE_COLUMNS)
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .select(*LEDGER_COLUMNS, "copies")
-    )
+    first, copies = F.min("id").alias("id"), F.count("*").alias("copies")
+    return aggregate_fine(ledger, PURCHASE_COLUMNS, first, copies).select(*LEDGER_COLUMNS, "copies")
 
 
 def reconcile_exports(parsed_lines: DataFrame, ledger: DataFrame) -> DataFrame:

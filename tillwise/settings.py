@@ -26,6 +26,9 @@ BROADCAST_MAX_BYTES = Setting("spark.tillwise.broadcast.maxBytes", 16 * 2**20)
 # A table of fewer rows fits one task however skewed it is, so its groups are never sliced.
 SLICING_MIN_ROWS = Setting("spark.tillwise.slicing.minRows", 100_000)
 
+# Where nearly every row is a group of its own, a task aggregates about this many rows.
+GROUPING_ROWS_PER_TASK = Setting("spark.tillwise.grouping.rowsPerTask", 250_000)
+
 # How many running blocks rely on a default, by session and setting.
 _holders: Counter = Counter()
 _holders_lock = threading.Lock()
