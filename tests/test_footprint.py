@@ -121,6 +121,13 @@ def test_a_default_lasts_until_the_last_write_ends_and_yields_to_the_user(spark,
     assert spark.conf.get(OPEN_FILES) == "3"
 
 
+def test_the_round_trip_writes_without_sorting(spark, ledger_dir):
+    with stages_run(spark) as stages:
+        regions = storage.feature_dataset_round_trip(spark, ledger_dir)
+    assert memory_to_write(stages) == [0]
+    assert_matches_sql(regions, "feature_dataset_round_trip", ledger_dir)
+
+
 def test_a_publication_is_written_without_sorting(spark, ledger_dir):
     with stages_run(spark) as stages:
         published = storage.publish_feature_dataset(spark, ledger_dir)
