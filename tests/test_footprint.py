@@ -133,3 +133,10 @@ def test_a_publication_is_written_without_sorting(spark, ledger_dir):
         published = storage.publish_feature_dataset(spark, ledger_dir)
     assert memory_to_write(stages) == [0]
     assert_matches_sql(published, "publish_feature_dataset", ledger_dir)
+
+
+def test_the_overall_verdict_needs_no_sorted_write(spark, ledger_dir):
+    with stages_run(spark) as stages:
+        overall = storage.verify_roundtrip(spark, ledger_dir)
+    assert memory_to_write(stages) == [0]
+    assert overall.collect() == [(ROWS, ROWS, "PASSED")]
