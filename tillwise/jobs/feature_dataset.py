@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import money, total
 from tillwise.operators.quality import PASSED, verdict
-from tillwise.sources.partitioned import read_plain
+from tillwise.sources.partitioned import arrange_for_folders, read_plain
 from tillwise.sources.versioned import Check, VerificationFailed, VersionedTable
 
 LISTED_COLUMNS = ("id", "transaction_id", "customer", "category", "revenue", "event_time", "region")
@@ -17,10 +17,11 @@ def write_partitioned(
     """Replace the whole dataset, and return the one folder that any Parquet reader can open.
 
     A region which no longer occurs vanishes. Each task writes its own file per region, since
-    shuffling by region first would leave a few tasks with all the work.
+    shuffling by region alone would leave a few tasks with all the work. Rows are shuffled, in even
+    shares, only if there are too many regions to keep a file open for each.
     """
     table = VersionedTable(features.sparkSession, path, partition_by=by)
-    table.replace(features, check)
+    table.replace(arrange_for_folders(features, by), check)
     return table.plain_path()
 
 

@@ -29,6 +29,9 @@ SLICING_MIN_ROWS = Setting("spark.tillwise.slicing.minRows", 100_000)
 # Where nearly every row is a group of its own, a task aggregates about this many rows.
 GROUPING_ROWS_PER_TASK = Setting("spark.tillwise.grouping.rowsPerTask", 250_000)
 
+# Where a whole table is put in order, a task sorts about this many rows.
+SORTING_ROWS_PER_TASK = Setting("spark.tillwise.sorting.rowsPerTask", 1_000_000)
+
 # How many running blocks rely on a default, by session and setting.
 _holders: Counter = Counter()
 _holders_lock = threading.Lock()

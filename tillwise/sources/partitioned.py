@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise import settings
 from tillwise.functions.names import quoted
+from tillwise.scaling.ranges import in_ranges
 from tillwise.scratch import hadoop_path
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -36,6 +37,21 @@ def write_plain(rows: DataFrame, path: str, by: str | None = None) -> None:
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=by)
 
 
+def arrange_for_folders(rows: DataFrame, by: str) -> DataFrame:
+    """The rows, spread so that :func:`write_plain` takes bounded memory. Counts the folders now.
+
+    With few folders or rows nothing moves. Otherwise each task gets a bounded share of the rows,
+    from neighbouring folders, and sorts no more than that if it runs out of open files.
+    """
+    spark = rows.sparkSession
+    per_folder = rows.groupBy(quoted(by)).count().toDF("folder", "size")
+    folders, size = per_folder.selectExpr("count(*)", "zeroifnull(sum(size))").first()
+    open_files = settings.Setting(OPEN_FILES, _OPEN_FILES_PER_TASK).value(spark)
+    if folders < open_files or size <= settings.SORTING_ROWS_PER_TASK.value(spark):
+        return rows
+    return in_ranges(rows, [by], size)
+
+
 def read_plain(
     spark: SparkSession, path: str, by: str, partitions: Collection[Any] | None = None
 ) -> DataFrame:
