@@ -5,10 +5,17 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, purchase, records, stages_run, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    purchase,
+    records,
+    stages_run,
+    write_table,
+)
 from tillwise import schemas, settings
 from tillwise.jobs import feature_dataset
-from tillwise.plans import storage
+from tillwise.plans import purchases, storage
 
 ROWS = 6000
 REGIONS = 41
@@ -56,3 +63,14 @@ def test_rows_of_any_type_move_only_if_open_files_run_out(spark, tmp_path, regio
     assert sum(stage.shuffleWriteRecords() == ROWS for stage in stages) == shuffles
     stored = feature_dataset.read_partitioned(spark, path).select(*rows.columns)
     assert records(stored.orderBy("id")) == records(rows)
+
+
+def test_a_listing_is_sorted_in_shares_even_where_keys_tie(spark, ledger_dir, tmp_path):
+    features, path = purchases.transaction_features(spark, ledger_dir), str(tmp_path / "dataset")
+    features.write.parquet(path, partitionBy="region")
+    listed = storage.list_feature_dataset(spark, path)
+    rows = records(listed.selectExpr("*", "spark_partition_id() AS task"))
+    assert max(Counter(row.pop("task") for row in rows).values()) < 2 * ROWS_PER_TASK
+    keys = [(row["region"], row["transaction_id"] or "") for row in rows]
+    assert keys == sorted(keys)
+    assert_same_rows(rows, records(features.select(*feature_dataset.LISTED_COLUMNS)))

@@ -19,6 +19,7 @@ from tillwise.operators.enrichment import enrich
 from tillwise.operators.features import transaction_features
 from tillwise.operators.quality import reconcile_exports
 from tillwise.plans.base import deliver, job_folder, transactions
+from tillwise.scaling.ranges import in_order
 from tillwise.scratch import materialize, scratch_folder
 from tillwise.sources.inputs import LEDGER_TABLE, read_feed, read_ledger, read_till_lines
 from tillwise.sources.till_exports import parse_export_lines
@@ -76,8 +77,10 @@ def list_feature_dataset(
     """List the transactions of any dataset partitioned by region. The input is its path."""
     rows = feature_dataset.read_partitioned(spark, dataset)
     schema = F.lit(rows.schema.simpleString()).alias("schema")
-    deliver(output_dir, "dataset_summary", rows.agg(schema, F.count("*").alias("row_count")))
-    return rows.select(*feature_dataset.LISTED_COLUMNS).orderBy("region", "transaction_id")
+    summary = rows.agg(schema, F.count("*").alias("row_count"))
+    size = deliver(output_dir, "dataset_summary", summary).read().first().row_count
+    listed = rows.select(*feature_dataset.LISTED_COLUMNS)
+    return in_order(listed, ["region", "transaction_id"], size)
 
 
 def unify_ledger_spellings(

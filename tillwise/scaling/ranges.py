@@ -23,3 +23,10 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     tasks = max(-(-size // per_task), spark.sparkContext.defaultParallelism)
     hashed = [name for name, kind in rows.dtypes if not any(part in kind for part in _UNHASHABLE)]
     return rows.repartitionByRange(tasks, *map(quoted, keys), F.xxhash64(*map(quoted, hashed)))
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """``rows.orderBy(*keys)`` in bounded memory, for a table of ``size`` rows."""
+    if size <= settings.SORTING_ROWS_PER_TASK.value(rows.sparkSession):
+        return rows.orderBy(*map(quoted, keys))
+    return in_ranges(rows, keys, size).sortWithinPartitions(*map(quoted, keys))
