@@ -74,3 +74,9 @@ def test_a_listing_is_sorted_in_shares_even_where_keys_tie(spark, ledger_dir, tm
     keys = [(row["region"], row["transaction_id"] or "") for row in rows]
     assert keys == sorted(keys)
     assert_same_rows(rows, records(features.select(*feature_dataset.LISTED_COLUMNS)))
+
+
+def test_many_regions_are_published_in_shares(spark, ledger_dir, tmp_path):
+    published = storage.publish_feature_dataset(spark, ledger_dir, str(tmp_path))
+    assert_written_in_shares(tmp_path)
+    assert_matches_sql(published, "publish_feature_dataset", ledger_dir)
