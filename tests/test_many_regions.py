@@ -80,3 +80,11 @@ def test_many_regions_are_published_in_shares(spark, ledger_dir, tmp_path):
     published = storage.publish_feature_dataset(spark, ledger_dir, str(tmp_path))
     assert_written_in_shares(tmp_path)
     assert_matches_sql(published, "publish_feature_dataset", ledger_dir)
+
+
+def test_the_overall_verdict_covers_regions_written_in_shares(spark, ledger_dir):
+    with stages_run(spark) as stages:
+        overall = storage.verify_roundtrip(spark, ledger_dir)
+    (write,) = [stage for stage in stages if stage.outputRecords() == ROWS]
+    assert write.numTasks() >= ROWS // ROWS_PER_TASK
+    assert overall.collect() == [(ROWS, ROWS, "PASSED")]
