@@ -63,6 +63,13 @@ def test_the_full_run_shuffles_the_ledger_only_twice(spark, ledger_dir, tmp_path
     assert_matches_sql(changes, "purchase_change", ledger_dir)
 
 
+def test_the_reports_of_the_full_run_share_their_passes(spark, ledger_dir, tmp_path):
+    with stages_run(spark) as stages:
+        storage.full_analytics_run(spark, ledger_dir, str(tmp_path))
+    # This includes intermediate tables, and the footers from which the reports are counted.
+    assert sum(stage.inputRecords() for stage in stages) < 27 * ROWS
+
+
 def test_only_rows_with_rare_amounts_are_shuffled_for_their_rank(spark, ledger_dir, configure):
     configure(settings.BROADCAST_MAX_ROWS.key, 40)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

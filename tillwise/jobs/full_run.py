@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.times import month_of
 from tillwise.jobs import feature_dataset
 from tillwise.jobs.publishing import read_report, report_table, run_concurrently
 from tillwise.operators import (
@@ -23,7 +24,9 @@ from tillwise.operators import (
 )
 from tillwise.operators.enrichment import enrich, with_revenue
 from tillwise.operators.quality import PASSED
+from tillwise.operators.tallies import tally
 from tillwise.schemas import ENRICHED_COLUMNS
+from tillwise.scratch import materialize
 from tillwise.sources.inputs import read_ledger
 from tillwise.sources.versioned import VerificationFailed
 
@@ -51,7 +54,11 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     enriched = enrich(read_ledger(spark, data_dir)).select(*ENRICHED_COLUMNS)
     row_counts = {_ENRICHED: store(_ENRICHED, lambda: enriched)}
     tx = with_revenue(stored(_ENRICHED))
-    for reports in (_from_transactions(tx), _from_stored_reports(tx, stored, output_dir)):
+    for reports in (
+        _from_transactions(tx),
+        _from_stored_reports(tx, stored, output_dir),
+        _from_feature_dataset(spark, output_dir),
+    ):
         tasks = {name: partial(store, name, build) for name, build in reports.items()}
         row_counts |= run_concurrently(spark, tasks)
 
@@ -63,29 +70,37 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str) -> Data
 
 
 def _from_transactions(tx: DataFrame) -> Reports:
-    """The slowest reports come first, so that the quick ones fill the gaps."""
+    """What several reports share is computed now, once.
+
+    The slowest reports come first, so that the quick ones fill the gaps.
+    """
+    shared = {
+        "windows": partial(rankings.window_analytics, tx),
+        "detection": partial(anomalies.detect, tx),
+        "cells": partial(_tallies_by_kind, tx),
+        "buyers": partial(_tallies_by_buyer, tx),
+    }
+    windows, detection, cells, buyers = run_concurrently(tx.sparkSession, shared).values()
     lowest = min(*anomalies.SWEEP_THRESHOLDS, anomalies.THRESHOLD, anomalies.LOWERED_THRESHOLD)
-    detection = anomalies.detect(tx)
     outliers = anomalies.outliers(detection.scored, lowest)
     return {
-        "transaction_window_analytics": lambda: rankings.window_analytics(tx).standings,
-        "rfm_segmentation": lambda: segments.rfm_segments(rfm.rfm_scores(tx)),
+        "transaction_window_analytics": lambda: windows.standings,
+        "rfm_segmentation": lambda: segments.rfm_segments(rfm.rfm_scores(buyers)),
         "anomaly_detection": lambda: detection.report,
-        "transaction_features": lambda: features.transaction_features(tx),
-        "customer_value_classes": lambda: customers.customer_value_class(tx),
-        "region_drill_down": lambda: summaries.drill_down(tx),
-        "top_transactions_per_region": lambda: rankings.top_k_per_group(tx),
-        "region_health": lambda: health.region_health(tx),
+        "transaction_features": lambda: features.transaction_features(tx, cells),
+        "customer_value_classes": lambda: customers.customer_value_class(buyers),
+        "top_transactions_per_region": lambda: rankings.top_k_per_group(windows.shortlist),
+        "region_health": lambda: health.region_health(buyers),
         "summary_statistics": lambda: summaries.summary_stats(tx),
-        "descriptive_report": lambda: summaries.descriptive_report(tx),
-        "diagnostic_report": lambda: summaries.diagnostic_report(summaries.finest_tallies(tx)),
+        "descriptive_report": lambda: summaries.descriptive_report(cells),
+        "diagnostic_report": lambda: summaries.diagnostic_report(summaries.finest_tallies(cells)),
         "priciest_category_per_region": lambda: pricing.top_category_per_region(
-            pricing.category_rank(tx)
+            pricing.category_rank(cells)
         ),
-        "credit_card_vs_cash": lambda: comparisons.payment_gap(tx),
-        "weekend_effect": lambda: comparisons.weekend_gap(tx),
+        "credit_card_vs_cash": lambda: comparisons.payment_gap(cells),
+        "weekend_effect": lambda: comparisons.weekend_gap(cells),
         "high_quantity_by_payment": lambda: comparisons.high_quantity_share(
-            comparisons.quantity_payment_counts(tx)
+            comparisons.quantity_payment_counts(cells)
         ),
         "global_anomalies": lambda: anomalies.global_anomalies(outliers),
         "anomaly_threshold_sweep": lambda: anomalies.threshold_sweep(outliers),
@@ -111,3 +126,32 @@ def _from_stored_reports(
             segments.retune_segments(stored("rfm_segmentation"))
         ),
     }
+
+
+def _from_feature_dataset(spark: SparkSession, output_dir: str) -> Reports:
+    """A report on one region needs only that region's folder of the feature dataset."""
+    by_region = partial(feature_dataset.read_partitioned, spark, f"{output_dir}/{FEATURE_DATASET}")
+    return {"region_drill_down": lambda: summaries.drill_down(by_region())}
+
+
+def _tallies_by_kind(tx: DataFrame) -> DataFrame:
+    """Stored tallies by everything that the revenue, price and comparison reports tell apart.
+
+    A tally's purchases agree in month, day type and quantity flag. So the time and quantity of any
+    of them, here the largest, put it in the right group of each report.
+    """
+    kind = (
+        *("region", "category", "payment_method"),
+        month_of().alias("month"),
+        comparisons.day_type(),
+        features.is_high_quantity().alias("is_high_quantity"),
+    )
+    examples = [F.max(name).alias(name) for name in ("event_time", "quantity")]
+    priced = pricing.with_unit_cents(tx)
+    return materialize(tally(priced, *kind, extra=[*examples, *pricing.unit_sums()]))
+
+
+def _tallies_by_buyer(tx: DataFrame) -> DataFrame:
+    """Stored tallies by region and customer, each with the time of its latest purchase."""
+    latest = F.max("event_time").alias("event_time")
+    return materialize(tally(tx, "region", "customer", extra=[latest]))

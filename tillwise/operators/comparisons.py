@@ -10,7 +10,7 @@ from tillwise.functions.money import money, rounded_quotient
 from tillwise.functions.times import on_weekend
 from tillwise.operators.features import HIGH_QUANTITY_ABOVE, high_quantity_flag
 from tillwise.operators.summaries import revenue_by_payment
-from tillwise.operators.tallies import mean_cents, revenue_by, tally
+from tillwise.operators.tallies import mean_cents, revenue_by, summed, tally
 
 # The two sides of a comparison: the prefix of a side's columns, and the value that selects it.
 Sides = Mapping[str, str]
@@ -52,7 +52,8 @@ def weekend_gap(tx: DataFrame) -> DataFrame:
 def quantity_payment_counts(tx: DataFrame, above: int = HIGH_QUANTITY_ABOVE) -> DataFrame:
     """A ``count`` for each payment method and ``high_quantity`` flag that occur together."""
     keys = ("payment_method", "high_quantity")
-    return high_quantity_flag(tx, above).groupBy(*keys).count().orderBy(*keys)
+    count = summed(tx, "transaction_count").alias("count")
+    return high_quantity_flag(tx, above).groupBy(*keys).agg(count).orderBy(*keys)
 
 
 def quantity_payment_crosstab(counts: DataFrame) -> DataFrame:

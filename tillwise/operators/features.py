@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.labels import flag
-from tillwise.functions.money import floored_mean, total
+from tillwise.functions.money import floored_mean
 from tillwise.functions.times import on_weekend
+from tillwise.operators.tallies import summed
 from tillwise.schemas import ENRICHED_COLUMNS
 
 HIGH_QUANTITY_ABOVE = 3
@@ -34,9 +35,13 @@ def time_features(tx: DataFrame) -> DataFrame:
     )
 
 
-def high_value_flag(tx: DataFrame) -> DataFrame:
-    """Add ``is_high_value``: 1 if revenue is above the unrounded mean of all transactions."""
-    mean = tx.agg(floored_mean(total("revenue_cents"), F.count("revenue_cents")))
+def high_value_flag(tx: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """Add ``is_high_value``: 1 if revenue is above the unrounded mean of all transactions.
+
+    Where ``tallies`` of them are stored already, passing those saves a pass for the mean.
+    """
+    basis = tx if tallies is None else tallies
+    mean = basis.agg(floored_mean(summed(basis, "cents"), summed(basis, "priced_count")))
     return tx.withColumn("is_high_value", flag(F.col("revenue_cents") > mean.scalar()))
 
 
@@ -45,6 +50,6 @@ def high_quantity_flag(tx: DataFrame, above: int = HIGH_QUANTITY_ABOVE) -> DataF
     return tx.withColumn("high_quantity", flag(is_high_quantity(above)))
 
 
-def transaction_features(tx: DataFrame) -> DataFrame:
+def transaction_features(tx: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """The feature table: each transaction with its calendar parts and three 0/1 flags."""
-    return high_quantity_flag(time_features(high_value_flag(tx))).select(*FEATURE_COLUMNS)
+    return high_quantity_flag(time_features(high_value_flag(tx, tallies))).select(*FEATURE_COLUMNS)

@@ -117,7 +117,8 @@ def history_anomalies(
 
 def _paired_as_in(standings: DataFrame, tx: DataFrame) -> DataFrame:
     """A vast amount does not show its exact cents, so its customer's purchases are paired anew."""
-    is_vast = F.abs("revenue") > LARGEST_REVERSIBLE_MONEY
+    # Unlike abs, plain bounds let Parquet skip the row groups that hold no such amount.
+    is_vast = ~F.col("revenue").between(-LARGEST_REVERSIBLE_MONEY, LARGEST_REVERSIBLE_MONEY)
     vast_buyers = standings.where(is_vast).select("customer").distinct()
     known = attach(standings, vast_buyers, ["customer"], "anti").select(
         *_LISTED,

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money, rounded_quotient, total
+from tillwise.functions.money import money, parts, rounded_quotient, total
+from tillwise.operators.tallies import is_tallied
 
 
 def revenue_per_unit(tx: DataFrame) -> DataFrame:
@@ -14,14 +15,28 @@ def revenue_per_unit(tx: DataFrame) -> DataFrame:
     )
 
 
+def with_unit_cents(tx: DataFrame) -> DataFrame:
+    """Add ``unit_cents``, the revenue per unit in whole cents."""
+    return tx.withColumn("unit_cents", _unit_cents())
+
+
+def unit_sums() -> list[Column]:
+    """Aggregates of :func:`with_unit_cents` that let tallies give :func:`avg_unit_revenue`."""
+    sums = [F.expr(f"sum({part}) AS unit_{name}") for name, part in parts("unit_cents").items()]
+    return [*sums, F.count("unit_cents").alias("unit_count")]
+
+
 def avg_unit_revenue(tx: DataFrame) -> DataFrame:
-    """Mean revenue per unit by region and category. Each transaction weighs the same."""
-    mean = rounded_quotient(total("unit_cents"), F.count("unit_cents"))
-    return (
-        tx.withColumn("unit_cents", _unit_cents())
-        .groupBy("region", "category")
-        .agg(money(mean).alias("avg_revenue_per_unit"))
-    )
+    """Mean revenue per unit by region and category. Each transaction weighs the same.
+
+    ``tx`` may be tallies with :func:`unit_sums`.
+    """
+    if is_tallied(tx):
+        rows, cents, count = tx, F.sum("unit_coarse") + F.sum("unit_fine"), F.sum("unit_count")
+    else:
+        rows, cents, count = with_unit_cents(tx), total("unit_cents"), F.count("unit_cents")
+    mean = rounded_quotient(cents, count)
+    return rows.groupBy("region", "category").agg(money(mean).alias("avg_revenue_per_unit"))
 
 
 def category_rank(tx: DataFrame) -> DataFrame:

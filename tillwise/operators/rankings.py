@@ -24,10 +24,14 @@ REVENUE_ORDER = ("revenue_cents", "transaction_id", "id")
 
 
 class WindowAnalytics(NamedTuple):
-    """Every transaction's standing, and the :func:`top_k_per_group` of the regions."""
+    """Every transaction's standing, and the :func:`top_k_per_group` of the regions.
+
+    ``shortlist`` is a stored extract of the transactions that includes all those leaders.
+    """
 
     standings: DataFrame
     leaders: DataFrame
+    shortlist: DataFrame
 
 
 def rank_in_group(tx: DataFrame, by: str = "region") -> DataFrame:
@@ -95,7 +99,8 @@ def window_analytics(tx: DataFrame, k: int = 2) -> WindowAnalytics:
         _quartile(notable.where(on_border), borders).alias("revenue_quartile"),
         "prev_revenue",
     )
-    return WindowAnalytics(standings, _as_leaders(notable.dropna(subset="revenue_rank"), "region"))
+    leaders = notable.dropna(subset="revenue_rank")
+    return WindowAnalytics(standings, _as_leaders(leaders, "region"), leaders.drop("revenue_rank"))
 
 
 def top_k_per_group(tx: DataFrame, by: str = "region", k: int = 2) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwise.functions.labels import flag
 from tillwise.functions.money import money, total
 from tillwise.functions.names import quoted
 from tillwise.operators.enrichment import having
+from tillwise.operators.tallies import summed
 from tillwise.scaling.joins import attach_row
 from tillwise.scaling.quantiles import with_tiles
 from tillwise.scaling.slices import Ordering
@@ -35,11 +36,14 @@ def rfm_reference_date(tx: DataFrame) -> DataFrame:
 
 
 def customer_activity(tx: DataFrame, *by: Column | str) -> DataFrame:
-    """Per customer and any further keys: ``last_purchase``, ``frequency`` and ``cents``."""
+    """Per customer and any further keys: ``last_purchase``, ``frequency`` and ``cents``.
+
+    ``tx`` may be tallies, each with its latest ``event_time``.
+    """
     return tx.groupBy(*by, "customer").agg(
         F.max("event_time").alias("last_purchase"),
-        F.count("*").alias("frequency"),
-        total("revenue_cents").alias("cents"),
+        summed(tx, "transaction_count").alias("frequency"),
+        summed(tx, "cents").alias("cents"),
     )
 
 

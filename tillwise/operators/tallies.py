@@ -1,9 +1,13 @@
 """The revenue measures that most reports share.
 
 A *tally* holds only sums and counts, so tallies of small groups add up to those of larger ones.
-Reports with several levels scan and shuffle the transactions once, at the finest level.
+Reports with several levels scan and shuffle the transactions once, at the finest level. Several
+reports can share that pass: one that only tallies its input also accepts finer tallies in place of
+the transactions, if they have the columns that it groups and filters by.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -20,10 +24,27 @@ _TALLY = {
 MEASURES = ("total_revenue", "avg_revenue", "transaction_count", "units_sold")
 
 
-def tally(tx: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per group: ``cents``, ``priced_count``, ``transaction_count`` and ``units_sold``."""
+def tally(tx: DataFrame, *keys: Column | str, extra: Sequence[Column] = ()) -> DataFrame:
+    """Per group: ``cents``, ``priced_count``, ``transaction_count`` and ``units_sold``.
+
+    ``extra`` aggregates are taken in the same pass. Tallies by the same keys stay as they are.
+    """
+    if not extra and _is_tallied_by(tx, keys):
+        return tx
     groups = tx.groupBy(*[quoted(key) if isinstance(key, str) else key for key in keys])
-    return _with_cents(groups.agg(*[F.expr(f"{sql} AS {name}") for name, sql in _TALLY.items()]))
+    return _with_cents(groups.agg(*[summed(tx, name).alias(name) for name in _TALLY], *extra))
+
+
+def is_tallied(rows: DataFrame) -> bool:
+    """Whether the rows are tallies rather than single transactions."""
+    return "revenue_cents" not in rows.columns and set(_TALLY) <= set(rows.columns)
+
+
+def summed(rows: DataFrame, name: str) -> Column:
+    """Aggregate: one column of a tally, from either transactions or finer tallies."""
+    if name == "cents":
+        return summed(rows, "coarse") + summed(rows, "fine")
+    return F.sum(name) if is_tallied(rows) else F.expr(_TALLY[name])
 
 
 def add_up(tallies: GroupedData, *extra: Column) -> DataFrame:
@@ -49,5 +70,11 @@ def revenue_by(tx: DataFrame, *keys: Column | str) -> DataFrame:
     return with_measures(tallies).select(*map(quoted, tallies.columns[: len(keys)]), *MEASURES)
 
 
+def _is_tallied_by(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
+    if not is_tallied(rows) or any(isinstance(key, Column) for key in keys):
+        return False
+    return rows.columns[: len(keys) + len(_TALLY)] == [*keys, *_TALLY]
+
+
 def _with_cents(tallies: DataFrame) -> DataFrame:
     return tallies.selectExpr("*", "coarse + fine AS cents")

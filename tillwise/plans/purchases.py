@@ -44,7 +44,7 @@ def transaction_window_analytics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every transaction's regional rank and running total, quartile and previous purchase."""
-    standings, leaders = rankings.window_analytics(transactions(spark, data_dir))
+    standings, leaders, _ = rankings.window_analytics(transactions(spark, data_dir))
     deliver(output_dir, "top_transactions_per_region", leaders)
     return standings
 
