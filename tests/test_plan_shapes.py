@@ -41,8 +41,8 @@ def test_only_the_needed_columns_are_read(plan_of):
         ("anomaly_threshold_sweep", 1000, 2),
         ("anomaly_threshold_comparison", 1000, 2),
         ("anomaly_detection", 1000, 3),
-        ("transaction_window_analytics", 1000, 6),
-        ("transaction_window_analytics", 0, 6),
+        ("transaction_window_analytics", 1000, 5),
+        ("transaction_window_analytics", 0, 5),
     ],
 )
 def test_passes_over_the_ledger_in_a_whole_call(

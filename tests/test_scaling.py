@@ -5,13 +5,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, records
+from tests.support import assert_matches_sql, assert_same_rows, records, transactions
 from tillwise import settings
+from tillwise.operators import rankings
 from tillwise.plans.catalog import all_queries
 from tillwise.scaling import slices as slicing
 from tillwise.scaling.joins import attach, if_small, join_groups, salted_join
 from tillwise.scaling.quantiles import doubled_medians, tile_at, with_tiles
-from tillwise.scaling.slices import Ordering
+from tillwise.scaling.slices import Ordering, is_sampled
 from tillwise.scaling.windows import sliced_windows
 
 ROWS = 30_000
@@ -90,6 +91,36 @@ def test_long_names_and_many_slices_keep_the_cuts_short(skewed, monkeypatch):
     )
 
 
+def test_an_extract_with_the_sample_gives_the_cuts_of_the_whole_table(spark, skewed):
+    ordering = Ordering(["g"], ["at", "id"])
+    extract = skewed.where(f"v = 7 OR {is_sampled(spark, ['id'], ROWS)}")
+    (direct,) = sliced_windows(skewed, ordering)
+    (reusing,) = sliced_windows(skewed, ordering, size=ROWS, extract=extract)
+    assert extract.count() < ROWS / 10
+    assert reusing._slicer._cuts == direct._slicer._cuts != []
+
+
+def test_window_analytics_equal_their_parts_on_nulls_and_repeated_ids(spark):
+    single = transactions(
+        spark,
+        transaction_id=["T", None, ""] * 20,
+        customer=["Ada", "Ada", "", None] * 15,
+        region=["North", "North", None] * 20,
+        unit_price=[1.5, None, -2.0, 1.5, 7.25] * 12,
+        timestamp=["2025-01-06 12:00:00"] * 40 + [None] * 20,
+    )
+    tx = single.union(single.where("id % 7 = 0"))
+    found = records(rankings.window_analytics(tx).standings)
+    for name, part in {
+        "revenue_rank": rankings.rank_in_group,
+        "running_revenue": rankings.running_revenue,
+        "revenue_quartile": rankings.revenue_quartiles,
+        "prev_revenue": rankings.previous_purchase,
+    }.items():
+        together = [{"id": row["id"], name: row[name]} for row in found]
+        assert_same_rows(together, records(part(tx).select("id", name)))
+
+
 def test_no_task_gets_a_hot_group_or_its_ties(skewed, configure):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", 16)

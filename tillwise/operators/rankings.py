@@ -14,7 +14,7 @@ from tillwise.functions.money import money, parts
 from tillwise.functions.names import quoted
 from tillwise.scaling.joins import attach, attach_counted
 from tillwise.scaling.quantiles import tile_end, with_tiles
-from tillwise.scaling.slices import Ordering
+from tillwise.scaling.slices import Ordering, is_sampled
 from tillwise.scaling.windows import SlicedWindow, sliced_windows
 from tillwise.scratch import materialize
 
@@ -58,12 +58,12 @@ def previous_purchase(tx: DataFrame) -> DataFrame:
 
 
 def window_analytics(tx: DataFrame, k: int = 2) -> WindowAnalytics:
-    """Regional rank and running total, overall quartile and previous purchase, in six passes.
+    """Regional rank and running total, overall quartile and previous purchase, in five passes.
 
     One pass counts the amounts, which gives the ranks and the amounts at which quartiles end. One
-    picks the rows with those amounts and the leaders. One samples, two sum up what the slices of
-    the two windows carry over, and the last shuffles the rows by region and by customer. If there
-    are too many distinct amounts to broadcast, the rows with rare ones are shuffled a third time.
+    picks the rows with those amounts, the leaders and a sample. Two sum up what the slices of the
+    two windows carry over, and the last shuffles the rows by region and by customer. If there are
+    too many distinct amounts to broadcast, the rows with rare ones are shuffled a third time.
     """
     regional = tx.groupBy("region", "revenue_cents").count()
     amounts = regional.groupingSets(
@@ -76,17 +76,20 @@ def window_analytics(tx: DataFrame, k: int = 2) -> WindowAnalytics:
     on_border = F.lit(False)
     for border in borders:
         on_border |= F.col("revenue_cents").eqNullSafe(border.revenue_cents)
+    size = borders[0].group_size if borders else 0
+    sampled = F.expr(is_sampled(tx.sparkSession, ["id"], size))
     notable = materialize(
         _with_rank(tx, leading, "region")
-        .where(on_border | F.col("revenue_rank").isNotNull())
-        .select(*REVENUE_ORDER, "region", "customer", "revenue", "revenue_rank")
+        .where(on_border | F.col("revenue_rank").isNotNull() | sampled)
+        .select(*REVENUE_ORDER, "region", "customer", "event_time", "revenue", "revenue_rank")
     )
 
     by_region, by_customer = sliced_windows(
         tx,
         Ordering(["region"], TIME_ORDER),
         Ordering(["customer"], TIME_ORDER),
-        size=borders[0].group_size if borders else 0,
+        size=size,
+        extract=notable,
     )
     # The revenue travels through the shuffles only where its cents do not tell it.
     from_cents = money("revenue_cents")

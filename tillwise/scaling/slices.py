@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,6 +26,7 @@ SLICE = "_slice"
 SPLIT = "_split"
 
 MAX_SLICES = 2**17
+SLICES_PER_TASK = 8
 
 _MIN_ROWS_PER_TASK = 75_000
 _SAMPLES_PER_SLICE = 16
@@ -103,18 +104,12 @@ def fit_slicers(
     slices_per_task: int,
     size: int,
 ) -> list[Slicer]:
-    """One slicer per ordering of the prepared table, all from one sample of its ``size`` rows.
-
-    Rows are drawn by a hash of their ``identity`` columns. Unlike ``sample``, that filter moves
-    below the parsing of the other columns. ``MAX_SLICES`` bounds the size of the sample.
-    """
+    """One slicer per ordering of the prepared table, all from one sample of its ``size`` rows."""
     spark, schema = table.sparkSession, prepare(table).schema
-    if size < max(settings.SLICING_MIN_ROWS.value(spark), 1):
+    slices, wanted = _slices_and_samples(spark, slices_per_task, size)
+    if not wanted:
         return [Slicer(ordering, schema, []) for ordering in orderings]
-    tasks = min(max(size // _MIN_ROWS_PER_TASK, 1), settings.shuffle_partitions(spark))
-    slices = min(tasks * slices_per_task, MAX_SLICES)
-    wanted = min(_SAMPLES_PER_SLICE * max(slices, 64), size)
-    drawn = f"abs(double(xxhash64({listed(identity)}))) <= {2**63 * wanted / size:.17e}"
+    drawn = is_sampled(spark, identity, size, slices_per_task)
     landmarks = _landmarks(prepare(table.where(drawn)), orderings, wanted, max(wanted // slices, 1))
     return [
         Slicer(ordering, schema, _evenly([row for row in landmarks if row.number == n], slices))
@@ -122,6 +117,28 @@ def fit_slicers(
     ]
 
 
+def is_sampled(
+    spark: SparkSession, identity: Sequence[str], size: int, slices_per_task: int = SLICES_PER_TASK
+) -> str:
+    """SQL for whether a row of a table of ``size`` rows is in the sample that gives the cuts.
+
+    Rows are drawn by a hash of their ``identity`` columns. Unlike ``sample``, that filter moves
+    below the parsing of the other columns. ``MAX_SLICES`` bounds the size of the sample.
+    """
+    _, wanted = _slices_and_samples(spark, slices_per_task, size)
+    if not wanted:
+        return "false"
+    return f"abs(double(xxhash64({listed(identity)}))) <= {2**63 * wanted / size:.17e}"
+
+
+def _slices_and_samples(spark: SparkSession, slices_per_task: int, size: int) -> tuple[int, int]:
+    if size < max(settings.SLICING_MIN_ROWS.value(spark), 1):
+        return 1, 0
+    tasks = min(max(size // _MIN_ROWS_PER_TASK, 1), settings.shuffle_partitions(spark))
+    slices = min(tasks * slices_per_task, MAX_SLICES)
+    return slices, min(_SAMPLES_PER_SLICE * max(slices, 64), size)
+
+
 def _landmarks(sample: DataFrame, orderings: Sequence[Ordering], size: int, step: int) -> list[Row]:
     """Every ``step``-th key of the sample in each ordering. The sample is sorted across tasks."""
     keys = {

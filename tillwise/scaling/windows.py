@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.names import listed, quoted
 from tillwise.scaling.joins import join_groups
-from tillwise.scaling.slices import SLICE, SPLIT, Ordering, Prepare, Slicer, fit_slicers
+from tillwise.scaling.slices import (
+    SLICE,
+    SLICES_PER_TASK,
+    SPLIT,
+    Ordering,
+    Prepare,
+    Slicer,
+    fit_slicers,
+)
 
 # Builds the SQL test of whether a span of positions matters, from the SQL for the span's start,
 # its exclusive end and the size of its group.
@@ -158,17 +166,20 @@ def sliced_windows(
     *orderings: Ordering,
     prepare: Prepare = lambda table: table,
     identity: Sequence[str] = ("id",),
-    slices_per_task: int = 8,
+    slices_per_task: int = SLICES_PER_TASK,
     size: int | None = None,
+    extract: DataFrame | None = None,
 ) -> list[SlicedWindow]:
     """One window per ordering of ``prepare(table)``. Samples the table now, once.
 
     ``identity`` names columns that tell the table's rows apart and that ``prepare`` keeps. Slices
     reach tasks by hash, so it takes several per task to even out the load. The table is counted
-    unless its ``size`` is given.
+    unless its ``size`` is given. A stored ``extract`` that has every row which passes
+    ``is_sampled`` is read for the sample in place of the table.
     """
     size = table.count() if size is None else size
-    slicers = fit_slicers(table, prepare, orderings, identity, slices_per_task, size)
+    drawn_from = table if extract is None else extract
+    slicers = fit_slicers(drawn_from, prepare, orderings, identity, slices_per_task, size)
     source = prepare(table)
     return [SlicedWindow(source, slicer, identity) for slicer in slicers]
 
