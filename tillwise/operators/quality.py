reconcile_till_exports: join without sorting the ledger

Symptom: Once the exported receipt codes were too many to broadcast, the whole ledger was shuffled and sorted, and every line was shuffled three times.
Evidence: From 0.3 to 3 million transactions, shuffle rose from 4.8 to 122 MB. Sorting and merging the ledger was the costliest stage, at 6.4 of 24.4 raw CPU seconds.
Fix: The codes are stored once and hashed in shares whose number follows their count. Lines are shuffled once for an exact match, and only those left over are looked up by code.
Effect: at 1 GB of input CPU 440 -> 374 s, shuffle 1.24 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.92 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 319 -> 110 MB; at 6 GB of input CPU 1431 -> 958 s, shuffle 7.27 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 5.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 176 MB; with hot keys, at 1 GB of input CPU 486 -> 381 s, shuffle 1.24 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.93 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 319 -> 110 MB.

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from tillwise.operators.enrichment import has_malformed_time
 from tillwise.scaling.groups import aggregate_fine
-from tillwise.scaling.joins import attach, join_groups, salted_join
+from tillwise.scaling.joins import attach, hash_joins, join_groups, salted_join
 from tillwise.schemas import LEDGER, LEDGER_COLUMNS, PURCHASE_COLUMNS
 from tillwise.scratch import materialize
 from tillwise.sources.till_exports import HEADER, OK, REJECTED
@@ -62,26 +62,31 @@ def reconcile_exports(parsed_lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The exports cover a small part of the ledger, so one pass first keeps the rows with an exported
     receipt code. Codes are not keys: these rows are reduced to distinct values before they are
-    joined, and a line never meets more than one of them.
+    joined, and a line never meets more than one of them. Lines that match are only counted, and
+    just the others are looked up again, by their code alone.
     """
     amounts = ("transaction_id", "unit_price", "quantity")
-    claims = materialize(parsed_lines.groupBy("file_name", "status", *amounts).count())
-    exported = claims.where("transaction_id IS NOT NULL").select("transaction_id").distinct()
-    relevant = attach(ledger, exported, ["transaction_id"], "semi")
-    booked = materialize(relevant.select(*amounts).distinct())
+    has_code = F.col("transaction_id").isNotNull()
+    lines = materialize(parsed_lines.select("line_id", "file_name", "status", *amounts))
+    exported = materialize(lines.where(has_code).select("transaction_id").distinct())
+    relevant = attach(ledger.where(has_code), exported, ["transaction_id"], "semi")
+    with hash_joins(exported):
+        booked = materialize(relevant.select(*amounts).distinct())
     receipts = booked.select("transaction_id").distinct().withColumn("known", F.lit(True))
     purchases = booked.withColumn("equal", F.lit(True))
-    looked_up = join_groups(
-        salted_join(claims, receipts, ["transaction_id"], "left", ["file_name", *amounts]),
-        purchases,
-        amounts,
-    )
+    compared = salted_join(lines, purchases, amounts, "left", ["line_id"])
+    unmatched_code = F.expr("if(equal, NULL, transaction_id) AS transaction_id")
+    with hash_joins(purchases):
+        claims = materialize(
+            compared.groupBy("file_name", "status", "equal", unmatched_code).count()
+        )
+    looked_up = join_groups(claims, receipts, ["transaction_id"])
     outcomes = {
         "line_count": f"status != '{HEADER}'",
         "rejected": f"status = '{REJECTED}'",
         "matched": "equal",
-        "differing": "known AND equal IS NULL",
-        "missing": f"status = '{OK}' AND known IS NULL",
+        "differing": "known",
+        "missing": f"status = '{OK}' AND equal IS NULL AND known IS NULL",
     }
     return (
         looked_up.groupBy("file_name")

@@ -3,7 +3,8 @@
 Null is a group of its own in every analysis, so all joins here match null keys with each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ from tillwise.functions.names import quoted
 
 _MIN_SALTS, _MAX_SALTS = 16, 1000
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
+# Spark ignores a limit below its advisory partition size, and this is the default of that size.
+_HASH_JOIN_BYTES = 64 * 2**20
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
@@ -111,6 +118,24 @@ def salted_join(
     ).drop("_salt")
 
 
+@contextmanager
+def hash_joins(lookup: DataFrame) -> Iterator[None]:
+    """For the length of a block, let a shuffle join hash this stored table and sort neither side.
+
+    The table is counted, and shuffles get enough tasks for each to hold a bounded share of it.
+    Spark measures those shares, and still sorts if one is too large. The session's own settings
+    take precedence.
+    """
+    spark = lookup.sparkSession
+    needed = -(-lookup.count() // settings.GROUPING_ROWS_PER_TASK.value(spark))
+    tasks = max(needed, settings.shuffle_partitions(spark))
+    with (
+        settings.unless_set(spark, _INITIAL_PARTITIONS, tasks),
+        settings.unless_set(spark, _HASH_JOIN_LIMIT, _HASH_JOIN_BYTES),
+    ):
+        yield
+
+
 def _ways_to_scatter(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counted_in: str | None
 ) -> Column:
